@@ -1,0 +1,172 @@
+"""The command line. Master, storage and connectors come from Spark's own configuration."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adstrata.functions.times import utc
+from adstrata.jobs import main as entry_point
+from adstrata.jobs import maintenance
+from adstrata.jobs.publish import publish_table
+from adstrata.jobs.report import ReportError, build_report
+from adstrata.jobs.retention import Retention
+from adstrata.operators.windows import DEFAULT, Windowing
+from adstrata.plans import analysis, estimates, gold, ingest, live, messages, recovery, silver
+from adstrata.settings import Settings, load_settings
+from adstrata.sources.checkpoints import CheckpointMismatch
+from adstrata.streaming.progress import ProgressLog
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("adstrata").setLevel(logging.INFO)
+    try:
+        args.command(args)
+    except (CheckpointMismatch, ReportError, ValueError) as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def available_plans() -> dict[str, Plan]:
+    """Every plan by its name."""
+    return {
+        name: function
+        for module in (messages, ingest, recovery, live, silver, gold, analysis, estimates)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+def _run(args: argparse.Namespace) -> None:
+    """Run the streaming job (topic to silver) or the batch job (silver to gold)."""
+    spark, progress = _session(), ProgressLog()
+    spark.streams.addListener(progress)
+    try:
+        entry_point.run(spark, args.mode, args.settings)
+    finally:
+        spark.streams.removeListener(progress)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Send a Parquet table of events to the topic."""
+    publish_table(_session().read.parquet(args.events), args.settings.source)
+
+
+def _report(args: argparse.Namespace) -> None:
+    """Print the headline of gold and its leading users."""
+    report = build_report(_session(), args.path, args.table)
+    print(report.summary())
+    report.series().show(args.rows)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite a silver folder as a table by day, without replayed rows."""
+    maintenance.compact_silver(_session(), args.source, args.target)
+
+
+def _rebuild_day(args: argparse.Namespace) -> None:
+    """Recompute one day of a compacted silver from stored events."""
+    maintenance.rebuild_day(_session().read.parquet(args.events), args.silver, args.day, args.window)
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Merge exported events into a compacted silver, exactly once."""
+    export = _session().read.parquet(args.export)
+    maintenance.merge_backfill(export, args.silver, args.rejects, args.window)
+
+
+def _expire(args: argparse.Namespace) -> None:
+    """Move the old rows of a silver catalog table into a summary per user."""
+    Retention(_session(), args.table, args.summary).expire(args.before)
+
+
+def _plans(_: argparse.Namespace) -> None:
+    """List the plans that can be run over a folder of recorded tables."""
+    for name, plan in available_plans().items():
+        print(f"{name:<24}{inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _plan(args: argparse.Namespace) -> None:
+    """Run a plan, and show its first rows or store all of them."""
+    result = available_plans()[args.name](_session(), args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("adstrata").getOrCreate()
+
+
+def _settings(path: str) -> Settings:
+    try:
+        return load_settings(path)
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="adstrata", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        return options
+
+    options = add("run", _run)
+    options.add_argument("--mode", required=True, choices=entry_point.MODES)
+    options.add_argument("--settings", required=True, type=_settings, metavar="FILE")
+
+    options = add("publish", _publish)
+    options.add_argument("--events", required=True, metavar="PATH")
+    options.add_argument("--settings", required=True, type=_settings, metavar="FILE")
+
+    options = add("report", _report)
+    location = options.add_mutually_exclusive_group(required=True)
+    location.add_argument("--path")
+    location.add_argument("--table")
+    options.add_argument("--rows", type=int, default=20)
+
+    options = add("compact", _compact)
+    options.add_argument("--source", required=True, metavar="PATH")
+    options.add_argument("--target", required=True, metavar="PATH")
+
+    options = add("rebuild-day", _rebuild_day)
+    options.add_argument("--events", required=True, metavar="PATH")
+    options.add_argument("--silver", required=True, metavar="PATH")
+    options.add_argument("--day", required=True, type=date.fromisoformat)
+    options.add_argument("--window", type=Windowing, default=DEFAULT)
+
+    options = add("backfill", _backfill)
+    options.add_argument("--export", required=True, metavar="PATH")
+    options.add_argument("--silver", required=True, metavar="PATH")
+    options.add_argument("--rejects", required=True, metavar="PATH")
+    options.add_argument("--window", type=Windowing, default=DEFAULT)
+
+    options = add("expire", _expire)
+    options.add_argument("--table", required=True)
+    options.add_argument("--summary", required=True, metavar="PATH")
+    options.add_argument("--before", required=True, type=utc, metavar="TIME")
+
+    add("plans", _plans)
+
+    options = add("plan", _plan)
+    options.add_argument("name", choices=available_plans(), metavar="NAME")
+    options.add_argument("data_dir", metavar="DATA_DIR")
+    options.add_argument("--output", metavar="PATH", help="a new folder for the whole result")
+    return parser

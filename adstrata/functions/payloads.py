@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adstrata.functions.times import MICROS, parse_time_text
+from adstrata.functions.times import MICROS, ZONED_TIME, parse_time_text
 
 # The keys of a message in the order in which they are sent, and the spelling of its time.
 DECLARED_KEYS = ("user_id", "value", "timestamp")
@@ -20,6 +20,11 @@ _JSON_INTEGER = r"-?(?:0|[1-9]\d*)"
 _JSON_NUMBER = _JSON_INTEGER + r"(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _NON_FINITE = "NaN|-?Infinity"
 
+# A message as a well-behaved sender writes it: the declared keys alone, in order and filled.
+_USUAL_PAYLOAD = (
+    rf'\{{"user_id": ?{_JSON_INTEGER}, ?"value": ?{_JSON_NUMBER}, ?"timestamp": ?"{ZONED_TIME}"\}}'
+)
+
 
 def event_payload(user_id: Column, value: Column, time: Column) -> Column:
     """An event as JSON bytes, with nulls spelled out and the time in UTC to the microsecond."""
@@ -37,15 +42,36 @@ def declared_fields(payload: Column, user_type: str = "int") -> Column:
     return F.from_json(payload.cast("string"), schema)
 
 
-def declared_time(payload: Column, time_text: Column) -> Column:
-    """A payload's time: ISO text, or a bare integer that counts epoch seconds.
+def decoded_event(payload: Column) -> Column:
+    """The struct of ``user_id``, ``value`` and ``event_time`` in a payload.
 
-    ``time_text`` can't tell a bare integer from a quoted one, so a payload whose time consists
-    of digits is read once more for that key.
+    Decoding is most of the work of ingestion. Most messages have the usual form, and cutting their
+    fields out gives the same event more cheaply than starting a JSON parser for each.
     """
+    text = payload.cast("string")
+    return F.when(_matches(text, _USUAL_PAYLOAD), _cut_event(text)).otherwise(parsed_event(text))
+
+
+def parsed_event(payload: Column) -> Column:
+    """The event in a payload of any form. Its time is ISO text or bare, whole epoch seconds."""
+    # As text, a bare integer looks like a quoted one, so a time of digits is read once more.
     seconds = F.from_json(payload.cast("string"), "timestamp bigint")["timestamp"]
     from_epoch = F.timestamp_micros(F.try_multiply(seconds, F.lit(MICROS)))
-    return F.when(_matches(time_text, r"-?\d+"), from_epoch).otherwise(parse_time_text(time_text))
+
+    def typed(fields: Column) -> Column:
+        text = fields["timestamp"]
+        time = F.when(_matches(text, r"-?\d+"), from_epoch).otherwise(parse_time_text(text))
+        return _event(fields["user_id"], fields["value"], time)
+
+    return F.transform(F.array(declared_fields(payload)), typed)[0]
+
+
+def _cut_event(text: Column) -> Column:
+    def number(place: int) -> Column:
+        return F.substring_index(F.substring_index(text, ",", place), ":", -1)
+
+    time = F.substring_index(F.substring_index(text, '"', -2), '"', 1)
+    return _event(number(1).try_cast("int"), number(2).cast("double"), time.try_cast("timestamp"))
 
 
 def top_level_fields(payload: Column) -> Column:
@@ -63,7 +89,18 @@ def json_type(field: Column) -> Column:
     )
 
 
-def field_ignoring_case(fields: Column, key: str) -> Column:
+def lenient_event(fields: Column) -> Column:
+    """The event that the sender of :func:`top_level_fields` most likely meant."""
+    readers = (_lenient_user, _lenient_value, _lenient_time)
+    return _event(
+        *(
+            F.transform(F.array(_field_ignoring_case(fields, key)), read)[0]
+            for key, read in zip(DECLARED_KEYS, readers)
+        )
+    )
+
+
+def _field_ignoring_case(fields: Column, key: str) -> Column:
     """The field under ``key``, or else under the first key equal to it but for ASCII case."""
 
     def stands_in(name: Column, _: Column) -> Column:
@@ -72,20 +109,20 @@ def field_ignoring_case(fields: Column, key: str) -> Column:
     return F.coalesce(fields[key], F.get(F.map_values(F.map_filter(fields, stands_in)), 0))
 
 
-def lenient_user(field: Column) -> Column:
+def _lenient_user(field: Column) -> Column:
     """Any 64-bit integer, bare or quoted."""
     text = field.try_cast("string")
     is_integer = F.schema_of_variant(field).isin("BIGINT", "STRING") & _matches(text, _JSON_INTEGER)
     return F.when(is_integer, text.try_cast("bigint"))
 
 
-def lenient_value(field: Column) -> Column:
+def _lenient_value(field: Column) -> Column:
     """A JSON number, NaN or an infinity, bare or quoted."""
     text = field.try_cast("string")
     return F.when(_matches(text, f"{_JSON_NUMBER}|{_NON_FINITE}"), text.try_cast("double"))
 
 
-def lenient_time(field: Column) -> Column:
+def _lenient_time(field: Column) -> Column:
     """ISO text, or bare epoch seconds or milliseconds rounded to the nearest microsecond."""
     number = field.try_cast("decimal(30, 14)")
     micros = F.when(number >= MILLISECONDS_FROM, number * 1000).otherwise(number * MICROS)
@@ -95,5 +132,9 @@ def lenient_time(field: Column) -> Column:
     return F.when(kind == "number", from_number).when(kind == "string", from_text)
 
 
+def _event(user_id: Column, value: Column, time: Column) -> Column:
+    return F.struct(user_id.alias("user_id"), value.alias("value"), time.alias("event_time"))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -21,11 +21,13 @@ _UNIT_SECONDS = {"second": 1, "minute": MINUTE, "hour": HOUR, "day": DAY, "week"
 _DURATION_PART = rf"\s*(\d+)\s+({'|'.join(_UNIT_SECONDS)})s?\s*"
 
 # The parts of the ISO 8601 spellings that count as a readable time.
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"(?:\d{4}|[+-]\d{4,6})-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _WHITE_SPACE = " \t\n\v\f\r"
 
+ZONED_TIME = _DATE + _CLOCK + _ZONE
+
 
 def duration_seconds(text: str) -> int:
     """Length of a duration such as ``"30 seconds"`` or ``"1 hour 30 minutes"``."""
@@ -61,7 +63,7 @@ def parse_time_text(text: Column) -> Column:
         return F.concat(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(ending))
 
     return (
-        F.when(has_shape(_DATE + _CLOCK + _ZONE), text)
+        F.when(has_shape(ZONED_TIME), text)
         .when(has_shape(_DATE + _CLOCK), completed("Z"))
         .when(has_shape(_DATE), completed("T00:00:00Z"))
         .try_cast("timestamp")

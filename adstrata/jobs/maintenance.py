@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.numbers import weighted_mean
-from adstrata.functions.times import DAY, instant, parse_time_text, utc
+from adstrata.functions.times import DAY, instant, utc
 from adstrata.operators.joins import Lookup
 from adstrata.operators.windows import DEFAULT, Windowing, window_metrics, with_event_time
 from adstrata.schemas import SILVER_KEY
@@ -25,8 +25,8 @@ from adstrata.sources.layers import (
     silver_by_day,
     with_window_date,
 )
-from adstrata.sources.parquet import write_counted
-from adstrata.sources.partitioned import partition_names, replace_partitions
+from adstrata.sources.parquet import replace_partitions, write_counted
+from adstrata.sources.partitioned import partition_names
 from adstrata.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -89,9 +89,11 @@ def merge_backfill(
     silver_path: str,
     rejects_path: str,
     windowing: Windowing = DEFAULT,
+    *,
+    time: str = "time_text",
     export_id: str | None = None,
 ) -> Backfill:
-    """Merge exported events (``user_id``, ``value``, ``time_text``) into silver exactly once.
+    """Merge exported events (``user_id``, ``value`` and a ``time``) into silver exactly once.
 
     A new window and its stored matches become one row, with the means weighted by their counts.
     Rows with an unreadable time go to ``rejects_path``.
@@ -101,12 +103,12 @@ def merge_backfill(
     an interrupted one goes on with the remaining days.
     """
     export_id = export_id or _fingerprint(export)
-    events = export.withColumn("event_time", parse_time_text(F.col("time_text")))
+    events = with_event_time(export.withColumn("event_time", F.col(time)))
     rejected = write_counted(
         events.where(F.isnull("event_time")).select(
             *export.columns, F.lit(export_id).alias("export_id")
         ),
-        lambda writer: replace_partitions(writer, "export_id", rejects_path),
+        lambda rows: replace_partitions(rows, rejects_path, "export_id"),
     )
 
     silver = silver_by_day(export.sparkSession, silver_path)

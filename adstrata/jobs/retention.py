@@ -54,7 +54,7 @@ class Retention:
         if cutoff.time() != time.min and last_day in days:
             rest = self._silver().where((F.col(DAY_COLUMN) == cutoff.date()) & ~is_expired)
             if not rest.isEmpty():
-                catalog.replace_partitions(rest, self.silver_table)
+                catalog.replace_partition(rest, self.silver_table, DAY_COLUMN, last_day)
                 days.remove(last_day)
         catalog.drop_partitions(self.spark, self.silver_table, DAY_COLUMN, days)
         log.info("expired the rows of %s before %s", self.silver_table, cutoff)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from adstrata.functions.numbers import finite_or_null, sum_or_zero
 from adstrata.functions.times import MICROS, MINUTE, micros_between, period_number, utc_date
 from adstrata.operators.joins import Lookup
-from adstrata.operators.ordering import exact_percentiles
+from adstrata.operators.ordering import coarse_histogram, exact_percentiles
 from adstrata.operators.windows import Windowing, window_metrics
+from adstrata.sources.scratch import materialize
 
 
 def drop_resent(events: DataFrame) -> DataFrame:
@@ -35,14 +36,15 @@ def delay_profile(events: DataFrame, percents: Sequence[int] = (50, 95, 99)) ->
         utc_date("received_at").alias("arrival_date"),
         micros_between("event_time", "received_at").alias("delay"),
     )
-    days = delays.groupBy("arrival_date").agg(
-        F.count("*").alias("events"),
-        F.count_if(F.col("delay") < 0).alias("early_events"),
-        F.max("delay").alias("max_us"),
+    histogram = materialize(coarse_histogram(delays, "arrival_date", "delay"))
+    days = histogram.groupBy("arrival_date").agg(
+        F.sum("size").alias("events"),
+        sum_or_zero(F.when(F.col("high") < 0, F.col("size"))).alias("early_events"),
+        F.max("high").alias("max_us"),
     )
     named = {f"p{p}_us": F.max(F.when(F.col("percent") == p, F.col("delay"))) for p in percents}
     percentiles = (
-        exact_percentiles(delays, "arrival_date", "delay", percents)
+        exact_percentiles(delays, "arrival_date", "delay", percents, histogram)
         .groupBy("arrival_date")
         .agg(*(column.alias(name) for name, column in named.items()))
     )

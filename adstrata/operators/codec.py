@@ -24,14 +24,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Every message gives one row. A field that is missing or of the wrong type is null, and a
     payload that is no JSON object gives three nulls, so bad input never stops a job.
     """
-    payload, fields = F.col("payload"), F.col("_fields")
-    event = _computed_once(
-        user_id=fields["user_id"],
-        value=fields["value"],
-        event_time=payloads.declared_time(payload, fields["timestamp"]),
-    )
-    parsed = messages.withColumn("_fields", payloads.declared_fields(payload))
-    return parsed.select(*messages.columns, event)
+    return _with_fields(messages, payloads.decoded_event(F.col("payload")))
 
 
 def repair_messages(messages: DataFrame) -> DataFrame:
@@ -46,33 +39,21 @@ def repair_messages(messages: DataFrame) -> DataFrame:
         | F.isnull("event_time")
         | (F.unix_seconds("event_time") >= payloads.MILLISECONDS_FROM)
     )
-    parsed = suspects.select(
-        *messages.columns,
-        F.struct(*EVENT_COLUMNS).alias("_strict"),
-        payloads.top_level_fields(F.col("payload")).alias("_fields"),
-    )
-    picked = parsed.withColumns(
-        {
-            f"_{key}": payloads.field_ignoring_case(F.col("_fields"), key)
-            for key in payloads.DECLARED_KEYS
-        }
-    )
-    event = _computed_once(
-        user_id=payloads.lenient_user(F.col("_user_id")),
-        value=payloads.lenient_value(F.col("_value")),
-        event_time=payloads.lenient_time(F.col("_timestamp")),
-    )
+    parsed = _with_fields(
+        suspects.select(*messages.columns, F.struct(*EVENT_COLUMNS).alias("_strict")),
+        F.struct(payloads.top_level_fields(F.col("payload")).alias("_fields")),
+    ).where(F.isnotnull("_fields"))
     return (
-        picked.select(*messages.columns, "_strict", event)
+        _with_fields(parsed, payloads.lenient_event(F.col("_fields")))
         .where(~F.struct(*EVENT_COLUMNS).eqNullSafe(F.col("_strict")))
-        .drop("_strict")
+        .drop("_strict", "_fields")
     )
 
 
-def _computed_once(**columns: Column) -> Column:
-    """Yield the columns through a one-row generator.
+def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns, computing it once for each row.
 
     Spark copies a plain projection into every later filter on it, which here would parse each
-    payload once per condition. It doesn't move filters through a generator.
+    payload once per condition. It doesn't move filters through a generator, so one is put between.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return rows.withColumn("_struct", struct).select(*rows.columns, F.inline(F.array("_struct")))

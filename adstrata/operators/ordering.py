@@ -81,28 +81,37 @@ def with_running_sums(
     )
 
 
+def coarse_histogram(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Each group's integer values in buckets: their number ``size``, from ``low`` to ``high``.
+
+    The buckets grow with the magnitude, so no range has to be known and a group has at most
+    23,000 of them. No bucket mixes signs.
+    """
+    number = F.col(value).cast("double")
+    bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * 256).alias("_bucket")
+    return rows.dropna(subset=value).groupBy(group, bucket).agg(*_extent(value)).drop("_bucket")
+
+
 def exact_percentiles(
-    rows: DataFrame, group: str, value: str, percents: Sequence[int], buckets: int = 1 << 20
+    rows: DataFrame,
+    group: str,
+    value: str,
+    percents: Sequence[int],
+    histogram: DataFrame,
+    buckets: int = 1 << 20,
 ) -> DataFrame:
     """For each group and ``percent``, the least integer ``value`` that this share doesn't exceed.
 
-    Nothing is sorted. A histogram shows which bucket holds the wanted rank, that bucket is cut
-    into ``buckets`` finer ones, and so on until one value is left. Each pass is a scan with a
-    partial aggregate, and four are enough for any 64-bit values.
+    Nothing is sorted. The rows' :func:`coarse_histogram` shows which bucket holds the wanted rank,
+    that bucket is cut into ``buckets`` finer ones, and so on until one value is left. Each pass
+    is a scan with a partial aggregate. One is usually enough, and three are for any 64-bit values.
     """
-    values = rows.select(group, F.col(value).alias("_value")).dropna(subset="_value")
-    extent = [F.count("*").alias("size"), F.min("_value").alias("low"), F.max("_value").alias("high")]
-
-    # The first buckets grow with the magnitude, which needs no knowledge of the range.
-    magnitude = F.floor(F.signum("_value") * F.log1p(F.abs(F.col("_value").cast("double"))) * 256)
-    histogram = values.groupBy(group, magnitude).agg(*extent)
-    total = F.sum("size").over(Window.partitionBy(group))
+    values = rows.select(group, F.col(value).alias("_value"))
     histogram = (
-        histogram.withColumn("total", total)
+        histogram.withColumn("total", F.sum("size").over(Window.partitionBy(group)))
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank", F.expr("(total * percent + 99) div 100"))
     )
-
     found = None
     while True:
         ranges = materialize(_bucket_holding_rank(histogram, group))
@@ -117,10 +126,14 @@ def exact_percentiles(
             .join(values)
             .where("_value between low and high")
             .groupBy(group, "percent", "rank", finer)
-            .agg(*extent)
+            .agg(*_extent("_value"))
         )
 
 
+def _extent(value: str) -> list[Column]:
+    return [F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")]
+
+
 def _bucket_holding_rank(histogram: DataFrame, group: str) -> DataFrame:
     """The range of the bucket in which each rank falls, and the rank counted from its start."""
     reached = F.sum("size").over(Window.partitionBy(group, "percent").orderBy("low"))

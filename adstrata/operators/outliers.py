@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ def clipped_means(
     values, nearly all, are gathered into one array each and finished after a single shuffle. The
     values of larger users stay spread over the cluster, and each pass aggregates them in place.
     """
+    if deviations < 1 or max_passes < 1:
+        raise ValueError("clipping needs at least one deviation of room and one pass")
     values = events.where(is_finite("value")).select("user_id", "value")
     sizes = values.groupBy("user_id").agg(F.count("*").alias("valued_events"))
     large = Lookup(sizes.where(F.col("valued_events") > values_per_array), ["user_id"])
@@ -38,58 +42,33 @@ def clipped_means(
 
 
 def _clip_in_arrays(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    def progress(kept: Column, rounds: Column, done: Column) -> Column:
-        return F.struct(kept.alias("kept"), rounds.alias("rounds"), done.alias("done"))
-
-    def one_pass(state: Column, _: Column) -> Column:
-        def clip(moments: Column) -> Column:
-            mean = moments["mean"]
-            reach = deviations * F.sqrt(moments["squares"] / F.greatest(moments["n"] - 1, F.lit(1)))
-            farthest = F.greatest(moments["high"] - mean, mean - moments["low"])
-            near = F.filter(state["kept"], lambda value: F.abs(value - mean) <= reach)
-            return F.when(
-                farthest > reach, progress(near, state["rounds"] + 1, F.lit(False))
-            ).otherwise(progress(state["kept"], state["rounds"], F.lit(True)))
-
-        return F.when(state["done"], state).otherwise(
-            F.aggregate(state["kept"], _no_moments(), _add_to_moments, clip)
-        )
-
-    start = progress(F.col("all"), F.lit(0), F.lit(False))
-    clipped = (
-        values.groupBy("user_id")
-        .agg(F.collect_list("value").alias("all"))
-        .withColumn("end", F.aggregate(F.array_repeat(F.lit(0), max_passes), start, one_pass))
-    )
-    kept_sum = F.aggregate("end.kept", F.lit(0.0), lambda total, value: total + value)
-    return clipped.select(
-        "user_id",
-        F.size("all").cast("bigint"),
-        F.size("end.kept").cast("bigint"),
-        F.try_divide(kept_sum, F.size("end.kept")),
-        "end.rounds",
-    ).toDF(*_RESULT)
-
-
-def _moments(**fields: Column) -> Column:
-    return F.struct(*(column.alias(name) for name, column in fields.items()))
-
-
-def _no_moments() -> Column:
-    zero = F.lit(0.0)
-    return _moments(n=zero, mean=zero, squares=zero, low=F.lit(math.inf), high=F.lit(-math.inf))
-
-
-def _add_to_moments(moments: Column, value: Column) -> Column:
-    """Welford's update, which stays accurate for values that are large and close together."""
-    step, n = value - moments["mean"], moments["n"] + 1
-    return _moments(
-        n=n,
-        mean=moments["mean"] + step / n,
-        squares=moments["squares"] + step * step * moments["n"] / n,
-        low=F.least(moments["low"], value),
-        high=F.greatest(moments["high"], value),
-    )
+    """Clip a whole Arrow batch of users at once; a pass sees only those who still lose values."""
+
+    def clip(users: pa.RecordBatch) -> pa.RecordBatch:
+        left = users["all"].flatten().to_numpy()
+        valued = users["all"].value_lengths().to_numpy().astype(np.int64)
+        kept, means, rounds = valued.copy(), np.zeros(len(users)), np.zeros(len(users), np.int32)
+        active = np.arange(len(users))
+        for passes_done in range(max_passes + 1):
+            sizes = kept[active]
+            starts = np.cumsum(sizes) - sizes
+            means[active] = np.add.reduceat(left, starts) / sizes
+            if passes_done == max_passes:
+                break
+            distance = np.abs(left - means[active].repeat(sizes))
+            variance = np.add.reduceat(distance**2, starts) / np.maximum(sizes - 1, 1)
+            far = distance > deviations * np.sqrt(np.where(variance > 0, variance, np.inf)).repeat(sizes)
+            lost = np.add.reduceat(far, starts, dtype=np.int64)
+            kept[active] -= lost
+            rounds[active] += lost > 0
+            left, active = left[~far & (lost > 0).repeat(sizes)], active[lost > 0]
+        return pa.record_batch([users["user_id"], valued, kept, means, rounds], names=_RESULT)
+
+    user_type = values.schema["user_id"].dataType.simpleString()
+    types = (user_type, "bigint", "bigint", "double", "int")
+    schema = ", ".join(f"{name} {kind}" for name, kind in zip(_RESULT, types))
+    arrays = values.groupBy("user_id").agg(F.collect_list("value").alias("all"))
+    return arrays.mapInArrow(lambda batches: map(clip, batches), schema)
 
 
 def _clip_in_place(
@@ -114,8 +93,8 @@ def _clip_in_place(
             )
         )
         mean, reach, low, high = (figures[c] for c in ("clipped_mean", "reach", "low", "high"))
-        goes_on = (low < high) & (F.greatest(high - mean, mean - low) > reach)
-        goes_on &= F.lit(rounds < max_passes)
+        has_outlier = (low < high) & (reach > 0) & ((low < mean - reach) | (high > mean + reach))
+        goes_on = is_finite(reach) & has_outlier & F.lit(rounds < max_passes)
         done = figures.where(~goes_on).select(*_RESULT)
         finished = done if finished is None else finished.union(done)
         active = figures.where(goes_on).select(

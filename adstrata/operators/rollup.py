@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adstrata import schemas
 from adstrata.functions.numbers import is_finite
-from adstrata.functions.times import floor_time
+from adstrata.functions.times import period_number
 from adstrata.operators.joins import join_on
 from adstrata.operators.windows import DEFAULT, Windowing
 
@@ -86,23 +86,25 @@ def compare_revenue_definitions(events: DataFrame, windowing: Windowing = DEFAUL
 def compare_window_sizes(events: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Each user's gold figures and number of silver rows at every window size, in seconds.
 
-    The events are read once and reduced to panes that divide every size.
+    The events are read once and reduced to panes that divide every size. The panes are placed by
+    user and by a span that every size divides, so all sizes of window form in the same shuffle.
     """
-    timed = events.where(F.isnotnull("event_time")).select(
-        "user_id",
-        "value",
-        floor_time("event_time", math.gcd(*sizes)).alias("pane"),
-    )
-    panes = timed.groupBy("user_id", "pane").agg(
-        F.sum("value").alias("total"), F.count("value").alias("valued"), F.count("*").alias("events")
+    pane = math.gcd(*sizes)
+    second = period_number("event_time", pane) * pane
+    panes = (
+        events.where(F.isnotnull("event_time"))
+        .groupBy("user_id", second.alias("second"))
+        .agg(F.sum("value").alias("total"), F.count("value").alias("valued"), F.count("*").alias("n"))
     )
-    second = F.unix_seconds("pane")
     silver = (
-        panes.withColumn("window_seconds", F.explode(F.lit(list(sizes))))
-        .groupBy("window_seconds", "user_id", second - F.pmod(second, "window_seconds"))
+        panes.withColumn("span", F.col("second") - F.pmod("second", F.lit(math.lcm(*sizes))))
+        .repartition("user_id", "span")
+        .withColumn("window_seconds", F.explode(F.lit(list(sizes))))
+        .withColumn("start", F.col("second") - F.pmod("second", "window_seconds"))
+        .groupBy("user_id", "span", "window_seconds", "start")
         .agg(
             F.try_divide(F.sum("total"), F.sum("valued")).alias("avg_value"),
-            F.sum("events").alias("event_count"),
+            F.sum("n").alias("event_count"),
         )
     )
     return silver.groupBy("window_seconds", "user_id").agg(

@@ -98,3 +98,20 @@ def with_bounds(silver: str) -> str:
 def gold(silver: str) -> str:
     """A statement that rolls silver up."""
     return f"SELECT user_id, {GOLD_FIGURES} FROM {silver} GROUP BY user_id"
+
+
+def merged(silver: str, events: str) -> str:
+    """A statement that merges the one-minute windows of more events into silver."""
+    return f"""
+        WITH together AS (
+            SELECT *, bool_or(is_new) OVER (PARTITION BY window_start, window_end, user_id) AS hit
+            FROM (SELECT *, false AS is_new FROM {silver}
+                  UNION ALL SELECT *, true FROM ({with_bounds(windows(events, 60))})))
+        SELECT window_start, window_end, user_id, avg_value, event_count, 'kept' AS action
+        FROM together WHERE NOT hit
+        UNION ALL
+        SELECT window_start, window_end, user_id,
+               sum(avg_value * event_count)
+                   / nullif(sum(event_count) FILTER (avg_value IS NOT NULL), 0),
+               sum(event_count)::BIGINT, if(bool_and(is_new), 'inserted', 'updated')
+        FROM together WHERE hit GROUP BY ALL"""

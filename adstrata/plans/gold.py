@@ -22,6 +22,7 @@ from adstrata.plans import tables
 from adstrata.settings import Paths, Settings, Streaming
 from adstrata.sources import catalog, files
 from adstrata.sources.layers import read_gold, read_silver
+from adstrata.sources.parquet import write_folder
 from adstrata.sources.scratch import scratch_folder
 from adstrata.sources.topics import FolderTopic
 from adstrata.sources.versions import Versions
@@ -74,7 +75,7 @@ def gold_hourly_runs(
     stops = [utc(moment) + timedelta(microseconds=1) for moment in run_times]
     arrivals = split_at(tables.silver_history(spark, data_dir), "window.end", *stops)
     for run_no, windows in enumerate(arrivals, start=1):
-        windows.write.parquet(silver, "append")
+        write_folder(windows, silver, "append")
         refresh(run_no)
     return spark.read.parquet(headlines)
 
@@ -106,7 +107,7 @@ def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = tables.replay_topic(spark, data_dir)
     sized = replay.options()
     settings = Settings(
-        FolderTopic(replay.recording),
+        replay.topic(),
         Paths(replay.path("silver"), replay.path("gold"), sized.checkpoint),
         Streaming(
             drain=True, state_partitions=sized.state_partitions, state_on_disk=sized.state_on_disk
@@ -123,7 +124,7 @@ def events_to_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, silver = FolderTopic(replay.path("topic")), replay.path("silver")
     database = catalog.create_scratch_database(spark)
 
-    messages = publish_table(replay.rows(), topic)
+    messages = publish_table(tables.events_to_encode(spark, data_dir), topic)
     start_ingest(spark, topic, silver, PRODUCTION, replay.options()).awaitTermination()
     publish_gold(spark, silver, replay.path("gold"), database, GOLD_TABLE)
 
@@ -140,6 +141,16 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_report(spark, tables.table_path(data_dir, "gold_snapshot")).table()
 
 
+def report_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's headline alone: one row, also for an empty gold, and no sort."""
+    return report.headline(tables.gold_snapshot(spark, data_dir))
+
+
+def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's chart alone: every user's revenue, in ranking order."""
+    return report.revenue_series(tables.gold_snapshot(spark, data_dir))
+
+
 def top_users(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The users with the highest revenue in the published gold."""
     return report.leading_users(tables.gold_snapshot(spark, data_dir), count)

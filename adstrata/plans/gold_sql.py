@@ -13,7 +13,8 @@ from adstrata.plans.common_sql import (
 from adstrata.plans.silver_sql import TYPED_EVENTS
 
 _ALL_REVENUE = "coalesce(sum(total_revenue) FILTER (NOT isnan(total_revenue)), 0) AS all_revenue"
-_REVENUE_TEXT = "printf('$%.2f', all_revenue) AS all_revenue_text"
+_REVENUE_TEXT = """if(isnan(all_revenue), '$NaN',
+    replace(printf('$%.2f', all_revenue), 'inf', 'Infinity')) AS all_revenue_text"""
 _ALL_EVENTS = "coalesce(sum(total_events), 0)::BIGINT AS all_events"
 _WITHOUT_NAN = """(
     SELECT user_id, if(isnan(total_revenue), NULL, total_revenue) AS total_revenue, total_events
@@ -72,6 +73,12 @@ FROM (
            (sum(total_events) OVER ())::BIGINT AS all_events
     FROM {_WITHOUT_NAN})"""
 
+HEADLINE = f"""
+SELECT count(*) > 0 AS has_data, count(*) AS users, {_ALL_REVENUE}, {_REVENUE_TEXT}, {_ALL_EVENTS}
+FROM gold_snapshot"""
+
+REVENUE_SERIES = f"SELECT user_id, total_revenue FROM {_WITHOUT_NAN} ORDER BY {BY_REVENUE}"
+
 LEADING_USERS = f"""
 SELECT row_number() OVER (ORDER BY {BY_REVENUE})::INT AS position, user_id, total_revenue
 FROM (SELECT DISTINCT * FROM {_WITHOUT_NAN}) QUALIFY position <= 20"""

@@ -11,14 +11,14 @@ from adstrata.jobs.ingest import start_ingest
 from adstrata.operators.windows import DEFAULT, LOW_LATENCY, PRODUCTION, flatten_window
 from adstrata.plans import tables
 from adstrata.sources.layers import read_silver
-from adstrata.sources.topics import EARLIEST, FolderTopic
 from adstrata.streaming.messages import start_guarded_silver
+from adstrata.streaming.runner import catch_up
 
 
 def silver_stream_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default job: closed one-minute windows, appended and reported batch by batch."""
     replay = tables.replay_topic(spark, data_dir)
-    topic, silver = FolderTopic(replay.recording), replay.path("silver")
+    topic, silver = replay.topic(), replay.path("silver")
     start_ingest(spark, topic, silver, DEFAULT, replay.options(), commit_log=False).awaitTermination()
     return _with_epoch_bounds(read_silver(spark, silver))
 
@@ -26,7 +26,7 @@ def silver_stream_local(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_stream_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production job, with five-minute windows. Starting it a second time adds nothing."""
     replay = tables.replay_topic(spark, data_dir)
-    topic, silver = FolderTopic(replay.recording), replay.path("silver")
+    topic, silver = replay.topic(), replay.path("silver")
     for _ in range(2):
         start_ingest(spark, topic, silver, PRODUCTION, replay.options()).awaitTermination()
     return _with_epoch_bounds(read_silver(spark, silver))
@@ -37,7 +37,7 @@ def silver_stream_restart(
 ) -> DataFrame:
     """The 30-second job, stopped at ``stop`` and resumed with its watermark and open windows."""
     replay = tables.replay_topic(spark, data_dir)
-    topic, silver = FolderTopic(replay.inbox), replay.path("silver")
+    topic, silver = replay.topic(replay.inbox), replay.path("silver")
     for _ in replay.deliveries("broker_time", stop):
         start_ingest(spark, topic, silver, LOW_LATENCY, replay.options()).awaitTermination()
     return _with_epoch_bounds(read_silver(spark, silver))
@@ -48,7 +48,7 @@ def stream_start_at_latest(
 ) -> DataFrame:
     """The production job first started at ``start``, skipping what the topic held by then."""
     replay = tables.replay_topic(spark, data_dir)
-    topic, silver = FolderTopic(replay.recording), replay.path("silver")
+    topic, silver = replay.topic(), replay.path("silver")
     start_ingest(spark, topic, silver, PRODUCTION, replay.options(), start=start).awaitTermination()
     return _with_epoch_bounds(read_silver(spark, silver))
 
@@ -59,7 +59,8 @@ def stream_future_guard(
     """The production job with future-dated messages quarantined, and a restart at ``stop``."""
     replay = tables.replay_topic(spark, data_dir)
     silver, quarantine = replay.path("silver"), replay.path("quarantine")
-    for messages in replay.deliveries("broker_time", stop):
+    messages = replay.messages(replay.inbox)
+    for _ in replay.deliveries("broker_time", stop):
         query = start_guarded_silver(messages, silver, quarantine, PRODUCTION, replay.options())
         query.awaitTermination()
     return flatten_window(_with_wire_user(read_silver(spark, silver)))
@@ -76,11 +77,11 @@ def silver_stream_live(
     It is stopped from outside once the recording is used up.
     """
     replay = tables.replay_topic(spark, data_dir)
-    topic, silver = FolderTopic(replay.inbox), replay.path("silver")
-    query = start_ingest(spark, topic, silver, DEFAULT, replay.options(drain=False), start=EARLIEST)
+    topic, silver = replay.topic(replay.inbox), replay.path("silver")
+    query = start_ingest(spark, topic, silver, DEFAULT, replay.options(drain=False))
     try:
         for _ in replay.deliveries("broker_time", *pauses):
-            query.processAllAvailable()
+            catch_up(query)
     finally:
         query.stop()
     return _with_epoch_bounds(read_silver(spark, silver))

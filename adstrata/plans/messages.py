@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adstrata import schemas
 from adstrata.functions.payloads import declared_fields
 from adstrata.functions.times import parse_time_text
-from adstrata.jobs.publish import publish_table
+from adstrata.jobs.publish import publish_stream, publish_table
 from adstrata.operators import codec, message_checks
 from adstrata.plans import tables
 from adstrata.sources.scratch import scratch_folder
@@ -21,18 +21,24 @@ _POSITION = ("partition_id", "msg_offset")
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the events to a topic, and show each message read back with its three fields."""
     topic = FolderTopic(scratch_folder(spark))
-    publish_table(tables.ad_events(spark, data_dir), topic)
-    payload = F.col("payload")
-    return (
-        topic.read(spark)
-        .select(declared_fields(payload, "bigint").alias("fields"), payload.cast("string"))
-        .select("fields.user_id", "fields.value", F.col("fields.timestamp").alias("time_text"), payload)
-    )
+    publish_table(tables.events_to_encode(spark, data_dir), topic)
+    return _read_back(spark, topic)
+
+
+def publish_event_stream(
+    spark: SparkSession, data_dir: str, stop: str = "2026-03-12 18:00"
+) -> DataFrame:
+    """Publish the events as they arrive, with a restart at ``stop`` that sends nothing twice."""
+    replay = tables.replay_events(spark, data_dir)
+    topic = FolderTopic(replay.path("topic"))
+    for events in replay.deliveries("received_at", stop):
+        publish_stream(events, topic, replay.options()).awaitTermination()
+    return _read_back(spark, topic)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event in every message, with nulls for what can't be read."""
-    events = codec.decode_messages(tables.topic_messages(spark, data_dir))
+    events = codec.decode_messages(tables.messages_to_decode(spark, data_dir))
     return events.select(*_POSITION, *_event_columns())
 
 
@@ -44,18 +50,18 @@ def coerce_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that strict decoding loses or misreads, as lenient decoding recovers them."""
-    events = codec.repair_messages(tables.topic_messages(spark, data_dir))
+    events = codec.repair_messages(tables.messages_to_decode(spark, data_dir))
     return events.select(*_POSITION, *_event_columns())
 
 
 def message_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the topic decodes to nulls, hour by hour."""
-    return message_checks.hourly_quality(tables.topic_messages(spark, data_dir))
+    return message_checks.hourly_quality(tables.messages_to_decode(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and types that senders really use, and since when."""
-    return message_checks.keys_in_use(tables.topic_messages(spark, data_dir))
+    return message_checks.keys_in_use(tables.messages_to_decode(spark, data_dir))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the topic as a stream, and list the quarantined messages with their reason."""
     replay = tables.replay_topic(spark, data_dir)
     good, quarantine = replay.path("events"), replay.path("quarantine")
-    start_validation(replay.backlog(), good, quarantine, replay.options()).awaitTermination()
+    start_validation(replay.messages(), good, quarantine, replay.options()).awaitTermination()
     stored = spark.read.schema(f"{schemas.MESSAGES}, reason string").parquet(quarantine)
     size = F.octet_length("payload").cast("bigint")
     return stored.select(*_POSITION, "broker_time", "reason", size.alias("payload_bytes"))
@@ -76,13 +82,20 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_archive(spark: SparkSession, data_dir: str, stop: str = "2026-03-24 18:00") -> DataFrame:
     """Archive the topic's events by day of arrival, with a restart at ``stop``; read them back."""
     replay = tables.replay_topic(spark, data_dir)
-    archive = replay.path("archive")
-    for messages in replay.deliveries("broker_time", stop):
+    messages, archive = replay.messages(replay.inbox), replay.path("archive")
+    for _ in replay.deliveries("broker_time", stop):
         start_archive(messages, archive, replay.options()).awaitTermination()
     stored = spark.read.schema(ARCHIVE).parquet(archive)
     return stored.select(*_POSITION, "arrival_date", *_event_columns())
 
 
+def _read_back(spark: SparkSession, topic: FolderTopic) -> DataFrame:
+    """Every message as text, after the three fields that it holds."""
+    text = F.col("payload").cast("string")
+    parsed = topic.read(spark).select(declared_fields(text, "bigint").alias("fields"), text)
+    return parsed.select("fields.*", "payload").withColumnRenamed("timestamp", "time_text")
+
+
 def _event_columns() -> list[Column | str]:
     """A decoded event. Its time is a number, as it can lie beyond the year 9999."""
     return ["user_id", "value", F.unix_micros("event_time").alias("event_time_us")]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata import schemas
+from adstrata.jobs.maintenance import compact_silver, merge_backfill
 from adstrata.operators.arrivals import reconcile
 from adstrata.operators.windows import DEFAULT, PRODUCTION, flatten_window
 from adstrata.plans import tables
@@ -94,6 +95,25 @@ def stream_batch_reconcile(
     )
 
 
+def silver_late_correction(
+    spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM
+) -> DataFrame:
+    """Streamed silver, compacted and then corrected by the events that came too late for it."""
+    replay = tables.replay_events(spark, data_dir)
+    late, corrected = _run_keeping_late(replay, stop), replay.path("corrected")
+    compact_silver(spark, replay.path("silver"), corrected)
+    merge_backfill(late, corrected, replay.path("rejects"), time="event_time")
+    return flatten_window(read_silver(spark, corrected))
+
+
+def stream_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that the production job still withholds, read from its checkpoint."""
+    replay = tables.replay_events(spark, data_dir)
+    silver = replay.path("silver")
+    streams.start_silver(replay.backlog(), silver, PRODUCTION, replay.options()).awaitTermination()
+    return flatten_window(replay.checkpoint().open_windows())
+
+
 def stream_row_counts(spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM) -> DataFrame:
     """What the production job reports to have read and written, before and after ``stop``."""
     replay = tables.replay_events(spark, data_dir)

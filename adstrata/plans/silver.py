@@ -15,6 +15,7 @@ from adstrata.plans import tables
 from adstrata.schemas import SILVER_COLUMNS
 from adstrata.sources import catalog, files
 from adstrata.sources.layers import DAY_COLUMN, silver_by_day, with_window_date
+from adstrata.sources.parquet import write_folder
 from adstrata.sources.partitioned import PartitionedTable, clustered
 from adstrata.sources.scratch import scratch_folder
 
@@ -50,7 +51,7 @@ def silver_compaction(spark: SparkSession, data_dir: str, small_files: int = 96)
     folder, history = scratch_folder(spark), tables.silver_history(spark, data_dir)
     appended, compacted = files.child(folder, "appended"), files.child(folder, "compacted")
     rows_per_file = history.count() // small_files + 1
-    history.write.option("maxRecordsPerFile", rows_per_file).parquet(appended, "append")
+    write_folder(history, appended, "append", maxRecordsPerFile=rows_per_file)
 
     maintenance.compact_silver(spark, appended, compacted)
     stored = flatten_window(silver_by_day(spark, compacted).read())

@@ -6,6 +6,7 @@ from adstrata.plans.common_sql import (
     SILVER,
     SILVER_FIGURES,
     TIMED_EVENTS,
+    merged,
     time_from_text,
     windowed,
     windows,
@@ -64,18 +65,7 @@ SELECT * FROM ({MINUTE_WINDOWS}) WHERE window_start::DATE = '2026-03-02'"""
 
 _EXPORT = f"(SELECT *, epoch_us({time_from_text('time_text')}) AS us FROM backfill_events)"
 
-WITH_BACKFILL = f"""
-WITH together AS (
-    SELECT *, bool_or(is_new) OVER (PARTITION BY window_start, window_end, user_id) AS touched
-    FROM (SELECT *, false AS is_new FROM {SILVER}
-          UNION ALL SELECT *, true FROM ({with_bounds(windows(_EXPORT, 60))})))
-SELECT window_start, window_end, user_id, avg_value, event_count, 'kept' AS action
-FROM together WHERE NOT touched
-UNION ALL
-SELECT window_start, window_end, user_id,
-       sum(avg_value * event_count) / nullif(sum(event_count) FILTER (avg_value IS NOT NULL), 0),
-       sum(event_count)::BIGINT, if(bool_and(is_new), 'inserted', 'updated')
-FROM together WHERE touched GROUP BY ALL"""
+WITH_BACKFILL = merged(SILVER, _EXPORT)
 
 GOLD_AFTER_EXPIRY = f"""
 SELECT user_id, {GOLD_FIGURES},

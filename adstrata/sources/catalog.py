@@ -8,10 +8,9 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adstrata.session import session_settings
 from adstrata.sources import files
 from adstrata.sources.parquet import write_counted
-from adstrata.sources.scratch import scratch_folder
+from adstrata.sources.scratch import materialize, scratch_folder
 
 
 def table_name(database: str, table: str) -> str:
@@ -46,21 +45,22 @@ def replace_external_table(rows: DataFrame, database: str, table: str, path: str
     else:
         files.make_folder(spark, location)
         spark.catalog.createTable(name, location, "parquet", rows.schema)
-    return write_counted(rows, lambda writer: writer.insertInto(name, overwrite=True))
+    return write_counted(rows, lambda counted: counted.write.insertInto(name, overwrite=True))
 
 
-def replace_partitions(rows: DataFrame, table: str) -> None:
-    """Make ``rows`` the content of the partitions of a table that they fall in."""
-    dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    with session_settings(rows.sparkSession, dynamic):
-        rows.write.insertInto(table, overwrite=True)
+def replace_partition(rows: DataFrame, table: str, column: str, name: str) -> None:
+    """Make ``rows``, which may come from that very partition, the content of one partition."""
+    rows.sparkSession.sql(
+        f"INSERT OVERWRITE IDENTIFIER({_text(table)}) {_partition(column, name)} TABLE {{rows}}",
+        rows=materialize(rows.drop(column)),
+    )
 
 
 def drop_partitions(spark: SparkSession, table: str, column: str, names: Collection[str]) -> None:
     """Take partitions out of a table, in one statement and without reading them."""
     if names:
-        specs = (f"PARTITION ({_identifier(column)} = {_text(name)})" for name in sorted(names))
-        spark.sql(f"ALTER TABLE IDENTIFIER({_text(table)}) DROP {', '.join(specs)}")
+        partitions = ", ".join(_partition(column, name) for name in sorted(names))
+        spark.sql(f"ALTER TABLE IDENTIFIER({_text(table)}) DROP {partitions}")
 
 
 def _require_definition(rows: DataFrame, name: str, location: str) -> None:
@@ -74,6 +74,10 @@ def _require_definition(rows: DataFrame, name: str, location: str) -> None:
         raise ValueError(f"table {name} has the columns {columns}, not {rows.dtypes}")
 
 
+def _partition(column: str, name: str) -> str:
+    return f"PARTITION ({_identifier(column)} = {_text(name)})"
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} is no catalog name: use letters, digits and underscores")

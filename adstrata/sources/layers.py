@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adstrata import schemas
 from adstrata.functions.times import utc_date
-from adstrata.sources.parquet import read_folder, write_counted
+from adstrata.sources.parquet import read_folder, write_counted, write_folder
 from adstrata.sources.partitioned import PartitionedTable
 
 DAY_COLUMN = "window_date"
@@ -47,4 +47,4 @@ def read_gold(spark: SparkSession, path: str | None = None, table: str | None =
 
 def write_gold(gold: DataFrame, path: str) -> int:
     """Replace the gold folder and return the number of users in it."""
-    return write_counted(gold, lambda writer: writer.parquet(path, "overwrite"))
+    return write_counted(gold, lambda rows: write_folder(rows, path, "overwrite"))

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adstrata.session import session_settings
 from adstrata.sources import files
 
+# Unlike Spark's default, this type of timestamp has statistics by which readers skip data.
+TIMES_AS_MICROS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def read_folder(spark: SparkSession, path: str, schema_if_empty: StructType | str) -> DataFrame:
     """Read a folder with the types that it was written with.
@@ -39,8 +43,42 @@ def stream_folder(
     return reader.parquet(path)
 
 
-def write_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
-    """Write ``rows`` with ``save`` and return their number, counted during that same pass."""
+def tasks_for_small_input(spark: SparkSession, path: str) -> int | None:
+    """The tasks over which to spread an input that is a few splits of costly rows, else None.
+
+    Spark gives a task at least 4 MB of a file. A large input thus fills all cores by itself, and
+    a tiny one isn't worth a shuffle.
+    """
+    megabytes = files.size_in_bytes(spark, path) / (1 << 20)
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores, round(4 * megabytes)) if 1 <= megabytes < 2 * cores else None
+
+
+def spread(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal the rows out evenly to ``tasks`` tasks, if that is given."""
+    return rows.repartition(tasks) if tasks else rows
+
+
+def write_folder(
+    rows: DataFrame, path: str, mode: str, partition_by: str | None = None, **options: object
+) -> None:
+    """Write rows to a folder; ``mode`` is ``append`` or ``overwrite``."""
+    options.setdefault("partitionOverwriteMode", "static")
+    with session_settings(rows.sparkSession, TIMES_AS_MICROS):
+        rows.write.options(**options).parquet(path, mode, partition_by)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions that the rows fall in, and leave the others alone.
+
+    Spark stages the new files and swaps them in once every task has succeeded. A failed write
+    thus changes nothing, and the rows may come from the very partitions that they replace.
+    """
+    write_folder(rows, path, "overwrite", column, partitionOverwriteMode="dynamic")
+
+
+def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Pass ``rows`` to ``write`` and return their number, counted during that same pass."""
     written = Observation()
-    save(rows.observe(written, F.count("*").alias("rows")).write)
+    write(rows.observe(written, F.count("*").alias("rows")))
     return written.get["rows"]

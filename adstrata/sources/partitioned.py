@@ -5,21 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adstrata.operators.joins import join_on
 from adstrata.sources import files
-
-
-def replace_partitions(writer: DataFrameWriter, column: str, path: str) -> None:
-    """Replace the partitions that the written rows fall in, and leave the others alone.
-
-    Spark stages the new files and swaps them in once every task has succeeded. A failed write
-    thus changes nothing, and the rows may come from the very partitions that they replace.
-    """
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+from adstrata.sources.parquet import replace_partitions, write_folder
 
 
 def partition_names(rows: DataFrame, column: str) -> set[str]:
@@ -51,20 +43,19 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        writer = clustered(rows, self.column).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, "overwrite", self.column)
+        write_folder(clustered(rows, self.column), self.path, "overwrite", self.column)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions that they fall in."""
         self._require_layout()
-        replace_partitions(clustered(rows, self.column).write, self.column, self.path)
+        replace_partitions(clustered(rows, self.column), self.path, self.column)
 
     def replace_partition(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition, also if there are none."""
         if rows.isEmpty():
             self._require_layout()
             folder = files.child(self.path, f"{self.column}={name}")
-            rows.drop(self.column).write.parquet(folder, "overwrite")
+            write_folder(rows.drop(self.column), folder, "overwrite")
         else:
             self.replace_partitions(rows)
 
@@ -82,7 +73,7 @@ class PartitionedTable:
         if touched := partition_names(rows, self.column):
             self._require_layout()
             missing = join_on(rows, self.read(touched).select(*keys), keys, "left_anti")
-            clustered(missing, self.column).write.parquet(self.path, "append", self.column)
+            write_folder(clustered(missing, self.column), self.path, "append", self.column)
 
     def _require_layout(self) -> None:
         """Refuse a folder laid out otherwise, whose readers would miss the change or fail."""

@@ -9,14 +9,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adstrata import schemas
 from adstrata.functions.times import instant, utc
 from adstrata.sources.checkpoints import Checkpoint
-from adstrata.sources.parquet import stream_folder, write_counted
+from adstrata.sources.parquet import spread, stream_folder, write_counted, write_folder
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -67,7 +67,7 @@ class KafkaTopic:
         """Send a table of messages, at least once each, and return their number."""
         return write_counted(
             to_kafka_records(messages),
-            lambda writer: writer.format("kafka").options(**self.write_options()).save(),
+            lambda records: records.write.format("kafka").options(**self.write_options()).save(),
         )
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -83,14 +83,20 @@ class FolderTopic:
     """Messages in Parquet files: a dump of a broker topic, or a topic where there is no broker.
 
     Messages sent here get a ``broker_time`` but neither a partition nor an offset.
+
+    Attributes:
+        files_per_batch: The most files that a stream reads in one batch.
+        tasks: Spread what is read over this many tasks. It costs a shuffle, which pays when the
+            files are too few to keep the cores busy with decoding.
     """
 
     path: str
     files_per_batch: int | None = None
+    tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages in the folder."""
-        return spark.read.schema(schemas.MESSAGES).parquet(self.path)
+        return spread(self._stored(spark), self.tasks)
 
     def read_stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         """The messages from ``start`` on.
@@ -100,29 +106,24 @@ class FolderTopic:
         """
         position = Checkpoint(spark, checkpoint).pin("start", lambda: self._position(spark, start))
         messages = stream_folder(spark, self.path, schemas.MESSAGES, self.files_per_batch)
-        if position is None:
-            return messages
-        first_offsets = F.map_from_arrays(
-            F.lit(position["partitions"]).cast("array<bigint>"),
-            F.lit(position["offsets"]).cast("array<bigint>"),
-        )
-        by_offset = F.col("msg_offset") >= first_offsets[F.col("partition_id")]
-        by_time = F.col("broker_time") >= instant(position["moment"])
-        return messages.where(F.coalesce(by_offset, by_time))
+        return spread(messages.where(_is_from(position)) if position else messages, self.tasks)
 
     def send(self, messages: DataFrame) -> int:
         """Append a table of messages and return their number."""
         return write_counted(
-            _with_broker_time(messages), lambda writer: writer.mode("append").parquet(self.path)
+            _with_broker_time(messages), lambda rows: write_folder(rows, self.path, "append")
         )
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return _with_broker_time(messages).writeStream.format("parquet").option("path", self.path)
 
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(schemas.MESSAGES).parquet(self.path)
+
     def _position(self, spark: SparkSession, start: Start) -> dict | None:
         if start == EARLIEST:
             return None
-        messages = self.read(spark).where(F.isnotnull("partition_id"))
+        messages = self._stored(spark).where(F.isnotnull("partition_id"))
         if start == LATEST:
             moment, first_offset = datetime.now(UTC), F.max("msg_offset") + 1
         else:
@@ -157,5 +158,14 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 
+def _is_from(position: dict) -> Column:
+    first_offsets = F.map_from_arrays(
+        F.lit(position["partitions"]).cast("array<bigint>"),
+        F.lit(position["offsets"]).cast("array<bigint>"),
+    )
+    by_offset = F.col("msg_offset") >= first_offsets[F.col("partition_id")]
+    return F.coalesce(by_offset, F.col("broker_time") >= instant(position["moment"]))
+
+
 def _with_broker_time(messages: DataFrame) -> DataFrame:
     return messages.select(F.current_timestamp().alias("broker_time"), "msg_key", "payload")

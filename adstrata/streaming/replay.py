@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from adstrata.functions.times import instant
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint
-from adstrata.sources.parquet import stream_folder
+from adstrata.sources.parquet import stream_folder, tasks_for_small_input, write_folder
 from adstrata.sources.scratch import scratch_folder
+from adstrata.sources.topics import EARLIEST, FolderTopic
 from adstrata.streaming.runner import RunOptions
 
 # A backlog is one batch, so all its windows are in the state at once. These sizes, in bytes of
@@ -55,13 +56,24 @@ class Replay:
         """Options for a job on this recording, with its state sized to match."""
         cores = self.spark.sparkContext.defaultParallelism
         busy_cores = min(cores, math.ceil(self._bytes / _LEAST_BYTES_PER_CORE))
+        wanted = max(1, busy_cores, math.ceil(self._bytes / _BYTES_PER_STATE_PARTITION))
+        allowed = max(4 * cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         return RunOptions(
             self.path(checkpoint),
             drain=drain,
-            state_partitions=max(1, busy_cores, math.ceil(self._bytes / _BYTES_PER_STATE_PARTITION)),
+            state_partitions=min(wanted, allowed),
             state_on_disk=self._bytes > _LARGEST_BACKLOG_IN_MEMORY,
         )
 
+    def topic(self, path: str | None = None) -> FolderTopic:
+        """The recorded messages as a topic; or those in ``path``, such as the ``inbox``."""
+        tasks = tasks_for_small_input(self.spark, self.recording)
+        return FolderTopic(path or self.recording, tasks=tasks)
+
+    def messages(self, path: str | None = None) -> DataFrame:
+        """The stream of :meth:`topic`, from its beginning."""
+        return self.topic(path).read_stream(self.spark, EARLIEST, self.path("checkpoint"))
+
     def checkpoint(self, name: str = "checkpoint") -> Checkpoint:
         return Checkpoint(self.spark, self.path(name))
 
@@ -79,5 +91,5 @@ class Replay:
         After every delivery, this yields the stream of the inbox.
         """
         for part in split_at(self.rows(), time, *stops):
-            part.write.parquet(self.inbox, "append")
+            write_folder(part, self.inbox, "append")
             yield stream_folder(self.spark, self.inbox, self.schema)

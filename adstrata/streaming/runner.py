@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adstrata.session import session_settings
 from adstrata.sources import files
+from adstrata.sources.parquet import TIMES_AS_MICROS
 
 _STREAMING = "spark.sql.streaming"
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
@@ -19,8 +20,6 @@ _ALWAYS = {
     f"{_STREAMING}.noDataMicroBatches.enabled": "true",
     # Sessions are merged before the shuffle, so that a hot user's events don't meet in one task.
     f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Unlike the default, this type has statistics by which readers skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 _STATE_ON_DISK = {
     f"{_STREAMING}.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
@@ -64,7 +63,7 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, options: RunOptio
     elif options.interval:
         writer = writer.trigger(processingTime=options.interval)
 
-    settings = dict(_ALWAYS)
+    settings = _ALWAYS | TIMES_AS_MICROS
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     if options.state_on_disk:
@@ -73,3 +72,10 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, options: RunOptio
         settings |= _MOUNTED_CHECKPOINT
     with _starting, session_settings(spark, settings):
         return writer.start()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed everything that had arrived before this call."""
+    # The first wait can be ended by a look at the source that began before the last arrival.
+    for _ in range(2):
+        query.processAllAvailable()

@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adstrata.session import session_settings
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint, CheckpointMismatch
-from adstrata.sources.parquet import write_counted
-from adstrata.sources.partitioned import replace_partitions
+from adstrata.sources.parquet import replace_partitions, write_counted
 from adstrata.streaming.runner import RunOptions, start_query
 
 log = logging.getLogger(__name__)
@@ -85,7 +84,7 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> BatchReport:
     began = time.monotonic()
     written = write_counted(
         with_batch_id(rows, batch_id),
-        lambda writer: replace_partitions(writer, BATCH_COLUMN, path),
+        lambda batch: replace_partitions(batch, path, BATCH_COLUMN),
     )
     report = BatchReport(batch_id, path, written, time.monotonic() - began)
     log.info("batch %d wrote %d rows to %s in %.2f s", batch_id, written, path, report.seconds)
