@@ -108,7 +108,8 @@ def frequent_users(events: DataFrame, share: float = 0.01) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(user_id, {_TRACKED_USERS})").alias("sketch"),
         )
     )
-    overall = groups.agg(
+    # Combining fails without any sketch, which a constant group, unlike no group, never asks for.
+    overall = groups.groupBy(F.lit(True)).agg(
         F.sum("events").alias("all_events"),
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_USERS})").alias("sketch"),
     )

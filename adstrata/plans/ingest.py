@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,11 +64,7 @@ def stream_future_guard(
     return flatten_window(_with_wire_user(read_silver(spark, silver)))
 
 
-def silver_stream_live(
-    spark: SparkSession,
-    data_dir: str,
-    pauses: Sequence[str] = ("2026-03-24 00:00", "2026-03-25 00:00"),
-) -> DataFrame:
+def silver_stream_live(spark: SparkSession, data_dir: str, waves: int = 4) -> DataFrame:
     """The default job running without end, while the topic's messages arrive in waves.
 
     One query stays up through all waves, so windows close as it goes and stragglers are dropped.
@@ -80,7 +74,7 @@ def silver_stream_live(
     topic, silver = replay.topic(replay.inbox), replay.path("silver")
     query = start_ingest(spark, topic, silver, DEFAULT, replay.options(drain=False))
     try:
-        for _ in replay.deliveries("broker_time", *pauses):
+        for _ in replay.deliveries("broker_time", *replay.even_stops("broker_time", waves)):
             catch_up(query)
     finally:
         query.stop()

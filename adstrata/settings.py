@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 
+from adstrata.functions.times import utc
 from adstrata.operators.windows import DEFAULT, Windowing
 from adstrata.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, Start, Topic
 from adstrata.streaming.runner import RunOptions
@@ -37,6 +38,11 @@ class Streaming:
     state_partitions: int | None = None
     state_on_disk: bool = True
 
+    def __post_init__(self) -> None:
+        Windowing(self.window, self.watermark)
+        if self.start not in (None, EARLIEST, LATEST):
+            utc(self.start)
+
 
 @dataclass(frozen=True)
 class Catalog:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +85,15 @@ class Replay:
         """The recording as a stream on which everything has already arrived. Nothing is copied."""
         return stream_folder(self.spark, self.recording, self.schema)
 
+    def even_stops(self, time: str, parts: int) -> list[datetime]:
+        """The stops that cut the recording into ``parts`` equal stretches of time."""
+        second = F.unix_seconds(time)
+        first, last = self.rows().select(F.min(second), F.max(second)).first()
+        if first is None:
+            return []
+        length = (last - first) / parts
+        return [datetime.fromtimestamp(first + part * length, UTC) for part in range(1, parts)]
+
     def deliveries(self, time: str, *stops: datetime | str) -> Iterator[DataFrame]:
         """Deliver the recording to ``inbox`` up to each stop in turn, and finally to its end.
 
