@@ -20,8 +20,11 @@ from adstrata.jobs.retention import Retention
 from adstrata.operators.windows import DEFAULT, Windowing
 from adstrata.plans import analysis, estimates, gold, ingest, live, messages, recovery, silver
 from adstrata.settings import Settings, load_settings
+from adstrata.sources.catalog import register_partitioned
 from adstrata.sources.checkpoints import CheckpointMismatch
+from adstrata.sources.layers import silver_by_day
 from adstrata.streaming.progress import ProgressLog
+from adstrata.streaming.silver import retire_silver
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -79,7 +82,8 @@ def _compact(args: argparse.Namespace) -> None:
 
 def _rebuild_day(args: argparse.Namespace) -> None:
     """Recompute one day of a compacted silver from stored events."""
-    maintenance.rebuild_day(_session().read.parquet(args.events), args.silver, args.day, args.window)
+    events = _session().read.parquet(args.events)
+    maintenance.rebuild_day(events, args.silver, args.day, args.window)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -90,7 +94,18 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _expire(args: argparse.Namespace) -> None:
     """Move the old rows of a silver catalog table into a summary per user."""
-    Retention(_session(), args.table, args.summary).expire(args.before)
+    spark = _session()
+    if args.silver:
+        register_partitioned(silver_by_day(spark, args.silver), args.table)
+    retention = Retention(spark, args.table, args.summary)
+    retention.expire(args.before)
+    if args.gold:
+        retention.refresh_gold(args.gold)
+
+
+def _retire(args: argparse.Namespace) -> None:
+    """End a stopped streaming job for good and store its open windows."""
+    retire_silver(_session(), args.checkpoint, args.final)
 
 
 def _plans(_: argparse.Namespace) -> None:
@@ -162,6 +177,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--table", required=True)
     options.add_argument("--summary", required=True, metavar="PATH")
     options.add_argument("--before", required=True, type=utc, metavar="TIME")
+    options.add_argument("--silver", metavar="PATH", help="a compacted silver to define it by")
+    options.add_argument("--gold", metavar="PATH", help="replace this gold afterwards")
+
+    options = add("retire", _retire)
+    options.add_argument("--checkpoint", required=True, metavar="PATH")
+    options.add_argument("--final", required=True, metavar="PATH")
 
     add("plans", _plans)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adstrata.operators.codec import decode_messages
 from adstrata.operators.windows import Windowing
 from adstrata.sources.topics import EARLIEST, Start, Topic
+from adstrata.streaming.messages import start_guarded_silver
 from adstrata.streaming.runner import RunOptions
 from adstrata.streaming.silver import start_silver, start_silver_by_batch
 
@@ -22,6 +23,7 @@ def start_ingest(
     start: Start = EARLIEST,
     commit_log: bool = True,
     distinct: bool = False,
+    quarantine_path: str | None = None,
 ) -> StreamingQuery:
     """Decode a topic's messages and append each user's closed windows to silver.
 
@@ -30,7 +32,16 @@ def start_ingest(
         commit_log: Write one flat folder with Spark's commit log. Otherwise each batch gets a
             subfolder, which any Parquet reader can follow. Both store a window exactly once.
         distinct: Count an event that was sent again only once.
+        quarantine_path: Set future-dated messages aside there, so that they can't close all
+            windows. A job with two outputs writes subfolders, not a commit log.
     """
-    events = decode_messages(source.read_stream(spark, start, options.checkpoint))
+    if quarantine_path and commit_log:
+        raise ValueError("a job with a quarantine can't write a commit log")
+    messages = source.read_stream(spark, start, options.checkpoint)
+    if quarantine_path:
+        return start_guarded_silver(
+            messages, silver_path, quarantine_path, windowing, options, distinct=distinct
+        )
     start_stream = start_silver if commit_log else start_silver_by_batch
+    events = decode_messages(messages)
     return start_stream(events, silver_path, windowing, options, distinct=distinct)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.jobs.gold import publish_gold, refresh_gold
 from adstrata.jobs.ingest import start_ingest
@@ -15,19 +16,30 @@ def run(spark: SparkSession, mode: str, settings: Settings) -> None:
     """Run ``streaming`` (topic to silver) or ``batch`` (silver to gold) until it ends."""
     if mode not in MODES:
         raise ValueError(f"mode must be {' or '.join(MODES)}, not {mode!r}")
-    paths, catalog = settings.paths, settings.catalog
     if mode == "streaming":
-        start_ingest(
-            spark,
-            settings.source,
-            paths.silver,
-            settings.windowing,
-            settings.run_options,
-            start=settings.start,
-            commit_log=settings.streaming.commit_log,
-            distinct=settings.streaming.distinct,
-        ).awaitTermination()
-    elif catalog:
-        publish_gold(spark, paths.silver, paths.gold, catalog.database, catalog.table)
+        _start_streaming(spark, settings).awaitTermination()
+    else:
+        _run_batch(spark, settings)
+
+
+def _start_streaming(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    return start_ingest(
+        spark,
+        settings.source,
+        settings.paths.silver,
+        settings.windowing,
+        settings.run_options,
+        start=settings.start,
+        commit_log=settings.streaming.commit_log,
+        distinct=settings.streaming.distinct,
+        quarantine_path=settings.paths.quarantine,
+    )
+
+
+def _run_batch(spark: SparkSession, settings: Settings) -> None:
+    paths, catalog = settings.paths, settings.catalog
+    silver = [*paths.earlier_silver, paths.silver]
+    if catalog:
+        publish_gold(spark, silver, paths.gold, catalog.database, catalog.table)
     else:
-        refresh_gold(spark, paths.silver, paths.gold)
+        refresh_gold(spark, silver, paths.gold)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.operators.codec import encode_events
-from adstrata.sources.topics import Topic
+from adstrata.sources.checkpoints import Checkpoint
+from adstrata.sources.topics import FolderTopic, Topic
 from adstrata.streaming.progress import count_input
 from adstrata.streaming.runner import RunOptions, start_query
+from adstrata.streaming.sinks import claim_folders
 
 log = logging.getLogger(__name__)
 
@@ -24,5 +26,7 @@ def publish_table(events: DataFrame, topic: Topic) -> int:
 
 def publish_stream(events: DataFrame, topic: Topic, options: RunOptions) -> StreamingQuery:
     """Send one message for every row of a stream. Each batch reports them as ``input_rows``."""
+    if isinstance(topic, FolderTopic):
+        claim_folders(Checkpoint(events.sparkSession, options.checkpoint), topic.path)
     writer = topic.stream_writer(count_input(encode_events(events)))
     return start_query(events.sparkSession, writer, options)

@@ -29,7 +29,8 @@ class Report:
         totals = headline(self.ranking).first()
         if not totals.has_data:
             return NO_DATA
-        return f"Revenue {totals.all_revenue_text}, {totals.all_events} events, {totals.users} users"
+        revenue = totals.all_revenue_text
+        return f"Revenue {revenue}, {totals.all_events} events, {totals.users} users"
 
     def table(self) -> DataFrame:
         """Every gold row with its position and the headline totals."""

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from adstrata.functions.numbers import sum_or_zero
 from adstrata.functions.times import instant, utc
 from adstrata.operators.rollup import gold_parts
+from adstrata.schemas import GOLD_COLUMNS
 from adstrata.sources import catalog, files
-from adstrata.sources.layers import DAY_COLUMN
+from adstrata.sources.layers import DAY_COLUMN, write_gold
 from adstrata.sources.partitioned import partition_names
 from adstrata.sources.versions import Versions
 
@@ -44,7 +45,8 @@ class Retention:
     def expire(self, cutoff: datetime | str) -> None:
         """Move the rows whose window starts before ``cutoff`` from the table into the summary."""
         cutoff = utc(cutoff)
-        is_expired = (F.col(DAY_COLUMN) <= cutoff.date()) & (F.col("window.start") < instant(cutoff))
+        may_expire = F.col(DAY_COLUMN) <= cutoff.date()
+        is_expired = may_expire & (F.col("window.start") < instant(cutoff))
         days = partition_names(self._silver().where(is_expired), DAY_COLUMN)
         if not days:
             return
@@ -71,6 +73,12 @@ class Retention:
             sum_or_zero("kept_rows").alias("kept_rows"),
         )
 
+    def refresh_gold(self, gold_path: str) -> int:
+        """Replace the gold folder by :meth:`gold`, and return the number of users."""
+        for source in (catalog.location(self.spark, self.silver_table), self.summary_path):
+            files.require_apart(self.spark, source, gold_path)
+        return write_gold(self.gold().select(*GOLD_COLUMNS), gold_path)
+
     def _summarize(self, expired: DataFrame, cutoff: datetime) -> None:
         users = _user_totals(expired)
         sources = expired.select(

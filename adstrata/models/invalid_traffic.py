@@ -40,7 +40,8 @@ def score_users(events: DataFrame, threshold: float = 6.0) -> DataFrame:
     users = materialize(_traits(events))
     quartiles = users.select(*(F.percentile_approx(t, [0.25, 0.5, 0.75]) for t in _TRAITS)).first()
     deviations = {
-        f"{trait}_deviation": _deviation(trait, typical) for trait, typical in zip(_TRAITS, quartiles)
+        f"{trait}_deviation": _deviation(trait, typical)
+        for trait, typical in zip(_TRAITS, quartiles)
     }
     busyness = F.greatest(deviations["volume_deviation"], F.lit(0.0)) / _GREATEST_VOLUME_DEVIATION
     deviations["volume_deviation"] = F.tanh(busyness) * _GREATEST_VOLUME_DEVIATION

@@ -71,7 +71,8 @@ def _fitted_probability(examples: DataFrame, features: dict[str, Column]) -> Col
     if min(returned, users - returned) < _LEAST_USERS_PER_OUTCOME:
         return F.lit((returned + 1) / (users + 2))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = GeneralizedLinearRegression(family="binomial", regParam=100 / users, tol=1e-3).fit(vectors)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=100 / users, tol=1e-3)
+    model = regression.fit(vectors)
     log_odds = F.lit(model.intercept)
     for weight, feature in zip(model.coefficients, features.values()):
         log_odds += float(weight) * feature

@@ -35,7 +35,8 @@ def segment_users(gold: DataFrame, tolerance: float = 0.02, max_steps: int = 200
     for _ in range(max_steps):
         centres = _completed(users, centres)
         means = _means(users, _nearest(centres)["segment"]) if centres else []
-        if len(means) == len(centres) and max(map(math.dist, means, centres), default=0) <= tolerance:
+        shift = max(map(math.dist, means, centres), default=0)
+        if len(means) == len(centres) and shift <= tolerance:
             break
         centres = means
     else:

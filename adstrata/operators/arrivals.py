@@ -6,16 +6,18 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.numbers import finite_or_null, sum_or_zero
 from adstrata.functions.times import MICROS, MINUTE, micros_between, period_number, utc_date
 from adstrata.operators.joins import Lookup
-from adstrata.operators.ordering import coarse_histogram, exact_percentiles
+from adstrata.operators.ordering import coarse_histogram, exact_percentiles, with_running
 from adstrata.operators.windows import Windowing, window_metrics
 from adstrata.sources.scratch import materialize
 
+_BATCHES_PER_BLOCK = 10_000
+
 
 def drop_resent(events: DataFrame) -> DataFrame:
     """One row per event, with its first ``received_at`` and its number of ``copies``.
@@ -58,8 +60,8 @@ def losses_by_watermark(
 ) -> DataFrame:
     """What each window size and watermark delay, in seconds, would have dropped as late.
 
-    The events received within the same ``batch_seconds`` are taken for one batch. The running
-    greatest event time is found on one row per batch, which grows with the calendar alone.
+    The events received within the same ``batch_seconds`` are taken for one batch. Only those
+    behind the shortest delay, a small part, are tried against every setting.
     """
     timed = events.where(F.isnotnull("event_time")).select(
         "user_id",
@@ -67,13 +69,14 @@ def losses_by_watermark(
         F.unix_micros("event_time").alias("time"),
         period_number("received_at", batch_seconds).alias("batch"),
     )
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    batches = Lookup(
-        timed.groupBy("batch")
-        .agg(F.max("time").alias("newest"), F.count("*").alias("events"))
-        .select("batch", "events", F.max("newest").over(earlier).alias("seen")),
-        ["batch"],
+    arrived = materialize(
+        timed.groupBy("batch").agg(F.max("time").alias("newest"), F.count("*").alias("events"))
+    )
+    block = F.expr(f"batch div {_BATCHES_PER_BLOCK}")
+    progress = with_running(
+        arrived, F.max, {"seen": "newest"}, order=["batch"], block=block, include_own=False
     )
+    batches = Lookup(progress, ["batch"])
 
     setting = ["window_seconds", "delay_seconds"]
     grid = [F.struct(F.lit(size), F.lit(delay)) for size, delay in product(sizes, delays)]

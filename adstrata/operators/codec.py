@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions import payloads
+from adstrata.operators.columns import with_fields
 from adstrata.operators.windows import with_event_time
 from adstrata.schemas import EVENT_COLUMNS
 
@@ -24,7 +25,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Every message gives one row. A field that is missing or of the wrong type is null, and a
     payload that is no JSON object gives three nulls, so bad input never stops a job.
     """
-    return _with_fields(messages, payloads.decoded_event(F.col("payload")))
+    return with_fields(messages, payloads.decoded_event(F.col("payload")))
 
 
 def repair_messages(messages: DataFrame) -> DataFrame:
@@ -39,21 +40,12 @@ def repair_messages(messages: DataFrame) -> DataFrame:
         | F.isnull("event_time")
         | (F.unix_seconds("event_time") >= payloads.MILLISECONDS_FROM)
     )
-    parsed = _with_fields(
+    parsed = with_fields(
         suspects.select(*messages.columns, F.struct(*EVENT_COLUMNS).alias("_strict")),
         F.struct(payloads.top_level_fields(F.col("payload")).alias("_fields")),
     ).where(F.isnotnull("_fields"))
     return (
-        _with_fields(parsed, payloads.lenient_event(F.col("_fields")))
+        with_fields(parsed, payloads.lenient_event(F.col("_fields")))
         .where(~F.struct(*EVENT_COLUMNS).eqNullSafe(F.col("_strict")))
         .drop("_strict", "_fields")
     )
-
-
-def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns, computing it once for each row.
-
-    Spark copies a plain projection into every later filter on it, which here would parse each
-    payload once per condition. It doesn't move filters through a generator, so one is put between.
-    """
-    return rows.withColumn("_struct", struct).select(*rows.columns, F.inline(F.array("_struct")))

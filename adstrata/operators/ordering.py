@@ -1,8 +1,8 @@
-"""Positions, running sums and percentiles that never sort a whole group in one task."""
+"""Positions, running totals and percentiles that never sort a whole group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,32 +50,37 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: i
     return rows.select(group, position.alias("position"), *others).where(F.col("position") <= count)
 
 
-def with_running_sums(
+def with_running(
     rows: DataFrame,
+    aggregate: Callable[[str], Column],
+    results: Mapping[str, str],
     *,
-    group: Sequence[str],
+    group: Sequence[str] = (),
     order: Sequence[str],
     block: Column,
-    sums: Mapping[str, str],
+    include_own: bool = True,
 ) -> DataFrame:
-    """Add, for each ``name: column`` in ``sums``, the group's sum up to and including the row.
+    """Add, for each ``name: column`` in ``results``, a running sum, minimum or maximum.
 
-    ``block`` cuts a group into pieces that fit a task and must never fall along ``order``. Each
-    block is summed on its own, starting from an extra row that holds the earlier blocks' total.
+    It covers the group's earlier rows and, with ``include_own``, the row itself. ``block`` cuts
+    a group into pieces that fit a task and must never fall along ``order``. Each block is worked
+    through on its own, starting from an extra row that stands for all earlier blocks.
     """
     blocked = rows.withColumn("_block", block)
-    amounts = sorted(set(sums.values()))
-    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    inputs = sorted(set(results.values()))
+    by_block = Window.partitionBy(*group).orderBy("_block")
+    earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         blocked.groupBy(*group, "_block")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .withColumns({amount: F.sum(amount).over(earlier) for amount in amounts})
+        .agg(*(aggregate(name).alias(name) for name in inputs))
+        .withColumns({name: aggregate(name).over(earlier_blocks) for name in inputs})
         .withColumn("_opening", F.lit(True))
     )
-    so_far = Window.partitionBy(*group, "_block").orderBy(F.desc("_opening"), *order)
+    in_block = Window.partitionBy(*group, "_block").orderBy(F.desc("_opening"), *order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     return (
         blocked.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: F.sum(amount).over(so_far) for name, amount in sums.items()})
+        .withColumns({name: aggregate(column).over(so_far) for name, column in results.items()})
         .where(F.isnull("_opening"))
         .drop("_block", "_opening")
     )

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.numbers import is_finite
@@ -57,7 +58,8 @@ def _clip_in_arrays(values: DataFrame, deviations: float, max_passes: int) -> Da
                 break
             distance = np.abs(left - means[active].repeat(sizes))
             variance = np.add.reduceat(distance**2, starts) / np.maximum(sizes - 1, 1)
-            far = distance > deviations * np.sqrt(np.where(variance > 0, variance, np.inf)).repeat(sizes)
+            reach = deviations * np.sqrt(np.where(variance > 0, variance, np.inf))
+            far = distance > reach.repeat(sizes)
             lost = np.add.reduceat(far, starts, dtype=np.int64)
             kept[active] -= lost
             rounds[active] += lost > 0
@@ -75,12 +77,12 @@ def _clip_in_place(
     values: DataFrame, users: DataFrame, deviations: float, max_passes: int
 ) -> DataFrame:
     """What remains of a user's values is always a range, so a pass only narrows two bounds."""
-    active = users.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
-    finished = None
-    for rounds in range(max_passes + 1):
+    ranges = users.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    finished = []
+    while (active := Lookup(ranges, ["user_id"])).rows:
+        rounds = len(finished)
         figures = materialize(
-            Lookup(active, ["user_id"])
-            .join(values)
+            active.join(values)
             .where("value between low and high")
             .groupBy("user_id", "valued_events")
             .agg(
@@ -95,14 +97,11 @@ def _clip_in_place(
         mean, reach, low, high = (figures[c] for c in ("clipped_mean", "reach", "low", "high"))
         has_outlier = (low < high) & (reach > 0) & ((low < mean - reach) | (high > mean + reach))
         goes_on = is_finite(reach) & has_outlier & F.lit(rounds < max_passes)
-        done = figures.where(~goes_on).select(*_RESULT)
-        finished = done if finished is None else finished.union(done)
-        active = figures.where(goes_on).select(
+        finished.append(figures.where(~goes_on).select(*_RESULT))
+        ranges = figures.where(goes_on).select(
             "user_id",
             "valued_events",
             F.greatest(low, mean - reach).alias("low"),
             F.least(high, mean + reach).alias("high"),
         )
-        if active.isEmpty():
-            break
-    return finished
+    return reduce(DataFrame.union, finished)

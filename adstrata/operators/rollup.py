@@ -94,7 +94,9 @@ def compare_window_sizes(events: DataFrame, sizes: Sequence[int]) -> DataFrame:
     panes = (
         events.where(F.isnotnull("event_time"))
         .groupBy("user_id", second.alias("second"))
-        .agg(F.sum("value").alias("total"), F.count("value").alias("valued"), F.count("*").alias("n"))
+        .agg(
+            F.sum("value").alias("total"), F.count("value").alias("valued"), F.count("*").alias("n")
+        )
     )
     silver = (
         panes.withColumn("span", F.col("second") - F.pmod("second", F.lit(math.lcm(*sizes))))

@@ -17,7 +17,7 @@ from adstrata.functions.times import (
     utc_date,
 )
 from adstrata.operators.joins import Lookup
-from adstrata.operators.ordering import with_running_sums
+from adstrata.operators.ordering import with_running
 from adstrata.operators.windows import bounded_windows, flatten_window
 
 _BOUNDS = ("window_start", "window_end")
@@ -77,18 +77,14 @@ def _overlapping(windows: DataFrame, group: Sequence[str]) -> DataFrame:
             "closing_events": (1 - opens) * F.col("event_count"),
         }
     )
-    swept = with_running_sums(
-        edges,
-        group=group,
-        order=["at", "opens"],
-        block=period_number("at", DAY),
-        sums={
-            "started": "opens",
-            "ended": "closes",
-            "started_events": "opening_events",
-            "ended_events": "closing_events",
-        },
-    )
+    sums = {
+        "started": "opens",
+        "ended": "closes",
+        "started_events": "opening_events",
+        "ended_events": "closing_events",
+    }
+    day = period_number("at", DAY)
+    swept = with_running(edges, F.sum, sums, group=group, order=["at", "opens"], block=day)
 
     def sharing_time(started: str, ended: str) -> Column:
         return F.sum(F.when(opens == 1, -F.col(ended)).otherwise(F.col(started)))

@@ -101,7 +101,7 @@ def frequent_users(events: DataFrame, share: float = 0.01) -> DataFrame:
         raise ValueError("the sketch can only resolve shares from 0.002 to 1")
     groups = (
         events.where(F.isnotnull("user_id"))
-        .select("user_id", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
+        .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("merge_group")
         .agg(
             F.count("*").alias("events"),

@@ -114,7 +114,8 @@ def trailing_figures(silver: DataFrame, span: str = "1 hour") -> DataFrame:
     )
     reach = seconds * MICROS - 1
     own_block = period_number("window_end", _SPANS_PER_BLOCK * seconds)
-    last_use = period_number(F.timestamp_micros(F.col("micros") + reach), _SPANS_PER_BLOCK * seconds)
+    needed_until = F.timestamp_micros(F.col("micros") + reach)
+    last_use = period_number(needed_until, _SPANS_PER_BLOCK * seconds)
     trailing = Window.partitionBy("user_id", "block").orderBy("micros").rangeBetween(-reach, 0)
     total = {name: F.sum(name).over(trailing) for name in ("rows", "events", "weighted", "weight")}
     return (
@@ -135,7 +136,9 @@ def trailing_figures(silver: DataFrame, span: str = "1 hour") -> DataFrame:
 def retention_cohorts(silver: DataFrame) -> DataFrame:
     """Users grouped by their first active week, and how many are active in each later week."""
     users = _with_week(silver).groupBy("user_id").agg(F.collect_set("week_start").alias("weeks"))
-    visits = users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    visits = users.select(
+        F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")
+    )
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
     # Everybody is active in their first week, so no week has more users than the cohort.
     cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from adstrata.functions.times import duration_seconds, parse_time_text
+from adstrata.operators.columns import with_fields
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,8 @@ def with_event_time(events: DataFrame, time: str = "event_time") -> DataFrame:
         return events
     if not isinstance(kind, StringType | TimestampNTZType | DateType):
         raise TypeError(f"column {time} must hold timestamps or text, not {kind.simpleString()}")
-    return events.withColumn(time, parse_time_text(F.col(time).cast("string")))
+    parsed = F.struct(parse_time_text(F.col(time).cast("string")).alias("_instant"))
+    return with_fields(events, parsed).withColumn(time, F.col("_instant")).drop("_instant")
 
 
 def with_watermark(events: DataFrame, delay: str, time: str = "event_time") -> DataFrame:
@@ -93,18 +95,13 @@ def distinct_window_metrics(events: DataFrame, windowing: Windowing = DEFAULT) -
 
     A stream remembers an event for as long as its window is open, which is exactly as long as a
     copy could still be counted. Events are thus late under the same rule as in plain silver.
+    Copies are merged by an aggregate, which unlike ``dropDuplicates`` on a stream starts before
+    the shuffle, so a storm of retries doesn't land in one task.
     """
-    # Stream state compares keys bit by bit, so NaN and zero need one representation each.
-    value = F.nanvl(F.col("value") + 0.0, F.lit(float("nan")))
     return (
         with_watermark(events, windowing.delay)
-        .select(
-            windowing.window(),
-            "user_id",
-            value.alias("value"),
-            F.unix_micros("event_time").alias("event_micros"),
-        )
-        .dropDuplicates()
+        .groupBy(windowing.window(), "user_id", "value", F.unix_micros("event_time"))
+        .count()
         .groupBy("window", "user_id")
         .agg(*silver_figures())
     )

@@ -44,7 +44,7 @@ _LOSSES = " UNION ALL ".join(
 LOSSES_BY_WATERMARK = f"""
 WITH batched AS (
     SELECT *, max(us) OVER (ORDER BY date_trunc('minute', received_at)
-                            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MINUTE PRECEDING) AS seen
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MINUTE PRECEDING) AS seen
     FROM {TIMED_EVENTS})
 {_LOSSES}"""
 
@@ -106,7 +106,8 @@ FROM versions JOIN {BOUNDED_SILVER} AS silver
 GROUP BY ALL"""
 
 DAILY_LEADING_USERS = f"""
-SELECT window_date, row_number() OVER (PARTITION BY window_date ORDER BY {BY_REVENUE})::INT AS position,
+SELECT window_date,
+       row_number() OVER (PARTITION BY window_date ORDER BY {BY_REVENUE})::INT AS position,
        user_id, total_revenue, total_events
 FROM (SELECT window_start::DATE AS window_date, user_id, {GOLD_FIGURES}
       FROM {BOUNDED_SILVER} GROUP BY ALL)

@@ -17,7 +17,8 @@ SILVER = """(
     SELECT time_window.start AS window_start, time_window."end" AS window_end,
            user_id, avg_value, event_count
     FROM silver_history)"""
-BOUNDED_SILVER = f"(SELECT * FROM {SILVER} WHERE window_start IS NOT NULL AND window_end IS NOT NULL)"
+BOUNDED_SILVER = f"""(
+    SELECT * FROM {SILVER} WHERE window_start IS NOT NULL AND window_end IS NOT NULL)"""
 
 
 def time_from_text(text: str) -> str:
@@ -72,13 +73,15 @@ def in_two_runs(events: str, size: int, delay: int, first_run: str) -> str:
     """Windowed events with their ``run_no``, and whether the second run drops them as ``late``."""
     return f"""(
         SELECT *, CASE WHEN {first_run} THEN 1 ELSE 2 END AS run_no,
-               run_no = 2 AND coalesce(end_us <= {watermark(events, delay, first_run)}, false) AS late
+               run_no = 2
+                   AND coalesce(end_us <= {watermark(events, delay, first_run)}, false) AS late
         FROM {windowed(events, size)})"""
 
 
 def windows(events: str, size: int) -> str:
     """Silver over all events."""
-    return f"(SELECT start_us, end_us, user_id, {SILVER_FIGURES} FROM {windowed(events, size)} GROUP BY ALL)"
+    return f"""(SELECT start_us, end_us, user_id, {SILVER_FIGURES}
+        FROM {windowed(events, size)} GROUP BY ALL)"""
 
 
 def closed_windows(events: str, size: int, delay: int, first_run: str = "true") -> str:

@@ -48,7 +48,8 @@ FROM {SILVER} GROUP BY user_id"""
 
 MERGED_GOLD = f"""
 SELECT coalesce(fresh.user_id, published.user_id) AS user_id,
-       if(fresh.total_events IS NULL, published.total_revenue, fresh.total_revenue) AS total_revenue,
+       if(fresh.total_events IS NULL, published.total_revenue, fresh.total_revenue)
+           AS total_revenue,
        coalesce(fresh.total_events, published.total_events) AS total_events,
        CASE WHEN fresh.total_events IS NULL THEN 'kept'
             WHEN published.total_events IS NULL THEN 'inserted' ELSE 'updated' END AS action,

@@ -17,7 +17,8 @@ def silver_stream_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default job: closed one-minute windows, appended and reported batch by batch."""
     replay = tables.replay_topic(spark, data_dir)
     topic, silver = replay.topic(), replay.path("silver")
-    start_ingest(spark, topic, silver, DEFAULT, replay.options(), commit_log=False).awaitTermination()
+    query = start_ingest(spark, topic, silver, DEFAULT, replay.options(), commit_log=False)
+    query.awaitTermination()
     return _with_epoch_bounds(read_silver(spark, silver))
 
 

@@ -17,7 +17,8 @@ RESTARTED_SILVER = _IN_EPOCH_SECONDS + closed_windows(
 
 _FROM_STARTING_OFFSETS = f"""(
     SELECT * FROM {DECODED} QUALIFY msg_offset >=
-        min(msg_offset) FILTER (broker_time >= '2026-03-24 18:00:00Z') OVER (PARTITION BY partition_id))"""
+        min(msg_offset) FILTER (broker_time >= '2026-03-24 18:00:00Z')
+            OVER (PARTITION BY partition_id))"""
 
 SILVER_WITHOUT_BACKLOG = _IN_EPOCH_SECONDS + closed_windows(_FROM_STARTING_OFFSETS, 300, 600)
 

@@ -19,7 +19,8 @@ def stream_dedup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed one-minute silver in which resent events count once."""
     replay = tables.replay_events(spark, data_dir)
     silver = replay.path("silver")
-    start_silver(replay.backlog(), silver, DEFAULT, replay.options(), distinct=True).awaitTermination()
+    query = start_silver(replay.backlog(), silver, DEFAULT, replay.options(), distinct=True)
+    query.awaitTermination()
     return flatten_window(read_silver(spark, silver))
 
 
@@ -31,7 +32,9 @@ def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_window(read_silver(spark, silver))
 
 
-def stream_window_upsert(spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM) -> DataFrame:
+def stream_window_upsert(
+    spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM
+) -> DataFrame:
     """The live table of closed and open windows; ``last_run`` is 2 if changed after ``stop``."""
     replay = tables.replay_events(spark, data_dir)
     table, run_ends = replay.path("windows"), []
@@ -88,5 +91,5 @@ def stream_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = tables.replay_events(spark, data_dir)
     alerts, gold = replay.path("alerts"), tables.gold_snapshot(spark, data_dir)
     activity.start_value_alerts(replay.backlog(), alerts, replay.options(), gold).awaitTermination()
-    stored = spark.read.schema(f"{schemas.EVENTS}, usual_value double, ratio double").parquet(alerts)
+    stored = spark.read.schema(activity.VALUE_ALERTS).parquet(alerts)
     return stored.drop(BATCH_COLUMN)

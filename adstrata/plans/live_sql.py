@@ -49,7 +49,8 @@ WHERE epoch_us(hour_start) + 3600000000 <= {watermark(TIMED_EVENTS, 60)} GROUP B
 
 LEADERBOARD = f"""
 SELECT {at("start_us")} AS hour_start,
-       row_number() OVER (PARTITION BY start_us ORDER BY event_count DESC, user_id)::INT AS position,
+       row_number() OVER (PARTITION BY start_us ORDER BY event_count DESC, user_id)::INT
+           AS position,
        user_id, avg_value, event_count
 FROM {closed_windows(IDENTIFIED_EVENTS, 3600, 600)} QUALIFY position <= 5"""
 
@@ -61,7 +62,8 @@ WHERE isfinite(usual_value) AND usual_value > 0 AND isfinite(value) AND value >
 
 BURSTS = f"""
 WITH busy AS (
-    SELECT *, start_us // 60000000 - row_number() OVER (PARTITION BY user_id ORDER BY start_us) AS run
+    SELECT *,
+           start_us // 60000000 - row_number() OVER (PARTITION BY user_id ORDER BY start_us) AS run
     FROM {windows(IDENTIFIED_EVENTS, 60)} WHERE event_count >= 20)
 SELECT user_id, {at("min(start_us)")} AS burst_start, {at("max(end_us)")} AS burst_end,
        sum(event_count)::BIGINT AS event_count, max(event_count) AS peak_per_minute

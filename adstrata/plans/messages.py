@@ -70,10 +70,12 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the topic as a stream, and list the quarantined messages with their reason."""
+    """Validate the topic as a stream, restart it, and list the quarantined messages."""
     replay = tables.replay_topic(spark, data_dir)
     good, quarantine = replay.path("events"), replay.path("quarantine")
-    start_validation(replay.messages(), good, quarantine, replay.options()).awaitTermination()
+    messages = replay.messages()
+    for _ in range(2):
+        start_validation(messages, good, quarantine, replay.options()).awaitTermination()
     stored = spark.read.schema(f"{schemas.MESSAGES}, reason string").parquet(quarantine)
     size = F.octet_length("payload").cast("bigint")
     return stored.select(*_POSITION, "broker_time", "reason", size.alias("payload_bytes"))

@@ -11,7 +11,8 @@ SELECT partition_id, msg_offset, broker_time::DATE AS arrival_date, user_id, val
 FROM {DECODED}"""
 
 EXPORT_WITH_TIMES = f"""
-SELECT user_id, value, time_text, {time_from_text("time_text")} AS event_time FROM backfill_events"""
+SELECT user_id, value, time_text, {time_from_text("time_text")} AS event_time
+FROM backfill_events"""
 
 QUARANTINED_MESSAGES = f"""
 SELECT partition_id, msg_offset, broker_time,
@@ -44,7 +45,8 @@ FROM {JSON_OBJECTS}, json_each(doc) AS f WHERE encode(doc) = payload GROUP BY AL
 REPAIRED_EVENTS = rf"""
 WITH strict AS {DECODED},
 fields AS (
-    SELECT partition_id, msg_offset, lower(f.key) AS name, {{'type': f.type, 'text': f.value ->> '$'}} AS f
+    SELECT partition_id, msg_offset, lower(f.key) AS name,
+           {{'type': f.type, 'text': f.value ->> '$'}} AS f
     FROM strict, json_each(doc) AS f WHERE regexp_full_match(f.key, '[A-Za-z_]+')
     QUALIFY row_number() OVER (
         PARTITION BY partition_id, msg_offset, name ORDER BY f.key <> name, f.id) = 1),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import pyarrow as pa
 from pyspark.errors import StreamingQueryException
@@ -91,7 +91,7 @@ def stream_batch_reconcile(
         DEFAULT,
         silver=read_silver(spark, replay.path("silver")),
         late_events=late,
-        open_windows=replay.checkpoint().open_windows(),
+        open_windows=streams.open_windows(replay.checkpoint()),
     )
 
 
@@ -111,15 +111,15 @@ def stream_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = tables.replay_events(spark, data_dir)
     silver = replay.path("silver")
     streams.start_silver(replay.backlog(), silver, PRODUCTION, replay.options()).awaitTermination()
-    return flatten_window(replay.checkpoint().open_windows())
+    return flatten_window(streams.open_windows(replay.checkpoint()))
 
 
 def stream_row_counts(spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM) -> DataFrame:
     """What the production job reports to have read and written, before and after ``stop``."""
     replay = tables.replay_events(spark, data_dir)
-    runs = []
+    options, runs = replace(replay.options(), exact_counts=True), []
     for run_no, events in enumerate(replay.deliveries("received_at", stop), start=1):
-        query = streams.start_silver(events, replay.path("silver"), PRODUCTION, replay.options())
+        query = streams.start_silver(events, replay.path("silver"), PRODUCTION, options)
         query.awaitTermination()
         runs.append({"run_no": run_no, **asdict(total_counts(query))})
     counts = spark.createDataFrame(pa.Table.from_pylist(runs))

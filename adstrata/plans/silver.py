@@ -46,7 +46,7 @@ def silver_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_checks.find_outages(tables.silver_history(spark, data_dir))
 
 
-def silver_compaction(spark: SparkSession, data_dir: str, small_files: int = 96) -> DataFrame:
+def silver_compaction(spark: SparkSession, data_dir: str, small_files: int = 64) -> DataFrame:
     """Silver stored in many small files, as a stream leaves it, and then compacted by day."""
     folder, history = scratch_folder(spark), tables.silver_history(spark, data_dir)
     appended, compacted = files.child(folder, "appended"), files.child(folder, "compacted")
@@ -59,29 +59,38 @@ def silver_compaction(spark: SparkSession, data_dir: str, small_files: int = 96)
 
 
 def silver_rebuild_day(spark: SparkSession, data_dir: str, day: str = "2026-03-02") -> DataFrame:
-    """A copy of silver in which one day is recomputed from the stored events."""
-    silver = _copy_by_day(spark, data_dir)
-    maintenance.rebuild_day(tables.ad_events(spark, data_dir), silver.path, date.fromisoformat(day))
+    """A copy of silver in which one day is recomputed from the stored events, and then again."""
+    silver, events = _copy_by_day(spark, data_dir), tables.ad_events(spark, data_dir)
+    for _ in range(2):
+        maintenance.rebuild_day(events, silver.path, date.fromisoformat(day))
     return flatten_window(silver.read().select(*SILVER_COLUMNS))
 
 
 def silver_merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of silver with the exported events merged in, and the ``action`` taken on each row."""
+    """A copy of silver with the exported events merged in, and the ``action`` taken on each row.
+
+    The export is offered twice and merged once.
+    """
     silver = _copy_by_day(spark, data_dir)
-    export = tables.backfill_events(spark, data_dir)
-    merge = maintenance.merge_backfill(export, silver.path, rejects_path=scratch_folder(spark))
+    export, rejects = tables.backfill_events(spark, data_dir), scratch_folder(spark)
+    for _ in range(2):
+        merge = maintenance.merge_backfill(export, silver.path, rejects)
     action = F.coalesce(maintenance.backfill_action(merge.export_id), F.lit("kept"))
     return flatten_window(silver.read().select(*SILVER_COLUMNS, action.alias("action")))
 
 
 def silver_retention(spark: SparkSession, data_dir: str, cutoff: str = "2026-02-16") -> DataFrame:
-    """Gold from a copy of silver whose rows before ``cutoff`` have expired into a summary."""
+    """Gold from a copy of silver whose rows before ``cutoff`` have expired into a summary.
+
+    Expiry runs twice, and finds nothing to do the second time.
+    """
     table = catalog.table_name(catalog.create_scratch_database(spark), "silver")
     history = with_window_date(tables.silver_history(spark, data_dir))
     clustered(history, DAY_COLUMN).write.saveAsTable(table, "parquet", partitionBy=DAY_COLUMN)
 
     retention = Retention(spark, table, summary_path=scratch_folder(spark))
-    retention.expire(cutoff)
+    for _ in range(2):
+        retention.expire(cutoff)
     return retention.gold()
 
 

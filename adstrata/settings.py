@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
@@ -17,11 +17,18 @@ from adstrata.streaming.runner import RunOptions
 
 @dataclass(frozen=True)
 class Paths:
-    """Folders on storage that all executors share."""
+    """Folders on storage that all executors share.
+
+    Attributes:
+        quarantine: Where the streaming job sets future-dated messages aside, if it is to.
+        earlier_silver: The folders of retired streaming jobs, which gold still counts.
+    """
 
     silver: str
     gold: str
     checkpoint: str
+    quarantine: str | None = None
+    earlier_silver: Sequence[str] = ()
 
 
 @dataclass(frozen=True)

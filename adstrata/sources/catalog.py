@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.sources import files
 from adstrata.sources.parquet import write_counted
+from adstrata.sources.partitioned import PartitionedTable
 from adstrata.sources.scratch import materialize, scratch_folder
 
 
@@ -18,9 +19,18 @@ def table_name(database: str, table: str) -> str:
     return f"{_identifier(database)}.{_identifier(table)}"
 
 
-def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create a database unless it exists, in the warehouse or at ``location``."""
-    place = f"LOCATION {_text(location)}" if location else ""
+def location(spark: SparkSession, table: str) -> str:
+    """The folder in which a table is stored."""
+    description = spark.sql(f"DESCRIBE EXTENDED IDENTIFIER({_text(table)})").collect()
+    details = {row[0]: row[1] for row in description}
+    if "Location" not in details:
+        raise ValueError(f"{table} is not stored in a folder")
+    return files.qualified(spark, details["Location"])
+
+
+def create_database(spark: SparkSession, database: str, folder: str | None = None) -> None:
+    """Create a database unless it exists, in the warehouse or in ``folder``."""
+    place = f"LOCATION {_text(folder)}" if folder else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {place}")
 
 
@@ -38,16 +48,30 @@ def replace_external_table(rows: DataFrame, database: str, table: str, path: str
     table, so that the name and the folder always give the same rows.
     """
     spark, name = rows.sparkSession, table_name(database, table)
-    location = files.qualified(spark, path)
+    folder = files.qualified(spark, path)
     create_database(spark, database)
     if spark.catalog.tableExists(name):
-        _require_definition(rows, name, location)
+        _require_definition(rows, name, folder)
     else:
-        files.make_folder(spark, location)
-        spark.catalog.createTable(name, location, "parquet", rows.schema)
+        files.make_folder(spark, folder)
+        spark.catalog.createTable(name, folder, "parquet", rows.schema)
     return write_counted(rows, lambda counted: counted.write.insertInto(name, overwrite=True))
 
 
+def register_partitioned(stored: PartitionedTable, table: str) -> None:
+    """Make a partitioned folder known as an external table, with the partitions it has now."""
+    spark, rows = stored.spark, stored.read()
+    folder = files.qualified(spark, stored.path)
+    if spark.catalog.tableExists(table):
+        _require_definition(rows, table, folder)
+    else:
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER({_text(table)}) ({rows.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({_identifier(stored.column)}) LOCATION {_text(folder)}"
+        )
+    spark.catalog.recoverPartitions(table)
+
+
 def replace_partition(rows: DataFrame, table: str, column: str, name: str) -> None:
     """Make ``rows``, which may come from that very partition, the content of one partition."""
     rows.sparkSession.sql(
@@ -63,13 +87,11 @@ def drop_partitions(spark: SparkSession, table: str, column: str, names: Collect
         spark.sql(f"ALTER TABLE IDENTIFIER({_text(table)}) DROP {partitions}")
 
 
-def _require_definition(rows: DataFrame, name: str, location: str) -> None:
-    """Refuse to overwrite a table of the same name that is some other table."""
+def _require_definition(rows: DataFrame, name: str, folder: str) -> None:
+    """Refuse to change a table of the same name that is some other table."""
     spark = rows.sparkSession
-    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-    stored_at = details.get("Location")
-    if stored_at is None or files.qualified(spark, stored_at) != location:
-        raise ValueError(f"table {name} is stored at {stored_at}, not at {location}")
+    if (stored_at := location(spark, name)) != folder:
+        raise ValueError(f"table {name} is stored at {stored_at}, not at {folder}")
     if (columns := spark.table(name).dtypes) != rows.dtypes:
         raise ValueError(f"table {name} has the columns {columns}, not {rows.dtypes}")
 

@@ -8,9 +8,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from adstrata import schemas
 from adstrata.sources import files
 
 
@@ -25,14 +23,16 @@ class Checkpoint:
 
     def pin(self, name: str, decide: Callable[[], Any]) -> Any:
         """The value noted under ``name``. The first start gets it from ``decide`` and notes it."""
-        if self.is_pinned(name):
-            return json.loads(files.read_text(self.spark, self._note(name)))
-        value = decide()
-        files.create_text(self.spark, self._note(name), json.dumps(value))
-        return value
+        if not files.exists(self.spark, self._note(name)):
+            files.create_text(self.spark, self._note(name), json.dumps(decide()))
+        return self.pinned(name)
 
-    def is_pinned(self, name: str) -> bool:
-        return files.exists(self.spark, self._note(name))
+    def pinned(self, name: str) -> Any:
+        """The value noted under ``name``, or None."""
+        note = self._note(name)
+        if not files.exists(self.spark, note):
+            return None
+        return json.loads(files.read_text(self.spark, note))
 
     def require(self, **settings: Any) -> None:
         """Note the settings that give the state its meaning; refuse other ones on a restart."""
@@ -59,18 +59,9 @@ class Checkpoint:
         _version, metadata, *_offsets = entry.splitlines()
         return json.loads(metadata)["batchWatermarkMs"]
 
-    def open_windows(self) -> DataFrame:
-        """The silver rows that a silver job holds in its state because their windows are open."""
-        if self.last_committed_batch() is None:
-            return self.spark.createDataFrame([], schemas.SILVER)
-        state = self.spark.read.format("statestore").load(self.path)
-        sums = F.col("value").cast("struct<total: double, valued: bigint, events: bigint>")
-        return state.select(
-            "key.window",
-            "key.user_id",
-            F.try_divide(sums["total"], sums["valued"]).alias("avg_value"),
-            sums["events"].alias("event_count"),
-        )
+    def state(self, operator: int) -> DataFrame:
+        """The ``key`` and ``value`` rows that a stateful step holds; the last step is number 0."""
+        return self.spark.read.format("statestore").option("operatorId", operator).load(self.path)
 
     def _note(self, name: str) -> str:
         return files.child(self.path, "job", f"{name}.json")

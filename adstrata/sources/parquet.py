@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from adstrata.session import session_settings
 from adstrata.sources import files
 
+# A folder that a stream writes lists its committed files here, and readers see no others.
+COMMIT_LOG = "_spark_metadata"
+
 # Unlike Spark's default, this type of timestamp has statistics by which readers skip data.
 TIMES_AS_MICROS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from adstrata.operators.joins import join_on
 from adstrata.sources import files
-from adstrata.sources.parquet import replace_partitions, write_folder
+from adstrata.sources.parquet import COMMIT_LOG, replace_partitions, write_folder
 
 
 def partition_names(rows: DataFrame, column: str) -> set[str]:
@@ -78,5 +78,5 @@ class PartitionedTable:
     def _require_layout(self) -> None:
         """Refuse a folder laid out otherwise, whose readers would miss the change or fail."""
         for name in files.list_names(self.spark, self.path):
-            if name == "_spark_metadata" or not name.startswith((f"{self.column}=", "_", ".")):
+            if name == COMMIT_LOG or not name.startswith((f"{self.column}=", "_", ".")):
                 raise ValueError(f"{self.path} is not partitioned by {self.column}: found {name}")

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from adstrata import schemas
 from adstrata.functions.times import instant, utc
+from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint
-from adstrata.sources.parquet import spread, stream_folder, write_counted, write_folder
+from adstrata.sources.parquet import COMMIT_LOG, spread, stream_folder, write_counted, write_folder
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -110,6 +111,8 @@ class FolderTopic:
 
     def send(self, messages: DataFrame) -> int:
         """Append a table of messages and return their number."""
+        if files.exists(messages.sparkSession, files.child(self.path, COMMIT_LOG)):
+            raise ValueError(f"a stream writes {self.path}, so readers would miss other files")
         return write_counted(
             _with_broker_time(messages), lambda rows: write_folder(rows, self.path, "append")
         )

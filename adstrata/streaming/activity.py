@@ -11,10 +11,12 @@ from adstrata.functions.times import duration_seconds
 from adstrata.operators import activity
 from adstrata.operators.sketches import hourly_reach
 from adstrata.operators.windows import DEFAULT, Windowing
+from adstrata.schemas import EVENTS
 from adstrata.sources.checkpoints import Checkpoint
 from adstrata.streaming import sinks
 from adstrata.streaming.runner import RunOptions
 
+VALUE_ALERTS = f"{EVENTS}, usual_value double, ratio double"
 LEADERBOARD = (
     "hour_start timestamp, position int, user_id bigint, avg_value double, event_count bigint"
 )

@@ -64,7 +64,9 @@ def start_guarded_silver(
     quarantine_path: str,
     windowing: Windowing,
     options: RunOptions,
+    *,
     tolerance: str = CLOCK_TOLERANCE,
+    distinct: bool = False,
 ) -> StreamingQuery:
     """Write silver, but quarantine messages dated more than ``tolerance`` after their arrival.
 
@@ -79,4 +81,5 @@ def start_guarded_silver(
         options,
         side_rows=decoded.where(is_ahead).select(*messages.columns),
         side_path=quarantine_path,
+        distinct=distinct,
     )

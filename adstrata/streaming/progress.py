@@ -1,4 +1,4 @@
-"""Row counts of a running job, taken on the fly without a second pass over the data."""
+"""Row counts of a running job, observed as its batches go by."""
 
 from __future__ import annotations
 
@@ -25,10 +25,23 @@ class RowCounts:
 
 
 def count_input(events: DataFrame) -> DataFrame:
-    """Count a stream's events, including those that will turn out late or untimed."""
+    """Count a stream's events, including those that will turn out late or untimed.
+
+    Before a shuffle this is free but can be too high: a task that is run again because its
+    output was lost with an executor counts again.
+    """
     return events.observe(_INPUT, F.count("*").alias("input_rows"))
 
 
+def count_input_beside(output: DataFrame, events: DataFrame) -> DataFrame:
+    """Count a stream's events exactly, in the last stage, where each task counts only once.
+
+    The events are read a second time for this, as a branch that adds no row to ``output``.
+    """
+    nothing = count_input(events.select()).where(F.lit(False))
+    return output.unionByName(nothing, allowMissingColumns=True)
+
+
 def count_output(silver: DataFrame) -> DataFrame:
     """Count a stream's silver rows and the events in them."""
     return silver.observe(

@@ -24,6 +24,8 @@ _ALWAYS = {
 _STATE_ON_DISK = {
     f"{_STREAMING}.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows takes a lookup for every write, a third of a large batch's time.
+    f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A mounted file system renames atomically anyway, and the default manager forks for each rename.
 _MOUNTED_CHECKPOINT = {
@@ -46,6 +48,8 @@ class RunOptions:
         state_partitions: Tasks that share the state. It is fixed by the first start, so size it
             for the peak. None takes ``spark.sql.shuffle.partitions``.
         state_on_disk: Keep the state in RocksDB, where it may outgrow the executors' memory.
+        exact_counts: Keep the reported input count exact when executors are lost, at the cost of
+            reading the source twice. What is written is exact either way.
     """
 
     checkpoint: str
@@ -53,9 +57,12 @@ class RunOptions:
     interval: str | None = None
     state_partitions: int | None = None
     state_on_disk: bool = True
+    exact_counts: bool = False
 
 
-def start_query(spark: SparkSession, writer: DataStreamWriter, options: RunOptions) -> StreamingQuery:
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, options: RunOptions
+) -> StreamingQuery:
     """Start a query. It takes a copy of its settings, so the session's own are left as they are."""
     writer = writer.option("checkpointLocation", options.checkpoint)
     if options.drain:

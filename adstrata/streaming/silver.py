@@ -18,6 +18,7 @@ from adstrata.functions.times import instant, utc
 from adstrata.operators.windows import (
     Windowing,
     distinct_window_metrics,
+    silver_figures,
     window_metrics,
     with_event_time,
 )
@@ -26,7 +27,7 @@ from adstrata.sources.checkpoints import Checkpoint, CheckpointMismatch
 from adstrata.sources.layers import DAY_COLUMN, with_window_date
 from adstrata.sources.partitioned import PartitionedTable
 from adstrata.streaming import sinks
-from adstrata.streaming.progress import count_input, count_output
+from adstrata.streaming.progress import count_input, count_input_beside, count_output
 from adstrata.streaming.runner import RunOptions
 
 
@@ -42,8 +43,9 @@ def start_silver(
 
     With ``distinct``, an event that is sent again counts once.
     """
-    _checkpoint_for(events, windowing, options, distinct=distinct)
-    return sinks.append_to_folder(_windows(events, windowing, distinct), silver_path, options)
+    _checkpoint_for(events, windowing, options, distinct)
+    windows = _windows(events, windowing, options, distinct)
+    return sinks.append_to_folder(windows, silver_path, options)
 
 
 def start_silver_by_batch(
@@ -59,14 +61,14 @@ def start_silver_by_batch(
 
     ``on_batch`` hears of each batch after it is stored and before it is recorded as done.
     """
-    sinks.claim_folders(_checkpoint_for(events, windowing, options, distinct=distinct), silver_path)
+    sinks.claim_folders(_checkpoint_for(events, windowing, options, distinct), silver_path)
 
     def write(windows: DataFrame, batch_id: int) -> None:
         report = sinks.write_batch(windows, silver_path, batch_id)
         if on_batch:
             on_batch(report)
 
-    return sinks.for_each_batch(_windows(events, windowing, distinct), write, options)
+    return sinks.for_each_batch(_windows(events, windowing, options, distinct), write, options)
 
 
 def start_silver_with_side_output(
@@ -78,6 +80,7 @@ def start_silver_with_side_output(
     side_rows: DataFrame,
     side_path: str,
     keep: Callable[[Column, int], Column] | None = None,
+    distinct: bool = False,
 ) -> StreamingQuery:
     """Write silver by batch, and other rows of the same source to a folder on the side.
 
@@ -85,9 +88,11 @@ def start_silver_with_side_output(
     batch is written. Both outputs thus share their batches and their checkpoint. ``keep`` gives
     the condition that a side row must meet in the batch with a given id.
     """
-    sinks.claim_folders(_checkpoint_for(events, windowing, options), silver_path, side_path)
+    checkpoint = _checkpoint_for(events, windowing, options, distinct)
+    sinks.claim_folders(checkpoint, silver_path, side_path)
     packed = side_rows.select(F.struct("*").alias("side"))
-    both = _windows(events, windowing).unionByName(packed, allowMissingColumns=True)
+    windows = _windows(events, windowing, options, distinct)
+    both = windows.unionByName(packed, allowMissingColumns=True)
     is_window = F.isnull("side")
 
     @sinks.reusing_batch
@@ -135,7 +140,8 @@ def start_silver_filling_in(
     thus be read again from its start, and no stored window is changed or repeated.
     """
     _checkpoint_for(events, windowing, options)
-    windows = with_window_date(_windows(events, windowing).withColumn("run_no", F.lit(run_no)))
+    closed = _windows(events, windowing, options)
+    windows = with_window_date(closed.withColumn("run_no", F.lit(run_no)))
     files.make_folder(events.sparkSession, silver_path)
 
     @sinks.reusing_batch
@@ -161,7 +167,7 @@ def start_live_windows(
         rows = with_window_date(sinks.with_batch_id(windows, batch_id))
         _table_by_day(rows, table_path).upsert(rows, schemas.SILVER_KEY)
 
-    return sinks.for_each_batch(_windows(events, windowing), upsert, options, "update")
+    return sinks.for_each_batch(_windows(events, windowing, options), upsert, options, "update")
 
 
 def split_at_cutover(
@@ -174,6 +180,24 @@ def split_at_cutover(
     return timed.where(before), timed.where(~before)
 
 
+def open_windows(checkpoint: Checkpoint) -> DataFrame:
+    """The silver rows that a stopped silver job withholds because their windows are open."""
+    settings = checkpoint.pinned("settings") or {}
+    if "window_seconds" not in settings:
+        raise CheckpointMismatch(f"{checkpoint.path} is not the checkpoint of a silver job")
+    if checkpoint.last_committed_batch() is None:
+        return checkpoint.spark.createDataFrame([], schemas.SILVER)
+    if settings["distinct"]:
+        events = checkpoint.state(operator=1).select("key.*")
+        return events.groupBy(*schemas.SILVER_KEY).agg(*silver_figures())
+    sums = F.col("value").cast("struct<total: double, valued: bigint, events: bigint>")
+    return checkpoint.state(operator=0).select(
+        "key.*",
+        F.try_divide(sums["total"], sums["valued"]).alias("avg_value"),
+        sums["events"].alias("event_count"),
+    )
+
+
 def retire_silver(spark: SparkSession, checkpoint_path: str, final_path: str) -> sinks.BatchReport:
     """End a stopped silver job for good, and store its open windows as the folder ``final_path``.
 
@@ -181,21 +205,25 @@ def retire_silver(spark: SparkSession, checkpoint_path: str, final_path: str) ->
     because it would write the same windows again. Retiring twice leaves the same rows.
     """
     checkpoint = Checkpoint(spark, checkpoint_path)
-    if not checkpoint.is_pinned("settings"):
-        raise CheckpointMismatch(f"{checkpoint_path} is not the checkpoint of a silver job")
     if checkpoint.last_planned_batch() != checkpoint.last_committed_batch():
         raise CheckpointMismatch(f"{checkpoint_path} has an unfinished batch: drain the job first")
-    if not checkpoint.is_pinned("retired") and sinks.holds_output(spark, final_path):
+    if not checkpoint.pinned("retired") and sinks.holds_output(spark, final_path):
         raise ValueError(f"{final_path} is in use: the open windows need a folder of their own")
-    target = files.qualified(spark, final_path)
+    windows, target = open_windows(checkpoint), files.qualified(spark, final_path)
     if checkpoint.pin("retired", lambda: target) != target:
         raise CheckpointMismatch(f"{checkpoint_path} was already retired to another folder")
-    return sinks.write_batch(checkpoint.open_windows(), final_path, 0)
+    return sinks.write_batch(windows, final_path, 0)
 
 
-def _windows(events: DataFrame, windowing: Windowing, distinct: bool = False) -> DataFrame:
+def _windows(
+    events: DataFrame, windowing: Windowing, options: RunOptions, distinct: bool = False
+) -> DataFrame:
+    """The stream of silver rows, reporting its counts."""
     aggregate = distinct_window_metrics if distinct else window_metrics
-    return count_output(aggregate(count_input(events.select(*schemas.EVENT_COLUMNS)), windowing))
+    events = events.select(*schemas.EVENT_COLUMNS)
+    if options.exact_counts:
+        return count_input_beside(count_output(aggregate(events, windowing)), events)
+    return count_output(aggregate(count_input(events), windowing))
 
 
 def _checkpoint_for(
@@ -203,7 +231,7 @@ def _checkpoint_for(
 ) -> Checkpoint:
     """The job's checkpoint, checked. Spark itself would go on with windows of another size."""
     checkpoint = Checkpoint(events.sparkSession, options.checkpoint)
-    if checkpoint.is_pinned("retired"):
+    if checkpoint.pinned("retired"):
         raise CheckpointMismatch(f"the job of {checkpoint.path} was retired")
     checkpoint.require(
         window_seconds=windowing.size_seconds,

@@ -138,7 +138,10 @@ def _events(chance: random.Random) -> list[tuple]:
     for moment in ("2026-03-02", "2026-03-03", "2026-03-08 02:30", "2026-03-16"):
         times += [_near(chance, moment, 2) for _ in range(20)]
     times += [_near(chance, "2026-03-22 23:10", 50) for _ in range(80)]
-    rows = [event(t, chance.choice(USERS), chance.choice(VALUES), t + _delay(chance)) for t in times]
+    rows = [
+        event(time, chance.choice(USERS), chance.choice(VALUES), time + _delay(chance))
+        for time in times
+    ]
     rows += [event("2026-03-12 17:00", user, value) for user, value in NON_FINITE]
     rows += [event(None, user, 90.0, "2026-03-12 18:00") for user in USERS]
     rows += [event(None, None, None), event("1970-01-01", 1, 2.0, "2026-03-05")]

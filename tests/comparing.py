@@ -10,7 +10,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("ad_events", "topic_messages", "backfill_events", "silver_history", "gold_snapshot", "events")
+TABLES = (
+    "ad_events",
+    "topic_messages",
+    "backfill_events",
+    "silver_history",
+    "gold_snapshot",
+    "events",
+)
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
@@ -21,7 +28,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        parts = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(parts)).create_view(name)
     return connection
 
 

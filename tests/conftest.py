@@ -10,7 +10,7 @@ from tests.building import Feed
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with a half-hour offset and summer time, which no result may depend on."""
+    """A session in a zone with a half-hour offset and summer time; no result may depend on it."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")

@@ -9,7 +9,7 @@ from adstrata.operators.windows import DEFAULT, PRODUCTION
 from adstrata.settings import load_settings, parse_settings
 from adstrata.sources.layers import read_silver
 from adstrata.sources.topics import EARLIEST, LATEST, KafkaTopic
-from tests.building import EVENTS, EXPORT, event, frame, window
+from tests.building import EVENTS, EXPORT, MESSAGES, event, frame, message, payload, window
 from tests.comparing import assert_rows
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -77,6 +77,30 @@ def test_from_publishing_to_the_report_and_on_to_maintenance(spark, tmp_path, ca
     assert command(f"backfill --export {tmp_path}/export --silver {days} --rejects {days}-x") == 0
     assert_rows(read_silver(spark, days).where("user_id = 2"), [(window("10:30"), 2, 2.0, 2)])
 
+    expire = f"expire --table aging --silver {days} --summary {days}-old --gold {tmp_path}/gold"
+    for cutoff in ("2026-01-01T10:01", "2026-01-02", "2026-01-03"):
+        assert command(f"{expire} --before {cutoff}") == 0
+        assert_rows(spark.read.parquet(f"{tmp_path}/gold"), [(1, 37.5, 3), (2, 2.0, 2)])
+    assert spark.table("aging").isEmpty()
+
+
+def test_a_guarded_job_is_retired_and_gold_counts_its_last_windows(spark, feed):
+    times = ["10:00", "10:00", "10:05", "10:05", "10:05:01", "2040-01-01"]
+    feed.add(*(message(payload(time), n) for n, time in enumerate(times)), schema=MESSAGES)
+    paths = {name: feed.path(name) for name in ("silver", "gold", "checkpoint", "quarantine")}
+    settings = parse_settings(
+        {
+            "source": {"path": feed.inbox},
+            "paths": paths | {"earlier_silver": [feed.path("final")]},
+            "streaming": {"drain": True, "distinct": True, "state_partitions": 2},
+        }
+    )
+    main.run(spark, "streaming", settings)
+    assert command(f"retire --checkpoint {paths['checkpoint']} --final {feed.path('final')}") == 0
+    main.run(spark, "batch", settings)
+    assert_rows(spark.read.parquet(paths["gold"]), [(1, 1.0, 3)])
+    assert spark.read.parquet(paths["quarantine"]).count() == 1
+
 
 def test_a_missing_gold_is_a_failure_without_a_traceback(spark, tmp_path, capsys):
     assert command(f"report --path {tmp_path}/missing") == 1

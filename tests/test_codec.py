@@ -103,7 +103,7 @@ def test_decoding_undoes_encoding_exactly(spark):
     values = [None, NAN, INF, -INF, 5e-324, 1.7976931348623157e308, 2e23]
     values += [chance.uniform(-1, 1) * 10.0 ** chance.randint(-30, 30) for _ in range(300)]
     rows = [
-        event(at("10:00") + timedelta(microseconds=chance.randrange(-(10**16), 10**16)), user, value)
+        event(at("10:00") + timedelta(days=chance.uniform(-100_000, 100_000)), user, value)
         for user, value in enumerate(values, start=-(2**31))
     ]
     far_ahead = F.timestamp_micros(F.lit(TEN * 1000 + 1))

@@ -18,7 +18,7 @@ def facts(spark):
 
 @pytest.fixture
 def table(spark):
-    return spark.range(100).select(F.nullif("id", F.lit(0)).alias("key"), F.col("id").alias("label"))
+    return spark.range(100).select(F.nullif("id", F.lit(0)), "id").toDF("key", "label")
 
 
 def test_null_matches_null(spark):
@@ -31,7 +31,8 @@ def test_null_matches_null(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limits", [JoinLimits(), TOO_LARGE_TO_BROADCAST, JoinLimits(1, 2)])
 def test_a_lookup_gives_the_rows_of_a_plain_join(facts, table, how, limits):
-    assert_rows(Lookup(table, ["key"], limits).join(facts, how), join_on(facts, table, ["key"], how))
+    plain = join_on(facts, table, ["key"], how)
+    assert_rows(Lookup(table, ["key"], limits).join(facts, how), plain)
 
 
 def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, facts, table):

@@ -34,7 +34,8 @@ def files_of_other_days(silver):
 
 
 def test_compaction_leaves_a_file_per_day_and_the_source_untouched(spark, appended, tmp_path):
-    once, twice, source_files = str(tmp_path / "once"), str(tmp_path / "twice"), data_files(appended)
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    source_files = data_files(appended)
     assert compact_silver(spark, appended, once) == Compaction(10, 10, 5, 3)
     assert compact_silver(spark, once, twice) == Compaction(5, 3, 5, 3)
     assert_rows(read_silver(spark, twice), FIRST_DAY + OTHERS)

@@ -53,7 +53,8 @@ def test_segments_are_tighter_than_quadrants(spark, larger_dir):
 @pytest.mark.parametrize("revenues", [[0.1] * 7, [1.0, 1.0, 9.0], [0.0, 1.0, 1.1, 1.2, 1e9]])
 def test_segments_of_few_points_on_a_line(spark, revenues):
     rows = [(user, revenue, 5) for user, revenue in enumerate(revenues)] * 2
-    rows += [(None, 1.0, 1), (90, NAN, 1), (91, INF, 1), (92, -0.5, 1), (93, 1.0, -1), (94, None, 1)]
+    rows += [(90, NAN, 1), (91, INF, 1), (92, -0.5, 1), (93, 1.0, -1), (94, None, 1)]
+    rows += [(None, 1.0, 1)]
     points, segments, _ = check_segments(segment_users(frame(spark, GOLD, rows)))
     assert len(points) == len(revenues) and not points[:, 1].any()
     assert len(set(segments)) == min(4, len(set(revenues)))
@@ -83,7 +84,8 @@ def test_return_probabilities_rank_well_and_are_calibrated(spark, larger_dir):
 
 def test_returns_are_predicted_without_an_earlier_week(spark):
     times = {1: ["2026-03-09", "2026-03-09", "2026-03-22 23:59:59.999999"]}
-    times |= {2: ["2026-03-15 23:59:59.999999", "2026-03-23"], 3: ["2026-03-16"], None: ["2026-03-10"]}
+    times |= {2: ["2026-03-15 23:59:59.999999", "2026-03-23"]}
+    times |= {3: ["2026-03-16"], None: ["2026-03-10"]}
     rows = [event(time, user) for user, own in times.items() for time in own]
     users = predict_returns(frame(spark, EVENTS, rows), LAST_WEEK)
     assert_rows(users, [(1, 2, True, 0.5), (2, 1, False, 0.5)])
@@ -123,7 +125,8 @@ def test_later_events_change_no_prediction(spark, larger_dir, model, outcome):
 
 
 def test_robots_score_above_all_people_even_very_active_ones(spark):
-    chance, rows = random.Random(8), [event(None, 500), event("10:00", None), event("10:00", 501, NAN)]
+    chance = random.Random(8)
+    rows = [event(None, 500), event("10:00", None), event("10:00", 501, NAN)]
 
     def visit(user, gaps, typical_value):
         time = at("00:00") + timedelta(minutes=chance.randrange(20_000))

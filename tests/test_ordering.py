@@ -10,7 +10,7 @@ from adstrata.operators.ordering import (
     coarse_histogram,
     exact_percentiles,
     with_position,
-    with_running_sums,
+    with_running,
 )
 from adstrata.session import session_settings
 from tests.building import frame
@@ -30,12 +30,15 @@ def test_positions_run_on_across_slices(spark):
     assert_rows(ranked, expected)
 
 
-def test_running_sums_carry_over_blocks(spark):
+def test_running_totals_carry_over_blocks(spark):
     numbers = [n for n in range(60) if not 20 <= n < 40]
     rows = frame(spark, PAIRS, [(team, n) for team in (1, None) for n in reversed(numbers)])
-    summed = with_running_sums(
-        rows, group=["team"], order=["number"], block=F.expr("number div 7"), sums={"sum": "number"}
-    )
+    along = {"group": ["team"], "order": ["number"], "block": F.expr("number div 7")}
+    previous = with_running(rows, F.max, {"previous": "number"}, include_own=False, **along)
+    pairs = list(zip(numbers, [None, *numbers]))
+    assert_rows(previous, [(team, *pair) for team in (1, None) for pair in pairs])
+
+    summed = with_running(rows, F.sum, {"sum": "number"}, **along)
     totals = list(zip(numbers, accumulate(numbers)))
     assert_rows(summed, [(team, n, total) for team in (1, None) for n, total in totals])
 
@@ -47,7 +50,7 @@ def test_percentiles_equal_those_of_a_sort(spark, buckets):
         1: [5],
         2: [-(2**63), 0, 2**63 - 2, 2**63 - 1],
         3: [10**15 + chance.randrange(400) for _ in range(500)],
-        None: [0] * 300 + [int(chance.gauss(0, 1) * 10 ** chance.randrange(12)) for _ in range(700)],
+        None: [0] * 300 + [int(chance.gauss() * 10 ** chance.randrange(12)) for _ in range(700)],
     }
     percents = (1, 50, 95, 99, 100)
     rows = frame(spark, PAIRS, [(team, n) for team, numbers in teams.items() for n in numbers])

@@ -128,7 +128,7 @@ def test_every_event_is_stored_late_or_open_however_it_is_batched(spark, feed, f
     ).awaitTermination()
 
     late = spark.read.parquet(feed.path("late"))
-    places = [stored(feed), late, Checkpoint(spark, options.checkpoint).open_windows()]
+    places = [stored(feed), late, streams.open_windows(Checkpoint(spark, options.checkpoint))]
     found = [[row.user_id for row in place.collect()] for place in places]
     assert all(found)
     assert sorted(user for place in found for user in place) == list(range(240))
@@ -140,7 +140,7 @@ def test_copies_are_recognised_across_batches_and_forgotten_with_their_window(fe
     feed.add(event("10:00:10", 1, -0.0, "10:02"), event("10:00:05", 1, 3.0), event("10:09", 2))
     query = drain(feed, distinct=True)
     assert_rows(stored(feed), [(window("10:00"), 1, 3.0, 3), (window("10:01"), 2, 1.0, 1)])
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
 
 
 def test_filling_in_adds_old_windows_but_changes_no_stored_one(feed):

@@ -59,7 +59,8 @@ def test_streamed_reach_of_awkward_rows(spark, awkward_dir):
     hours = exact_rows(
         awkward_dir,
         "SELECT date_trunc('hour', event_time) AS start, count(*), count(DISTINCT user_id) "
-        "FROM ad_events WHERE start + INTERVAL 70 MINUTE <= (SELECT max(event_time) FROM ad_events) "
+        "FROM ad_events "
+        "WHERE start + INTERVAL 70 MINUTE <= (SELECT max(event_time) FROM ad_events) "
         "GROUP BY ALL ORDER BY start",
     )
     found = sorted(stream_approx_reach(spark, awkward_dir).collect())
@@ -86,7 +87,8 @@ def test_quantiles_have_nearly_the_right_rank_at_every_size(spark):
 
 def test_heavy_users_stand_out_from_very_many_light_ones(spark):
     slot = F.col("id") % 1100
-    user = F.when(slot < 330, -1).when(slot < 340, -2).when(slot < 344, -3).when(slot < 1000, F.col("id"))
+    heavy = F.when(slot < 330, -1).when(slot < 340, -2).when(slot < 344, -3)
+    user = heavy.when(slot < 1000, F.col("id"))
     events = spark.range(550_000, numPartitions=9).select(user.alias("user_id"))
     found = {row.user_id: row for row in sketches.frequent_users(events).collect()}
     assert set(found) == {-1, -2}
@@ -107,7 +109,7 @@ def test_a_tenth_of_the_users_is_sampled_whatever_their_ids(spark, step):
 def test_sampled_users_keep_their_whole_history(spark, awkward_dir):
     everyone = exact_rows(
         awkward_dir,
-        "SELECT user_id, count(*), avg(avg_value), sum(event_count) FROM silver_history GROUP BY ALL",
+        "SELECT user_id, count(*), avg(avg_value), sum(event_count) FROM silver_history GROUP BY 1",
     )
     ids = tables.silver_history(spark, awkward_dir).select("user_id").distinct()
     chosen = {row.user_id for row in sketches.sample_users(ids, 0.5).collect()}

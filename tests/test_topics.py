@@ -28,7 +28,7 @@ def ingest_after(feed, *messages, start=EARLIEST):
 def test_kafka_options():
     # The password is made up for the test.
     topic = KafkaTopic("broker:9092", "events", {"kafka.ssl.key.password": "not-a-secret"})
-    connection = {"kafka.bootstrap.servers": "broker:9092", "kafka.ssl.key.password": "not-a-secret"}
+    connection = {"kafka.bootstrap.servers": "broker:9092", **topic.options}
     reading = connection | {"subscribe": "events"}
     assert topic.write_options() == connection | {"topic": "events"}
     assert topic.read_options(LATEST) == reading | {"startingOffsets": "latest"}
@@ -107,7 +107,7 @@ def test_validation_stores_each_message_once_in_one_of_two_folders(spark, feed):
 def test_the_live_job_drops_a_straggler_that_a_backlog_would_count(spark, tmp_path):
     sent_and_arrived = [("10:00", "10:00"), ("10:05", "10:05"), ("10:05:10", "10:15")]
     sent_and_arrived += [("10:00:30", "10:25"), ("10:40", "10:40")]
-    rows = [message(payload(sent), n, arrived) for n, (sent, arrived) in enumerate(sent_and_arrived)]
+    rows = [message(payload(sent), n, came) for n, (sent, came) in enumerate(sent_and_arrived)]
     frame(spark, MESSAGES, rows).write.parquet(str(tmp_path / "topic_messages.parquet"))
 
     def counts(plan):

@@ -28,7 +28,8 @@ def test_times_may_be_text(spark):
 
 
 def test_zoneless_timestamps_are_utc(spark):
-    events = spark.createDataFrame([(datetime(2026, 3, 8, 2, 30, 0, 5),)], "event_time timestamp_ntz")
+    skipped_locally = datetime(2026, 3, 8, 2, 30, 0, 5)
+    events = spark.createDataFrame([(skipped_locally,)], "event_time timestamp_ntz")
     assert_rows(with_event_time(events), [(at("2026-03-08 02:30:00.000005"),)])
 
 
@@ -71,7 +72,8 @@ def test_sizes_that_do_not_nest_can_be_compared(spark):
 
 
 @pytest.mark.parametrize(
-    "settings", [{"size": "1 month"}, {"size": "0 seconds"}, {"delay": "soon"}, {"slide": "2 hours"}]
+    "settings",
+    [{"size": "1 month"}, {"size": "0 seconds"}, {"delay": "soon"}, {"slide": "2 hours"}],
 )
 def test_unusable_windowing_is_refused(settings):
     with pytest.raises(ValueError):
