@@ -17,8 +17,8 @@ _VISIT_PAUSE = 300
 _HALF_EVIDENCE = 10
 # The least normal spread of a trait, so that a uniform population doesn't magnify tiny differences.
 _LEAST_SPREAD = 0.05
-# Being busy adds to a suspicion but is no proof, so volume deviates by at most this much.
-_GREATEST_VOLUME_DEVIATION = 5.0
+# One odd trait, such as being busy or a stray value, is no proof: its deviation levels off here.
+_GREATEST_DEVIATION = 5.0
 
 # Each trait of a user, on a roughly logarithmic scale, and the count that it rests on.
 _TRAITS = {
@@ -43,8 +43,6 @@ def score_users(events: DataFrame, threshold: float = 6.0) -> DataFrame:
         f"{trait}_deviation": _deviation(trait, typical)
         for trait, typical in zip(_TRAITS, quartiles)
     }
-    busyness = F.greatest(deviations["volume_deviation"], F.lit(0.0)) / _GREATEST_VOLUME_DEVIATION
-    deviations["volume_deviation"] = F.tanh(busyness) * _GREATEST_VOLUME_DEVIATION
     sizes = [F.struct(F.abs(name), F.lit(trait)) for name, trait in zip(deviations, _TRAITS)]
     return (
         users.select("user_id", "events", *(c.alias(name) for name, c in deviations.items()))
@@ -92,6 +90,5 @@ def _deviation(trait: str, quartiles: list[float] | None) -> Column:
     low, median, high = quartiles
     spread = max((high - low) / 1.349, _LEAST_SPREAD)
     evidence = F.col(_TRAITS[trait])
-    return F.coalesce(
-        (F.col(trait) - median) / spread * evidence / (evidence + _HALF_EVIDENCE), F.lit(0.0)
-    )
+    deviation = (F.col(trait) - median) / spread * evidence / (evidence + _HALF_EVIDENCE)
+    return F.coalesce(F.tanh(deviation / _GREATEST_DEVIATION) * _GREATEST_DEVIATION, F.lit(0.0))

@@ -16,6 +16,8 @@ from adstrata.sources.scratch import materialize
 _EARLIER, _RECENT, _NEXT = _WEEKS = ("earlier", "recent", "next")
 # With fewer users than this in either outcome, there is nothing to learn but the return rate.
 _LEAST_USERS_PER_OUTCOME = 10
+# The features are correlated, so their weights are held back; less so the more users there are.
+_PENALTY = 100
 
 
 def predict_returns(events: DataFrame, as_of: datetime | str) -> DataFrame:
@@ -71,8 +73,8 @@ def _fitted_probability(examples: DataFrame, features: dict[str, Column]) -> Col
     if min(returned, users - returned) < _LEAST_USERS_PER_OUTCOME:
         return F.lit((returned + 1) / (users + 2))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    regression = GeneralizedLinearRegression(family="binomial", regParam=100 / users, tol=1e-3)
-    model = regression.fit(vectors)
+    regression = GeneralizedLinearRegression(family="binomial", tol=1e-3)
+    model = regression.setRegParam(_PENALTY / users).fit(vectors)
     log_odds = F.lit(model.intercept)
     for weight, feature in zip(model.coefficients, features.values()):
         log_odds += float(weight) * feature
