@@ -22,8 +22,8 @@ from adstrata.sources import files
 from adstrata.sources.layers import (
     DAY_COLUMN,
     SILVER_WITH_BACKFILLS,
+    as_daily_rows,
     silver_by_day,
-    with_window_date,
 )
 from adstrata.sources.parquet import replace_partitions, write_counted
 from adstrata.sources.partitioned import partition_names
@@ -54,13 +54,14 @@ class Backfill:
 def compact_silver(spark: SparkSession, source_path: str, target_path: str) -> Compaction:
     """Rewrite a silver folder as a few files per day, keeping one of each set of equal rows.
 
-    The source is only read, so it stays usable until readers are pointed at the target.
+    The source is only read, so it stays usable until readers are pointed at the target. That must
+    be a new folder, since an older one may have corrections that the source lacks.
     """
     files.require_apart(spark, source_path, target_path)
     source = spark.read.schema(SILVER_WITH_BACKFILLS).parquet(source_path)
     target = silver_by_day(spark, target_path)
     rows = source.select(*SILVER_KEY, "avg_value", "event_count", "backfills").distinct()
-    target.overwrite(with_window_date(rows))
+    target.create(as_daily_rows(rows))
     report = Compaction(*_rows_and_files(source), *_rows_and_files(target.read()))
     log.info("compacted %s to %s: %s", source_path, target_path, report)
     return report
@@ -80,7 +81,7 @@ def rebuild_day(
     on_day = (time >= instant(midnight)) & (time < instant(midnight + timedelta(days=1)))
     windows = window_metrics(with_event_time(events).where(on_day), windowing)
     silver = silver_by_day(events.sparkSession, silver_path)
-    silver.replace_partition(day.isoformat(), materialize(with_window_date(windows)))
+    silver.replace_partition(day.isoformat(), materialize(as_daily_rows(windows)))
     log.info("rebuilt %s of %s", day, silver_path)
 
 
@@ -112,7 +113,7 @@ def merge_backfill(
     )
 
     silver = silver_by_day(export.sparkSession, silver_path)
-    new = materialize(with_window_date(window_metrics(events, windowing)))
+    new = materialize(as_daily_rows(window_metrics(events, windowing)))
     days = partition_names(new, DAY_COLUMN)
     done = silver.read(days).where(F.isnotnull(backfill_action(export_id)))
     days -= partition_names(done, DAY_COLUMN)

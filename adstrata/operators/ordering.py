@@ -11,6 +11,12 @@ from adstrata.operators.joins import Lookup
 from adstrata.sources.scratch import materialize
 
 
+def sorted_evenly(rows: DataFrame, *order: Column) -> DataFrame:
+    """Sort by range, with ties told apart by their input task so that copies can be split too."""
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.orderBy(*order, "_origin").drop("_origin")
+
+
 def with_position(rows: DataFrame, *order: Column) -> DataFrame:
     """Add ``position``, from 1 in the given order, and ``of_rows``, the number of all rows.
 
@@ -18,7 +24,7 @@ def with_position(rows: DataFrame, *order: Column) -> DataFrame:
     sizes, one row per task, are then gathered and broadcast to shift those numbers.
     """
     numbered = materialize(
-        rows.orderBy(*order).select(
+        sorted_evenly(rows, *order).select(
             "*",
             F.spark_partition_id().alias("_slice"),
             F.monotonically_increasing_id().alias("_number"),

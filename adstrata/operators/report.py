@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.numbers import dollar_text, is_finite, nan_to_null, sum_or_zero
 from adstrata.functions.times import utc_date
-from adstrata.operators.ordering import top_per_group, with_position
+from adstrata.operators.ordering import sorted_evenly, top_per_group, with_position
 from adstrata.operators.rollup import distinct_users, gold_figures
 from adstrata.operators.windows import bounded_windows
 
@@ -50,12 +50,13 @@ def with_headline(ranking: DataFrame) -> DataFrame:
 
 def revenue_series(gold: DataFrame) -> DataFrame:
     """The chart's series: ``user_id`` and ``total_revenue`` of every row, in ranking order."""
-    return _without_nan(gold).select("user_id", "total_revenue").orderBy(*by_revenue())
+    return sorted_evenly(_without_nan(gold).select("user_id", "total_revenue"), *by_revenue())
 
 
 def leading_users(gold: DataFrame, count: int) -> DataFrame:
     """The ``count`` users with the highest revenue, each once. Only these rows are numbered."""
-    leaders = revenue_series(distinct_users(gold)).limit(count)
+    users = _without_nan(gold).select("user_id", "total_revenue").distinct()
+    leaders = users.orderBy(*by_revenue()).limit(count)
     return leaders.select(F.row_number().over(Window.orderBy(*by_revenue())).alias("position"), "*")
 
 

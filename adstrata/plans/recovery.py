@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, replace
+from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from adstrata.operators.windows import DEFAULT, PRODUCTION, flatten_window
 from adstrata.plans import tables
 from adstrata.sources.layers import read_silver
 from adstrata.streaming import silver as streams
-from adstrata.streaming.progress import total_counts
+from adstrata.streaming.progress import recent_counts
 from adstrata.streaming.replay import Replay
 from adstrata.streaming.sinks import BatchReport
 
@@ -117,13 +116,13 @@ def stream_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_row_counts(spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM) -> DataFrame:
     """What the production job reports to have read and written, before and after ``stop``."""
     replay = tables.replay_events(spark, data_dir)
-    options, runs = replace(replay.options(), exact_counts=True), []
+    options, log = replace(replay.options(), exact_counts=True), replay.path("batch-log")
     for run_no, events in enumerate(replay.deliveries("received_at", stop), start=1):
         query = streams.start_silver(events, replay.path("silver"), PRODUCTION, options)
         query.awaitTermination()
-        runs.append({"run_no": run_no, **asdict(total_counts(query))})
-    counts = spark.createDataFrame(pa.Table.from_pylist(runs))
-    return counts.withColumn("run_no", F.col("run_no").cast("int"))
+        recent_counts(spark, query).withColumn("run_no", F.lit(run_no)).write.parquet(log, "append")
+    totals = (F.sum(name).alias(name) for name in ("input_rows", "output_rows", "output_events"))
+    return spark.read.parquet(log).groupBy("run_no").agg(*totals)
 
 
 def _run_keeping_late(replay: Replay, stop: str) -> DataFrame:

@@ -14,7 +14,7 @@ from adstrata.operators.windows import Windowing, flatten_window, window_metrics
 from adstrata.plans import tables
 from adstrata.schemas import SILVER_COLUMNS
 from adstrata.sources import catalog, files
-from adstrata.sources.layers import DAY_COLUMN, silver_by_day, with_window_date
+from adstrata.sources.layers import DAY_COLUMN, as_daily_rows, silver_by_day
 from adstrata.sources.parquet import write_folder
 from adstrata.sources.partitioned import PartitionedTable, clustered
 from adstrata.sources.scratch import scratch_folder
@@ -85,7 +85,7 @@ def silver_retention(spark: SparkSession, data_dir: str, cutoff: str = "2026-02-
     Expiry runs twice, and finds nothing to do the second time.
     """
     table = catalog.table_name(catalog.create_scratch_database(spark), "silver")
-    history = with_window_date(tables.silver_history(spark, data_dir))
+    history = as_daily_rows(tables.silver_history(spark, data_dir))
     clustered(history, DAY_COLUMN).write.saveAsTable(table, "parquet", partitionBy=DAY_COLUMN)
 
     retention = Retention(spark, table, summary_path=scratch_folder(spark))
@@ -96,5 +96,5 @@ def silver_retention(spark: SparkSession, data_dir: str, cutoff: str = "2026-02-
 
 def _copy_by_day(spark: SparkSession, data_dir: str) -> PartitionedTable:
     silver = silver_by_day(spark, scratch_folder(spark))
-    silver.overwrite(with_window_date(tables.silver_history(spark, data_dir)))
+    silver.create(as_daily_rows(tables.silver_history(spark, data_dir)))
     return silver

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adstrata import schemas
 from adstrata.functions.times import utc_date
@@ -32,9 +33,11 @@ def silver_by_day(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, DAY_COLUMN, f"{SILVER_WITH_BACKFILLS}, {DAY_COLUMN} date")
 
 
-def with_window_date(silver: DataFrame) -> DataFrame:
-    """Add the UTC date on which each row's window starts."""
-    return silver.withColumn(DAY_COLUMN, utc_date("window.start"))
+def as_daily_rows(silver: DataFrame) -> DataFrame:
+    """Silver rows as a table by day stores them: with their UTC day, and users of one width."""
+    return silver.withColumns(
+        {"user_id": F.col("user_id").cast("bigint"), DAY_COLUMN: utc_date("window.start")}
+    )
 
 
 def read_gold(spark: SparkSession, path: str | None = None, table: str | None = None) -> DataFrame:

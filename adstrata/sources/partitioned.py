@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from adstrata.operators.joins import join_on
 from adstrata.sources import files
-from adstrata.sources.parquet import COMMIT_LOG, replace_partitions, write_folder
+from adstrata.sources.parquet import COMMIT_LOG, holds_output, replace_partitions, write_folder
 
 
 def partition_names(rows: DataFrame, column: str) -> set[str]:
@@ -41,9 +41,11 @@ class PartitionedTable:
             return rows
         return rows.where(F.col(self.column).cast("string").isin(sorted(partitions)))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        write_folder(clustered(rows, self.column), self.path, "overwrite", self.column)
+    def create(self, rows: DataFrame) -> None:
+        """Write ``rows`` as a new table. A folder that already holds data is refused."""
+        if holds_output(self.spark, self.path):
+            raise ValueError(f"{self.path} already holds data")
+        write_folder(clustered(rows, self.column), self.path, "append", self.column)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions that they fall in."""
@@ -62,7 +64,7 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that have the keys of ``rows``, and add the rest.
 
-        The keys must be unique and determine the partition. ``rows`` is read more than once.
+        The keys must be unique and determine a non-null partition. ``rows`` is read several times.
         """
         if touched := partition_names(rows, self.column):
             unchanged = join_on(self.read(touched), rows.select(*keys), keys, "left_anti")

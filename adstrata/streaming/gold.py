@@ -23,6 +23,9 @@ def start_incremental_gold(
 
     The running totals are stream state, so a batch writes whole figures and can safely be run
     again. Gold is split into ``buckets`` by user, and those without a change aren't rewritten.
+
+    Stream ``silver`` from a folder with a commit log. Without one, a batch that its writer repeats
+    comes under new file names and would be taken for new rows.
     """
     Checkpoint(silver.sparkSession, options.checkpoint).require(gold_buckets=buckets)
     files.make_folder(silver.sparkSession, gold_path)

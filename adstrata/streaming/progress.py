@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass, fields
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -16,9 +17,11 @@ _INPUT, _OUTPUT = "events_in", "windows_out"
 
 
 @dataclass(frozen=True)
-class RowCounts:
-    """The events that were read, and the silver rows that were written with the events in them."""
+class BatchCounts:
+    """One batch: the events it read, and the silver rows it wrote with the events in them."""
 
+    batch_id: int
+    milliseconds: int
     input_rows: int = 0
     output_rows: int = 0
     output_events: int = 0
@@ -49,16 +52,18 @@ def count_output(silver: DataFrame) -> DataFrame:
     )
 
 
-def batch_counts(progress: StreamingQueryProgress) -> RowCounts:
+def batch_counts(progress: StreamingQueryProgress) -> BatchCounts:
     """The counts that one batch reported."""
     rows = (row for name, row in progress.observedMetrics.items() if name in (_INPUT, _OUTPUT))
-    return RowCounts(**{name: n or 0 for row in rows for name, n in row.asDict().items()})
+    counts = {name: count or 0 for row in rows for name, count in row.asDict().items()}
+    return BatchCounts(progress.batchId, progress.batchDuration, **counts)
 
 
-def total_counts(query: StreamingQuery) -> RowCounts:
-    """The counts of a short run. Spark keeps its last hundred batches; see :class:`ProgressLog`."""
-    batches = [astuple(batch_counts(progress)) for progress in query.recentProgress]
-    return RowCounts(*map(sum, zip(*batches)))
+def recent_counts(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """A row for each batch of a short run. Spark keeps the last hundred; see ``ProgressLog``."""
+    columns = pa.schema({field.name: pa.int64() for field in fields(BatchCounts)})
+    batches = [asdict(batch_counts(progress)) for progress in query.recentProgress]
+    return spark.createDataFrame(pa.Table.from_pylist(batches, columns))
 
 
 class ProgressLog(StreamingQueryListener):
@@ -68,8 +73,7 @@ class ProgressLog(StreamingQueryListener):
         log.info("query %s started", event.id)
 
     def onQueryProgress(self, event) -> None:
-        batch = event.progress
-        log.info("batch %d took %d ms: %s", batch.batchId, batch.batchDuration, batch_counts(batch))
+        log.info("%s", batch_counts(event.progress))
 
     def onQueryTerminated(self, event) -> None:
         log.info("query %s ended with %s", event.id, event.exception or "no error")

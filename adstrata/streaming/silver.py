@@ -24,7 +24,8 @@ from adstrata.operators.windows import (
 )
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint, CheckpointMismatch
-from adstrata.sources.layers import DAY_COLUMN, with_window_date
+from adstrata.sources.layers import DAY_COLUMN, as_daily_rows
+from adstrata.sources.parquet import holds_output
 from adstrata.sources.partitioned import PartitionedTable
 from adstrata.streaming import sinks
 from adstrata.streaming.progress import count_input, count_input_beside, count_output
@@ -141,7 +142,7 @@ def start_silver_filling_in(
     """
     _checkpoint_for(events, windowing, options)
     closed = _windows(events, windowing, options)
-    windows = with_window_date(closed.withColumn("run_no", F.lit(run_no)))
+    windows = as_daily_rows(closed.withColumn("run_no", F.lit(run_no)))
     files.make_folder(events.sparkSession, silver_path)
 
     @sinks.reusing_batch
@@ -164,7 +165,7 @@ def start_live_windows(
 
     @sinks.reusing_batch
     def upsert(windows: DataFrame, batch_id: int) -> None:
-        rows = with_window_date(sinks.with_batch_id(windows, batch_id))
+        rows = as_daily_rows(sinks.with_batch_id(windows, batch_id))
         _table_by_day(rows, table_path).upsert(rows, schemas.SILVER_KEY)
 
     return sinks.for_each_batch(_windows(events, windowing, options), upsert, options, "update")
@@ -207,7 +208,7 @@ def retire_silver(spark: SparkSession, checkpoint_path: str, final_path: str) ->
     checkpoint = Checkpoint(spark, checkpoint_path)
     if checkpoint.last_planned_batch() != checkpoint.last_committed_batch():
         raise CheckpointMismatch(f"{checkpoint_path} has an unfinished batch: drain the job first")
-    if not checkpoint.pinned("retired") and sinks.holds_output(spark, final_path):
+    if not checkpoint.pinned("retired") and holds_output(spark, final_path):
         raise ValueError(f"{final_path} is in use: the open windows need a folder of their own")
     windows, target = open_windows(checkpoint), files.qualified(spark, final_path)
     if checkpoint.pin("retired", lambda: target) != target:

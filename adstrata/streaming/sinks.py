@@ -7,14 +7,14 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.session import session_settings
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint, CheckpointMismatch
-from adstrata.sources.parquet import COMMIT_LOG, replace_partitions, write_counted
+from adstrata.sources.parquet import holds_output, replace_partitions, write_counted
 from adstrata.streaming.runner import RunOptions, start_query
 
 log = logging.getLogger(__name__)
@@ -104,10 +104,3 @@ def claim_folders(checkpoint: Checkpoint, *paths: str) -> None:
                 f"{path} holds output that the new checkpoint {checkpoint.path} doesn't know"
             )
         files.make_folder(spark, path)
-
-
-def holds_output(spark: SparkSession, path: str) -> bool:
-    """Whether a folder has data files, or committed batches even if they were empty."""
-    names = files.list_names(spark, path)
-    names += files.list_names(spark, files.child(path, COMMIT_LOG))
-    return any(not name.startswith(("_", ".")) for name in names)

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.building import Feed
 
+# The tests run many short queries, for which the JVM's optimising compiler doesn't pay.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +17,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

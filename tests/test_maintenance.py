@@ -41,6 +41,8 @@ def test_compaction_leaves_a_file_per_day_and_the_source_untouched(spark, append
     assert_rows(read_silver(spark, twice), FIRST_DAY + OTHERS)
     with pytest.raises(ValueError, match="overlaps"):
         compact_silver(spark, appended, appended + "/")
+    with pytest.raises(ValueError, match="already holds data"):
+        compact_silver(spark, appended, once)
     assert data_files(appended) == source_files
 
 

@@ -30,6 +30,14 @@ def test_positions_run_on_across_slices(spark):
     assert_rows(ranked, expected)
 
 
+def test_copies_of_one_row_are_numbered_by_several_tasks(spark):
+    copies = spark.range(4000, numPartitions=8).select(F.lit(5).alias("number"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = with_position(copies, F.asc("number"))
+    assert sorted(row.position for row in ranked.collect()) == list(range(1, 4001))
+    assert max(size for _, size in ranked.groupBy(F.spark_partition_id()).count().collect()) <= 1000
+
+
 def test_running_totals_carry_over_blocks(spark):
     numbers = [n for n in range(60) if not 20 <= n < 40]
     rows = frame(spark, PAIRS, [(team, n) for team in (1, None) for n in reversed(numbers)])

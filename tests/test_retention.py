@@ -3,7 +3,7 @@ import pytest
 from adstrata.jobs.retention import Retention
 from adstrata.schemas import SILVER_COLUMNS
 from adstrata.sources import catalog
-from adstrata.sources.layers import DAY_COLUMN, with_window_date
+from adstrata.sources.layers import DAY_COLUMN, as_daily_rows
 from tests.building import NAN, SILVER, data_files, frame, window
 from tests.comparing import assert_rows
 
@@ -19,7 +19,7 @@ GOLD = [(None, NAN, 4), (1, 20.0, 7), (2, 5.0, 1)]
 
 
 def append(spark, table, rows):
-    silver = with_window_date(frame(spark, SILVER, rows))
+    silver = as_daily_rows(frame(spark, SILVER, rows))
     silver.coalesce(1).write.saveAsTable(table, "parquet", "append", DAY_COLUMN)
 
 

@@ -11,7 +11,7 @@ from adstrata.operators.windows import DEFAULT, PRODUCTION, Windowing
 from adstrata.sources.checkpoints import Checkpoint, CheckpointMismatch
 from adstrata.sources.layers import read_silver
 from adstrata.streaming import silver as streams
-from adstrata.streaming.progress import RowCounts, total_counts
+from adstrata.streaming.progress import recent_counts
 from adstrata.streaming.runner import catch_up
 from tests.building import at, data_files, event, window
 from tests.comparing import assert_rows
@@ -67,9 +67,9 @@ def test_an_event_behind_the_watermark_counts_while_its_window_is_open(feed):
     feed.add(event("10:02:30", 1))
     drain(feed)
     feed.add(event("10:01:10", 2, 5.0), event("10:00:59", 2), event(None, 2), event("10:04", 3))
-    counts = total_counts(drain(feed))
+    counts = recent_counts(feed.spark, drain(feed)).drop("milliseconds")
     assert_rows(stored(feed), [(window("10:01"), 2, 5.0, 1), (window("10:02"), 1, 1.0, 1)])
-    assert counts == RowCounts(input_rows=4, output_rows=2, output_events=2)
+    assert_rows(counts, [(2, 4, 0, 0), (3, 0, 2, 2)])
 
 
 def test_batches_are_reported_and_empty_ones_write_nothing(feed):
@@ -160,7 +160,7 @@ def test_the_live_table_rewrites_only_changed_days_and_survives_a_replay(feed):
     feed.add(event("10:00:10", None, 20.0))
     drain(feed, streams.start_live_windows)
     feed.forget_last_commit()
-    assert total_counts(drain(feed, streams.start_live_windows)).input_rows == 1
+    assert drain(feed, streams.start_live_windows).lastProgress.numInputRows == 1
     assert_rows(
         stored(feed), [(window("2025-12-31 10:00"), 1, 5.0, 1), (window("10:00"), None, 15.0, 2)]
     )

@@ -4,14 +4,17 @@ import pytest
 
 from adstrata import schemas
 from adstrata.jobs.ingest import start_ingest
+from adstrata.jobs.maintenance import compact_silver
 from adstrata.jobs.publish import publish_stream, publish_table
+from adstrata.operators.codec import decode_messages
 from adstrata.operators.windows import DEFAULT
 from adstrata.plans import ingest
 from adstrata.sources import topics
 from adstrata.sources.layers import read_silver
 from adstrata.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic
 from adstrata.streaming.messages import start_guarded_silver, start_validation
-from adstrata.streaming.progress import total_counts
+from adstrata.streaming.progress import batch_counts
+from adstrata.streaming.silver import start_silver_filling_in
 from tests.building import EVENTS, MESSAGES, at, event, frame, message, payload, window
 from tests.comparing import assert_rows
 
@@ -59,9 +62,11 @@ def test_publishing_reports_the_messages_sent(spark, feed):
     feed.add(*events)
     query = publish_stream(feed.stream(), stream_topic, feed.options())
     query.awaitTermination()
-    assert total_counts(query).input_rows == 3
+    assert batch_counts(query.lastProgress).input_rows == 3
     for topic in (table_topic, stream_topic):
         assert [row.msg_key for row in topic.read(spark).collect()] == [None] * 3
+    with pytest.raises(ValueError, match="a stream writes"):
+        publish_table(frame(spark, EVENTS, events), stream_topic)
 
 
 @pytest.mark.parametrize("start", [LATEST, at("10:30")])
@@ -72,6 +77,19 @@ def test_the_starting_position_counts_only_for_a_new_checkpoint(feed, start):
     assert_rows(silver, [(window("10:40"), 2, 1.0, 1)])
 
 
+def test_a_lost_checkpoint_is_made_good_on_the_compacted_silver(spark, feed):
+    ingest_after(feed, message(payload("10:00", 1)), message(payload("10:05", 2), 1))
+    compact_silver(spark, feed.path("silver"), feed.path("days"))
+    far_ahead = [payload(EPOCH_MILLISECONDS + seconds, 9) for seconds in (0, 600)]
+    feed.add(*(message(body, 2 + n) for n, body in enumerate(far_ahead)), schema=MESSAGES)
+    for run_no in (2, 3):
+        events, options = decode_messages(feed.stream(schemas.MESSAGES)), feed.options(f"{run_no}")
+        query = start_silver_filling_in(events, feed.path("days"), DEFAULT, options, run_no)
+        query.awaitTermination()
+    silver = read_silver(spark, feed.path("days"))
+    assert_rows(silver.select("user_id", "event_count"), [(1, 1), (2, 1), (9, 1)])
+
+
 def test_one_time_in_milliseconds_makes_all_later_events_late(feed):
     ingest_after(feed, message(payload("10:00", 1)), message(payload(EPOCH_MILLISECONDS, 9), 1))
     silver = ingest_after(feed, message(payload("10:03", 2), 2), message(payload("10:09", 2), 3))
