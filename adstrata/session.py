@@ -10,11 +10,16 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to the session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply settings to the session for the length of a block.
+
+    One that is already in force is left alone, so that two threads with overlapping blocks don't
+    take each other's value for the one to restore.
+    """
+    current = {key: spark.conf.get(key, None) for key in settings}
+    before = {key: value for key, value in current.items() if value != settings[key]}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in before.items():

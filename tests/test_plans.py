@@ -1,5 +1,7 @@
 """Every plan with an exact result against its SQL: on recorded traffic, and on awkward rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from adstrata.plans import (
@@ -87,14 +89,23 @@ PLANS = [
     (analysis.weekly_retention, analysis_sql.RETENTION_COHORTS),
 ]
 
-each_plan = pytest.mark.parametrize(("plan", "sql"), PLANS, ids=[p.__name__ for p, _ in PLANS])
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, recorded_dir, awkward_dir):
+    """Start the selected comparisons side by side, since a plan on small tables mostly waits."""
+    folders = {"recorded": recorded_dir, "awkward": awkward_dir}
+
+    def compare(plan, sql, tables):
+        return assert_matches_sql(plan(spark, folders[tables]), sql, folders[tables])
 
-@each_plan
-def test_on_recorded_tables(spark, recorded_dir, plan, sql):
-    assert_matches_sql(plan(spark, recorded_dir), sql, recorded_dir)
+    pool = ThreadPoolExecutor(max_workers=4)
+    selected = [test for test in request.session.items if test.module is request.module]
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_plan
-def test_on_awkward_tables(spark, awkward_dir, plan, sql):
-    assert assert_matches_sql(plan(spark, awkward_dir), sql, awkward_dir) > 0
+@pytest.mark.parametrize("tables", ["recorded", "awkward"])
+@pytest.mark.parametrize(("plan", "sql"), PLANS, ids=[plan.__name__ for plan, _ in PLANS])
+def test_a_plan_gives_the_rows_of_its_sql(request, comparisons, plan, sql, tables):
+    rows = comparisons[request.node].result()
+    assert rows > 0 or tables == "recorded", "the awkward tables must give every plan work"
