@@ -124,7 +124,8 @@ def _plan(args: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("adstrata").getOrCreate()
+    builder = SparkSession.builder.appName("adstrata")
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
 
 
 def _settings(path: str) -> Settings:

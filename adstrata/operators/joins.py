@@ -32,8 +32,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 class Lookup:
     """A table of narrow rows, few for each key, to be joined to facts of any skew.
 
-    The table is computed once and counted. A small one is broadcast, so the facts aren't shuffled
-    at all. With a large one, each hot key of the facts is salted over as many tasks as it needs.
+    The table is computed once and counted. A small one is broadcast, so the facts aren't shuffled.
+    Of a large one, just the rows that the facts need are broadcast if they have few keys, as a
+    stream's batch does. Otherwise each hot key is salted over as many tasks as it needs.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], limits: JoinLimits = JoinLimits()):
@@ -46,13 +47,17 @@ class Lookup:
         """Join the facts to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.rows <= self._limits.broadcast_rows:
             return join_on(facts, F.broadcast(self.table), self._keys, how)
-        return self._salted_join(facts, how)
-
-    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
+        key_sizes = materialize(facts.groupBy(*self._keys).agg(F.count("*").alias("_size")))
+        if key_sizes.count() <= self._limits.broadcast_rows:
+            needed = join_on(self.table, F.broadcast(key_sizes), self._keys, "left_semi")
+            return join_on(facts, F.broadcast(materialize(needed)), self._keys, how)
+        return self._salted_join(facts, key_sizes, how)
+
+    def _salted_join(self, facts: DataFrame, key_sizes: DataFrame, how: str) -> DataFrame:
+        tasks = F.ceil(F.col("_size") / self._limits.rows_per_task).cast("int")
         # The limit bounds the broadcast. A hot key beyond it is still joined, without salt.
         hot_keys = materialize(
-            facts.groupBy(*self._keys)
-            .agg(F.ceil(F.count("*") / self._limits.rows_per_task).cast("int").alias("_salts"))
+            key_sizes.select(*self._keys, tasks.alias("_salts"))
             .where(F.col("_salts") > 1)
             .orderBy(F.desc("_salts"))
             .limit(self._limits.broadcast_rows)

@@ -39,7 +39,8 @@ def stream_window_upsert(
     replay = tables.replay_events(spark, data_dir)
     table, run_ends = replay.path("windows"), []
     for events in replay.deliveries("received_at", stop):
-        start_live_windows(events, table, PRODUCTION, replay.options()).awaitTermination()
+        # A run is one batch over many days, so finer folders would spare no rewriting.
+        start_live_windows(events, table, PRODUCTION, replay.options(), "1 day").awaitTermination()
         run_ends.append(replay.checkpoint().last_committed_batch())
     stored = spark.read.schema(f"{schemas.SILVER}, {BATCH_COLUMN} bigint").parquet(table)
     last_run = run_of_batch(BATCH_COLUMN, run_ends).alias("last_run")

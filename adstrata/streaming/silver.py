@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata import schemas
-from adstrata.functions.times import instant, utc
+from adstrata.functions.times import duration_seconds, instant, period_number, utc
 from adstrata.operators.windows import (
     Windowing,
     distinct_window_metrics,
@@ -31,6 +31,8 @@ from adstrata.streaming import sinks
 from adstrata.streaming.progress import count_input, count_input_beside, count_output
 from adstrata.streaming.runner import RunOptions
 
+PERIOD_COLUMN = "period_start_s"
+
 
 def start_silver(
     events: DataFrame,
@@ -147,26 +149,35 @@ def start_silver_filling_in(
 
     @sinks.reusing_batch
     def insert(rows: DataFrame, _: int) -> None:
-        _table_by_day(rows, silver_path).insert_missing(rows, schemas.SILVER_KEY)
+        silver = PartitionedTable(rows.sparkSession, silver_path, DAY_COLUMN, rows.schema)
+        silver.insert_missing(rows, schemas.SILVER_KEY)
 
     return sinks.for_each_batch(windows, insert, options)
 
 
 def start_live_windows(
-    events: DataFrame, table_path: str, windowing: Windowing, options: RunOptions
+    events: DataFrame,
+    table_path: str,
+    windowing: Windowing,
+    options: RunOptions,
+    period: str = "1 hour",
 ) -> StreamingQuery:
     """Keep a table of all windows current, open ones included, by upserting those that change.
 
     A batch brings each changed window's whole figures, not an increment, so running it again
-    changes nothing. ``batch_id`` is the last batch that added an event to the row.
+    changes nothing. ``batch_id`` is the last batch that added an event to the row. The table has
+    a folder for each ``period`` of event time, and a batch rewrites only those that it changes.
     """
-    _checkpoint_for(events, windowing, options)
+    seconds = duration_seconds(period)
+    _checkpoint_for(events, windowing, options, period_seconds=seconds)
     files.make_folder(events.sparkSession, table_path)
+    period_start = period_number("window.start", seconds) * seconds
 
     @sinks.reusing_batch
     def upsert(windows: DataFrame, batch_id: int) -> None:
-        rows = as_daily_rows(sinks.with_batch_id(windows, batch_id))
-        _table_by_day(rows, table_path).upsert(rows, schemas.SILVER_KEY)
+        rows = sinks.with_batch_id(windows, batch_id).withColumn(PERIOD_COLUMN, period_start)
+        table = PartitionedTable(rows.sparkSession, table_path, PERIOD_COLUMN, rows.schema)
+        table.upsert(rows, schemas.SILVER_KEY)
 
     return sinks.for_each_batch(_windows(events, windowing, options), upsert, options, "update")
 
@@ -228,7 +239,11 @@ def _windows(
 
 
 def _checkpoint_for(
-    events: DataFrame, windowing: Windowing, options: RunOptions, distinct: bool = False
+    events: DataFrame,
+    windowing: Windowing,
+    options: RunOptions,
+    distinct: bool = False,
+    **layout: int,
 ) -> Checkpoint:
     """The job's checkpoint, checked. Spark itself would go on with windows of another size."""
     checkpoint = Checkpoint(events.sparkSession, options.checkpoint)
@@ -238,9 +253,6 @@ def _checkpoint_for(
         window_seconds=windowing.size_seconds,
         slide_seconds=windowing.slide_seconds,
         distinct=distinct,
+        **layout,
     )
     return checkpoint
-
-
-def _table_by_day(rows: DataFrame, path: str) -> PartitionedTable:
-    return PartitionedTable(rows.sparkSession, path, DAY_COLUMN, rows.schema)

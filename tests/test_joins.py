@@ -35,6 +35,15 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(facts, table, how, limits):
     assert_rows(Lookup(table, ["key"], limits).join(facts, how), plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_facts_with_few_keys_meet_a_large_table_without_a_shuffle(facts, table, how, capsys):
+    few = facts.where("key IS NULL OR key IN (7, 8, 150)")
+    joined = Lookup(table, ["key"], TOO_LARGE_TO_BROADCAST).join(few, how)
+    joined.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_rows(joined, join_on(few, table, ["key"], how))
+
+
 def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, facts, table):
     no_help = {
         "spark.sql.adaptive.enabled": "false",

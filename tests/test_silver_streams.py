@@ -153,10 +153,11 @@ def test_filling_in_adds_old_windows_but_changes_no_stored_one(feed):
     assert files_before.items() < data_files(feed.path("silver")).items()
 
 
-def test_the_live_table_rewrites_only_changed_days_and_survives_a_replay(feed):
+def test_the_live_table_rewrites_only_changed_hours_and_survives_a_replay(feed):
     feed.add(event("2025-12-31 10:00", 1, 5.0), event("10:00:40", None, 10.0))
     drain(feed, streams.start_live_windows)
-    yesterday = data_files(feed.path("silver/window_date=2025-12-31"))
+    old_hour = feed.path(f"silver/period_start_s={at('2025-12-31 10:00').timestamp():.0f}")
+    old_files = data_files(old_hour)
     feed.add(event("10:00:10", None, 20.0))
     drain(feed, streams.start_live_windows)
     feed.forget_last_commit()
@@ -164,7 +165,7 @@ def test_the_live_table_rewrites_only_changed_days_and_survives_a_replay(feed):
     assert_rows(
         stored(feed), [(window("2025-12-31 10:00"), 1, 5.0, 1), (window("10:00"), None, 15.0, 2)]
     )
-    assert data_files(feed.path("silver/window_date=2025-12-31")) == yesterday
+    assert old_files and data_files(old_hour) == old_files
 
 
 def test_retiring_writes_the_open_windows_once_and_ends_the_job(spark, feed):
