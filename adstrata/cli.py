@@ -23,8 +23,8 @@ from adstrata.settings import Settings, load_settings
 from adstrata.sources.catalog import register_partitioned
 from adstrata.sources.checkpoints import CheckpointMismatch
 from adstrata.sources.layers import silver_by_day
+from adstrata.streaming.handover import retire_silver
 from adstrata.streaming.progress import ProgressLog
-from adstrata.streaming.silver import retire_silver
 
 Plan = Callable[[SparkSession, str], DataFrame]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,10 +37,10 @@ def event_payload(user_id: Column, value: Column, time: Column) -> Column:
 def declared_fields(payload: Column, user_type: str = "int") -> Column:
     """The declared keys of a payload as a struct, with the time still as text.
 
-    A field of the wrong type is null and leaves the others alone.
+    A field of the wrong type is null and leaves the others alone. ``fault`` is null unless
+    something was wrong.
     """
-    schema = f"user_id {user_type}, value double, timestamp string"
-    return F.from_json(payload.cast("string"), schema)
+    return _parse(payload, f"user_id {user_type}", "value double", "timestamp string")
 
 
 def decoded_event(payload: Column) -> Column:
@@ -55,15 +56,18 @@ def decoded_event(payload: Column) -> Column:
 def parsed_event(payload: Column) -> Column:
     """The event in a payload of any form. Its time is ISO text or bare, whole epoch seconds."""
     # As text, a bare integer looks like a quoted one, so a time of digits is read once more.
-    seconds = F.from_json(payload.cast("string"), "timestamp bigint")["timestamp"]
+    seconds = _parse(payload, "timestamp bigint")["timestamp"]
     from_epoch = F.timestamp_micros(F.try_multiply(seconds, F.lit(MICROS)))
+    # The parser reads on after any fault in a field. With no field to read, only syntax can fail.
+    is_json = _parse(payload)["fault"].isNull()
 
     def typed(fields: Column) -> Column:
         text = fields["timestamp"]
         time = F.when(_matches(text, r"-?\d+"), from_epoch).otherwise(parse_time_text(text))
-        return _event(fields["user_id"], fields["value"], time)
+        event = _event(fields["user_id"], fields["value"], time)
+        return F.when(fields["fault"].isNull() | is_json, event)
 
-    return F.transform(F.array(declared_fields(payload)), typed)[0]
+    return _computed_once(declared_fields(payload), typed)
 
 
 def _cut_event(text: Column) -> Column:
@@ -91,13 +95,8 @@ def json_type(field: Column) -> Column:
 
 def lenient_event(fields: Column) -> Column:
     """The event that the sender of :func:`top_level_fields` most likely meant."""
-    readers = (_lenient_user, _lenient_value, _lenient_time)
-    return _event(
-        *(
-            F.transform(F.array(_field_ignoring_case(fields, key)), read)[0]
-            for key, read in zip(DECLARED_KEYS, readers)
-        )
-    )
+    found = (_field_ignoring_case(fields, key) for key in DECLARED_KEYS)
+    return _event(*map(_computed_once, found, (_lenient_user, _lenient_value, _lenient_time)))
 
 
 def _field_ignoring_case(fields: Column, key: str) -> Column:
@@ -132,6 +131,16 @@ def _lenient_time(field: Column) -> Column:
     return F.when(kind == "number", from_number).when(kind == "string", from_text)
 
 
+def _parse(payload: Column, *fields: str) -> Column:
+    schema = ", ".join([*fields, "fault string"])
+    return F.from_json(payload.cast("string"), schema, {"columnNameOfCorruptRecord": "fault"})
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value bound to a variable instead of repeated at each mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _event(user_id: Column, value: Column, time: Column) -> Column:
     return F.struct(user_id.alias("user_id"), value.alias("value"), time.alias("event_time"))
 

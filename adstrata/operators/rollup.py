@@ -16,7 +16,7 @@ from adstrata import schemas
 from adstrata.functions.numbers import is_finite
 from adstrata.functions.times import period_number
 from adstrata.operators.joins import join_on
-from adstrata.operators.windows import DEFAULT, Windowing
+from adstrata.operators.windows import DEFAULT, Windowing, timed_events
 
 
 def gold_figures() -> list[Column]:
@@ -70,7 +70,7 @@ def merge_gold(published: DataFrame, fresh: DataFrame) -> DataFrame:
 def compare_revenue_definitions(events: DataFrame, windowing: Windowing = DEFAULT) -> DataFrame:
     """Gold's mean of window means beside each user's true mean and sum, over finite values."""
     windows = (
-        events.where(is_finite("value"))
+        timed_events(events.where(is_finite("value")))
         .groupBy(windowing.window(), "user_id")
         .agg(F.count("*").alias("events"), F.sum("value").alias("total"))
     )

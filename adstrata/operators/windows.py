@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
-from adstrata.functions.times import duration_seconds, parse_time_text
+from adstrata.functions.times import DAY, MICROS, duration_seconds, parse_time_text
 from adstrata.operators.columns import with_fields
 
+_LAST_USABLE_SECOND = 2**63 // MICROS - 366 * DAY
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -59,9 +61,20 @@ def with_event_time(events: DataFrame, time: str = "event_time") -> DataFrame:
     return with_fields(events, parsed).withColumn(time, F.col("_instant")).drop("_instant")
 
 
+def timed_events(events: DataFrame, time: str = "event_time") -> DataFrame:
+    """The events that have a time, with that ``time`` as an instant.
+
+    No window fits around the least or the greatest possible time, so one such message would fail
+    a stream at every restart. Those times, 292,000 years away, are moved inward by up to a year.
+    """
+    least, greatest = (F.timestamp_seconds(F.lit(sign * _LAST_USABLE_SECOND)) for sign in (-1, 1))
+    timed = with_event_time(events, time).where(F.isnotnull(time))
+    return timed.withColumn(time, F.least(F.greatest(time, least), greatest))
+
+
 def with_watermark(events: DataFrame, delay: str, time: str = "event_time") -> DataFrame:
-    """Make ``time`` an instant and, on a stream, the clock that closes windows."""
-    timed = with_event_time(events, time)
+    """Like :func:`timed_events`; on a stream, ``time`` becomes the clock that closes windows."""
+    timed = timed_events(events, time)
     return timed.withWatermark(time, delay) if timed.isStreaming else timed
 
 

@@ -95,7 +95,8 @@ def _read_back(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     """Every message as text, after the three fields that it holds."""
     text = F.col("payload").cast("string")
     parsed = topic.read(spark).select(declared_fields(text, "bigint").alias("fields"), text)
-    return parsed.select("fields.*", "payload").withColumnRenamed("timestamp", "time_text")
+    time_text = F.col("fields.timestamp").alias("time_text")
+    return parsed.select("fields.user_id", "fields.value", time_text, "payload")
 
 
 def _event_columns() -> list[Column | str]:

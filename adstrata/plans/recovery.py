@@ -14,6 +14,7 @@ from adstrata.operators.arrivals import reconcile
 from adstrata.operators.windows import DEFAULT, PRODUCTION, flatten_window
 from adstrata.plans import tables
 from adstrata.sources.layers import read_silver
+from adstrata.streaming import handover
 from adstrata.streaming import silver as streams
 from adstrata.streaming.progress import recent_counts
 from adstrata.streaming.replay import Replay
@@ -61,12 +62,12 @@ def silver_window_change(
 ) -> DataFrame:
     """Silver across a move from one-minute to five-minute windows at event time ``cutover``."""
     replay = tables.replay_events(spark, data_dir)
-    before, after = streams.split_at_cutover(replay.backlog(), cutover, DEFAULT, PRODUCTION)
+    before, after = handover.split_at_cutover(replay.backlog(), cutover, DEFAULT, PRODUCTION)
     old, final, new = (replay.path(f"silver-{name}") for name in ("old", "old-final", "new"))
     old_options, new_options = replay.options("checkpoint-old"), replay.options("checkpoint-new")
 
     streams.start_silver(before, old, DEFAULT, old_options).awaitTermination()
-    streams.retire_silver(spark, old_options.checkpoint, final)
+    handover.retire_silver(spark, old_options.checkpoint, final)
     streams.start_silver(after, new, PRODUCTION, new_options).awaitTermination()
     return flatten_window(read_silver(spark, old, final, new))
 
@@ -90,7 +91,7 @@ def stream_batch_reconcile(
         DEFAULT,
         silver=read_silver(spark, replay.path("silver")),
         late_events=late,
-        open_windows=streams.open_windows(replay.checkpoint()),
+        open_windows=handover.open_windows(replay.checkpoint()),
     )
 
 
@@ -110,7 +111,7 @@ def stream_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = tables.replay_events(spark, data_dir)
     silver = replay.path("silver")
     streams.start_silver(replay.backlog(), silver, PRODUCTION, replay.options()).awaitTermination()
-    return flatten_window(streams.open_windows(replay.checkpoint()))
+    return flatten_window(handover.open_windows(replay.checkpoint()))
 
 
 def stream_row_counts(spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM) -> DataFrame:

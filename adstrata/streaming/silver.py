@@ -7,25 +7,22 @@ once the watermark reaches its end, and events that come for it afterwards are d
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata import schemas
-from adstrata.functions.times import duration_seconds, instant, period_number, utc
+from adstrata.functions.times import duration_seconds, period_number
 from adstrata.operators.windows import (
     Windowing,
     distinct_window_metrics,
-    silver_figures,
+    timed_events,
     window_metrics,
-    with_event_time,
 )
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint, CheckpointMismatch
 from adstrata.sources.layers import DAY_COLUMN, as_daily_rows
-from adstrata.sources.parquet import holds_output
 from adstrata.sources.partitioned import PartitionedTable
 from adstrata.streaming import sinks
 from adstrata.streaming.progress import count_input, count_input_beside, count_output
@@ -128,7 +125,7 @@ def start_silver_keeping_late(
         silver_path,
         windowing,
         options,
-        side_rows=with_event_time(events).select("*", windowing.window()),
+        side_rows=timed_events(events).select("*", windowing.window()),
         side_path=late_path,
         keep=is_late,
     )
@@ -182,51 +179,6 @@ def start_live_windows(
     return sinks.for_each_batch(_windows(events, windowing, options), upsert, options, "update")
 
 
-def split_at_cutover(
-    events: DataFrame, moment: datetime | str, old: Windowing, new: Windowing
-) -> tuple[DataFrame, DataFrame]:
-    """The events of the old job and of the new one, when the window size changes at ``moment``."""
-    if any(utc(moment).timestamp() % windowing.size_seconds for windowing in (old, new)):
-        raise ValueError(f"{moment} lies inside a window of {old.size} or of {new.size}")
-    timed, before = with_event_time(events), F.col("event_time") < instant(moment)
-    return timed.where(before), timed.where(~before)
-
-
-def open_windows(checkpoint: Checkpoint) -> DataFrame:
-    """The silver rows that a stopped silver job withholds because their windows are open."""
-    settings = checkpoint.pinned("settings") or {}
-    if "window_seconds" not in settings:
-        raise CheckpointMismatch(f"{checkpoint.path} is not the checkpoint of a silver job")
-    if checkpoint.last_committed_batch() is None:
-        return checkpoint.spark.createDataFrame([], schemas.SILVER)
-    if settings["distinct"]:
-        events = checkpoint.state(operator=1).select("key.*")
-        return events.groupBy(*schemas.SILVER_KEY).agg(*silver_figures())
-    sums = F.col("value").cast("struct<total: double, valued: bigint, events: bigint>")
-    return checkpoint.state(operator=0).select(
-        "key.*",
-        F.try_divide(sums["total"], sums["valued"]).alias("avg_value"),
-        sums["events"].alias("event_count"),
-    )
-
-
-def retire_silver(spark: SparkSession, checkpoint_path: str, final_path: str) -> sinks.BatchReport:
-    """End a stopped silver job for good, and store its open windows as the folder ``final_path``.
-
-    Read that folder together with the job's silver. The checkpoint can't be resumed afterwards,
-    because it would write the same windows again. Retiring twice leaves the same rows.
-    """
-    checkpoint = Checkpoint(spark, checkpoint_path)
-    if checkpoint.last_planned_batch() != checkpoint.last_committed_batch():
-        raise CheckpointMismatch(f"{checkpoint_path} has an unfinished batch: drain the job first")
-    if not checkpoint.pinned("retired") and holds_output(spark, final_path):
-        raise ValueError(f"{final_path} is in use: the open windows need a folder of their own")
-    windows, target = open_windows(checkpoint), files.qualified(spark, final_path)
-    if checkpoint.pin("retired", lambda: target) != target:
-        raise CheckpointMismatch(f"{checkpoint_path} was already retired to another folder")
-    return sinks.write_batch(windows, final_path, 0)
-
-
 def _windows(
     events: DataFrame, windowing: Windowing, options: RunOptions, distinct: bool = False
 ) -> DataFrame:

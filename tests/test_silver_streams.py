@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from adstrata.operators.windows import DEFAULT, PRODUCTION, Windowing
 from adstrata.sources.checkpoints import Checkpoint, CheckpointMismatch
 from adstrata.sources.layers import read_silver
+from adstrata.streaming import handover
 from adstrata.streaming import silver as streams
 from adstrata.streaming.progress import recent_counts
 from adstrata.streaming.runner import catch_up
@@ -128,7 +129,7 @@ def test_every_event_is_stored_late_or_open_however_it_is_batched(spark, feed, f
     ).awaitTermination()
 
     late = spark.read.parquet(feed.path("late"))
-    places = [stored(feed), late, streams.open_windows(Checkpoint(spark, options.checkpoint))]
+    places = [stored(feed), late, handover.open_windows(Checkpoint(spark, options.checkpoint))]
     found = [[row.user_id for row in place.collect()] for place in places]
     assert all(found)
     assert sorted(user for place in found for user in place) == list(range(240))
@@ -172,9 +173,9 @@ def test_retiring_writes_the_open_windows_once_and_ends_the_job(spark, feed):
     feed.add(*TIMELINE[0], event("10:02", 2, 1.0), event("10:02", 2, None), event("10:02", 3, None))
     drain(feed)
     with pytest.raises(ValueError, match="in use"):
-        streams.retire_silver(spark, feed.path("checkpoint"), feed.path("silver"))
+        handover.retire_silver(spark, feed.path("checkpoint"), feed.path("silver"))
     for _ in range(2):
-        streams.retire_silver(spark, feed.path("checkpoint"), feed.path("final"))
+        handover.retire_silver(spark, feed.path("checkpoint"), feed.path("final"))
     assert_rows(
         read_silver(spark, feed.path("silver"), feed.path("final")),
         [FIRST, (window("10:02"), 2, 1.0, 2), (window("10:02"), 3, None, 1)],
@@ -191,9 +192,9 @@ def test_a_job_with_an_unfinished_batch_cannot_retire(spark, feed):
     with pytest.raises(StreamingQueryException):
         drain(feed, streams.start_silver_by_batch, on_batch=crash)
     with pytest.raises(CheckpointMismatch, match="unfinished"):
-        streams.retire_silver(spark, feed.path("checkpoint"), feed.path("final"))
+        handover.retire_silver(spark, feed.path("checkpoint"), feed.path("final"))
 
 
 def test_a_cutover_must_lie_between_windows_of_both_sizes(feed):
     with pytest.raises(ValueError, match="inside a window"):
-        streams.split_at_cutover(feed.stream(), at("10:01"), DEFAULT, PRODUCTION)
+        handover.split_at_cutover(feed.stream(), at("10:01"), DEFAULT, PRODUCTION)

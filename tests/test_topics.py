@@ -96,6 +96,12 @@ def test_one_time_in_milliseconds_makes_all_later_events_late(feed):
     assert_rows(silver, [(window("10:00"), 1, 1.0, 1)])
 
 
+def test_the_least_and_the_greatest_time_do_not_stop_the_job(feed):
+    times = ["10:00", 2**63 // 10**6, -(2**63 // 10**6), "10:05"]
+    silver = ingest_after(feed, *(message(payload(time), n) for n, time in enumerate(times)))
+    assert_rows(silver, [(window("10:00"), 1, 1.0, 1), (window("10:05"), 1, 1.0, 1)])
+
+
 def test_the_guard_keeps_that_time_from_the_watermark(spark, feed):
     ahead = message(payload(EPOCH_MILLISECONDS, 9), 1)
     later = [message(payload("10:03", 2), 2), message(payload("10:09", 2), 3)]
