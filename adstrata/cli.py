@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.functions.times import utc
@@ -24,7 +26,6 @@ from adstrata.sources.catalog import register_partitioned
 from adstrata.sources.checkpoints import CheckpointMismatch
 from adstrata.sources.layers import silver_by_day
 from adstrata.streaming.handover import retire_silver
-from adstrata.streaming.progress import ProgressLog
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -35,7 +36,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("adstrata").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (CheckpointMismatch, ReportError, ValueError) as error:
+    except KeyboardInterrupt:
+        return 128 + signal.SIGINT
+    except (AnalysisException, CheckpointMismatch, ReportError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -55,12 +58,7 @@ def available_plans() -> dict[str, Plan]:
 
 def _run(args: argparse.Namespace) -> None:
     """Run the streaming job (topic to silver) or the batch job (silver to gold)."""
-    spark, progress = _session(), ProgressLog()
-    spark.streams.addListener(progress)
-    try:
-        entry_point.run(spark, args.mode, args.settings)
-    finally:
-        spark.streams.removeListener(progress)
+    entry_point.run(_session(), args.mode, args.settings)
 
 
 def _publish(args: argparse.Namespace) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adstrata.jobs.gold import publish_gold, refresh_gold
 from adstrata.jobs.ingest import start_ingest
 from adstrata.settings import Settings
+from adstrata.streaming.progress import follow
 
 MODES = ("streaming", "batch")
 
@@ -17,7 +18,7 @@ def run(spark: SparkSession, mode: str, settings: Settings) -> None:
     if mode not in MODES:
         raise ValueError(f"mode must be {' or '.join(MODES)}, not {mode!r}")
     if mode == "streaming":
-        _start_streaming(spark, settings).awaitTermination()
+        follow(_start_streaming(spark, settings))
     else:
         _run_batch(spark, settings)
 

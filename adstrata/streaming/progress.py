@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import asdict, dataclass, fields
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 log = logging.getLogger(__name__)
@@ -60,20 +61,25 @@ def batch_counts(progress: StreamingQueryProgress) -> BatchCounts:
 
 
 def recent_counts(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """A row for each batch of a short run. Spark keeps the last hundred; see ``ProgressLog``."""
+    """A row for each batch of a short run. Spark keeps the last hundred; see :func:`follow`."""
     columns = pa.schema({field.name: pa.int64() for field in fields(BatchCounts)})
     batches = [asdict(batch_counts(progress)) for progress in query.recentProgress]
     return spark.createDataFrame(pa.Table.from_pylist(batches, columns))
 
 
-class ProgressLog(StreamingQueryListener):
-    """Logs the counts of every batch as it ends. Add it with ``spark.streams.addListener``."""
-
-    def onQueryStarted(self, event) -> None:
-        log.info("query %s started", event.id)
-
-    def onQueryProgress(self, event) -> None:
-        log.info("%s", batch_counts(event.progress))
-
-    def onQueryTerminated(self, event) -> None:
-        log.info("query %s ended with %s", event.id, event.exception or "no error")
+def follow(query: StreamingQuery, log_every_seconds: float = 5.0) -> None:
+    """Log the counts of every batch until the query ends. An interruption stops the query."""
+    last_logged, active = -1, True
+    try:
+        while active:
+            # Waiting in Python, not in the JVM, lets a signal through.
+            next_look = time.monotonic() + log_every_seconds
+            while (active := query.isActive) and time.monotonic() < next_look:
+                time.sleep(0.05)
+            for progress in query.recentProgress:
+                if progress.batchId > last_logged and "addBatch" in progress.durationMs:
+                    log.info("%s", batch_counts(progress))
+                    last_logged = progress.batchId
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -102,9 +102,11 @@ def test_a_guarded_job_is_retired_and_gold_counts_its_last_windows(spark, feed):
     assert spark.read.parquet(paths["quarantine"]).count() == 1
 
 
-def test_a_missing_gold_is_a_failure_without_a_traceback(spark, tmp_path, capsys):
+def test_a_missing_input_is_a_failure_without_a_traceback(spark, tmp_path, capsys):
     assert command(f"report --path {tmp_path}/missing") == 1
     assert "error: could not read gold" in capsys.readouterr().err
+    assert command(f"compact --source {tmp_path}/missing --target {tmp_path}/days") == 1
+    assert "error: [PATH_NOT_FOUND]" in capsys.readouterr().err
 
 
 def test_plans_can_be_listed_and_run(spark, recorded_dir, tmp_path, capsys):
