@@ -83,7 +83,15 @@ def top_level_fields(payload: Column) -> Column:
     return F.from_json(payload.cast("string"), "map<string, variant>")
 
 
-def json_type(field: Column) -> Column:
+def key_types(payload: Column) -> Column:
+    """Every top-level key of a JSON object in UTF-8, mapped to its JSON type; else null."""
+    text = payload.cast("string")
+    usual = F.map_from_arrays(F.lit(list(DECLARED_KEYS)), F.lit(["number", "number", "string"]))
+    parsed = F.transform_values(top_level_fields(text), lambda _, field: _json_type(field))
+    return F.when(_matches(text, _USUAL_PAYLOAD), usual).when(F.is_valid_utf8(text), parsed)
+
+
+def _json_type(field: Column) -> Column:
     """JSON's name for the type of a variant."""
     kind = F.substring_index(F.schema_of_variant(field), "<", 1)
     return (
@@ -125,7 +133,7 @@ def _lenient_time(field: Column) -> Column:
     """ISO text, or bare epoch seconds or milliseconds rounded to the nearest microsecond."""
     number = field.try_cast("decimal(30, 14)")
     micros = F.when(number >= MILLISECONDS_FROM, number * 1000).otherwise(number * MICROS)
-    kind = json_type(field)
+    kind = _json_type(field)
     from_number = F.timestamp_micros(F.round(micros).try_cast("bigint"))
     from_text = parse_time_text(field.try_cast("string"))
     return F.when(kind == "number", from_number).when(kind == "string", from_text)

@@ -149,6 +149,7 @@ def _merge_windows(stored: DataFrame, new: DataFrame, export_id: str) -> DataFra
 
 def _fingerprint(rows: DataFrame) -> str:
     """A name for the content of a table that doesn't depend on the order of its rows."""
-    hashes = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns)))).cast("decimal(28, 0)")
+    names = sorted(rows.columns)
+    hashes = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(28, 0)")
     count, total = rows.select(F.count("*"), F.sum(hashes)).first()
     return f"{count}-{int(total or 0) % 2**64:016x}"

@@ -105,32 +105,30 @@ def reconcile(
     *,
     silver: DataFrame,
     late_events: DataFrame,
-    open_windows: DataFrame,
+    watermark: Column,
 ) -> DataFrame:
     """Account for each user's events: stored by the stream, dropped as late, or still open.
 
-    Every figure comes from its own record, so the three add up to ``batch_events``, the
-    recomputation from ``events``, only if the stream lost and repeated nothing.
+    ``silver``, ``late_events`` and ``watermark`` are the stream's own records. The three counts
+    add up to ``batch_events``, recomputed from ``events``, only if it lost and repeated nothing.
     """
     records = {
         "batch": window_metrics(events, windowing),
         "silver": silver,
         "late": window_metrics(late_events, windowing),
-        "open": open_windows,
     }
-    labelled = (
-        windows.select("user_id", "avg_value", "event_count", F.lit(name).alias("record"))
-        for name, windows in records.items()
-    )
+    labelled = (windows.withColumn("record", F.lit(name)) for name, windows in records.items())
 
     def of(record: str, column: str) -> Column:
         return F.when(F.col("record") == record, F.col(column))
 
+    in_open_window = F.when(F.col("window.end") > watermark, of("batch", "event_count"))
     return (
-        reduce(DataFrame.union, labelled)
+        reduce(DataFrame.unionByName, labelled)
         .groupBy("user_id")
         .agg(
             *(sum_or_zero(of(name, "event_count")).alias(f"{name}_events") for name in records),
+            sum_or_zero(in_open_window).alias("open_events"),
             F.avg(of("batch", "avg_value")).alias("batch_revenue"),
             F.avg(of("silver", "avg_value")).alias("stream_revenue"),
         )

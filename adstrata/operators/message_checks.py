@@ -56,11 +56,10 @@ def hourly_quality(messages: DataFrame) -> DataFrame:
 
 def keys_in_use(messages: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that senders use, since when, and if it is declared."""
-    fields = F.explode(payloads.top_level_fields(F.col("payload"))).alias("field", "content")
+    keys = F.explode(payloads.key_types(F.col("payload"))).alias("field", "json_type")
     return (
-        messages.where(F.is_valid_utf8(F.col("payload").cast("string")))
-        .select("broker_time", fields)
-        .groupBy("field", payloads.json_type(F.col("content")).alias("json_type"))
+        messages.select("broker_time", keys)
+        .groupBy("field", "json_type")
         .agg(
             F.count("*").alias("messages"),
             F.min("broker_time").alias("first_seen"),

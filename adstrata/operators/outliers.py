@@ -26,57 +26,68 @@ def clipped_means(
     """Each user's mean after repeatedly removing values over ``deviations`` from their mean.
 
     A user is done when a pass removes nothing, or after ``max_passes``; ``rounds`` counts the
-    passes that removed something. Users are counted first. Those with up to ``values_per_array``
-    values, nearly all, are gathered into one array each and finished after a single shuffle. The
-    values of larger users stay spread over the cluster, and each pass aggregates them in place.
+    passes that removed something.
+
+    Users with up to ``values_per_array`` values, nearly all, are gathered into one array each and
+    finished after a single shuffle. Larger users usually fit too once equal values are merged, as
+    prices repeat. The values of the rest stay spread out, and each pass aggregates them in place.
     """
     if deviations < 1 or max_passes < 1:
         raise ValueError("clipping needs at least one deviation of room and one pass")
-    values = events.where(is_finite("value")).select("user_id", "value")
-    sizes = values.groupBy("user_id").agg(F.count("*").alias("valued_events"))
-    large = Lookup(sizes.where(F.col("valued_events") > values_per_array), ["user_id"])
-    if large.rows == 0:
+    values = events.where(is_finite("value")).select("user_id", "value", F.lit(1).alias("count"))
+    large = _users_with_more_rows(values, values_per_array)
+    if not large.rows:
         return _clip_in_arrays(values, deviations, max_passes)
-    small_results = _clip_in_arrays(large.join(values, "left_anti"), deviations, max_passes)
-    large_values = materialize(large.join(values, "left_semi"))
-    return small_results.union(_clip_in_place(large_values, large.table, deviations, max_passes))
+
+    merged = materialize(large.join(values, "left_semi").groupBy("user_id", "value").count())
+    still_large = _users_with_more_rows(merged, values_per_array)
+    fitting = large.join(values, "left_anti").union(still_large.join(merged, "left_anti"))
+    results = _clip_in_arrays(fitting, deviations, max_passes)
+    if not still_large.rows:
+        return results
+    rest = materialize(still_large.join(values, "left_semi"))
+    return results.union(_clip_in_place(rest, deviations, max_passes))
+
+
+def _users_with_more_rows(rows: DataFrame, limit: int) -> Lookup:
+    sizes = rows.groupBy("user_id").agg(F.count("*").alias("rows"))
+    return Lookup(sizes.where(F.col("rows") > limit), ["user_id"])
 
 
 def _clip_in_arrays(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
     """Clip a whole Arrow batch of users at once; a pass sees only those who still lose values."""
 
     def clip(users: pa.RecordBatch) -> pa.RecordBatch:
-        left = users["all"].flatten().to_numpy()
-        valued = users["all"].value_lengths().to_numpy().astype(np.int64)
-        kept, means, rounds = valued.copy(), np.zeros(len(users)), np.zeros(len(users), np.int32)
-        active = np.arange(len(users))
-        for passes_done in range(max_passes + 1):
-            sizes = kept[active]
-            starts = np.cumsum(sizes) - sizes
-            means[active] = np.add.reduceat(left, starts) / sizes
-            if passes_done == max_passes:
-                break
-            distance = np.abs(left - means[active].repeat(sizes))
-            variance = np.add.reduceat(distance**2, starts) / np.maximum(sizes - 1, 1)
+        value, count = (part.to_numpy() for part in users["all"].flatten().flatten())
+        owner = np.arange(len(users)).repeat(users["all"].value_lengths().to_numpy())
+
+        def per_user(amounts: np.ndarray) -> np.ndarray:
+            return np.bincount(owner, amounts, len(users))
+
+        valued = kept = per_user(count).astype(np.int64)
+        means, rounds = per_user(value * count) / kept, np.zeros(len(users), np.int32)
+        for _ in range(max_passes):
+            distance = np.abs(value - means[owner])
+            variance = per_user(distance**2 * count) / np.maximum(kept - 1, 1)
             reach = deviations * np.sqrt(np.where(variance > 0, variance, np.inf))
-            far = distance > reach.repeat(sizes)
-            lost = np.add.reduceat(far, starts, dtype=np.int64)
-            kept[active] -= lost
-            rounds[active] += lost > 0
-            left, active = left[~far & (lost > 0).repeat(sizes)], active[lost > 0]
+            far = distance > reach[owner]
+            lost = per_user(far * count).astype(np.int64)
+            kept, rounds = kept - lost, rounds + (lost > 0)
+            goes_on = ~far & (lost > 0)[owner]
+            value, count, owner = value[goes_on], count[goes_on], owner[goes_on]
+            means = np.where(lost > 0, per_user(value * count) / kept, means)
         return pa.record_batch([users["user_id"], valued, kept, means, rounds], names=_RESULT)
 
     user_type = values.schema["user_id"].dataType.simpleString()
     types = (user_type, "bigint", "bigint", "double", "int")
     schema = ", ".join(f"{name} {kind}" for name, kind in zip(_RESULT, types))
-    arrays = values.groupBy("user_id").agg(F.collect_list("value").alias("all"))
+    arrays = values.groupBy("user_id").agg(F.collect_list(F.struct("value", "count")).alias("all"))
     return arrays.mapInArrow(lambda batches: map(clip, batches), schema)
 
 
-def _clip_in_place(
-    values: DataFrame, users: DataFrame, deviations: float, max_passes: int
-) -> DataFrame:
+def _clip_in_place(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
     """What remains of a user's values is always a range, so a pass only narrows two bounds."""
+    users = values.groupBy("user_id").agg(F.count("*").alias("valued_events"))
     ranges = users.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     finished = []
     while (active := Lookup(ranges, ["user_id"])).rows:

@@ -85,13 +85,13 @@ def stream_batch_reconcile(
 ) -> DataFrame:
     """Why each user's streamed figures differ from a recomputation: late and open events."""
     replay = tables.replay_events(spark, data_dir)
-    late = _run_keeping_late(replay, stop)
+    late, checkpoint = _run_keeping_late(replay, stop), replay.checkpoint()
     return reconcile(
         replay.rows(),
         DEFAULT,
         silver=read_silver(spark, replay.path("silver")),
         late_events=late,
-        open_windows=handover.open_windows(replay.checkpoint()),
+        watermark=checkpoint.watermark(checkpoint.last_committed_batch()),
     )
 
 

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adstrata.sources import files
 
@@ -48,16 +49,13 @@ class Checkpoint:
     def last_committed_batch(self) -> int | None:
         return self._last_entry("commits")
 
-    def late_before_ms(self, batch_id: int) -> int:
-        """A batch drops the events whose window ends by this time, in epoch milliseconds.
-
-        That is the watermark with which the batch before it ran.
-        """
-        if batch_id == 0:
-            return 0
-        entry = files.read_text(self.spark, files.child(self.path, "offsets", str(batch_id - 1)))
+    def watermark(self, batch_id: int | None) -> Column:
+        """The watermark with which a batch ran, as a literal. Before any batch it is the epoch."""
+        if batch_id is None or batch_id < 0:
+            return F.timestamp_millis(F.lit(0))
+        entry = files.read_text(self.spark, files.child(self.path, "offsets", str(batch_id)))
         _version, metadata, *_offsets = entry.splitlines()
-        return json.loads(metadata)["batchWatermarkMs"]
+        return F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"]))
 
     def state(self, operator: int) -> DataFrame:
         """The ``key`` and ``value`` rows that a stateful step holds; the last step is number 0."""

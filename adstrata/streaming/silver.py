@@ -111,14 +111,13 @@ def start_silver_keeping_late(
 ) -> StreamingQuery:
     """Write silver, and to ``late_path`` every dropped event with the ``window`` that it missed.
 
-    Each batch picks its late events by the very watermark that it dropped them with, so the two
-    outputs agree however the input is cut into batches.
+    A batch drops events by the watermark of the batch before it. The late ones are picked by that
+    very watermark, so the two outputs agree however the input is cut into batches.
     """
     checkpoint = Checkpoint(events.sparkSession, options.checkpoint)
 
     def is_late(event: Column, batch_id: int) -> Column:
-        closed_by = F.timestamp_millis(F.lit(checkpoint.late_before_ms(batch_id)))
-        return event["window"]["end"] <= closed_by
+        return event["window"]["end"] <= checkpoint.watermark(batch_id - 1)
 
     return start_silver_with_side_output(
         events,

@@ -96,9 +96,9 @@ ODD_PAYLOADS = [
 ]
 
 
-def write_tables(folder: Path) -> str:
+def write_tables(folder: Path, seed: int = 7) -> str:
     """Write all recorded tables, each as a folder of two files in shuffled order."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     events = _events(chance)
     silver = building.SILVER.set(0, building.SILVER.field(0).with_name("time_window"))
     typed = pa.schema(
