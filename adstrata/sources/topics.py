@@ -19,6 +19,8 @@ from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint
 from adstrata.sources.parquet import COMMIT_LOG, spread, stream_folder, write_counted, write_folder
 
+KAFKA_FORMAT = "kafka"
+
 EARLIEST = "earliest"
 LATEST = "latest"
 
@@ -56,24 +58,25 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
-        reader = spark.read.format("kafka").options(**self.read_options(EARLIEST))
+        reader = spark.read.format(KAFKA_FORMAT).options(**self.read_options(EARLIEST))
         return from_kafka_records(reader.load())
 
     def read_stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         """The messages from ``start`` on. The connector itself prefers a checkpoint's offsets."""
-        reader = spark.readStream.format("kafka").options(**self.read_options(start))
+        reader = spark.readStream.format(KAFKA_FORMAT).options(**self.read_options(start))
         return from_kafka_records(reader.load())
 
     def send(self, messages: DataFrame) -> int:
         """Send a table of messages, at least once each, and return their number."""
+        options = self.write_options()
         return write_counted(
             to_kafka_records(messages),
-            lambda records: records.write.format("kafka").options(**self.write_options()).save(),
+            lambda rows: rows.write.save(format=KAFKA_FORMAT, mode="append", **options),
         )
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         writer = to_kafka_records(messages).writeStream
-        return writer.format("kafka").options(**self.write_options())
+        return writer.format(KAFKA_FORMAT).options(**self.write_options())
 
     def _connection(self) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.bootstrap_servers}

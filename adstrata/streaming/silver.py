@@ -38,13 +38,17 @@ def start_silver(
     options: RunOptions,
     *,
     distinct: bool = False,
+    by_day: bool = False,
 ) -> StreamingQuery:
     """Append closed windows to a folder exactly once; readers see committed batches only.
 
-    With ``distinct``, an event that is sent again counts once.
+    With ``distinct``, an event that is sent again counts once. With ``by_day``, each day gets a
+    subfolder, so that readers of a few days can skip the rest.
     """
     _checkpoint_for(events, windowing, options, distinct)
     windows = _windows(events, windowing, options, distinct)
+    if by_day:
+        return sinks.append_to_folder(as_daily_rows(windows), silver_path, options, DAY_COLUMN)
     return sinks.append_to_folder(windows, silver_path, options)
 
 

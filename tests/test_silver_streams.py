@@ -73,6 +73,13 @@ def test_an_event_behind_the_watermark_counts_while_its_window_is_open(feed):
     assert_rows(counts, [(2, 4, 0, 0), (3, 0, 2, 2)])
 
 
+def test_silver_can_be_written_by_day(feed):
+    feed.add(*TIMELINE[0], *TIMELINE[1])
+    drain(feed, by_day=True)
+    assert data_files(feed.path("silver/window_date=2026-01-01"))
+    assert_rows(stored(feed), [FIRST])
+
+
 def test_batches_are_reported_and_empty_ones_write_nothing(feed):
     reports = []
     feed.add(*TIMELINE[0], *TIMELINE[1])

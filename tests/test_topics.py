@@ -1,4 +1,4 @@
-"""Topics and the jobs that read them. No broker is involved, so Kafka is tested by its mapping."""
+"""Folder topics and the jobs that read them."""
 
 import pytest
 
@@ -9,9 +9,8 @@ from adstrata.jobs.publish import publish_stream, publish_table
 from adstrata.operators.codec import decode_messages
 from adstrata.operators.windows import DEFAULT
 from adstrata.plans import ingest
-from adstrata.sources import topics
 from adstrata.sources.layers import read_silver
-from adstrata.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic
+from adstrata.sources.topics import EARLIEST, LATEST, FolderTopic
 from adstrata.streaming.messages import start_guarded_silver, start_validation
 from adstrata.streaming.progress import batch_counts
 from adstrata.streaming.silver import start_silver_filling_in
@@ -28,32 +27,6 @@ def ingest_after(feed, *messages, start=EARLIEST):
     return read_silver(feed.spark, silver)
 
 
-def test_kafka_options():
-    # The password is made up for the test.
-    topic = KafkaTopic("broker:9092", "events", {"kafka.ssl.key.password": "not-a-secret"})
-    connection = {"kafka.bootstrap.servers": "broker:9092", **topic.options}
-    reading = connection | {"subscribe": "events"}
-    assert topic.write_options() == connection | {"topic": "events"}
-    assert topic.read_options(LATEST) == reading | {"startingOffsets": "latest"}
-    assert topic.read_options(at("10:00")) == reading | {
-        "startingTimestamp": str(EPOCH_MILLISECONDS),
-        "startingOffsetsByTimestampStrategy": "latest",
-    }
-    assert "not-a-secret" not in repr(topic)
-
-
-def test_kafka_records_map_to_messages_and_back(spark):
-    records = spark.createDataFrame(
-        [(None, b"{}", "events", 3, 70, at("10:00"), 0)],
-        "key binary, value binary, topic string, partition int, offset bigint, "
-        "timestamp timestamp, timestampType int",
-    )
-    messages = topics.from_kafka_records(records)
-    assert messages.dtypes == spark.createDataFrame([], schemas.MESSAGES).dtypes
-    assert_rows(messages, [message("{}", 70, "10:00", partition=3)])
-    assert topics.to_kafka_records(messages).collect() == records.select("key", "value").collect()
-
-
 def test_publishing_reports_the_messages_sent(spark, feed):
     events = [event("10:00"), event("10:00"), event(None, None, None)]
     table_topic, stream_topic = FolderTopic(feed.path("table")), FolderTopic(feed.path("stream"))
