@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.operators.codec import decode_messages
+from adstrata.operators.message_checks import is_future_dated
 from adstrata.operators.windows import Windowing
+from adstrata.schemas import MESSAGE_COLUMNS, RAW_COLUMNS
 from adstrata.sources.topics import EARLIEST, Start, Topic
-from adstrata.streaming.messages import start_guarded_silver
+from adstrata.streaming import silver
+from adstrata.streaming.handover import events_between
 from adstrata.streaming.runner import RunOptions
-from adstrata.streaming.silver import start_silver, start_silver_by_batch
 
 
 def start_ingest(
@@ -21,9 +25,12 @@ def start_ingest(
     options: RunOptions,
     *,
     start: Start = EARLIEST,
-    commit_log: bool = True,
+    commit_log: bool | None = None,
     distinct: bool = False,
     quarantine_path: str | None = None,
+    late_path: str | None = None,
+    since: datetime | str | None = None,
+    until: datetime | str | None = None,
 ) -> StreamingQuery:
     """Decode a topic's messages and append each user's closed windows to silver.
 
@@ -31,17 +38,29 @@ def start_ingest(
         start: Where to begin when there is no checkpoint yet.
         commit_log: Write one flat folder with Spark's commit log. Otherwise each batch gets a
             subfolder, which any Parquet reader can follow. Both store a window exactly once.
+            The log is the default, but only a job without further outputs can have one.
         distinct: Count an event that was sent again only once.
-        quarantine_path: Set future-dated messages aside there, so that they can't close all
-            windows. A job with two outputs writes subfolders, not a commit log.
+        quarantine_path: Set messages aside there that are dated well after their arrival. All
+            users share one watermark, so a single time far ahead, such as epoch milliseconds read
+            as seconds, would close every window and make all later events late.
+        late_path: Keep the events there that are dropped because their window had closed.
+        since, until: Count only the events of this span, so that jobs can hand over to each other.
     """
-    if quarantine_path and commit_log:
-        raise ValueError("a job with a quarantine can't write a commit log")
-    messages = source.read_stream(spark, start, options.checkpoint)
+    if commit_log and (quarantine_path or late_path):
+        raise ValueError("a job that sets rows aside can't write a commit log")
+    events = decode_messages(source.read_stream(spark, start, options.checkpoint))
+    sides = []
     if quarantine_path:
-        return start_guarded_silver(
-            messages, silver_path, quarantine_path, windowing, options, distinct=distinct
-        )
-    start_stream = start_silver if commit_log else start_silver_by_batch
-    events = decode_messages(messages)
-    return start_stream(events, silver_path, windowing, options, distinct=distinct)
+        ahead = events.where(is_future_dated()).select(*MESSAGE_COLUMNS)
+        sides.append(silver.SideOutput(ahead, quarantine_path))
+        events = events.where(~is_future_dated())
+    events = events_between(events.drop(*RAW_COLUMNS), windowing, since, until)
+    if late_path:
+        sides.append(silver.late_events(events, late_path, windowing, options))
+
+    job = (events, silver_path, windowing, options)
+    if sides:
+        return silver.start_silver_with_side_outputs(*job, sides, distinct=distinct)
+    if commit_log is False:
+        return silver.start_silver_by_batch(*job, distinct=distinct)
+    return silver.start_silver(*job, distinct=distinct)

@@ -7,7 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.jobs.gold import publish_gold, refresh_gold
 from adstrata.jobs.ingest import start_ingest
+from adstrata.jobs.upkeep import compact_and_correct, compact_new_files
 from adstrata.settings import Settings
+from adstrata.sources import files
+from adstrata.sources.checkpoints import Checkpoint
 from adstrata.streaming.progress import follow
 
 MODES = ("streaming", "batch")
@@ -34,13 +37,32 @@ def _start_streaming(spark: SparkSession, settings: Settings) -> StreamingQuery:
         commit_log=settings.streaming.commit_log,
         distinct=settings.streaming.distinct,
         quarantine_path=settings.paths.quarantine,
+        late_path=settings.paths.late,
+        since=settings.streaming.since,
+        until=settings.streaming.until,
     )
 
 
 def _run_batch(spark: SparkSession, settings: Settings) -> None:
     paths, catalog = settings.paths, settings.catalog
-    silver = [*paths.earlier_silver, paths.silver]
+    others = (paths.silver, paths.checkpoint, paths.quarantine, paths.late, *paths.earlier_silver)
+    for folder in filter(None, others):
+        files.require_apart(spark, folder, paths.gold)
+    if paths.compacted:
+        _update_compacted(spark, settings)
+    silver = paths.compacted or [*paths.earlier_silver, paths.silver]
     if catalog:
         publish_gold(spark, silver, paths.gold, catalog.database, catalog.table)
     else:
         refresh_gold(spark, silver, paths.gold)
+
+
+def _update_compacted(spark: SparkSession, settings: Settings) -> None:
+    paths = settings.paths
+    for folder in paths.earlier_silver:
+        compact_new_files(spark, folder, paths.compacted)
+    if paths.late:
+        job = Checkpoint(spark, paths.checkpoint)
+        compact_and_correct(job, paths.silver, paths.late, paths.compacted, settings.windowing)
+    else:
+        compact_new_files(spark, paths.silver, paths.compacted)

@@ -26,7 +26,7 @@ from adstrata.sources.layers import (
     silver_by_day,
 )
 from adstrata.sources.parquet import replace_partitions, write_counted
-from adstrata.sources.partitioned import partition_names
+from adstrata.sources.partitioned import in_partitions, partition_names
 from adstrata.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -77,10 +77,12 @@ def rebuild_day(
     """Replace one UTC day of silver by the windows of that day's events, whenever they came."""
     if DAY % windowing.size_seconds or windowing.slide:
         raise ValueError(f"{windowing} has windows that reach across midnight")
+    silver = silver_by_day(events.sparkSession, silver_path)
+    if day.isoformat() in silver.sealed():
+        raise ValueError(f"rows of {day} have expired into a summary and can't be replaced")
     midnight, time = utc(day.isoformat()), F.col("event_time")
     on_day = (time >= instant(midnight)) & (time < instant(midnight + timedelta(days=1)))
     windows = window_metrics(with_event_time(events).where(on_day), windowing)
-    silver = silver_by_day(events.sparkSession, silver_path)
     silver.replace_partition(day.isoformat(), materialize(as_daily_rows(windows)))
     log.info("rebuilt %s of %s", day, silver_path)
 
@@ -111,18 +113,31 @@ def merge_backfill(
         ),
         lambda rows: replace_partitions(rows, rejects_path, "export_id"),
     )
+    report = Backfill(export_id, rejected, merge_events(events, silver_path, windowing, export_id))
+    log.info("merged into %s: %s", silver_path, report)
+    return report
 
-    silver = silver_by_day(export.sparkSession, silver_path)
+
+def merge_events(
+    events: DataFrame, silver_path: str, windowing: Windowing, export_id: str
+) -> list[str]:
+    """Merge the windows of events into the days that don't show ``export_id``; return those days.
+
+    An expired day's rows are already in a summary, so its new windows are stored beside them.
+    """
+    silver = silver_by_day(events.sparkSession, silver_path)
     new = materialize(as_daily_rows(window_metrics(events, windowing)))
     days = partition_names(new, DAY_COLUMN)
     done = silver.read(days).where(F.isnotnull(backfill_action(export_id)))
     days -= partition_names(done, DAY_COLUMN)
-    if days:
-        pending = new.where(F.col(DAY_COLUMN).cast("string").isin(sorted(days)))
-        silver.replace_partitions(_merge_windows(silver.read(days), pending, export_id))
-    report = Backfill(export_id, rejected, sorted(days))
-    log.info("merged into %s: %s", silver_path, report)
-    return report
+
+    if expired := days & silver.sealed():
+        notes = F.array(_note(export_id, F.lit("inserted")))
+        silver.append(new.where(in_partitions(DAY_COLUMN, expired)).withColumn("backfills", notes))
+    if kept := days - expired:
+        pending = new.where(in_partitions(DAY_COLUMN, kept))
+        silver.replace_partitions(_merge_windows(silver.read(kept), pending, export_id))
+    return sorted(days)
 
 
 def backfill_action(export_id: str) -> Column:
@@ -133,7 +148,7 @@ def backfill_action(export_id: str) -> Column:
 def _merge_windows(stored: DataFrame, new: DataFrame, export_id: str) -> DataFrame:
     new_keys = Lookup(new.select(*SILVER_KEY), SILVER_KEY)
     action = F.when(F.count("*") > 1, "updated").otherwise("inserted")
-    note = F.struct(F.lit(export_id).alias("export_id"), action.alias("action"))
+    note = _note(export_id, action)
     merged = (
         new_keys.join(stored, "left_semi")
         .unionByName(new, allowMissingColumns=True)
@@ -147,6 +162,10 @@ def _merge_windows(stored: DataFrame, new: DataFrame, export_id: str) -> DataFra
     return new_keys.join(stored, "left_anti").unionByName(merged)
 
 
+def _note(export_id: str, action: Column) -> Column:
+    return F.struct(F.lit(export_id).alias("export_id"), action.alias("action"))
+
+
 def _fingerprint(rows: DataFrame) -> str:
     """A name for the content of a table that doesn't depend on the order of its rows."""
     names = sorted(rows.columns)

@@ -19,7 +19,7 @@ from adstrata.operators.rollup import gold_parts
 from adstrata.schemas import GOLD_COLUMNS
 from adstrata.sources import catalog, files
 from adstrata.sources.layers import DAY_COLUMN, write_gold
-from adstrata.sources.partitioned import partition_names
+from adstrata.sources.partitioned import partition_names, seal_partitions
 from adstrata.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,8 @@ class Retention:
 
     Beside the users' totals, the summary lists the files that they came from. So a row is counted
     once even if a run dies between writing the summary and dropping the rows, and a row that is
-    added to an expired day later is not overlooked.
+    added to an expired day later is not overlooked. Rewriting such a day would make its old rows
+    look new, so it is sealed: the other maintenance jobs only add files to it.
     """
 
     spark: SparkSession
@@ -50,6 +51,7 @@ class Retention:
         days = partition_names(self._silver().where(is_expired), DAY_COLUMN)
         if not days:
             return
+        seal_partitions(self.spark, catalog.location(self.spark, self.silver_table), days)
         self._summarize(self._unsummarized().where(is_expired), cutoff)
 
         last_day = cutoff.date().isoformat()

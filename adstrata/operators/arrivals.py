@@ -4,20 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.functions.numbers import finite_or_null, sum_or_zero
-from adstrata.functions.times import MICROS, MINUTE, micros_between, period_number, utc_date
-from adstrata.operators.joins import Lookup
-from adstrata.operators.ordering import coarse_histogram, exact_percentiles, with_running
+from adstrata.functions.numbers import sum_or_zero
+from adstrata.functions.times import micros_between, utc_date
+from adstrata.operators.ordering import coarse_histogram, exact_percentiles
 from adstrata.operators.windows import Windowing, window_metrics
 from adstrata.sources.scratch import materialize
 
-_BATCHES_PER_BLOCK = 10_000
-
 
 def drop_resent(events: DataFrame) -> DataFrame:
     """One row per event, with its first ``received_at`` and its number of ``copies``.
@@ -55,50 +51,6 @@ def delay_profile(events: DataFrame, percents: Sequence[int] = (50, 95, 99)) ->
     )
 
 
-def losses_by_watermark(
-    events: DataFrame, sizes: Sequence[int], delays: Sequence[int], batch_seconds: int = MINUTE
-) -> DataFrame:
-    """What each window size and watermark delay, in seconds, would have dropped as late.
-
-    The events received within the same ``batch_seconds`` are taken for one batch. Only those
-    behind the shortest delay, a small part, are tried against every setting.
-    """
-    timed = events.where(F.isnotnull("event_time")).select(
-        "user_id",
-        "value",
-        F.unix_micros("event_time").alias("time"),
-        period_number("received_at", batch_seconds).alias("batch"),
-    )
-    arrived = materialize(
-        timed.groupBy("batch").agg(F.max("time").alias("newest"), F.count("*").alias("events"))
-    )
-    block = F.expr(f"batch div {_BATCHES_PER_BLOCK}")
-    progress = with_running(
-        arrived, F.max, {"seen": "newest"}, order=["batch"], block=block, include_own=False
-    )
-    batches = Lookup(progress, ["batch"])
-
-    setting = ["window_seconds", "delay_seconds"]
-    grid = [F.struct(F.lit(size), F.lit(delay)) for size, delay in product(sizes, delays)]
-    each_setting = F.inline(F.array(*grid)).alias(*setting)
-    size, delay = (F.col(name).cast("bigint") * MICROS for name in setting)
-    window_end = F.col("time") - F.pmod("time", size) + size
-    losses = (
-        batches.join(timed)
-        .where(F.col("time") < F.col("seen") - min(delays) * MICROS)
-        .select("*", each_setting)
-        .where(window_end <= F.col("seen") - delay)
-        .groupBy(*setting)
-        .agg(
-            F.count("*").alias("lost_events"),
-            F.sum(finite_or_null("value")).alias("lost_value"),
-            F.count_distinct("user_id").alias("affected_users"),
-        )
-    )
-    totals = batches.table.agg(sum_or_zero("events").alias("timed_events"))
-    return totals.select(each_setting, "timed_events").join(losses, setting, "left").fillna(0)
-
-
 def reconcile(
     events: DataFrame,
     windowing: Windowing,

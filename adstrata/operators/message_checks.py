@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from adstrata.functions import payloads
 from adstrata.functions.numbers import is_finite, sum_or_zero
 from adstrata.functions.times import HOUR, MICROS, duration_seconds, floor_time
-from adstrata.operators.codec import decode_messages
+from adstrata.operators.codec import decode_messages, repair_messages
+from adstrata.schemas import MESSAGE_COLUMNS, RAW_COLUMNS
 
 # How far a sender's clock may run ahead of the broker's.
 CLOCK_TOLERANCE = "10 minutes"
@@ -37,6 +38,15 @@ def with_fault(decoded: DataFrame, tolerance: str = CLOCK_TOLERANCE) -> DataFram
     return decoded.withColumn("reason", reason)
 
 
+def recover_messages(quarantined: DataFrame, tolerance: str = CLOCK_TOLERANCE) -> DataFrame:
+    """The rejected messages that pass validation once they are repaired, with their events.
+
+    Merging these into silver as a backfill makes up for a sender's mistake after the fact.
+    """
+    judged = with_fault(repair_messages(quarantined.select(*MESSAGE_COLUMNS)), tolerance)
+    return judged.where(F.isnull("reason")).drop("reason", *RAW_COLUMNS)
+
+
 def hourly_quality(messages: DataFrame) -> DataFrame:
     """For each hour of arrival, the messages, their bytes, and how many decode to nulls."""
     return (

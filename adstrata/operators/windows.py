@@ -48,6 +48,7 @@ class Windowing:
 DEFAULT = Windowing("1 minute", "1 minute")
 LOW_LATENCY = Windowing("30 seconds", "30 seconds")
 PRODUCTION = Windowing("5 minutes", "10 minutes")
+PROFILES = (LOW_LATENCY, DEFAULT, PRODUCTION)
 
 
 def with_event_time(events: DataFrame, time: str = "event_time") -> DataFrame:

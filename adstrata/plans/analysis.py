@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adstrata.operators import arrivals, outliers, report, rollup, trends
-from adstrata.operators.windows import DEFAULT, LOW_LATENCY, PRODUCTION
+from adstrata.operators import arrivals, outliers, report, rollup, trends, watermarks
+from adstrata.operators.windows import PROFILES
 from adstrata.plans import tables
 
 # The window sizes of the three profiles, in seconds.
-WINDOW_SIZES = tuple(profile.size_seconds for profile in (LOW_LATENCY, DEFAULT, PRODUCTION))
+WINDOW_SIZES = tuple(profile.size_seconds for profile in PROFILES)
 
 
 def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,15 @@ def watermark_sweep(
     spark: SparkSession, data_dir: str, delays: Sequence[int] = (30, 60, 600, 3600)
 ) -> DataFrame:
     """What each window size would have lost under each watermark delay."""
-    return arrivals.losses_by_watermark(tables.ad_events(spark, data_dir), WINDOW_SIZES, delays)
+    return watermarks.losses_by_watermark(tables.ad_events(spark, data_dir), WINDOW_SIZES, delays)
+
+
+def watermark_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long events wait for silver under each profile, and how much state the job holds.
+
+    This is the other side of ``watermark_sweep``: what it costs to lose fewer events.
+    """
+    return watermarks.costs_by_watermark(tables.ad_events(spark, data_dir))
 
 
 def revenue_definitions(spark: SparkSession, data_dir: str) -> DataFrame:

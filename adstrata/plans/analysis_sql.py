@@ -41,12 +41,40 @@ _LOSSES = " UNION ALL ".join(
     for delay in (30, 60, 600, 3600)
 )
 
-LOSSES_BY_WATERMARK = f"""
-WITH batched AS (
+_BATCHED = f"""batched AS (
     SELECT *, max(us) OVER (ORDER BY date_trunc('minute', received_at)
         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MINUTE PRECEDING) AS seen
-    FROM {TIMED_EVENTS})
-{_LOSSES}"""
+    FROM {TIMED_EVENTS})"""
+
+LOSSES_BY_WATERMARK = f"WITH {_BATCHED} {_LOSSES}"
+
+COSTS_BY_WATERMARK = f"""
+WITH {_BATCHED},
+batches AS (
+    SELECT date_trunc('minute', received_at) AS batch, max(us) AS newest FROM batched GROUP BY ALL),
+kept AS (
+    SELECT *, {floor_us("window_seconds")}
+                  + (window_seconds + delay_seconds)::BIGINT * 1000000 AS closes_at
+    FROM batched, (VALUES (30, 30), (60, 60), (300, 600)) AS profiles(window_seconds, delay_seconds)
+    WHERE seen IS NULL OR closes_at > seen),
+closings AS (
+    SELECT closes_at, (SELECT min(batch) FROM batches WHERE newest >= closes_at) AS closed_in
+    FROM (SELECT DISTINCT closes_at FROM kept)),
+waits AS (
+    SELECT *, (epoch_us(closed_in) + 60000000 - epoch_us(received_at)) / 1e6 AS wait
+    FROM kept JOIN closings USING (closes_at)),
+state_rows AS (
+    SELECT window_seconds, closed_in, date_trunc('minute', min(received_at)) AS opened_in
+    FROM waits GROUP BY window_seconds, closes_at, closed_in, user_id),
+held AS (
+    SELECT window_seconds, batch, count(*) AS held
+    FROM state_rows JOIN batches ON batch BETWEEN opened_in AND coalesce(closed_in, 'infinity')
+    GROUP BY ALL)
+SELECT window_seconds, delay_seconds,
+       count(DISTINCT (closes_at, user_id)) FILTER (wait IS NOT NULL) AS silver_rows,
+       count(wait) AS silver_events, avg(wait) AS mean_wait_seconds, max(wait) AS max_wait_seconds,
+       (SELECT max(held) FROM held WHERE window_seconds = waits.window_seconds) AS peak_state_rows
+FROM waits GROUP BY window_seconds, delay_seconds"""
 
 REVENUE_THREE_WAYS = f"""
 WITH valued AS (SELECT * FROM {TIMED_EVENTS} WHERE isfinite(value))

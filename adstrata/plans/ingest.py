@@ -9,7 +9,6 @@ from adstrata.jobs.ingest import start_ingest
 from adstrata.operators.windows import DEFAULT, LOW_LATENCY, PRODUCTION, flatten_window
 from adstrata.plans import tables
 from adstrata.sources.layers import read_silver
-from adstrata.streaming.messages import start_guarded_silver
 from adstrata.streaming.runner import catch_up
 
 
@@ -57,10 +56,10 @@ def stream_future_guard(
 ) -> DataFrame:
     """The production job with future-dated messages quarantined, and a restart at ``stop``."""
     replay = tables.replay_topic(spark, data_dir)
-    silver, quarantine = replay.path("silver"), replay.path("quarantine")
-    messages = replay.messages(replay.inbox)
+    topic, options = replay.topic(replay.inbox), replay.options()
+    silver, aside = replay.path("silver"), replay.path("quarantine")
     for _ in replay.deliveries("broker_time", stop):
-        query = start_guarded_silver(messages, silver, quarantine, PRODUCTION, replay.options())
+        query = start_ingest(spark, topic, silver, PRODUCTION, options, quarantine_path=aside)
         query.awaitTermination()
     return flatten_window(_with_wire_user(read_silver(spark, silver)))
 

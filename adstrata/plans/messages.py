@@ -71,16 +71,20 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the topic as a stream, restart it, and list the quarantined messages."""
-    replay = tables.replay_topic(spark, data_dir)
-    good, quarantine = replay.path("events"), replay.path("quarantine")
-    messages = replay.messages()
-    for _ in range(2):
-        start_validation(messages, good, quarantine, replay.options()).awaitTermination()
-    stored = spark.read.schema(f"{schemas.MESSAGES}, reason string").parquet(quarantine)
+    stored = _quarantine_after_validation(spark, data_dir, runs=2)
     size = F.octet_length("payload").cast("bigint")
     return stored.select(*_POSITION, "broker_time", "reason", size.alias("payload_bytes"))
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that can be won back from the quarantine, ready to be merged into silver.
+
+    A message is won back if lenient decoding reads it and the result passes validation.
+    """
+    events = message_checks.recover_messages(_quarantine_after_validation(spark, data_dir))
+    return events.select(*_POSITION, *_event_columns())
+
+
 def event_archive(spark: SparkSession, data_dir: str, stop: str = "2026-03-24 18:00") -> DataFrame:
     """Archive the topic's events by day of arrival, with a restart at ``stop``; read them back."""
     replay = tables.replay_topic(spark, data_dir)
@@ -91,6 +95,14 @@ def event_archive(spark: SparkSession, data_dir: str, stop: str = "2026-03-24 18
     return stored.select(*_POSITION, "arrival_date", *_event_columns())
 
 
+def _quarantine_after_validation(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
+    replay = tables.replay_topic(spark, data_dir)
+    messages, good, quarantine = replay.messages(), replay.path("events"), replay.path("quarantine")
+    for _ in range(runs):
+        start_validation(messages, good, quarantine, replay.options()).awaitTermination()
+    return spark.read.schema(f"{schemas.MESSAGES}, reason string").parquet(quarantine)
+
+
 def _read_back(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     """Every message as text, after the three fields that it holds."""
     text = F.col("payload").cast("string")

@@ -71,6 +71,12 @@ SELECT lenient.* FROM lenient JOIN strict USING (partition_id, msg_offset)
 WHERE lenient.user_id IS DISTINCT FROM strict.user_id
    OR lenient.value IS DISTINCT FROM strict.value OR event_time_us IS DISTINCT FROM us"""
 
+RECOVERED_EVENTS = f"""
+SELECT repaired.*
+FROM ({REPAIRED_EVENTS}) AS repaired JOIN ({QUARANTINED_MESSAGES}) USING (partition_id, msg_offset)
+WHERE user_id IS NOT NULL AND isfinite(value)
+  AND event_time_us <= epoch_us(broker_time) + 600000000"""
+
 OFFSET_AUDIT = """
 SELECT partition_id, count(*) AS messages,
        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata import schemas
-from adstrata.jobs.maintenance import compact_silver, merge_backfill
+from adstrata.jobs.upkeep import compact_and_correct
 from adstrata.operators.arrivals import reconcile
 from adstrata.operators.windows import DEFAULT, PRODUCTION, flatten_window
 from adstrata.plans import tables
@@ -100,9 +100,9 @@ def silver_late_correction(
 ) -> DataFrame:
     """Streamed silver, compacted and then corrected by the events that came too late for it."""
     replay = tables.replay_events(spark, data_dir)
-    late, corrected = _run_keeping_late(replay, stop), replay.path("corrected")
-    compact_silver(spark, replay.path("silver"), corrected)
-    merge_backfill(late, corrected, replay.path("rejects"), time="event_time")
+    _run_keeping_late(replay, stop)
+    silver, late, corrected = (replay.path(name) for name in ("silver", "late", "corrected"))
+    compact_and_correct(replay.checkpoint(), silver, late, corrected, DEFAULT)
     return flatten_window(read_silver(spark, corrected))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adstrata.jobs import maintenance
 from adstrata.jobs.retention import Retention
+from adstrata.jobs.upkeep import compact_new_files
 from adstrata.operators import silver_checks
 from adstrata.operators.windows import Windowing, flatten_window, window_metrics
 from adstrata.plans import tables
@@ -18,6 +20,7 @@ from adstrata.sources.layers import DAY_COLUMN, as_daily_rows, silver_by_day
 from adstrata.sources.parquet import write_folder
 from adstrata.sources.partitioned import PartitionedTable, clustered
 from adstrata.sources.scratch import scratch_folder
+from adstrata.streaming.replay import split_at
 
 
 def window_metrics_batch(spark: SparkSession, data_dir: str, size: str = "1 minute") -> DataFrame:
@@ -54,8 +57,24 @@ def silver_compaction(spark: SparkSession, data_dir: str, small_files: int = 64)
     write_folder(history, appended, "append", maxRecordsPerFile=rows_per_file)
 
     maintenance.compact_silver(spark, appended, compacted)
-    stored = flatten_window(silver_by_day(spark, compacted).read())
-    return stored.select(DAY_COLUMN, "window_start", "window_end", *SILVER_COLUMNS[1:])
+    return _with_day_first(silver_by_day(spark, compacted))
+
+
+def silver_incremental_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    stops: Sequence[str] = ("2026-02-16 12:00", "2026-03-02 22:00"),
+) -> DataFrame:
+    """Silver compacted while it grows, with each run rewriting only the days that gained rows.
+
+    The job runs at every stop and at the end. Its table has the rows of one whole compaction.
+    """
+    folder = scratch_folder(spark)
+    appended, compacted = files.child(folder, "appended"), files.child(folder, "compacted")
+    for windows in split_at(tables.silver_history(spark, data_dir), "window.end", *stops):
+        write_folder(windows, appended, "append")
+        compact_new_files(spark, appended, compacted)
+    return _with_day_first(silver_by_day(spark, compacted))
 
 
 def silver_rebuild_day(spark: SparkSession, data_dir: str, day: str = "2026-03-02") -> DataFrame:
@@ -98,3 +117,8 @@ def _copy_by_day(spark: SparkSession, data_dir: str) -> PartitionedTable:
     silver = silver_by_day(spark, scratch_folder(spark))
     silver.create(as_daily_rows(tables.silver_history(spark, data_dir)))
     return silver
+
+
+def _with_day_first(silver: PartitionedTable) -> DataFrame:
+    stored = flatten_window(silver.read())
+    return stored.select(DAY_COLUMN, "window_start", "window_end", *SILVER_COLUMNS[1:])

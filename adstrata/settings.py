@@ -6,6 +6,7 @@ import json
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
@@ -21,6 +22,9 @@ class Paths:
 
     Attributes:
         quarantine: Where the streaming job sets future-dated messages aside, if it is to.
+        late: Where it keeps the events that came too late for their window, if it is to.
+        compacted: A table by day that the batch job brings up to date, late events included,
+            and then reads instead of the stream's small files.
         earlier_silver: The folders of retired streaming jobs, which gold still counts.
     """
 
@@ -28,6 +32,8 @@ class Paths:
     gold: str
     checkpoint: str
     quarantine: str | None = None
+    late: str | None = None
+    compacted: str | None = None
     earlier_silver: Sequence[str] = ()
 
 
@@ -38,6 +44,8 @@ class Streaming:
     window: str = DEFAULT.size
     watermark: str = DEFAULT.delay
     start: Start | None = None
+    since: datetime | str | None = None
+    until: datetime | str | None = None
     commit_log: bool = False
     distinct: bool = False
     drain: bool = False
@@ -49,6 +57,8 @@ class Streaming:
         Windowing(self.window, self.watermark)
         if self.start not in (None, EARLIEST, LATEST):
             utc(self.start)
+        for moment in filter(None, (self.since, self.until)):
+            utc(moment)
 
 
 @dataclass(frozen=True)
@@ -73,7 +83,7 @@ class Settings:
     @property
     def start(self) -> Start:
         """Unless set, a new job skips the backlog of a broker and reads that of a folder."""
-        return self.streaming.start or (LATEST if isinstance(self.source, KafkaTopic) else EARLIEST)
+        return self.streaming.start or self.source.default_start
 
     @property
     def run_options(self) -> RunOptions:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -44,18 +45,39 @@ class Checkpoint:
             )
 
     def last_planned_batch(self) -> int | None:
-        return self._last_entry("offsets")
+        return _last_entry(self.spark, files.child(self.path, "offsets"))
 
     def last_committed_batch(self) -> int | None:
-        return self._last_entry("commits")
-
-    def watermark(self, batch_id: int | None) -> Column:
-        """The watermark with which a batch ran, as a literal. Before any batch it is the epoch."""
+        return _last_entry(self.spark, files.child(self.path, "commits"))
+
+    @contextmanager
+    def unread_batches(self, bookmark_path: str) -> Iterator[range]:
+        """The committed batches that a reader with its bookmark in that folder hasn't had yet.
+
+        They count as read if the block ends without an error. Otherwise the next call gives the
+        very same range, even if the job has gone on, so the reader can tell what it had done.
+        """
+        begun, done = (files.child(bookmark_path, log) for log in ("begun", "done"))
+        start, stop = (_last_entry(self.spark, log) or 0 for log in (done, begun))
+        last = self.last_committed_batch()
+        if start == stop and last is not None and last >= start:
+            stop = last + 1
+            files.create_text(self.spark, files.child(begun, str(stop)), "")
+        yield range(start, stop)
+        if stop > start:
+            files.create_text(self.spark, files.child(done, str(stop)), "")
+
+    def watermark_millis(self, batch_id: int | None) -> int:
+        """The watermark with which a batch ran, in epoch milliseconds; 0 before any batch."""
         if batch_id is None or batch_id < 0:
-            return F.timestamp_millis(F.lit(0))
+            return 0
         entry = files.read_text(self.spark, files.child(self.path, "offsets", str(batch_id)))
         _version, metadata, *_offsets = entry.splitlines()
-        return F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"]))
+        return json.loads(metadata)["batchWatermarkMs"]
+
+    def watermark(self, batch_id: int | None) -> Column:
+        """The watermark with which a batch ran, as a literal."""
+        return F.timestamp_millis(F.lit(self.watermark_millis(batch_id)))
 
     def state(self, operator: int) -> DataFrame:
         """The ``key`` and ``value`` rows that a stateful step holds; the last step is number 0."""
@@ -64,6 +86,7 @@ class Checkpoint:
     def _note(self, name: str) -> str:
         return files.child(self.path, "job", f"{name}.json")
 
-    def _last_entry(self, log: str) -> int | None:
-        names = files.list_names(self.spark, files.child(self.path, log))
-        return max((int(name) for name in names if name.isdigit()), default=None)
+
+def _last_entry(spark: SparkSession, log: str) -> int | None:
+    """The greatest number among the names in a folder."""
+    return max((int(name) for name in files.list_names(spark, log) if name.isdigit()), default=None)

@@ -1,4 +1,4 @@
-"""The stored silver and gold tables."""
+"""The stored tables: events, silver and gold."""
 
 from __future__ import annotations
 
@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from adstrata import schemas
 from adstrata.functions.times import utc_date
-from adstrata.sources.parquet import read_folder, write_counted, write_folder
+from adstrata.sources import files
+from adstrata.sources.parquet import (
+    COMMIT_LOG,
+    read_folder,
+    stream_folder,
+    write_counted,
+    write_folder,
+)
 from adstrata.sources.partitioned import PartitionedTable
 
 DAY_COLUMN = "window_date"
@@ -20,6 +27,14 @@ BACKFILLS_TYPE = "array<struct<export_id: string, action: string>>"
 SILVER_WITH_BACKFILLS = f"{schemas.SILVER}, backfills {BACKFILLS_TYPE}"
 
 
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """Stored events. For those taken from a topic, the broker's time is their ``received_at``."""
+    events = read_folder(spark, path, schemas.EVENTS)
+    if "received_at" in events.columns:
+        return events
+    return events.withColumnRenamed("broker_time", "received_at")
+
+
 def read_silver(
     spark: SparkSession, *paths: str, columns: Sequence[str] = schemas.SILVER_COLUMNS
 ) -> DataFrame:
@@ -28,6 +43,17 @@ def read_silver(
     return reduce(DataFrame.union, (rows.select(*columns) for rows in folders))
 
 
+def stream_committed_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of a silver folder with a commit log as a stream, exactly once.
+
+    Without the log, a batch that its writer repeats comes under new file names and would be taken
+    for new rows.
+    """
+    if not files.exists(spark, files.child(path, COMMIT_LOG)):
+        raise ValueError(f"{path} has no commit log, so a replayed batch would count twice")
+    return stream_folder(spark, path, schemas.SILVER)
+
+
 def silver_by_day(spark: SparkSession, path: str) -> PartitionedTable:
     """Silver in one folder per day, as compaction writes it and maintenance changes it."""
     return PartitionedTable(spark, path, DAY_COLUMN, f"{SILVER_WITH_BACKFILLS}, {DAY_COLUMN} date")

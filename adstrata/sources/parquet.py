@@ -36,8 +36,9 @@ def read_folder(spark: SparkSession, path: str, schema_if_empty: StructType | st
 def stream_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the files that lie or arrive in a folder, or one single file."""
-    reader = spark.readStream.schema(schema)
+    """Stream the files that lie or arrive anywhere below a folder, or one single file."""
+    # Subfolders aren't read as columns, which would fail a stream that began before the first.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):

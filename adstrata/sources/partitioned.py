@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,9 @@ from adstrata.operators.joins import join_on
 from adstrata.sources import files
 from adstrata.sources.parquet import COMMIT_LOG, holds_output, replace_partitions, write_folder
 
+# A table notes its sealed partitions in this subfolder, which Parquet readers ignore.
+_SEALED = "_sealed"
+
 
 def partition_names(rows: DataFrame, column: str) -> set[str]:
     """The non-null values of a partition column as text: one for each folder, not each row."""
@@ -20,6 +23,18 @@ def partition_names(rows: DataFrame, column: str) -> set[str]:
     return {name for (name,) in names.collect()}
 
 
+def in_partitions(column: str, names: Collection[str]) -> Column:
+    """The condition that picks the partitions with these names."""
+    return F.col(column).cast("string").isin(sorted(names))
+
+
+def seal_partitions(spark: SparkSession, path: str, names: Collection[str]) -> None:
+    """Note that something refers to these partitions' files, so that they may only be added to."""
+    folder = files.child(path, _SEALED)
+    for name in set(names).difference(files.list_names(spark, folder)):
+        files.create_text(spark, files.child(folder, name), "")
+
+
 def clustered(rows: DataFrame, column: str) -> DataFrame:
     """Gather each partition's rows for writing; adaptive execution splits the large ones."""
     return rows.hint("rebalance", column)
@@ -37,14 +52,21 @@ class PartitionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the named partitions alone."""
         rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self.column).cast("string").isin(sorted(partitions)))
+        return rows if partitions is None else rows.where(in_partitions(self.column, partitions))
+
+    def sealed(self) -> set[str]:
+        """The partitions that must not be replaced; see :func:`seal_partitions`."""
+        return set(files.list_names(self.spark, files.child(self.path, _SEALED)))
 
     def create(self, rows: DataFrame) -> None:
         """Write ``rows`` as a new table. A folder that already holds data is refused."""
         if holds_output(self.spark, self.path):
             raise ValueError(f"{self.path} already holds data")
+        self.append(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files."""
+        self._require_layout()
         write_folder(clustered(rows, self.column), self.path, "append", self.column)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -73,9 +95,7 @@ class PartitionedTable:
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys aren't stored yet. No stored file is touched."""
         if touched := partition_names(rows, self.column):
-            self._require_layout()
-            missing = join_on(rows, self.read(touched).select(*keys), keys, "left_anti")
-            write_folder(clustered(missing, self.column), self.path, "append", self.column)
+            self.append(join_on(rows, self.read(touched).select(*keys), keys, "left_anti"))
 
     def _require_layout(self) -> None:
         """Refuse a folder laid out otherwise, whose readers would miss the change or fail."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ class KafkaTopic:
     ``minPartitions`` to split a busy partition over several tasks.
     """
 
+    default_start: ClassVar[Start] = LATEST
+
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -94,6 +97,8 @@ class FolderTopic:
             files are too few to keep the cores busy with decoding.
     """
 
+    default_start: ClassVar[Start] = EARLIEST
+
     path: str
     files_per_batch: int | None = None
     tasks: int | None = None

@@ -16,14 +16,32 @@ from adstrata.sources.parquet import holds_output
 from adstrata.streaming import sinks
 
 
+def events_between(
+    events: DataFrame,
+    windowing: Windowing,
+    since: datetime | str | None = None,
+    until: datetime | str | None = None,
+) -> DataFrame:
+    """The events of a job that takes over at ``since`` and hands over at ``until``.
+
+    Both must lie on the edge of a window, or two jobs would each write a part of it.
+    """
+    for moment in filter(None, (since, until)):
+        if utc(moment).timestamp() % windowing.size_seconds:
+            raise ValueError(f"{moment} lies inside a window of {windowing.size}")
+    events = with_event_time(events)
+    if since:
+        events = events.where(F.col("event_time") >= instant(since))
+    if until:
+        events = events.where(F.col("event_time") < instant(until))
+    return events
+
+
 def split_at_cutover(
     events: DataFrame, moment: datetime | str, old: Windowing, new: Windowing
 ) -> tuple[DataFrame, DataFrame]:
     """The events of the old job and of the new one, when the window size changes at ``moment``."""
-    if any(utc(moment).timestamp() % windowing.size_seconds for windowing in (old, new)):
-        raise ValueError(f"{moment} lies inside a window of {old.size} or of {new.size}")
-    timed, before = with_event_time(events), F.col("event_time") < instant(moment)
-    return timed.where(before), timed.where(~before)
+    return events_between(events, old, until=moment), events_between(events, new, since=moment)
 
 
 def open_windows(checkpoint: Checkpoint) -> DataFrame:

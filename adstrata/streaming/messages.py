@@ -8,27 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.functions.times import utc_date
 from adstrata.operators.codec import decode_messages
-from adstrata.operators.message_checks import CLOCK_TOLERANCE, is_future_dated, with_fault
-from adstrata.operators.windows import Windowing
+from adstrata.operators.message_checks import CLOCK_TOLERANCE, with_fault
+from adstrata.schemas import RAW_COLUMNS
 from adstrata.sources.checkpoints import Checkpoint
 from adstrata.streaming import sinks
 from adstrata.streaming.runner import RunOptions
-from adstrata.streaming.silver import start_silver_with_side_output
 
 ARCHIVE = (
     "msg_offset bigint, partition_id bigint, broker_time timestamp, "
     "user_id int, value double, event_time timestamp, arrival_date date"
 )
 
-_RAW_COLUMNS = ("msg_key", "payload")
-
 
 def start_archive(messages: DataFrame, archive_path: str, options: RunOptions) -> StreamingQuery:
     """Store every message once, decoded, by day of arrival, so that windows can be recomputed.
 
     The broker's clock picks the day because a sender's can be missing or centuries off.
     """
-    events = decode_messages(messages).drop(*_RAW_COLUMNS)
+    events = decode_messages(messages).drop(*RAW_COLUMNS)
     dated = events.withColumn("arrival_date", utc_date("broker_time"))
     return sinks.append_to_folder(dated, archive_path, options, partition_by="arrival_date")
 
@@ -45,41 +42,14 @@ def start_validation(
     sinks.claim_folders(checkpoint, events_path, quarantine_path)
     is_bad = F.isnotnull("reason")
     judged = with_fault(decode_messages(messages), tolerance).withColumns(
-        {name: F.when(is_bad, F.col(name)) for name in _RAW_COLUMNS}
+        {name: F.when(is_bad, F.col(name)) for name in RAW_COLUMNS}
     )
 
     @sinks.reusing_batch
     def route(rows: DataFrame, batch_id: int) -> None:
-        good = rows.where(~is_bad).drop("reason", *_RAW_COLUMNS)
+        good = rows.where(~is_bad).drop("reason", *RAW_COLUMNS)
         bad = rows.where(is_bad).select(*messages.columns, "reason")
         sinks.write_batch(good, events_path, batch_id)
         sinks.write_batch(bad, quarantine_path, batch_id)
 
     return sinks.for_each_batch(judged, route, options)
-
-
-def start_guarded_silver(
-    messages: DataFrame,
-    silver_path: str,
-    quarantine_path: str,
-    windowing: Windowing,
-    options: RunOptions,
-    *,
-    tolerance: str = CLOCK_TOLERANCE,
-    distinct: bool = False,
-) -> StreamingQuery:
-    """Write silver, but quarantine messages dated more than ``tolerance`` after their arrival.
-
-    All users share one watermark. A single time far ahead, such as epoch milliseconds read as
-    seconds, would close every window and make all later events late.
-    """
-    decoded, is_ahead = decode_messages(messages), is_future_dated(tolerance)
-    return start_silver_with_side_output(
-        decoded.where(~is_ahead),
-        silver_path,
-        windowing,
-        options,
-        side_rows=decoded.where(is_ahead).select(*messages.columns),
-        side_path=quarantine_path,
-        distinct=distinct,
-    )

@@ -6,7 +6,8 @@ once the watermark reaches its end, and events that come for it afterwards are d
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,19 @@ from adstrata.streaming.runner import RunOptions
 PERIOD_COLUMN = "period_start_s"
 
 
+@dataclass(frozen=True)
+class SideOutput:
+    """Rows of a silver job's source that it stores in a folder of their own.
+
+    Attributes:
+        keep: Given a row as a struct and the id of its batch, the condition for storing it.
+    """
+
+    rows: DataFrame
+    path: str
+    keep: Callable[[Column, int], Column] | None = None
+
+
 def start_silver(
     events: DataFrame,
     silver_path: str,
@@ -75,63 +89,67 @@ def start_silver_by_batch(
     return sinks.for_each_batch(_windows(events, windowing, options, distinct), write, options)
 
 
-def start_silver_with_side_output(
+def start_silver_with_side_outputs(
     events: DataFrame,
     silver_path: str,
     windowing: Windowing,
     options: RunOptions,
+    sides: Sequence[SideOutput],
     *,
-    side_rows: DataFrame,
-    side_path: str,
-    keep: Callable[[Column, int], Column] | None = None,
     distinct: bool = False,
 ) -> StreamingQuery:
-    """Write silver by batch, and other rows of the same source to a folder on the side.
+    """Write silver by batch, and other rows of the same source to folders on the side.
 
     A query has one sink, so the side rows travel beside the windows, without a shuffle, until the
-    batch is written. Both outputs thus share their batches and their checkpoint. ``keep`` gives
-    the condition that a side row must meet in the batch with a given id.
+    batch is written. All outputs thus share their batches and their checkpoint. Each side output
+    costs one more read of the source.
     """
     checkpoint = _checkpoint_for(events, windowing, options, distinct)
-    sinks.claim_folders(checkpoint, silver_path, side_path)
-    packed = side_rows.select(F.struct("*").alias("side"))
-    windows = _windows(events, windowing, options, distinct)
-    both = windows.unionByName(packed, allowMissingColumns=True)
-    is_window = F.isnull("side")
+    sinks.claim_folders(checkpoint, silver_path, *(side.path for side in sides))
+    packed = {f"side_{number}": side for number, side in enumerate(sides)}
+    together = _windows(events, windowing, options, distinct)
+    for name, side in packed.items():
+        rows = side.rows.select(F.struct("*").alias(name))
+        together = together.unionByName(rows, allowMissingColumns=True)
 
     @sinks.reusing_batch
     def split(rows: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(rows.where(is_window).drop("side"), silver_path, batch_id)
-        sinks.write_batch(rows.where(~is_window).select("side.*"), side_path, batch_id)
+        sinks.write_batch(rows.where(F.isnotnull("window")).drop(*packed), silver_path, batch_id)
+        for name, side in packed.items():
+            own_rows = rows.where(F.isnotnull(name)).select(f"{name}.*")
+            sinks.write_batch(own_rows, side.path, batch_id)
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        split(rows.where(is_window | keep(F.col("side"), batch_id)) if keep else rows, batch_id)
+        for name, side in packed.items():
+            if side.keep:
+                rows = rows.where(F.isnull(name) | side.keep(F.col(name), batch_id))
+        split(rows, batch_id)
 
-    return sinks.for_each_batch(both, write, options)
+    return sinks.for_each_batch(together, write, options)
 
 
-def start_silver_keeping_late(
-    events: DataFrame, silver_path: str, late_path: str, windowing: Windowing, options: RunOptions
-) -> StreamingQuery:
-    """Write silver, and to ``late_path`` every dropped event with the ``window`` that it missed.
+def late_events(
+    events: DataFrame, late_path: str, windowing: Windowing, options: RunOptions
+) -> SideOutput:
+    """The side output of every event that the job drops, with the ``window`` that it missed.
 
     A batch drops events by the watermark of the batch before it. The late ones are picked by that
-    very watermark, so the two outputs agree however the input is cut into batches.
+    very watermark, so they and silver agree however the input is cut into batches.
     """
     checkpoint = Checkpoint(events.sparkSession, options.checkpoint)
 
     def is_late(event: Column, batch_id: int) -> Column:
         return event["window"]["end"] <= checkpoint.watermark(batch_id - 1)
 
-    return start_silver_with_side_output(
-        events,
-        silver_path,
-        windowing,
-        options,
-        side_rows=timed_events(events).select("*", windowing.window()),
-        side_path=late_path,
-        keep=is_late,
-    )
+    return SideOutput(timed_events(events).select("*", windowing.window()), late_path, is_late)
+
+
+def start_silver_keeping_late(
+    events: DataFrame, silver_path: str, late_path: str, windowing: Windowing, options: RunOptions
+) -> StreamingQuery:
+    """Write silver, and to ``late_path`` the events that came too late for it."""
+    late = late_events(events, late_path, windowing, options)
+    return start_silver_with_side_outputs(events, silver_path, windowing, options, [late])
 
 
 def start_silver_filling_in(

@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -91,6 +91,13 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> BatchReport:
     return report
 
 
+def read_batches(spark: SparkSession, path: str, batches: range, schema: str) -> DataFrame:
+    """The rows that :func:`write_batch` stored for some batches. No other subfolder is listed."""
+    stored = set(files.list_names(spark, path))
+    names = (f"{BATCH_COLUMN}={batch_id}" for batch_id in batches)
+    return spark.read.schema(schema).parquet(*(files.child(path, n) for n in names if n in stored))
+
+
 def claim_folders(checkpoint: Checkpoint, *paths: str) -> None:
     """Make the output folders of a job that numbers its output by batch.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import shlex
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from adstrata import schemas
+from adstrata import cli, schemas
 from adstrata.functions.times import utc
 from adstrata.sources.parquet import stream_folder
 from adstrata.streaming.runner import RunOptions
@@ -78,6 +79,11 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in found}
 
 
+def command(line: str) -> int:
+    """Run a command line in the tests' own session, and give its exit status."""
+    return cli.main(shlex.split(line))
+
+
 class Feed:
     """A folder into which a test drops files for a stream, and room for what the stream writes."""
 
@@ -97,6 +103,19 @@ class Feed:
         os.utime(draft, (1_800_000_000 + number,) * 2)
         draft.rename(Path(self.inbox, f"{number}.parquet"))
 
+    def send(self, *payloads: str) -> None:
+        """Deliver one file of messages."""
+        self.add(*(message(body, n) for n, body in enumerate(payloads)), schema=MESSAGES)
+
+    def settings(self, *folders: str, **streaming) -> str:
+        """Write settings for a job on the inbox, with further ``folders``; give the file's path."""
+        small = {"drain": True, "state_partitions": 2, "state_on_disk": False}
+        paths = {name: self.path(name) for name in ("silver", "gold", "checkpoint", *folders)}
+        sections = {"source": {"path": self.inbox}, "paths": paths, "streaming": small | streaming}
+        file = self.folder / "settings.json"
+        file.write_text(json.dumps(sections))
+        return str(file)
+
     def stream(self, schema: str = schemas.EVENTS, files_per_batch: int | None = None) -> DataFrame:
         return stream_folder(self.spark, self.inbox, schema, files_per_batch)
 

@@ -1,25 +1,34 @@
 import logging
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 
-from adstrata import cli
+from adstrata.cli.plans import available_plans
 from adstrata.jobs import main
 from adstrata.operators.windows import DEFAULT, PRODUCTION
 from adstrata.settings import load_settings, parse_settings
+from adstrata.sources import catalog
 from adstrata.sources.layers import read_silver
 from adstrata.sources.topics import EARLIEST, LATEST, KafkaTopic
-from tests.building import EVENTS, EXPORT, MESSAGES, event, frame, message, payload, window
+from tests.building import (
+    EVENTS,
+    EXPORT,
+    MESSAGES,
+    Feed,
+    command,
+    event,
+    frame,
+    message,
+    payload,
+    window,
+)
 from tests.comparing import assert_rows
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 LEAST = {"source": {"path": "topic"}, "paths": {"silver": "s", "gold": "g", "checkpoint": "c"}}
 
 
-def command(line):
-    return cli.main(line.split())
-
-
 def test_settings_default_to_one_minute():
     settings = parse_settings(LEAST)
     assert (settings.windowing, settings.start, settings.catalog) == (DEFAULT, EARLIEST, None)
@@ -40,6 +49,7 @@ def test_the_example_settings_load():
         {"streaming": {"windw": "1 minute"}},
         {"streaming": {"window": "1 month"}},
         {"streaming": {"start": "newest"}},
+        {"streaming": {"until": "noon"}},
     ],
 )
 def test_mistakes_in_the_settings_are_refused(change):
@@ -111,6 +121,55 @@ def test_a_missing_input_is_a_failure_without_a_traceback(spark, tmp_path, capsy
 
 def test_plans_can_be_listed_and_run(spark, recorded_dir, tmp_path, capsys):
     assert command("plans") == 0
-    assert len(capsys.readouterr().out.splitlines()) == len(cli.available_plans())
+    assert len(capsys.readouterr().out.splitlines()) == len(available_plans())
     assert command(f"plan top_users {recorded_dir} --output {tmp_path}/top") == 0
     assert spark.read.parquet(f"{tmp_path}/top").count() == 20
+
+
+def test_the_production_jobs_run_from_arguments_alone(spark, feed):
+    feed.send(payload("10:00", 1, 10.0), payload("10:04", 1, 20.0), payload("10:15", 2))
+    silver, database = feed.path("silver"), catalog.create_scratch_database(spark)
+    jobs = {
+        "ingest --drain --state-partitions 2": [
+            f"--source {feed.inbox}",
+            f"--output {silver}",
+            f"--checkpoint {feed.path('checkpoint')}",
+            "--window '5 minutes'",
+            "--watermark '10 minutes'",
+        ],
+        "publish-gold": [
+            f"--silver {silver}",
+            f"--gold {feed.path('gold')}",
+            f"--database {database}",
+            "--table gold",
+        ],
+    }
+    for job, required in jobs.items():
+        for incomplete in combinations(required, len(required) - 1):
+            with pytest.raises(SystemExit):
+                command(" ".join([job, *incomplete]))
+        assert command(" ".join([job, *required])) == 0
+    assert_rows(spark.table(f"{database}.gold"), [(1, 15.0, 2)])
+
+
+def test_events_are_published_as_their_files_arrive(spark, feed, tmp_path):
+    settings = tmp_path / "settings.toml"
+    settings.write_text((EXAMPLES / "local.toml").read_text().replace("work/", f"{tmp_path}/"))
+    line = f"publish --events {feed.inbox} --settings {settings} --checkpoint {feed.path('sent')}"
+    for sent, time in enumerate(["10:00", "10:01"], start=1):
+        feed.add(event(time))
+        assert command(line) == 0
+        assert spark.read.parquet(feed.path("topic")).count() == sent
+
+
+def test_jobs_hand_over_at_a_moment_named_in_their_settings(spark, tmp_path):
+    times = ["10:04:59", "10:05", "10:09", "10:30"]
+    spans = {"old": {"until": "2026-01-01 10:05"}, "new": {"since": "2026-01-01 10:05"}}
+    for (name, span), size in zip(spans.items(), ["1 minute", "5 minutes"]):
+        (tmp_path / name).mkdir()
+        feed = Feed(spark, tmp_path / name)
+        feed.send(*map(payload, times))
+        assert command(f"run --mode streaming --settings {feed.settings(window=size, **span)}") == 0
+    assert command(f"retire --checkpoint {tmp_path}/old/checkpoint --final {tmp_path}/final") == 0
+    silver = read_silver(spark, *(f"{tmp_path}/{f}" for f in ("old/silver", "final", "new/silver")))
+    assert_rows(silver, [(window("10:04"), 1, 1.0, 1), (window("10:05", 300), 1, 1.0, 2)])

@@ -30,6 +30,7 @@ PLANS = [
     (messages.payload_schema_drift, messages_sql.KEYS_IN_USE),
     (messages.topic_offset_audit, messages_sql.OFFSET_AUDIT),
     (messages.message_quarantine, messages_sql.QUARANTINED_MESSAGES),
+    (messages.quarantine_recovery, messages_sql.RECOVERED_EVENTS),
     (messages.event_archive, messages_sql.ARCHIVED_EVENTS),
     (ingest.silver_stream_local, ingest_sql.DEFAULT_SILVER),
     (ingest.silver_stream_cloud, ingest_sql.PRODUCTION_SILVER),
@@ -58,6 +59,7 @@ PLANS = [
     (silver.silver_overlaps, silver_sql.OVERLAPS),
     (silver.silver_outages, silver_sql.OUTAGES),
     (silver.silver_compaction, silver_sql.COMPACTED),
+    (silver.silver_incremental_compaction, silver_sql.COMPACTED),
     (silver.silver_rebuild_day, silver_sql.WITH_REBUILT_DAY),
     (silver.silver_merge_backfill, silver_sql.WITH_BACKFILL),
     (silver.silver_retention, silver_sql.GOLD_AFTER_EXPIRY),
@@ -77,6 +79,7 @@ PLANS = [
     (analysis.event_dedup, analysis_sql.DISTINCT_EVENTS),
     (analysis.arrival_delay_profile, analysis_sql.DAILY_DELAYS),
     (analysis.watermark_sweep, analysis_sql.LOSSES_BY_WATERMARK),
+    (analysis.watermark_costs, analysis_sql.COSTS_BY_WATERMARK),
     (analysis.revenue_definitions, analysis_sql.REVENUE_THREE_WAYS),
     (analysis.window_size_comparison, analysis_sql.GOLD_BY_WINDOW_SIZE),
     (analysis.clipped_user_value, analysis_sql.CLIPPED_MEANS),

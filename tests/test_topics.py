@@ -11,7 +11,7 @@ from adstrata.operators.windows import DEFAULT
 from adstrata.plans import ingest
 from adstrata.sources.layers import read_silver
 from adstrata.sources.topics import EARLIEST, LATEST, FolderTopic
-from adstrata.streaming.messages import start_guarded_silver, start_validation
+from adstrata.streaming.messages import start_validation
 from adstrata.streaming.progress import batch_counts
 from adstrata.streaming.silver import start_silver_filling_in
 from tests.building import EVENTS, MESSAGES, at, event, frame, message, payload, window
@@ -81,8 +81,8 @@ def test_the_guard_keeps_that_time_from_the_watermark(spark, feed):
     silver, quarantine = feed.path("silver"), feed.path("quarantine")
     for messages in ([message(payload("10:00", 1)), ahead], later):
         feed.add(*messages, schema=MESSAGES)
-        stream = feed.stream(schemas.MESSAGES)
-        start_guarded_silver(stream, silver, quarantine, DEFAULT, feed.options()).awaitTermination()
+        job = (spark, FolderTopic(feed.inbox), silver, DEFAULT, feed.options())
+        start_ingest(*job, quarantine_path=quarantine).awaitTermination()
     expected = [(window("10:00"), 1, 1.0, 1), (window("10:03"), 2, 1.0, 1)]
     assert_rows(read_silver(spark, silver), expected)
     assert_rows(spark.read.parquet(quarantine).drop("batch_id"), [ahead])
