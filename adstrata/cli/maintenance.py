@@ -12,7 +12,6 @@ from adstrata.jobs.gold import upsert_gold
 from adstrata.jobs.retention import Retention
 from adstrata.jobs.upkeep import compact_new_files
 from adstrata.operators.windows import DEFAULT, Windowing
-from adstrata.sources.catalog import register_partitioned
 from adstrata.sources.layers import read_events, read_gold, read_silver, silver_by_day
 from adstrata.sources.versions import Versions
 from adstrata.streaming.handover import retire_silver
@@ -77,9 +76,9 @@ def _backfill(args: Namespace) -> None:
 def _expire(args: Namespace) -> None:
     """Move the old rows of a silver catalog table into a summary per user."""
     spark = session(args)
-    if args.silver:
-        register_partitioned(silver_by_day(spark, args.silver), args.table)
     retention = Retention(spark, args.table, args.summary)
+    if args.silver:
+        retention.attach(silver_by_day(spark, args.silver))
     retention.expire(args.before)
     if args.gold:
         retention.refresh_gold(args.gold)

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adstrata.functions.times import MICROS, ZONED_TIME, parse_time_text
+from adstrata.functions.times import MICROS, parse_time_text
 
 # The keys of a message in the order in which they are sent, and the spelling of its time.
 DECLARED_KEYS = ("user_id", "value", "timestamp")
@@ -21,10 +21,13 @@ _JSON_INTEGER = r"-?(?:0|[1-9]\d*)"
 _JSON_NUMBER = _JSON_INTEGER + r"(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _NON_FINITE = "NaN|-?Infinity"
 
-# A message as a well-behaved sender writes it: the declared keys alone, in order and filled.
+# A message as a well-behaved sender writes it: the declared keys alone, in order and filled, with
+# the time in UTC to the microsecond. Every further choice in this pattern would slow all decoding.
 _USUAL_PAYLOAD = (
-    rf'\{{"user_id": ?{_JSON_INTEGER}, ?"value": ?{_JSON_NUMBER}, ?"timestamp": ?"{ZONED_TIME}"\}}'
+    r'\{"user_id": *[1-9]\d*, *"value": *(?:0|-?[1-9]\d*)\.\d+, *"timestamp": *'
+    r'"\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\d\d\d\d\+00:00"\}'
 )
+_USUAL_TIME, _USUAL_ENDING = "YYYY-MM-DDTHH:MM:SS.ffffff", '+00:00"}'
 
 
 def event_payload(user_id: Column, value: Column, time: Column) -> Column:
@@ -49,8 +52,8 @@ def decoded_event(payload: Column) -> Column:
     Decoding is most of the work of ingestion. Most messages have the usual form, and cutting their
     fields out gives the same event more cheaply than starting a JSON parser for each.
     """
-    text = payload.cast("string")
-    return F.when(_matches(text, _USUAL_PAYLOAD), _cut_event(text)).otherwise(parsed_event(text))
+    is_usual = _matches(payload.cast("string"), _USUAL_PAYLOAD)
+    return F.when(is_usual, _cut_event(payload)).otherwise(parsed_event(payload))
 
 
 def parsed_event(payload: Column) -> Column:
@@ -70,12 +73,15 @@ def parsed_event(payload: Column) -> Column:
     return _computed_once(declared_fields(payload), typed)
 
 
-def _cut_event(text: Column) -> Column:
+def _cut_event(payload: Column) -> Column:
+    """The event in a payload of the usual form, whose time lies at a fixed place from the end."""
+
     def number(place: int) -> Column:
-        return F.substring_index(F.substring_index(text, ",", place), ":", -1)
+        return F.substring_index(F.substring_index(payload.cast("string"), ",", place), ":", -1)
 
-    time = F.substring_index(F.substring_index(text, '"', -2), '"', 1)
-    return _event(number(1).try_cast("int"), number(2).cast("double"), time.try_cast("timestamp"))
+    clock = F.substring(payload.cast("binary"), -len(_USUAL_TIME + _USUAL_ENDING), len(_USUAL_TIME))
+    time = F.concat(clock.cast("string"), F.lit("Z")).try_cast("timestamp")
+    return _event(number(1).try_cast("int"), number(2).cast("double"), time)
 
 
 def top_level_fields(payload: Column) -> Column:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.operators.rollup import merge_gold, roll_up
 from adstrata.sources import files
-from adstrata.sources.catalog import replace_external_table
-from adstrata.sources.layers import read_gold, read_silver, write_gold
+from adstrata.sources.catalog import CatalogTable, replace_external_table
+from adstrata.sources.layers import read_gold, read_silver, silver_by_day, write_gold
 from adstrata.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -27,21 +27,42 @@ class GoldRun:
     seconds: float
 
 
-def refresh_gold(spark: SparkSession, silver_path: str | Sequence[str], gold_path: str) -> GoldRun:
+def refresh_gold(
+    spark: SparkSession,
+    silver_path: str | Sequence[str],
+    gold_path: str,
+    table: CatalogTable | None = None,
+) -> GoldRun:
     """Roll all silver up to one row per user and replace the gold folder.
 
     An empty silver folder gives an empty gold. A missing one fails before gold is touched.
     """
-    gold = _rolled_up(spark, silver_path, gold_path)
-    return _reported(gold_path, lambda: write_gold(gold, gold_path))
+    folders = [silver_path] if isinstance(silver_path, str) else silver_path
+    for folder in folders:
+        files.require_apart(spark, folder, gold_path)
+        if silver_by_day(spark, folder).sealed():
+            raise ValueError(f"rows of {folder} have expired, so gold needs their summary too")
+    silver = read_silver(spark, *folders, columns=("user_id", "avg_value", "event_count"))
+    return replace_gold(roll_up(silver), gold_path, table)
 
 
 def publish_gold(
     spark: SparkSession, silver_path: str | Sequence[str], gold_path: str, database: str, table: str
 ) -> GoldRun:
-    """Like :func:`refresh_gold`, with the folder also known to SQL clients as a table."""
-    gold = _rolled_up(spark, silver_path, gold_path)
-    return _reported(gold_path, lambda: replace_external_table(gold, database, table, gold_path))
+    """Refresh gold and make it known to SQL clients, creating the database and table if missing."""
+    return refresh_gold(spark, silver_path, gold_path, CatalogTable(database, table))
+
+
+def replace_gold(gold: DataFrame, path: str, table: CatalogTable | None = None) -> GoldRun:
+    """Make ``gold`` the content of a folder, written through ``table`` if one is named."""
+    began = time.monotonic()
+    if table:
+        users = replace_external_table(gold, table.database, table.table, path)
+    else:
+        users = write_gold(gold, path)
+    run = GoldRun(path, users, time.monotonic() - began)
+    log.info("wrote %d users to %s in %.2f s", run.users, run.path, run.seconds)
+    return run
 
 
 def upsert_gold(silver: DataFrame, versions: Versions, initial: DataFrame) -> GoldRun:
@@ -54,18 +75,4 @@ def upsert_gold(silver: DataFrame, versions: Versions, initial: DataFrame) -> Go
     published = read_gold(silver.sparkSession, current) if current else initial
     merged = merge_gold(published, roll_up(silver))
     with versions.adding() as folder:
-        return _reported(folder, lambda: write_gold(merged, folder))
-
-
-def _rolled_up(spark: SparkSession, silver_path: str | Sequence[str], gold_path: str) -> DataFrame:
-    folders = [silver_path] if isinstance(silver_path, str) else silver_path
-    for folder in folders:
-        files.require_apart(spark, folder, gold_path)
-    return roll_up(read_silver(spark, *folders, columns=("user_id", "avg_value", "event_count")))
-
-
-def _reported(path: str, write: Callable[[], int]) -> GoldRun:
-    began = time.monotonic()
-    run = GoldRun(path, write(), time.monotonic() - began)
-    log.info("wrote %d users to %s in %.2f s", run.users, run.path, run.seconds)
-    return run
+        return replace_gold(merged, folder)

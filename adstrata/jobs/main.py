@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adstrata.jobs.gold import publish_gold, refresh_gold
+from adstrata.jobs.gold import refresh_gold
 from adstrata.jobs.ingest import start_ingest
+from adstrata.jobs.retention import Retention
 from adstrata.jobs.upkeep import compact_and_correct, compact_new_files
 from adstrata.settings import Settings
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint
+from adstrata.sources.layers import silver_by_day
 from adstrata.streaming.progress import follow
 
 MODES = ("streaming", "batch")
@@ -44,17 +48,20 @@ def _start_streaming(spark: SparkSession, settings: Settings) -> StreamingQuery:
 
 
 def _run_batch(spark: SparkSession, settings: Settings) -> None:
-    paths, catalog = settings.paths, settings.catalog
-    others = (paths.silver, paths.checkpoint, paths.quarantine, paths.late, *paths.earlier_silver)
-    for folder in filter(None, others):
+    """Replace gold, after whatever upkeep of silver the settings ask for."""
+    paths, expiry = settings.paths, settings.retention
+    for folder in filter(None, (paths.checkpoint, paths.quarantine, paths.late, *paths.all_silver)):
         files.require_apart(spark, folder, paths.gold)
     if paths.compacted:
         _update_compacted(spark, settings)
-    silver = paths.compacted or [*paths.earlier_silver, paths.silver]
-    if catalog:
-        publish_gold(spark, silver, paths.gold, catalog.database, catalog.table)
+
+    if expiry:
+        retention = Retention(spark, expiry.table, expiry.summary)
+        retention.attach(silver_by_day(spark, paths.compacted))
+        retention.expire(expiry.cutoff(datetime.now(UTC)))
+        retention.refresh_gold(paths.gold, settings.catalog)
     else:
-        refresh_gold(spark, silver, paths.gold)
+        refresh_gold(spark, paths.compacted or paths.all_silver, paths.gold, settings.catalog)
 
 
 def _update_compacted(spark: SparkSession, settings: Settings) -> None:

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.numbers import sum_or_zero
-from adstrata.functions.times import instant, utc
+from adstrata.functions.times import instant, utc, utc_date
+from adstrata.jobs.gold import GoldRun, replace_gold
 from adstrata.operators.rollup import gold_parts
 from adstrata.schemas import GOLD_COLUMNS
 from adstrata.sources import catalog, files
-from adstrata.sources.layers import DAY_COLUMN, write_gold
-from adstrata.sources.partitioned import partition_names, seal_partitions
+from adstrata.sources.catalog import CatalogTable
+from adstrata.sources.layers import DAY_COLUMN
+from adstrata.sources.parquet import holds_output
+from adstrata.sources.partitioned import PartitionedTable, partition_names, seal_partitions
 from adstrata.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -43,6 +46,28 @@ class Retention:
     silver_table: str
     summary_path: str
 
+    def attach(self, stored: PartitionedTable) -> None:
+        """Define the table by the days that a compacted folder has now.
+
+        The files of expired days may still lie there. Days that are wholly in the summary are left
+        out again, which takes a listing of the files but reads none.
+        """
+        catalog.register_partitioned(stored, self.silver_table)
+        summary = self._versions.current()
+        if not summary or not holds_output(self.spark, stored.path):
+            return
+        listing = self.spark.read.load(stored.path, "binaryFile").select(
+            F.col(DAY_COLUMN).cast("date"), F.col("_metadata.file_path").alias("source_file")
+        )
+        is_whole = F.coalesce(utc_date("summarized_before") > F.col(DAY_COLUMN), F.lit(False))
+        days = (
+            listing.join(self._sources(summary), "source_file", "left")
+            .groupBy(DAY_COLUMN)
+            .agg(F.every(is_whole).alias("summarized"))
+        )
+        summarized = partition_names(days.where("summarized"), DAY_COLUMN)
+        catalog.drop_partitions(self.spark, self.silver_table, DAY_COLUMN, summarized)
+
     def expire(self, cutoff: datetime | str) -> None:
         """Move the rows whose window starts before ``cutoff`` from the table into the summary."""
         cutoff = utc(cutoff)
@@ -75,11 +100,11 @@ class Retention:
             sum_or_zero("kept_rows").alias("kept_rows"),
         )
 
-    def refresh_gold(self, gold_path: str) -> int:
-        """Replace the gold folder by :meth:`gold`, and return the number of users."""
+    def refresh_gold(self, gold_path: str, table: CatalogTable | None = None) -> GoldRun:
+        """Replace the gold folder by :meth:`gold`, and publish it as ``table`` if one is named."""
         for source in (catalog.location(self.spark, self.silver_table), self.summary_path):
             files.require_apart(self.spark, source, gold_path)
-        return write_gold(self.gold().select(*GOLD_COLUMNS), gold_path)
+        return replace_gold(self.gold().select(*GOLD_COLUMNS), gold_path, table)
 
     def _summarize(self, expired: DataFrame, cutoff: datetime) -> None:
         users = _user_totals(expired)

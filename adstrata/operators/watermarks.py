@@ -69,7 +69,7 @@ def costs_by_watermark(
         .withColumn("closes_at", _closing_time())
         .where(F.isnull("seen") | (F.col("closes_at") > F.col("seen")))
     )
-    openings = materialize(_openings(kept))
+    openings = materialize(_openings(kept, batch_seconds))
     spans = materialize(_with_closing_batch(openings, batches.table))
     return _waits(spans, batch_seconds).join(_peak_state(spans), _SETTING)
 
@@ -111,27 +111,30 @@ def _closing_time() -> Column:
     return F.col("time") - F.pmod("time", size) + size + delay
 
 
-def _openings(kept: DataFrame) -> DataFrame:
+def _openings(kept: DataFrame, batch_seconds: int) -> DataFrame:
     """The state ``rows`` that each batch opens for each window, and the events that join them.
 
-    The result grows with the calendar, not the traffic. ``lead`` adds up how long before the
-    window's closing time those events arrived.
+    The result grows with the calendar, not the traffic. Arrivals are added up in two exact parts:
+    the numbers of their batches, and the time that was left of those batches.
     """
-    lead = (F.col("closes_at") - F.col("received")).cast("double")
+    time_left = _end_of("batch", batch_seconds) - F.col("received")
+    amounts = {"events": F.lit(1), "batch_sum": F.col("batch"), "time_left": time_left}
     state_rows = kept.groupBy(*_SETTING, "closes_at", "user_id").agg(
         F.min("batch").alias("opened_in"),
-        F.count("*").alias("events"),
-        F.sum(lead).alias("lead"),
         F.min("received").alias("first_received"),
+        *(F.sum(amount).alias(name) for name, amount in amounts.items()),
     )
     return state_rows.groupBy(*_SETTING, "closes_at", "opened_in").agg(
         F.count("*").alias("rows"),
-        F.sum("events").alias("events"),
-        F.sum("lead").alias("lead"),
         F.min("first_received").alias("first_received"),
+        *(F.sum(name).alias(name) for name in amounts),
     )
 
 
+def _end_of(batch: str, batch_seconds: int) -> Column:
+    return (F.col(batch) + 1) * batch_seconds * MICROS
+
+
 def _with_closing_batch(openings: DataFrame, batches: DataFrame) -> DataFrame:
     """Add ``closed_in``: the first batch whose newest event is at or after ``closes_at``.
 
@@ -155,14 +158,14 @@ def _waits(spans: DataFrame, batch_seconds: int) -> DataFrame:
     def if_written(name: str) -> Column:
         return F.when(F.isnotnull("closed_in"), F.col(name))
 
-    written_at = (F.col("closed_in") + 1) * batch_seconds * MICROS
-    overdue = (written_at - F.col("closes_at")).cast("double")
-    waited = (F.col("lead") + overdue * F.col("events")) / MICROS
+    later_batches = F.col("closed_in") * F.col("events") - F.col("batch_sum")
+    waited = later_batches * float(batch_seconds) + F.col("time_left") / MICROS
+    longest = _end_of("closed_in", batch_seconds) - F.col("first_received")
     return spans.groupBy(*_SETTING).agg(
         sum_or_zero(if_written("rows")).alias("silver_rows"),
         sum_or_zero(if_written("events")).alias("silver_events"),
         F.try_divide(F.sum(waited), F.sum(if_written("events"))).alias("mean_wait_seconds"),
-        (F.max(written_at - F.col("first_received")) / MICROS).alias("max_wait_seconds"),
+        (F.max(longest) / MICROS).alias("max_wait_seconds"),
     )
 
 

@@ -6,12 +6,13 @@ import json
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
 
-from adstrata.functions.times import utc
+from adstrata.functions.times import duration_seconds, utc
 from adstrata.operators.windows import DEFAULT, Windowing
+from adstrata.sources.catalog import CatalogTable
 from adstrata.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, Start, Topic
 from adstrata.streaming.runner import RunOptions
 
@@ -36,6 +37,14 @@ class Paths:
     compacted: str | None = None
     earlier_silver: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        if isinstance(self.earlier_silver, str):
+            raise ValueError("paths.earlier_silver must be a list of folders")
+
+    @property
+    def all_silver(self) -> list[str]:
+        return [*self.earlier_silver, self.silver]
+
 
 @dataclass(frozen=True)
 class Streaming:
@@ -62,19 +71,42 @@ class Streaming:
 
 
 @dataclass(frozen=True)
-class Catalog:
-    """The name under which SQL clients find gold."""
+class Expiry:
+    """How long the batch job keeps compacted silver before it moves whole days into a summary.
+
+    Attributes:
+        table: The catalog table by which the days that are kept are known.
+        summary: The folder for the users' totals over the expired days.
+    """
 
-    database: str
+    keep: str
     table: str
+    summary: str
+
+    def __post_init__(self) -> None:
+        duration_seconds(self.keep)
+
+    def cutoff(self, now: datetime) -> datetime:
+        """The last UTC midnight that is at least ``keep`` ago."""
+        oldest = utc(now) - timedelta(seconds=duration_seconds(self.keep))
+        return utc(oldest.date().isoformat())
 
 
 @dataclass(frozen=True)
 class Settings:
+    """All settings, with one attribute for each section of the file."""
+
     source: Topic
     paths: Paths
     streaming: Streaming = field(default_factory=Streaming)
-    catalog: Catalog | None = None
+    catalog: CatalogTable | None = None
+    retention: Expiry | None = None
+
+    def __post_init__(self) -> None:
+        if self.retention and not self.paths.compacted:
+            raise ValueError("retention works on compacted silver: set paths.compacted")
+        if self.streaming.commit_log and (self.paths.quarantine or self.paths.late):
+            raise ValueError("streaming.commit_log rules out paths.quarantine and paths.late")
 
     @property
     def windowing(self) -> Windowing:
@@ -107,8 +139,13 @@ def load_settings(path: str) -> Settings:
 
 def parse_settings(sections: Mapping[str, Mapping[str, Any]]) -> Settings:
     """Settings from nested mappings. An unknown key is an error, since it is likely a typo."""
-    source = FolderTopic if "path" in sections.get("source", {}) else KafkaTopic
-    kinds = {"source": source, "paths": Paths, "streaming": Streaming, "catalog": Catalog}
+    kinds = {
+        "source": FolderTopic if "path" in sections.get("source", {}) else KafkaTopic,
+        "paths": Paths,
+        "streaming": Streaming,
+        "catalog": CatalogTable,
+        "retention": Expiry,
+    }
     if unknown := sections.keys() - kinds.keys():
         raise ValueError(f"unknown sections in the settings: {sorted(unknown)}")
     try:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,17 @@ from adstrata.sources.partitioned import PartitionedTable
 from adstrata.sources.scratch import materialize, scratch_folder
 
 
+@dataclass(frozen=True)
+class CatalogTable:
+    """The name under which SQL clients find a table."""
+
+    database: str
+    table: str
+
+    def __post_init__(self) -> None:
+        table_name(self.database, self.table)
+
+
 def table_name(database: str, table: str) -> str:
     """The quoted full name of a table."""
     return f"{_identifier(database)}.{_identifier(table)}"

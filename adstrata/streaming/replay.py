@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.times import instant
+from adstrata.session import executor_memory
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint
 from adstrata.sources.parquet import stream_folder, tasks_for_small_input, write_folder
@@ -21,7 +22,10 @@ from adstrata.streaming.runner import RunOptions
 # the recorded Parquet, decide how that state is held.
 _BYTES_PER_STATE_PARTITION = 64 << 20
 _LEAST_BYTES_PER_CORE = 1 << 20
-_LARGEST_BACKLOG_IN_MEMORY = 16 << 20
+_ALWAYS_FITS_IN_MEMORY = 8 << 20
+# State on the heap is twice as fast as on disk, but takes some forty times the recorded bytes.
+# A backlog is kept there if that comes to no more than a tenth of one executor's heap.
+_HEAP_PER_RECORDED_BYTE = 400
 
 
 def split_at(rows: DataFrame, time: str, *stops: datetime | str) -> Iterator[DataFrame]:
@@ -58,11 +62,12 @@ class Replay:
         busy_cores = min(cores, math.ceil(self._bytes / _LEAST_BYTES_PER_CORE))
         wanted = max(1, busy_cores, math.ceil(self._bytes / _BYTES_PER_STATE_PARTITION))
         allowed = max(4 * cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        room = max(_ALWAYS_FITS_IN_MEMORY, executor_memory(self.spark) / _HEAP_PER_RECORDED_BYTE)
         return RunOptions(
             self.path(checkpoint),
             drain=drain,
             state_partitions=min(wanted, allowed),
-            state_on_disk=self._bytes > _LARGEST_BACKLOG_IN_MEMORY,
+            state_on_disk=self._bytes > room,
         )
 
     def topic(self, path: str | None = None) -> FolderTopic:

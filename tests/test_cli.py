@@ -50,6 +50,10 @@ def test_the_example_settings_load():
         {"streaming": {"window": "1 month"}},
         {"streaming": {"start": "newest"}},
         {"streaming": {"until": "noon"}},
+        {"streaming": {"commit_log": True}, "paths": LEAST["paths"] | {"late": "l"}},
+        {"paths": LEAST["paths"] | {"earlier_silver": "old"}},
+        {"catalog": {"database": "ad-metrics", "table": "gold"}},
+        {"retention": {"keep": "30 days", "table": "silver", "summary": "old"}},
     ],
 )
 def test_mistakes_in_the_settings_are_refused(change):

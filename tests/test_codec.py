@@ -77,8 +77,15 @@ def test_time_text_means_the_same_in_a_message_as_in_an_export(spark):
     assert_rows(decoded.select("msg_offset", "event_time"), expected)
 
 
-def test_cutting_fields_out_agrees_with_parsing_on_every_small_change(spark):
-    usual = '{"user_id": 214748364, "value": -10.5e1, "timestamp": "2026-02-28T23:59:59.5+01:00"}'
+@pytest.mark.parametrize(
+    "usual",
+    [
+        '{"user_id": 214748364, "value": -10.5, "timestamp": "2026-02-28T23:59:59.500009+00:00"}',
+        '{"user_id":1,"value":0.25,"timestamp":"0100-10-10T00:00:00.000000+00:00"}',
+        '{"user_id": 214748364, "value": -10.5e1, "timestamp": "2026-02-28T23:59:59.5+01:00"}',
+    ],
+)
+def test_cutting_fields_out_agrees_with_parsing_on_every_small_change(spark, usual):
     changed = [
         usual[:place] + letter + usual[place + skip :]
         for place in range(len(usual) + 1)

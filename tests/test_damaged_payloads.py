@@ -12,6 +12,7 @@ from tests.building import MESSAGES, frame, message
 from tests.comparing import assert_rows
 
 ORIGINALS = [
+    '{"user_id": 17, "value": 2.5, "timestamp": "2026-03-23T08:15:02.481930+00:00"}',
     '{"user_id": 17, "value": 2.5, "timestamp": "2026-03-23T08:15:02.4+00:00", "d": {"a": [1]}}',
     '{"user_id": "17", "value": {"amount": [3.75]}, "timestamp": 1774236675}',
     '{"timestamp": {"a": [1, true]}, "value": "NaN", "user_id": 5}',
