@@ -11,8 +11,8 @@ from adstrata.jobs.gold import refresh_gold
 from adstrata.jobs.ingest import start_ingest
 from adstrata.jobs.retention import Retention
 from adstrata.jobs.upkeep import compact_and_correct, compact_new_files
-from adstrata.settings import Settings
-from adstrata.sources import files
+from adstrata.settings import Expiry, Settings
+from adstrata.sources import catalog, files
 from adstrata.sources.checkpoints import Checkpoint
 from adstrata.sources.layers import silver_by_day
 from adstrata.streaming.progress import follow
@@ -49,16 +49,13 @@ def _start_streaming(spark: SparkSession, settings: Settings) -> StreamingQuery:
 
 def _run_batch(spark: SparkSession, settings: Settings) -> None:
     """Replace gold, after whatever upkeep of silver the settings ask for."""
-    paths, expiry = settings.paths, settings.retention
+    paths = settings.paths
     for folder in filter(None, (paths.checkpoint, paths.quarantine, paths.late, *paths.all_silver)):
         files.require_apart(spark, folder, paths.gold)
     if paths.compacted:
         _update_compacted(spark, settings)
-
-    if expiry:
-        retention = Retention(spark, expiry.table, expiry.summary)
-        retention.attach(silver_by_day(spark, paths.compacted))
-        retention.expire(expiry.cutoff(datetime.now(UTC)))
+    if settings.retention:
+        retention = _expire(spark, paths.compacted, settings.retention)
         retention.refresh_gold(paths.gold, settings.catalog)
     else:
         refresh_gold(spark, paths.compacted or paths.all_silver, paths.gold, settings.catalog)
@@ -73,3 +70,11 @@ def _update_compacted(spark: SparkSession, settings: Settings) -> None:
         compact_and_correct(job, paths.silver, paths.late, paths.compacted, settings.windowing)
     else:
         compact_new_files(spark, paths.silver, paths.compacted)
+
+
+def _expire(spark: SparkSession, compacted_path: str, expiry: Expiry) -> Retention:
+    catalog.create_database(spark, expiry.database)
+    retention = Retention(spark, catalog.table_name(expiry.database, expiry.table), expiry.summary)
+    retention.attach(silver_by_day(spark, compacted_path))
+    retention.expire(expiry.cutoff(datetime.now(UTC)))
+    return retention

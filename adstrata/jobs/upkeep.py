@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +54,14 @@ def compact_and_correct(
     """
     if windowing.slide:
         raise ValueError("a late event may have missed only some of its sliding windows")
-    spark, source_id = job.spark, _source_id(job.spark, source_path)
-    bookmark = files.child(_progress_folder(spark, source_path, target_path), "late")
+    # A new checkpoint counts its batches from 0 again, so the bookmark is tied to this one.
+    spark, name = job.spark, f"late-{job.pin('id', lambda: uuid.uuid4().hex)}"
+    bookmark = files.child(_progress_folder(spark, source_path, target_path), name)
     with job.unread_batches(bookmark) as batches:
         compact_new_files(spark, source_path, target_path)
         if batches:
             late = sinks.read_batches(spark, late_path, batches, schemas.EVENTS)
-            days = merge_events(late, target_path, windowing, f"late-{source_id}-{batches.stop}")
+            days = merge_events(late, target_path, windowing, f"{name}-{batches.stop}")
             log.info("late events up to batch %d corrected %d days", batches[-1], len(days))
 
 

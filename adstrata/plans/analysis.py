@@ -15,19 +15,29 @@ WINDOW_SIZES = tuple(profile.size_seconds for profile in PROFILES)
 
 
 def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event once, with its first arrival and its number of copies."""
+    """Each event once, with its first arrival and its number of copies.
+
+    Senders retry and events have no id, so rows equal in user, value and time count as one.
+    """
     return arrivals.drop_resent(tables.ad_events(spark, data_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of how late events arrive, day by day."""
+    """Exact percentiles of how late events arrive, day by day.
+
+    The high percentiles show how long a watermark delay would have to be.
+    """
     return arrivals.delay_profile(tables.ad_events(spark, data_dir))
 
 
 def watermark_sweep(
     spark: SparkSession, data_dir: str, delays: Sequence[int] = (30, 60, 600, 3600)
 ) -> DataFrame:
-    """What each window size would have lost under each watermark delay."""
+    """What each window size would have lost under each watermark delay.
+
+    There is one row per pair, with the events, value and users concerned. Each minute of arrivals
+    is taken for a batch.
+    """
     return watermarks.losses_by_watermark(tables.ad_events(spark, data_dir), WINDOW_SIZES, delays)
 
 
@@ -40,50 +50,81 @@ def watermark_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold's revenue figure beside each user's true mean and true sum."""
+    """Gold's revenue figure beside each user's true mean and true sum.
+
+    Gold averages window means, which gives a quiet minute as much weight as a busy one.
+    """
     return rollup.compare_revenue_definitions(tables.ad_events(spark, data_dir))
 
 
 def window_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's gold figures and silver rows under each profile's window size."""
+    """Each user's gold figures and silver rows under each profile's window size.
+
+    Longer windows make silver smaller, but they also move the revenue figure.
+    """
     return rollup.compare_window_sizes(tables.ad_events(spark, data_dir), WINDOW_SIZES)
 
 
 def clipped_user_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's mean value after outliers have been removed again and again."""
+    """Each user's mean value after outliers have been removed again and again.
+
+    Refunds and unit mistakes would swamp a plain mean. Up to ten passes each drop the values more
+    than three standard deviations from it.
+    """
     return outliers.clipped_means(tables.ad_events(spark, data_dir))
 
 
 def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, distinct users and true revenue by hour, by day and overall."""
+    """Events, distinct users and true revenue by hour, by day and overall.
+
+    Gold has no time axis; this gives the report one. ``grain`` tells the three kinds of row apart.
+    """
     return trends.traffic_by_period(tables.ad_events(spark, data_dir))
 
 
 def silver_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver's mixed window sizes brought to one row per user and hour."""
+    """Silver's mixed window sizes brought to one row per user and hour.
+
+    That makes stretches with different settings comparable, without needing the events.
+    """
     return trends.hourly_silver(tables.silver_history(spark, data_dir))
 
 
 def gold_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily versions of each user's gold row, which overwriting gold loses."""
+    """The daily versions of each user's gold row, which overwriting gold loses.
+
+    A version holds from ``valid_from`` until ``valid_to``, so gold can be looked up for any day.
+    """
     return trends.gold_versions(tables.silver_history(spark, data_dir))
 
 
 def top_users_daily(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The users with the highest revenue on each day."""
+    """The users with the highest revenue on each day.
+
+    This is the report's ranking, over one day's windows at a time.
+    """
     return report.daily_leading_users(tables.silver_history(spark, data_dir), count)
 
 
 def user_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's weekly revenue, events and rank beside those of the week before."""
+    """Each user's weekly revenue, events and rank beside those of the week before.
+
+    The earlier figures are null if the user was absent in the week directly before.
+    """
     return trends.week_over_week(tables.silver_history(spark, data_dir))
 
 
 def user_trailing_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's events and mean value over the hour up to every one of their windows."""
+    """Each user's events and mean value over the hour up to every one of their windows.
+
+    Single windows are noisy; this smooths them, weighting each by its events.
+    """
     return trends.trailing_figures(tables.silver_history(spark, data_dir))
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users of each weekly cohort are active in the weeks that follow."""
+    """How many users of each weekly cohort are active in the weeks that follow.
+
+    A cohort is the users who first appear in silver in the same week.
+    """
     return trends.retention_cohorts(tables.silver_history(spark, data_dir))

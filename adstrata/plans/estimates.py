@@ -20,49 +20,78 @@ LAST_WEEK = "2026-03-16"
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and trailing-week active users, estimated from one stored sketch per day."""
+    """Daily and trailing-week active users, estimated from one stored sketch per day.
+
+    Distinct counts can't be added up over days, but sketches can, without reading the events again.
+    """
     summaries = sketches.daily_user_sketches(tables.ad_events(spark, data_dir))
     return sketches.active_users(_stored(summaries))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's quartiles and tail of the event values, which window means hide."""
+    """Each day's quartiles and tail of the event values, which window means hide.
+
+    They are estimated in one pass, with a rank that is off by at most 0.05% of the day's values.
+    """
     return sketches.daily_value_quantiles(tables.ad_events(spark, data_dir), (25, 50, 75, 90, 99))
 
 
 def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users with a hundredth or more of all events."""
+    """The users with a hundredth or more of all events.
+
+    These are the keys that skew a job. A sketch finds them without counting every user.
+    """
     return sketches.frequent_users(tables.ad_events(spark, data_dir))
 
 
 def user_sample(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
-    """Store the whole silver history of a stable tenth of the users, and roll it up."""
+    """Store the whole silver history of a stable tenth of the users, and roll it up.
+
+    A trial run on the sample gives exact figures for its users, and picks the same ones each time.
+    """
     sample = _stored(sketches.sample_users(tables.silver_history(spark, data_dir), share))
     return sample.groupBy("user_id").agg(F.count("*").alias("silver_rows"), *gold_figures())
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users of the published gold in four segments by revenue and activity."""
+    """The users of the published gold in four segments by revenue and activity.
+
+    There is one row per user, with their two scores, their segment and its centre.
+    """
     return segment_users(tables.gold_snapshot(spark, data_dir))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str, as_of: str = LAST_WEEK) -> DataFrame:
-    """Forecast and actual events for each hour of the week from ``as_of``."""
+    """Forecast and actual events for each hour of the week from ``as_of``.
+
+    The daily rhythm, weekly rhythm and trend are learned from the two weeks before. The peak hour
+    is what the streaming job must be sized for.
+    """
     return forecast_traffic(tables.ad_events(spark, data_dir), as_of)
 
 
 def user_return_model(spark: SparkSession, data_dir: str, as_of: str = LAST_WEEK) -> DataFrame:
-    """How likely each user of the week before ``as_of`` is to come back, and whether they did."""
+    """How likely each user of the week before ``as_of`` is to come back, and whether they did.
+
+    Only events before ``as_of`` enter the model, so the last week is a fair test of it.
+    """
     return predict_returns(tables.ad_events(spark, data_dir), as_of)
 
 
 def user_value_forecast(spark: SparkSession, data_dir: str, as_of: str = LAST_WEEK) -> DataFrame:
-    """Each user's predicted and actual mean value in the week from ``as_of``."""
+    """Each user's predicted and actual mean value in the week from ``as_of``.
+
+    Stray values are trimmed and users with few events are drawn towards the average, as far as that
+    helped in the past.
+    """
     return forecast_values(tables.ad_events(spark, data_dir), as_of)
 
 
 def abnormal_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's score for invalid traffic, with the traits behind it."""
+    """Every user's score for invalid traffic, with the traits behind it.
+
+    Robots inflate gold. They stand out by a pace, regularity or values unlike those of most users.
+    """
     return score_users(tables.ad_events(spark, data_dir))
 
 

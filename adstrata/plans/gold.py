@@ -34,12 +34,18 @@ GOLD_TABLE = "metrics_gold"
 
 
 def user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold straight from stored events: each user's mean of one-minute means, and their events."""
+    """Gold straight from stored events: each user's mean of one-minute means, and their events.
+
+    No stream and no stored silver are involved, so nothing is late or withheld.
+    """
     return roll_up(window_metrics(tables.typed_events(spark, data_dir), time="ts"))
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as stored after two runs of the batch job, of which the second replaces the first."""
+    """Gold as stored after two runs of the batch job, of which the second replaces the first.
+
+    There is one row per user, with the mean of their window means and the sum of their counts.
+    """
     silver, gold = tables.table_path(data_dir, "silver_history"), scratch_folder(spark)
     for _ in range(2):
         refresh_gold(spark, silver, gold)
@@ -47,7 +53,10 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as a SQL client reads it after it has been published twice."""
+    """Gold as a SQL client reads it after it has been published twice.
+
+    The table is defined over the gold folder, so both give each user exactly once.
+    """
     silver, gold = tables.table_path(data_dir, "silver_history"), scratch_folder(spark)
     database = catalog.create_scratch_database(spark)
     for _ in range(2):
@@ -60,7 +69,10 @@ def gold_hourly_runs(
     data_dir: str,
     run_times: Sequence[str] = ("2026-03-02 22:00", "2026-03-02 23:00"),
 ) -> DataFrame:
-    """The headline after each refresh: on an empty silver, at every run time, and at the end."""
+    """The headline after each refresh: on an empty silver, at every run time, and at the end.
+
+    This is the schedule of a fresh install, whose first run finds no closed window yet.
+    """
     folder = scratch_folder(spark)
     silver, gold, headlines = (files.child(folder, n) for n in ("silver", "gold", "headlines"))
 
@@ -83,7 +95,10 @@ def gold_hourly_runs(
 def gold_incremental(
     spark: SparkSession, data_dir: str, stops: Sequence[str] = ("2026-02-16", "2026-03-01")
 ) -> DataFrame:
-    """Gold kept current by upserts over three runs; ``last_run`` last brought a user's rows."""
+    """Gold kept current by upserts over three runs; ``last_run`` last brought a user's rows.
+
+    Each run reads only the new silver rows, yet the totals equal those of a full refresh.
+    """
     replay = tables.replay_silver(spark, data_dir)
     gold, run_ends = replay.path("gold"), []
     for history in replay.deliveries("time_window.end", *stops):
@@ -95,7 +110,10 @@ def gold_incremental(
 
 
 def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fresh gold merged into the published table, with what became of each user."""
+    """Fresh gold merged into the published table, with what became of each user.
+
+    Unlike a refresh, this keeps the users whose windows are no longer in silver.
+    """
     versions = Versions(spark, scratch_folder(spark))
     published = tables.gold_snapshot(spark, data_dir)
     upsert_gold(tables.silver_history(spark, data_dir), versions, initial=published)
@@ -103,7 +121,10 @@ def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after the entry point has run in streaming mode and then in batch mode."""
+    """Gold after the entry point has run in streaming mode and then in batch mode.
+
+    The two jobs share nothing but the stored silver, so events in open windows aren't counted.
+    """
     replay = tables.replay_topic(spark, data_dir)
     sized = replay.options()
     settings = Settings(
@@ -119,7 +140,10 @@ def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_to_headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole production chain, from publishing the events to the headline, as one row."""
+    """The whole production chain, from publishing the events to the headline, as one row.
+
+    Events become messages, five-minute silver and a catalog table; the row counts each stage.
+    """
     replay = tables.replay_events(spark, data_dir)
     topic, silver = FolderTopic(replay.path("topic")), replay.path("silver")
     database = catalog.create_scratch_database(spark)
@@ -137,7 +161,10 @@ def events_to_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the published gold, ranked by revenue, with the headline totals."""
+    """Every row of the published gold, ranked by revenue, with the headline totals.
+
+    A revenue that is NaN counts as missing: it ranks last and adds nothing to the total.
+    """
     return build_report(spark, tables.table_path(data_dir, "gold_snapshot")).table()
 
 
@@ -152,10 +179,16 @@ def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_users(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """The users with the highest revenue in the published gold."""
+    """The users with the highest revenue in the published gold.
+
+    Each user appears once, even if gold repeats their row. Ties go to the lower user id.
+    """
     return report.leading_users(tables.gold_snapshot(spark, data_dir), count)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the headline revenue each tenth of the ranked users holds."""
+    """How much of the headline revenue each tenth of the ranked users holds.
+
+    These ten rows stand in for a ranking that is too long to chart.
+    """
     return report.revenue_deciles(tables.gold_snapshot(spark, data_dir))

@@ -13,7 +13,11 @@ from adstrata.streaming.runner import catch_up
 
 
 def silver_stream_local(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default job: closed one-minute windows, appended and reported batch by batch."""
+    """The default job: closed one-minute windows, appended and reported batch by batch.
+
+    The result is silver as stored, with one row per window and user. The newest windows are still
+    open and so are missing.
+    """
     replay = tables.replay_topic(spark, data_dir)
     topic, silver = replay.topic(), replay.path("silver")
     query = start_ingest(spark, topic, silver, DEFAULT, replay.options(), commit_log=False)
@@ -22,7 +26,11 @@ def silver_stream_local(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_stream_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The production job, with five-minute windows. Starting it a second time adds nothing."""
+    """The production job, with five-minute windows. Starting it a second time adds nothing.
+
+    Windows close ten minutes after their end. They go to one folder under Spark's commit log, so a
+    reader never sees half a batch.
+    """
     replay = tables.replay_topic(spark, data_dir)
     topic, silver = replay.topic(), replay.path("silver")
     for _ in range(2):
@@ -33,7 +41,11 @@ def silver_stream_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_stream_restart(
     spark: SparkSession, data_dir: str, stop: str = "2026-03-24 18:00"
 ) -> DataFrame:
-    """The 30-second job, stopped at ``stop`` and resumed with its watermark and open windows."""
+    """The 30-second job, stopped at ``stop`` and resumed with its watermark and open windows.
+
+    A window that is open at the stop gets events from both runs. Events that arrive afterwards for
+    a closed window are dropped.
+    """
     replay = tables.replay_topic(spark, data_dir)
     topic, silver = replay.topic(replay.inbox), replay.path("silver")
     for _ in replay.deliveries("broker_time", stop):
@@ -44,7 +56,10 @@ def silver_stream_restart(
 def stream_start_at_latest(
     spark: SparkSession, data_dir: str, start: str = "2026-03-24 18:00"
 ) -> DataFrame:
-    """The production job first started at ``start``, skipping what the topic held by then."""
+    """The production job first started at ``start``, skipping what the topic held by then.
+
+    Each partition is read from its first message at or after that moment, as a broker would do.
+    """
     replay = tables.replay_topic(spark, data_dir)
     topic, silver = replay.topic(), replay.path("silver")
     start_ingest(spark, topic, silver, PRODUCTION, replay.options(), start=start).awaitTermination()
@@ -54,7 +69,10 @@ def stream_start_at_latest(
 def stream_future_guard(
     spark: SparkSession, data_dir: str, stop: str = "2026-03-25 18:00"
 ) -> DataFrame:
-    """The production job with future-dated messages quarantined, and a restart at ``stop``."""
+    """The production job with future-dated messages quarantined, and a restart at ``stop``.
+
+    Without the guard, one time far ahead in the first run would make the whole second run late.
+    """
     replay = tables.replay_topic(spark, data_dir)
     topic, options = replay.topic(replay.inbox), replay.options()
     silver, aside = replay.path("silver"), replay.path("quarantine")

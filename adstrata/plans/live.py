@@ -16,7 +16,11 @@ from adstrata.streaming.sinks import BATCH_COLUMN
 
 
 def stream_dedup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed one-minute silver in which resent events count once."""
+    """Streamed one-minute silver in which resent events count once.
+
+    Events have no id, so those equal in user, value and time are taken for copies. Each is
+    remembered until its window closes.
+    """
     replay = tables.replay_events(spark, data_dir)
     silver = replay.path("silver")
     query = start_silver(replay.backlog(), silver, DEFAULT, replay.options(), distinct=True)
@@ -25,7 +29,10 @@ def stream_dedup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's figures over the last five minutes, refreshed every minute."""
+    """Each user's figures over the last five minutes, refreshed every minute.
+
+    An event lies in five overlapping windows, which gives a smoother series than silver does.
+    """
     replay = tables.replay_events(spark, data_dir)
     silver, sliding = replay.path("silver"), Windowing("5 minutes", "10 minutes", slide="1 minute")
     start_silver(replay.backlog(), silver, sliding, replay.options()).awaitTermination()
@@ -35,7 +42,10 @@ def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_upsert(
     spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM
 ) -> DataFrame:
-    """The live table of closed and open windows; ``last_run`` is 2 if changed after ``stop``."""
+    """The live table of closed and open windows; ``last_run`` is 2 if changed after ``stop``.
+
+    It serves readers who can't wait for the watermark: a window is there from its first event on.
+    """
     replay = tables.replay_events(spark, data_dir)
     table, run_ends = replay.path("windows"), []
     for events in replay.deliveries("received_at", stop):
@@ -48,7 +58,10 @@ def stream_window_upsert(
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's finished visits, separated by more than half an hour without an event."""
+    """Each user's finished visits, separated by more than half an hour without an event.
+
+    There is one row per visit, with its mean value and its number of events.
+    """
     replay = tables.replay_events(spark, data_dir)
     visits = replay.path("sessions")
     activity.start_sessions(replay.backlog(), visits, replay.options()).awaitTermination()
@@ -56,7 +69,10 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold's figures for each user and closed hour, computed inside the stream."""
+    """Gold's figures for each user and closed hour, computed inside the stream.
+
+    They are there as soon as the hour closes, without waiting for the batch job.
+    """
     replay = tables.replay_events(spark, data_dir)
     hours = replay.path("hours")
     activity.start_hourly_gold(replay.backlog(), hours, replay.options()).awaitTermination()
@@ -64,7 +80,10 @@ def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events and the estimated distinct users of each closed hour."""
+    """The events and the estimated distinct users of each closed hour.
+
+    The stream holds one small sketch per open hour, however many users there are.
+    """
     replay = tables.replay_events(spark, data_dir)
     hours = replay.path("hours")
     activity.start_hourly_reach(replay.backlog(), hours, replay.options()).awaitTermination()
@@ -72,7 +91,10 @@ def stream_approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each finished run of minutes with twenty or more events of a user."""
+    """One alert for each finished run of minutes with twenty or more events of a user.
+
+    People rarely keep up that pace. An alert gives the run's bounds, its events and its peak.
+    """
     replay = tables.replay_events(spark, data_dir)
     alerts = replay.path("alerts")
     activity.start_burst_alerts(replay.backlog(), alerts, replay.options()).awaitTermination()
@@ -80,7 +102,10 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five busiest users of each closed hour."""
+    """The five busiest users of each closed hour.
+
+    An hour is ranked once, by number of events, with ties going to the lower user id.
+    """
     replay = tables.replay_events(spark, data_dir)
     board = replay.path("leaderboard")
     activity.start_leaderboard(replay.backlog(), board, replay.options()).awaitTermination()
@@ -88,7 +113,10 @@ def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events worth more than ten times their user's revenue in the published gold."""
+    """The events worth more than ten times their user's revenue in the published gold.
+
+    Such values are often unit mistakes. Users without a usable figure in gold raise no alert.
+    """
     replay = tables.replay_events(spark, data_dir)
     alerts, gold = replay.path("alerts"), tables.gold_snapshot(spark, data_dir)
     activity.start_value_alerts(replay.backlog(), alerts, replay.options(), gold).awaitTermination()

@@ -19,7 +19,11 @@ _POSITION = ("partition_id", "msg_offset")
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the events to a topic, and show each message read back with its three fields."""
+    """Publish the events to a topic, and show each message read back with its three fields.
+
+    There is one row per message. Its fields equal those of the event that was sent, which shows
+    that the wire format loses nothing.
+    """
     topic = FolderTopic(scratch_folder(spark))
     publish_table(tables.events_to_encode(spark, data_dir), topic)
     return _read_back(spark, topic)
@@ -28,7 +32,10 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_event_stream(
     spark: SparkSession, data_dir: str, stop: str = "2026-03-12 18:00"
 ) -> DataFrame:
-    """Publish the events as they arrive, with a restart at ``stop`` that sends nothing twice."""
+    """Publish the events as they arrive, with a restart at ``stop`` that sends nothing twice.
+
+    The rows are those of ``publish_events``; here the job follows a stream instead of a table.
+    """
     replay = tables.replay_events(spark, data_dir)
     topic = FolderTopic(replay.path("topic"))
     for events in replay.deliveries("received_at", stop):
@@ -37,40 +44,63 @@ def publish_event_stream(
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event in every message, with nulls for what can't be read."""
+    """The event in every message, with nulls for what can't be read.
+
+    There is one row per message. This is what the streaming job sees, so look here first when
+    silver lacks something that was sent.
+    """
     events = codec.decode_messages(tables.messages_to_decode(spark, data_dir))
     return events.select(*_POSITION, *_event_columns())
 
 
 def coerce_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported events with their time text read as an instant, or null."""
+    """The exported events with their time text read as an instant, or null.
+
+    Every row is kept, so that those which a backfill would reject can be looked at beforehand.
+    """
     export = tables.backfill_events(spark, data_dir)
     return export.withColumn("event_time", parse_time_text(F.col("time_text")))
 
 
 def message_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that strict decoding loses or misreads, as lenient decoding recovers them."""
+    """The events that strict decoding loses or misreads, as lenient decoding recovers them.
+
+    Only the messages that lenient decoding reads differently are listed: quoted numbers, keys in
+    another case, 64-bit users and epoch milliseconds.
+    """
     events = codec.repair_messages(tables.messages_to_decode(spark, data_dir))
     return events.select(*_POSITION, *_event_columns())
 
 
 def message_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the topic decodes to nulls, hour by hour."""
+    """How much of the topic decodes to nulls, hour by hour.
+
+    The streaming job never complains about bad input, so a broken sender shows up only here.
+    """
     return message_checks.hourly_quality(tables.messages_to_decode(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and types that senders really use, and since when."""
+    """The keys and types that senders really use, and since when.
+
+    There is one row per top-level key and JSON type. A new pair means that a sender has changed.
+    """
     return message_checks.keys_in_use(tables.messages_to_decode(spark, data_dir))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, offset gaps and backward times of each topic partition."""
+    """Load, offset gaps and backward times of each topic partition.
+
+    Missing offsets point to lost messages, and an uneven share to a partition that slows reading.
+    """
     return message_checks.audit_offsets(tables.topic_messages(spark, data_dir))
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the topic as a stream, restart it, and list the quarantined messages."""
+    """Validate the topic as a stream, restart it, and list the quarantined messages.
+
+    Each is listed with the first thing wrong with it. The good ones are stored apart, decoded.
+    """
     stored = _quarantine_after_validation(spark, data_dir, runs=2)
     size = F.octet_length("payload").cast("bigint")
     return stored.select(*_POSITION, "broker_time", "reason", size.alias("payload_bytes"))
@@ -86,7 +116,10 @@ def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_archive(spark: SparkSession, data_dir: str, stop: str = "2026-03-24 18:00") -> DataFrame:
-    """Archive the topic's events by day of arrival, with a restart at ``stop``; read them back."""
+    """Archive the topic's events by day of arrival, with a restart at ``stop``; read them back.
+
+    Silver keeps only means and counts. The archive is what lets windows be recomputed later.
+    """
     replay = tables.replay_topic(spark, data_dir)
     messages, archive = replay.messages(replay.inbox), replay.path("archive")
     for _ in replay.deliveries("broker_time", stop):

@@ -25,7 +25,10 @@ AFTER_THE_JAM = "2026-03-12 18:00"
 
 
 def stream_replayed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after a crash between storing a batch and recording it, and a restart."""
+    """Silver after a crash between storing a batch and recording it, and a restart.
+
+    The batch runs again and replaces its own output, so the rows are those of an undisturbed job.
+    """
     replay = tables.replay_events(spark, data_dir)
     job = (replay.backlog(), replay.path("silver"), DEFAULT, replay.options())
     crashes: list[BatchReport] = []
@@ -47,7 +50,11 @@ def stream_replayed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lost_checkpoint(
     spark: SparkSession, data_dir: str, lost_at: str = AFTER_THE_JAM
 ) -> DataFrame:
-    """Silver after a second run has read everything again; ``run_no`` is who wrote each row."""
+    """Silver after a second run has read everything again; ``run_no`` is who wrote each row.
+
+    The first run's checkpoint is lost at ``lost_at``. The second adds only the windows that silver
+    lacks, and leaves stored ones as they are.
+    """
     replay = tables.replay_events(spark, data_dir)
     silver = replay.path("silver")
     for run_no, events in enumerate(replay.deliveries("received_at", lost_at), start=1):
@@ -60,7 +67,11 @@ def stream_lost_checkpoint(
 def silver_window_change(
     spark: SparkSession, data_dir: str, cutover: str = AFTER_THE_JAM
 ) -> DataFrame:
-    """Silver across a move from one-minute to five-minute windows at event time ``cutover``."""
+    """Silver across a move from one-minute to five-minute windows at event time ``cutover``.
+
+    The old job's open windows are stored when it retires, so every event is counted by exactly one
+    of the two jobs.
+    """
     replay = tables.replay_events(spark, data_dir)
     before, after = handover.split_at_cutover(replay.backlog(), cutover, DEFAULT, PRODUCTION)
     old, final, new = (replay.path(f"silver-{name}") for name in ("old", "old-final", "new"))
@@ -73,7 +84,10 @@ def silver_window_change(
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM) -> DataFrame:
-    """The events that come after a restart at ``stop`` for a window that had already closed."""
+    """The events that come after a restart at ``stop`` for a window that had already closed.
+
+    The job leaves them out of silver. Keeping them on the side shows what the watermark loses.
+    """
     late = _run_keeping_late(tables.replay_events(spark, data_dir), stop)
     return late.select(
         *schemas.EVENT_COLUMNS, "received_at", F.col("window.start").alias("window_start")
@@ -83,7 +97,11 @@ def stream_late_rows(spark: SparkSession, data_dir: str, stop: str = AFTER_THE_J
 def stream_batch_reconcile(
     spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM
 ) -> DataFrame:
-    """Why each user's streamed figures differ from a recomputation: late and open events."""
+    """Why each user's streamed figures differ from a recomputation: late and open events.
+
+    The stored, late and open events add up to all of them only if the stream lost and repeated
+    nothing.
+    """
     replay = tables.replay_events(spark, data_dir)
     late, checkpoint = _run_keeping_late(replay, stop), replay.checkpoint()
     return reconcile(
@@ -98,7 +116,10 @@ def stream_batch_reconcile(
 def silver_late_correction(
     spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM
 ) -> DataFrame:
-    """Streamed silver, compacted and then corrected by the events that came too late for it."""
+    """Streamed silver, compacted and then corrected by the events that came too late for it.
+
+    A late event's window is updated if it was stored, and inserted if not.
+    """
     replay = tables.replay_events(spark, data_dir)
     _run_keeping_late(replay, stop)
     silver, late, corrected = (replay.path(name) for name in ("silver", "late", "corrected"))
@@ -107,7 +128,10 @@ def silver_late_correction(
 
 
 def stream_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that the production job still withholds, read from its checkpoint."""
+    """The windows that the production job still withholds, read from its checkpoint.
+
+    They are what gold doesn't count yet, and what retiring the job would store.
+    """
     replay = tables.replay_events(spark, data_dir)
     silver = replay.path("silver")
     streams.start_silver(replay.backlog(), silver, PRODUCTION, replay.options()).awaitTermination()
@@ -115,7 +139,11 @@ def stream_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_row_counts(spark: SparkSession, data_dir: str, stop: str = AFTER_THE_JAM) -> DataFrame:
-    """What the production job reports to have read and written, before and after ``stop``."""
+    """What the production job reports to have read and written, before and after ``stop``.
+
+    There is one row per run. Events read and window rows written are counted apart, since the one
+    is many times the other.
+    """
     replay = tables.replay_events(spark, data_dir)
     options, log = replace(replay.options(), exact_counts=True), replay.path("batch-log")
     for run_no, events in enumerate(replay.deliveries("received_at", stop), start=1):

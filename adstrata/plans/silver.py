@@ -24,33 +24,51 @@ from adstrata.streaming.replay import split_at
 
 
 def window_metrics_batch(spark: SparkSession, data_dir: str, size: str = "1 minute") -> DataFrame:
-    """Silver from the stored events, with no window withheld and no event late."""
+    """Silver from the stored events, with no window withheld and no event late.
+
+    The window step is the stream's own, so this is what a stream with perfect delivery would give.
+    """
     return flatten_window(window_metrics(tables.ad_events(spark, data_dir), Windowing(size)))
 
 
 def window_metrics_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same window figures for another table and key: by hour and event type."""
+    """The same window figures for another table and key: by hour and event type.
+
+    Any column can be the key, such as a campaign.
+    """
     events = tables.typed_events(spark, data_dir)
     return flatten_window(window_metrics(events, Windowing("1 hour"), key="event_type", time="ts"))
 
 
 def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replayed rows, conflicting rows and window sizes in silver, day by day."""
+    """Replayed rows, conflicting rows and window sizes in silver, day by day.
+
+    Gold counts every stored row, so ``replayed_events`` is how much it overstates.
+    """
     return silver_checks.audit_windows(tables.silver_history(spark, data_dir))
 
 
 def silver_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where jobs with different window sizes wrote over the same time of a user."""
+    """Where jobs with different window sizes wrote over the same time of a user.
+
+    Gold counts those events twice. Each such window is listed with how many others it overlaps.
+    """
     return silver_checks.find_overlaps(tables.silver_history(spark, data_dir))
 
 
 def silver_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of half an hour or more for which silver has nothing."""
+    """The stretches of half an hour or more for which silver has nothing.
+
+    No user at all has a window in them, so the job was probably down and a backfill is due.
+    """
     return silver_checks.find_outages(tables.silver_history(spark, data_dir))
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, small_files: int = 64) -> DataFrame:
-    """Silver stored in many small files, as a stream leaves it, and then compacted by day."""
+    """Silver stored in many small files, as a stream leaves it, and then compacted by day.
+
+    Replayed rows are dropped on the way. Rows that differ in any figure all stay.
+    """
     folder, history = scratch_folder(spark), tables.silver_history(spark, data_dir)
     appended, compacted = files.child(folder, "appended"), files.child(folder, "compacted")
     rows_per_file = history.count() // small_files + 1
@@ -78,7 +96,10 @@ def silver_incremental_compaction(
 
 
 def silver_rebuild_day(spark: SparkSession, data_dir: str, day: str = "2026-03-02") -> DataFrame:
-    """A copy of silver in which one day is recomputed from the stored events, and then again."""
+    """A copy of silver in which one day is recomputed from the stored events, and then again.
+
+    This mends an outage. Other days aren't touched, and the second run changes nothing.
+    """
     silver, events = _copy_by_day(spark, data_dir), tables.ad_events(spark, data_dir)
     for _ in range(2):
         maintenance.rebuild_day(events, silver.path, date.fromisoformat(day))

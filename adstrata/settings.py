@@ -12,7 +12,7 @@ from typing import Any
 
 from adstrata.functions.times import duration_seconds, utc
 from adstrata.operators.windows import DEFAULT, Windowing
-from adstrata.sources.catalog import CatalogTable
+from adstrata.sources.catalog import CatalogTable, table_name
 from adstrata.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, Start, Topic
 from adstrata.streaming.runner import RunOptions
 
@@ -75,16 +75,18 @@ class Expiry:
     """How long the batch job keeps compacted silver before it moves whole days into a summary.
 
     Attributes:
-        table: The catalog table by which the days that are kept are known.
+        database, table: The catalog table of the days that are kept; created if missing.
         summary: The folder for the users' totals over the expired days.
     """
 
     keep: str
+    database: str
     table: str
     summary: str
 
     def __post_init__(self) -> None:
         duration_seconds(self.keep)
+        table_name(self.database, self.table)
 
     def cutoff(self, now: datetime) -> datetime:
         """The last UTC midnight that is at least ``keep`` ago."""

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from adstrata.cli.plans import available_plans
+from adstrata.functions.times import utc
 from adstrata.jobs import main
 from adstrata.operators.windows import DEFAULT, PRODUCTION
 from adstrata.settings import load_settings, parse_settings
@@ -39,6 +40,8 @@ def test_the_example_settings_load():
     production = load_settings(str(EXAMPLES / "production.toml"))
     assert isinstance(production.source, KafkaTopic)
     assert (production.windowing, production.start) == (PRODUCTION, LATEST)
+    retention = load_settings(str(EXAMPLES / "maintained.toml")).retention
+    assert retention.cutoff(utc("2026-04-01 17:00")) == utc("2026-01-01")
 
 
 @pytest.mark.parametrize(
