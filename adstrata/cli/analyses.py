@@ -42,7 +42,7 @@ from adstrata.sources.topics import FolderTopic
 _AS_OF = {"required": True, "type": utc, "metavar": "TIME", "help": "where the future begins"}
 _COUNT = {"type": int, "default": 20, "help": "users to return"}
 _SECONDS = {"required": True, "type": int, "nargs": "+", "metavar": "SECONDS"}
-_WINDOW = {"type": Windowing, "metavar": "SIZE", "help": "1 minute unless given"}
+_WINDOW = {"dest": "windowing", "type": Windowing, "metavar": "SIZE", "help": "1 minute by default"}
 
 
 class _Layer:
@@ -59,16 +59,18 @@ class _Layer:
     def add(
         self, name: str, operator: Callable[..., DataFrame], about: str, **options: dict[str, Any]
     ) -> None:
-        """Offer an operator. Each option is passed to its parameter of the same name, if given."""
+        """Offer an operator. An option that is given goes to the parameter named by its dest."""
+        parameters = set()
 
         def run(args: Namespace) -> None:
-            given = {key: value for key, value in vars(args).items() if key in options}
+            given = {key: value for key, value in vars(args).items() if key in parameters}
             give_out(operator(self._read(args), **given), args)
 
         parser = self._commands.add(name, run, about)
         self._add_input(parser)
         for key, spec in options.items():
-            parser.add_argument(f"--{key.replace('_', '-')}", **{"default": SUPPRESS} | spec)
+            flag = f"--{key.replace('_', '-')}"
+            parameters.add(parser.add_argument(flag, **{"default": SUPPRESS} | spec).dest)
         add_result_options(parser)
 
 
@@ -103,7 +105,7 @@ def _add_events(commands: Commands) -> None:
         return with_event_time(read_events(session(args), args.path))
 
     add = _Layer(commands, _add_path, read).add
-    add("windows", window_metrics, "Silver, with nothing late or withheld.", windowing=_WINDOW)
+    add("windows", window_metrics, "Silver, with nothing late or withheld.", window=_WINDOW)
     add("resent", arrivals.drop_resent, "Each event once, with its number of copies.")
     add("delays", arrivals.delay_profile, "Exact percentiles of how late events arrive, by day.")
     add(
@@ -124,7 +126,7 @@ def _add_events(commands: Commands) -> None:
         "revenue",
         rollup.compare_revenue_definitions,
         "Gold's mean of means beside the true mean and sum.",
-        windowing=_WINDOW,
+        window=_WINDOW,
     )
     add(
         "clipped",
@@ -133,11 +135,6 @@ def _add_events(commands: Commands) -> None:
         deviations={"type": float},
     )
     add("traffic", trends.traffic_by_period, "Events, users and revenue by hour, day and overall.")
-    add(
-        "active-users",
-        lambda events: sketches.active_users(sketches.daily_user_sketches(events)),
-        "Estimated users of each day and of the week up to it.",
-    )
     add(
         "quantiles",
         sketches.daily_value_quantiles,
@@ -146,7 +143,12 @@ def _add_events(commands: Commands) -> None:
     )
     add("heavy-users", sketches.frequent_users, "The hot users.", share={"type": float})
     add("abnormal-users", score_users, "A score for invalid traffic.", threshold={"type": float})
-    add("forecast-traffic", forecast_traffic, "Next week's hourly event counts.", start=_AS_OF)
+    add(
+        "forecast-traffic",
+        forecast_traffic,
+        "Next week's hourly event counts.",
+        as_of=_AS_OF | {"dest": "start"},
+    )
     add("forecast-returns", predict_returns, "Who is likely to come back next week.", as_of=_AS_OF)
     add("forecast-values", forecast_values, "Each user's mean value next week.", as_of=_AS_OF)
 

@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from dataclasses import replace
+from datetime import date
 
 from adstrata import schemas
-from adstrata.cli.common import Commands, add_paths, add_settings, duration, session
+from adstrata.cli.common import (
+    Commands,
+    add_paths,
+    add_result_options,
+    add_settings,
+    duration,
+    give_out,
+    session,
+)
 from adstrata.jobs import main
 from adstrata.jobs.gold import publish_gold
 from adstrata.jobs.health import check_health
 from adstrata.jobs.ingest import start_ingest
 from adstrata.jobs.publish import publish_stream, publish_table
+from adstrata.jobs.reach import daily_summaries, summarize_days
 from adstrata.jobs.report import build_report
+from adstrata.operators.sketches import active_users
 from adstrata.operators.windows import Windowing
 from adstrata.sources.layers import read_events
 from adstrata.sources.parquet import stream_folder
@@ -45,6 +56,11 @@ def add_commands(commands: Commands) -> None:
     options.add_argument("--rows", type=int, default=20, help="users to show")
     options.add_argument("--output", metavar="PATH", help="a new folder for the whole ranking")
 
+    options = commands.add("active-users", _active_users)
+    add_paths(options, events="stored events", summaries="where one summary per day is kept")
+    options.add_argument("--first-day", type=date.fromisoformat, help="keep the days before it")
+    add_result_options(options)
+
     options = commands.add("health", _health)
     add_settings(options)
     options.add_argument("--max-lag", type=duration, help="how far the watermark may be behind")
@@ -104,6 +120,13 @@ def _report(args: Namespace) -> None:
         report.table().write.parquet(args.output)
 
 
+def _active_users(args: Namespace) -> None:
+    """Bring the daily user summaries up to date, and estimate each day's and week's users."""
+    spark = session(args)
+    summarize_days(read_events(spark, args.events), args.summaries, args.first_day)
+    give_out(active_users(daily_summaries(spark, args.summaries).read()), args)
+
+
 def _health(args: Namespace) -> int:
     """Check the topic, the tables and the stream's watermark; fail if any is unhealthy."""
     findings = check_health(session(args), args.settings, args.max_lag)

@@ -146,12 +146,11 @@ def backfill_action(export_id: str) -> Column:
 
 
 def _merge_windows(stored: DataFrame, new: DataFrame, export_id: str) -> DataFrame:
-    new_keys = Lookup(new.select(*SILVER_KEY), SILVER_KEY)
+    matched, untouched = Lookup(new.select(*SILVER_KEY), SILVER_KEY).split(stored)
     action = F.when(F.count("*") > 1, "updated").otherwise("inserted")
     note = _note(export_id, action)
     merged = (
-        new_keys.join(stored, "left_semi")
-        .unionByName(new, allowMissingColumns=True)
+        matched.unionByName(new, allowMissingColumns=True)
         .groupBy(*SILVER_KEY, DAY_COLUMN)
         .agg(
             weighted_mean("avg_value", "event_count").alias("avg_value"),
@@ -159,7 +158,7 @@ def _merge_windows(stored: DataFrame, new: DataFrame, export_id: str) -> DataFra
             F.array_union(F.flatten(F.collect_set("backfills")), F.array(note)).alias("backfills"),
         )
     )
-    return new_keys.join(stored, "left_anti").unionByName(merged)
+    return untouched.unionByName(merged)
 
 
 def _note(export_id: str, action: Column) -> Column:

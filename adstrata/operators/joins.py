@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from adstrata.sources.scratch import materialize
 
+# Hot keys are found in a sample that holds about this many rows of a key that just fills a task.
+_SAMPLED_ROWS_PER_TASK = 1_000
+
 
 @dataclass(frozen=True)
 class JoinLimits:
@@ -45,30 +48,60 @@ class Lookup:
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join the facts to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self.rows <= self._limits.broadcast_rows:
-            return join_on(facts, F.broadcast(self.table), self._keys, how)
-        key_sizes = materialize(facts.groupBy(*self._keys).agg(F.count("*").alias("_size")))
-        if key_sizes.count() <= self._limits.broadcast_rows:
-            needed = join_on(self.table, F.broadcast(key_sizes), self._keys, "left_semi")
-            return join_on(facts, F.broadcast(materialize(needed)), self._keys, how)
-        return self._salted_join(facts, key_sizes, how)
-
-    def _salted_join(self, facts: DataFrame, key_sizes: DataFrame, how: str) -> DataFrame:
-        tasks = F.ceil(F.col("_size") / self._limits.rows_per_task).cast("int")
-        # The limit bounds the broadcast. A hot key beyond it is still joined, without salt.
-        hot_keys = materialize(
-            key_sizes.select(*self._keys, tasks.alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"))
-            .limit(self._limits.broadcast_rows)
-        )
+        return self._prepare(facts)(how)
+
+    def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The facts that have a row in the table, and those that have none."""
+        join = self._prepare(facts)
+        return join("left_semi"), join("left_anti")
+
+    def _prepare(self, facts: DataFrame) -> Callable[[str], DataFrame]:
+        """Choose how the two sides meet, for any type of join."""
+        small = self.table if self.rows <= self._limits.broadcast_rows else self._few_needed(facts)
+        if small is not None:
+            return lambda how: join_on(facts, F.broadcast(small), self._keys, how)
+        sides = self._salted(facts)
+        return lambda how: join_on(*sides, [*self._keys, "_salt"], how).drop("_salt")
+
+    def _few_needed(self, facts: DataFrame) -> DataFrame | None:
+        """The table's rows for the keys of the facts, or None if they are too many to broadcast.
+
+        An estimate rules out many keys without a shuffle. What is broadcast is counted exactly.
+        """
+        limit = self._limits.broadcast_rows
+        if facts.select(F.approx_count_distinct(F.xxhash64(*self._keys))).first()[0] > limit:
+            return None
+        keys = materialize(facts.select(*self._keys).distinct())
+        if keys.count() > limit:
+            return None
+        needed = materialize(join_on(self.table, F.broadcast(keys), self._keys, "left_semi"))
+        return needed if needed.count() <= limit else None
+
+    def _salted(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The facts with a ``_salt`` each, and the table with a copy for every salt of a key."""
+        hot_keys = F.broadcast(self._hot_keys(facts))
         salts = F.coalesce("_salts", F.lit(1))
-
         # Salting by input partition splits even identical rows, and repeats itself on a retry.
-        salted_facts = join_on(facts, F.broadcast(hot_keys), self._keys, "left").select(
+        salted_facts = join_on(facts, hot_keys, self._keys, "left").select(
             *facts.columns, F.pmod(F.spark_partition_id(), salts).alias("_salt")
         )
-        salted_table = join_on(self.table, F.broadcast(hot_keys), self._keys, "left").select(
+        salted_table = join_on(self.table, hot_keys, self._keys, "left").select(
             *self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
         )
-        return join_on(salted_facts, salted_table, [*self._keys, "_salt"], how).drop("_salt")
+        return salted_facts, salted_table
+
+    def _hot_keys(self, facts: DataFrame) -> DataFrame:
+        """The keys that need several tasks, with that number as ``_salts``.
+
+        The sample and the limit only affect the balance: any other key is joined without salt.
+        """
+        share = min(1.0, _SAMPLED_ROWS_PER_TASK / self._limits.rows_per_task)
+        tasks = F.ceil(F.count("*") / (share * self._limits.rows_per_task)).cast("int")
+        return materialize(
+            facts.sample(share, seed=0)
+            .groupBy(*self._keys)
+            .agg(tasks.alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"))
+            .limit(self._limits.broadcast_rows)
+        )

@@ -39,9 +39,10 @@ def clipped_means(
     if not large.rows:
         return _clip_in_arrays(values, deviations, max_passes)
 
-    merged = materialize(large.join(values, "left_semi").groupBy("user_id", "value").count())
+    of_large, of_small = large.split(values)
+    merged = materialize(of_large.groupBy("user_id", "value").count())
     still_large = _users_with_more_rows(merged, values_per_array)
-    fitting = large.join(values, "left_anti").union(still_large.join(merged, "left_anti"))
+    fitting = of_small.union(still_large.join(merged, "left_anti"))
     results = _clip_in_arrays(fitting, deviations, max_passes)
     if not still_large.rows:
         return results

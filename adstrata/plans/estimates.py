@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adstrata.jobs.reach import daily_summaries, summarize_days
 from adstrata.models.invalid_traffic import score_users
 from adstrata.models.returning import predict_returns
 from adstrata.models.segments import segment_users
@@ -13,6 +14,8 @@ from adstrata.models.value import forecast_values
 from adstrata.operators import sketches
 from adstrata.operators.rollup import gold_figures
 from adstrata.plans import tables
+from adstrata.sources.layers import read_silver
+from adstrata.sources.parquet import write_folder
 from adstrata.sources.scratch import scratch_folder
 
 # The recording's last week starts here, so predictions made as of then can be checked.
@@ -24,8 +27,9 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Distinct counts can't be added up over days, but sketches can, without reading the events again.
     """
-    summaries = sketches.daily_user_sketches(tables.ad_events(spark, data_dir))
-    return sketches.active_users(_stored(summaries))
+    folder = scratch_folder(spark)
+    summarize_days(tables.ad_events(spark, data_dir), folder)
+    return sketches.active_users(daily_summaries(spark, folder).read())
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,9 @@ def user_sample(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataF
 
     A trial run on the sample gives exact figures for its users, and picks the same ones each time.
     """
-    sample = _stored(sketches.sample_users(tables.silver_history(spark, data_dir), share))
+    folder, history = scratch_folder(spark), tables.silver_history(spark, data_dir)
+    write_folder(sketches.sample_users(history, share), folder, "append")
+    sample = read_silver(spark, folder)
     return sample.groupBy("user_id").agg(F.count("*").alias("silver_rows"), *gold_figures())
 
 
@@ -93,10 +99,3 @@ def abnormal_users(spark: SparkSession, data_dir: str) -> DataFrame:
     Robots inflate gold. They stand out by a pace, regularity or values unlike those of most users.
     """
     return score_users(tables.ad_events(spark, data_dir))
-
-
-def _stored(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch folder and read them back from there."""
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, "append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

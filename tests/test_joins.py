@@ -6,6 +6,11 @@ from adstrata.session import session_settings
 from tests.comparing import assert_rows
 
 TOO_LARGE_TO_BROADCAST = JoinLimits(broadcast_rows=5, rows_per_task=50)
+NO_HELP = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 @pytest.fixture
@@ -45,13 +50,25 @@ def test_facts_with_few_keys_meet_a_large_table_without_a_shuffle(facts, table,
 
 
 def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, facts, table):
-    no_help = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with session_settings(spark, no_help):
+    with session_settings(spark, NO_HELP):
         joined = Lookup(table, ["key"], TOO_LARGE_TO_BROADCAST).join(facts)
         placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
     tasks = [row.task for row in placed if row.key == 7]
     assert max(map(tasks.count, set(tasks))) <= len(tasks) / 4
+
+
+@pytest.mark.parametrize("limits", [JoinLimits(), TOO_LARGE_TO_BROADCAST])
+def test_splitting_puts_every_fact_on_one_side(facts, table, limits):
+    sides = Lookup(table, ["key"], limits).split(facts)
+    for side, how in zip(sides, ["left_semi", "left_anti"]):
+        assert_rows(side, join_on(facts, table, ["key"], how))
+
+
+def test_a_hot_key_found_by_sampling_is_split_and_no_row_is_lost(spark, table):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 7).otherwise(number).alias("key")
+    many = spark.range(300_000, numPartitions=16).select(key)
+    with session_settings(spark, NO_HELP):
+        joined = Lookup(table, ["key"], JoinLimits(5, rows_per_task=10_000)).join(many, "left")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300_000 and max(sizes) < 50_000

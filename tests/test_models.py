@@ -145,3 +145,10 @@ def test_robots_score_above_all_people_even_very_active_ones(spark):
     assert len(users) == 203 and all(math.isfinite(user.score) for user in users)
     assert {user.user_id for user in users if user.abnormal} == {-1, -2}
     assert {user.main_trait for user in users if user.abnormal} <= {"pace", "regularity"}
+
+
+def test_every_user_of_awkward_rows_gets_a_finite_score(spark, awkward_dir):
+    scored = estimates.abnormal_users(spark, awkward_dir)
+    timed = tables.ad_events(spark, awkward_dir).dropna(subset=["user_id", "event_time"])
+    assert_rows(scored.select("user_id", "events"), timed.groupBy("user_id").count())
+    assert np.isfinite(columns(scored, "score")).all()

@@ -116,3 +116,29 @@ def test_sampled_users_keep_their_whole_history(spark, awkward_dir):
     assert None not in chosen and 0 < len(chosen) < len(everyone) - 1
     sample = estimates.user_sample(spark, awkward_dir, share=0.5)
     assert_rows(sample, [row for row in everyone if row[0] in chosen])
+
+
+def test_quantiles_of_awkward_rows(spark, awkward_dir):
+    valued = exact_rows(
+        awkward_dir,
+        "SELECT event_time::DATE, value FROM ad_events "
+        "WHERE event_time IS NOT NULL AND isfinite(value)",
+    )
+    found = estimates.approx_value_quantiles(spark, awkward_dir).collect()
+    assert len(found) == 5 * len({day for day, _ in valued})
+    for row in found:
+        values, share = [v for day, v in valued if day == row.event_date], row.percent / 100
+        assert row.valued_events == len(values)
+        assert sum(value < row.estimate for value in values) <= (share + 0.002) * len(values)
+        assert sum(value <= row.estimate for value in values) >= (share - 0.002) * len(values)
+
+
+def test_heavy_users_of_awkward_rows(spark, awkward_dir):
+    sql = "SELECT user_id, count(*) FROM ad_events WHERE user_id IS NOT NULL GROUP BY ALL"
+    events = dict(exact_rows(awkward_dir, sql))
+    total = sum(events.values())
+    found = {row.user_id: row for row in estimates.heavy_users(spark, awkward_dir).collect()}
+    assert found.keys() >= {user for user, count in events.items() if count >= 0.01 * total}
+    for user, row in found.items():
+        assert events[user] >= 0.005 * total and row.all_events == total
+        assert abs(row.estimated_events - events[user]) <= 0.001 * total
