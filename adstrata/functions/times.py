@@ -6,7 +6,7 @@ Nothing here depends on the session's time zone, so a job gives the same rows on
 from __future__ import annotations
 
 import re
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,14 +35,14 @@ def duration_seconds(text: str) -> int:
     return sum(int(amount) * _UNIT_SECONDS[unit] for amount, unit in parts)
 
 
-def utc(moment: datetime | str) -> datetime:
-    """A datetime or ISO text as an aware UTC datetime; one without a zone is taken to be UTC."""
-    if isinstance(moment, str):
-        moment = datetime.fromisoformat(moment)
+def utc(moment: datetime | date | str) -> datetime:
+    """A moment or its ISO text as an aware datetime. No zone means UTC, and a date its midnight."""
+    if not isinstance(moment, datetime):
+        moment = datetime.fromisoformat(str(moment))
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def instant(moment: datetime | str) -> Column:
+def instant(moment: datetime | date | str) -> Column:
     """A timestamp literal, which scans can use to skip data."""
     return F.lit(utc(moment))
 

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from adstrata.operators.rollup import merge_gold, roll_up
 from adstrata.sources import files
 from adstrata.sources.catalog import CatalogTable, replace_external_table
-from adstrata.sources.layers import read_gold, read_silver, silver_by_day, write_gold
+from adstrata.sources.layers import (
+    read_gold,
+    read_silver,
+    require_gold_or_nothing,
+    silver_by_day,
+    write_gold,
+)
 from adstrata.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -56,6 +62,7 @@ def publish_gold(
 def replace_gold(gold: DataFrame, path: str, table: CatalogTable | None = None) -> GoldRun:
     """Make ``gold`` the content of a folder, written through ``table`` if one is named."""
     began = time.monotonic()
+    require_gold_or_nothing(gold.sparkSession, path)
     if table:
         users = replace_external_table(gold, table.database, table.table, path)
     else:

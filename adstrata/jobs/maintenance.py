@@ -80,7 +80,7 @@ def rebuild_day(
     silver = silver_by_day(events.sparkSession, silver_path)
     if day.isoformat() in silver.sealed():
         raise ValueError(f"rows of {day} have expired into a summary and can't be replaced")
-    midnight, time = utc(day.isoformat()), F.col("event_time")
+    midnight, time = utc(day), F.col("event_time")
     on_day = (time >= instant(midnight)) & (time < instant(midnight + timedelta(days=1)))
     windows = window_metrics(with_event_time(events).where(on_day), windowing)
     silver.replace_partition(day.isoformat(), materialize(as_daily_rows(windows)))

@@ -28,6 +28,6 @@ def summarize_days(events: DataFrame, path: str, first_day: date | None = None)
     """
     events = with_event_time(events)
     if first_day:
-        events = events.where(F.col("event_time") >= instant(first_day.isoformat()))
+        events = events.where(F.col("event_time") >= instant(first_day))
     files.make_folder(events.sparkSession, path)
     daily_summaries(events.sparkSession, path).replace_partitions(daily_user_sketches(events))

@@ -19,8 +19,8 @@ from adstrata.jobs.maintenance import merge_events
 from adstrata.operators.windows import Windowing
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint
-from adstrata.sources.layers import DAY_COLUMN, as_daily_rows, silver_by_day
-from adstrata.sources.parquet import holds_output, stream_folder
+from adstrata.sources.layers import DAY_COLUMN, as_daily_rows, silver_by_day, stream_silver
+from adstrata.sources.parquet import holds_output
 from adstrata.sources.partitioned import in_partitions, partition_names
 from adstrata.streaming import sinks
 from adstrata.streaming.runner import RunOptions
@@ -37,7 +37,7 @@ def compact_new_files(spark: SparkSession, source_path: str, target_path: str) -
     replayed nor a repeated or interrupted compaction adds a row twice.
     """
     checkpoint = files.child(_progress_folder(spark, source_path, target_path), "files")
-    new_rows = stream_folder(spark, source_path, schemas.SILVER)
+    new_rows = stream_silver(spark, source_path)
     query = sinks.for_each_batch(
         new_rows, lambda rows, _: _absorb(rows, target_path), RunOptions(checkpoint, drain=True)
     )

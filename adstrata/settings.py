@@ -91,7 +91,7 @@ class Expiry:
     def cutoff(self, now: datetime) -> datetime:
         """The last UTC midnight that is at least ``keep`` ago."""
         oldest = utc(now) - timedelta(seconds=duration_seconds(self.keep))
-        return utc(oldest.date().isoformat())
+        return utc(oldest.date())
 
 
 @dataclass(frozen=True)

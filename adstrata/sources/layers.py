@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from adstrata.functions.times import utc_date
 from adstrata.sources import files
 from adstrata.sources.parquet import (
     COMMIT_LOG,
+    holds_output,
     read_folder,
-    stream_folder,
     write_counted,
     write_folder,
 )
@@ -43,6 +45,12 @@ def read_silver(
     return reduce(DataFrame.union, (rows.select(*columns) for rows in folders))
 
 
+def stream_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a silver folder as its files arrive, whichever job lays it out."""
+    # Subfolders aren't read as columns, which would fail a stream that began before the first.
+    return spark.readStream.schema(schemas.SILVER).parquet(path, recursiveFileLookup=True)
+
+
 def stream_committed_silver(spark: SparkSession, path: str) -> DataFrame:
     """Every row of a silver folder with a commit log as a stream, exactly once.
 
@@ -51,12 +59,13 @@ def stream_committed_silver(spark: SparkSession, path: str) -> DataFrame:
     """
     if not files.exists(spark, files.child(path, COMMIT_LOG)):
         raise ValueError(f"{path} has no commit log, so a replayed batch would count twice")
-    return stream_folder(spark, path, schemas.SILVER)
+    return stream_silver(spark, path)
 
 
 def silver_by_day(spark: SparkSession, path: str) -> PartitionedTable:
     """Silver in one folder per day, as compaction writes it and maintenance changes it."""
-    return PartitionedTable(spark, path, DAY_COLUMN, f"{SILVER_WITH_BACKFILLS}, {DAY_COLUMN} date")
+    schema = f"{SILVER_WITH_BACKFILLS}, {DAY_COLUMN} date"
+    return PartitionedTable(spark, path, DAY_COLUMN, schema, sorted_by="window.start")
 
 
 def as_daily_rows(silver: DataFrame) -> DataFrame:
@@ -74,6 +83,15 @@ def read_gold(spark: SparkSession, path: str | None = None, table: str | None =
     return gold.select(*schemas.GOLD_COLUMNS)
 
 
+def require_gold_or_nothing(spark: SparkSession, path: str) -> None:
+    """Refuse a folder with other data than gold, so that a mistyped path can't destroy it."""
+    try:
+        if holds_output(spark, path):
+            read_gold(spark, path)
+    except (PySparkException, Py4JJavaError) as error:
+        raise ValueError(f"{path} holds something other than gold and is not replaced") from error
+
+
 def write_gold(gold: DataFrame, path: str) -> int:
     """Replace the gold folder and return the number of users in it."""
     return write_counted(gold, lambda rows: write_folder(rows, path, "overwrite"))

@@ -42,12 +42,16 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet folder with a subfolder for every value of ``column``, and one writer at a time."""
+    """A Parquet folder with a subfolder for every value of ``column``, and one writer at a time.
+
+    Files whose rows are ``sorted_by`` a column are smaller, and let readers skip by that column.
+    """
 
     spark: SparkSession
     path: str
     column: str
     schema: StructType | str
+    sorted_by: str | None = None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the named partitions alone."""
@@ -67,12 +71,12 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
         self._require_layout()
-        write_folder(clustered(rows, self.column), self.path, "append", self.column)
+        write_folder(self._arranged(rows), self.path, "append", self.column)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions that they fall in."""
         self._require_layout()
-        replace_partitions(clustered(rows, self.column), self.path, self.column)
+        replace_partitions(self._arranged(rows), self.path, self.column)
 
     def replace_partition(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition, also if there are none."""
@@ -97,6 +101,10 @@ class PartitionedTable:
         if touched := partition_names(rows, self.column):
             self.append(join_on(rows, self.read(touched).select(*keys), keys, "left_anti"))
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = clustered(rows, self.column)
+        return rows.sortWithinPartitions(self.column, self.sorted_by) if self.sorted_by else rows
+
     def _require_layout(self) -> None:
         """Refuse a folder laid out otherwise, whose readers would miss the change or fail."""
         for name in files.list_names(self.spark, self.path):

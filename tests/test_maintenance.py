@@ -96,3 +96,11 @@ def test_an_interrupted_merge_goes_on_with_the_remaining_days(spark, silver, tmp
         read_silver(spark, silver).where("user_id = 5"),
         [(window("11:00"), 5, 1.0, 1), (window("2026-01-03 11:00"), 5, 2.0, 1)],
     )
+
+
+def test_a_compacted_day_is_stored_in_order_of_time(spark, tmp_path):
+    rows = [(window(f"{hour * 7 % 24:02}:00"), hour, 1.0, 1) for hour in range(24)]
+    frame(spark, SILVER, rows).write.parquet(f"{tmp_path}/appended")
+    compact_silver(spark, f"{tmp_path}/appended", f"{tmp_path}/days")
+    stored = read_silver(spark, f"{tmp_path}/days").collect()
+    assert stored == sorted(stored)

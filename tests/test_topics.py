@@ -11,7 +11,7 @@ from adstrata.operators.windows import DEFAULT
 from adstrata.plans import ingest
 from adstrata.sources.layers import read_silver
 from adstrata.sources.topics import EARLIEST, LATEST, FolderTopic
-from adstrata.streaming.messages import start_validation
+from adstrata.streaming.messages import start_archive, start_validation
 from adstrata.streaming.progress import batch_counts
 from adstrata.streaming.silver import start_silver_filling_in
 from tests.building import EVENTS, MESSAGES, at, event, frame, message, payload, window
@@ -112,3 +112,12 @@ def test_the_live_job_drops_a_straggler_that_a_backlog_would_count(spark, tmp_pa
 
     assert counts(ingest.silver_stream_local) == [2, 2]
     assert counts(ingest.silver_stream_live) == [1, 2]
+
+
+def test_a_dump_with_a_folder_per_partition_keeps_its_partitions(spark, feed):
+    rows = [message(payload("10:00"), partition=partition) for partition in (3, 4)]
+    frame(spark, MESSAGES, rows).write.parquet(feed.path("dump"), partitionBy="partition_id")
+    options = feed.options()
+    stream = FolderTopic(feed.path("dump")).read_stream(spark, "earliest", options.checkpoint)
+    start_archive(stream, feed.path("archive"), options).awaitTermination()
+    assert_rows(spark.read.parquet(feed.path("archive")).select("partition_id"), [(3,), (4,)])
