@@ -41,8 +41,8 @@ class Curve:
     """
 
     features: int = 1024
-    dimensions: int = 6
-    bits: int = 10
+    dimensions: int = 8
+    bits: int = 7
     seed: int = 0
 
     def __post_init__(self) -> None:
