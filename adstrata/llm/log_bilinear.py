@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _CONTEXTS_PER_PRODUCT = 256
+_LEAST_PER_MINIBATCH = 128
 
 
 @dataclass(frozen=True)
@@ -106,15 +107,21 @@ class LogBilinear:
         training: Training,
         round_number: int,
     ) -> None:
-        """Go through counted n-grams once with AdaGrad, at a rate that falls with each round."""
+        """Go through counted n-grams once with AdaGrad, at a rate that falls with each round.
+
+        A frequent n-gram is split over several minibatches, so that it doesn't swamp one. In a
+        small shard all are, so that no minibatch is too thin to show a direction.
+        """
         random = np.random.default_rng([training.seed, round_number, grams.min()])
-        order = random.permutation(np.argsort(grams))
+        portion = counts.sum() / max(len(counts), training.steps * _LEAST_PER_MINIBATCH)
+        in_order, portions = np.argsort(grams), np.ceil(counts / portion).astype(np.int64)
+        order = random.permutation(np.repeat(in_order, portions[in_order]))
+        shares = counts / portions * training.steps / counts.sum()
         rate = training.learning_rate / (1 + round_number) ** 1.5
-        squares, mean_count = np.full_like(self.weights, 1e-6), counts.mean()
-        for batch in np.array_split(order, min(training.steps, len(order))):
+        squares = np.full_like(self.weights, 1e-6)
+        for batch in np.array_split(order, training.steps):
             noise = random.choice(self.shape.units, training.noise, p=frequencies)
-            shares = counts[batch] / (mean_count * len(batch))
-            gradient = self.nce_gradient(grams[batch], shares, noise, frequencies)
+            gradient = self.nce_gradient(grams[batch], shares[batch], noise, frequencies)
             squares += gradient**2
             self.weights += rate * gradient / np.sqrt(squares)
 
