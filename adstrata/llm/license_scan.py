@@ -104,7 +104,7 @@ def _positions(
 
 
 def _votes(hashed: DataFrame, positions: DataFrame, reach: int) -> DataFrame:
-    """The hits with the words within ``reach``, and a blank row so that no document goes missing."""
+    """The hits with the words within ``reach``, and a blank row so that no document is lost."""
     grams = hashed.withColumn("grams", F.explode("grams")).select(
         *_DOCUMENT, "words", F.posexplode_outer("grams").alias("word", "gram")
     )

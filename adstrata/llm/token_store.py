@@ -49,6 +49,8 @@ class Layout:
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
             "parquet.page.size.row.check.min": 1,
+            # Documents differ too much in length for sizes to be extrapolated over many rows.
+            "parquet.page.size.row.check.max": 16,
         }
 
 
