@@ -16,8 +16,8 @@ CHUNK_BYTES = 1 << 20
 
 
 def text_or_empty() -> Column:
-    """A document's text, with null read as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """A document's text, with null read as empty and bytes that aren't UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def chunks(

@@ -43,11 +43,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(tables.documents(spark, data_dir))
 
 
+def packing_encoder(spark: SparkSession) -> DocumentEncoder:
+    return DocumentEncoder(spark, tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack documents with the word tokenizer and end id 1, and list the pieces with checksums."""
-    encoder = DocumentEncoder(docs.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    """Pack any documents, and list the pieces with checksums in place of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_documents(docs, encoder, 2048).select(
+    return pack_documents(docs, packing_encoder(docs.sparkSession), 2048).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
