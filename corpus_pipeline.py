@@ -2,10 +2,15 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
 tables. All but the last return documents with the columns that they were given.
+
+Run as a script, it writes the sequences themselves instead of the list of their pieces.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +20,9 @@ from adstrata.llm.frames import stored
 from adstrata.llm.line_dedup import drop_shared_lines
 from adstrata.llm.minhash import Similarity
 from adstrata.llm.near_dedup import drop_near_duplicates
+from adstrata.llm.packing import assemble_sequences, pack_documents
 from adstrata.llm.quality import drop_low_quality
-from adstrata.llm.queries import packing_manifest
+from adstrata.llm.queries import packing_encoder, packing_manifest
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,9 +62,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple] = STAGES) -> DataFrame:
     """Apply the stages to the documents in a folder, storing each result before the next."""
     docs = tables.documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean a corpus and store it as sequences of 2048 token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.config("spark.ui.enabled", False).getOrCreate()
+    pieces = pack_documents(run(spark, args.data_dir, STAGES[:-1]), packing_encoder(spark))
+    assemble_sequences(pieces).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
