@@ -4,38 +4,36 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adstrata.functions.numbers import sum_or_zero
 from adstrata.functions.times import DAY, instant, seconds_between, utc
 from adstrata.sources.scratch import materialize
 
 # The three weeks that the model looks at, in order.
 _EARLIER, _RECENT, _NEXT = _WEEKS = ("earlier", "recent", "next")
-# With fewer users than this in either outcome, there is nothing to learn but the return rate.
-_LEAST_USERS_PER_OUTCOME = 10
-# The features are correlated, so their weights are held back; less so the more users there are.
-_PENALTY = 100
+# What each feature is believed to add to the log-odds before any data, and how sure that is. It
+# says that each day of activity about halves the chance of staying away.
+_PRIOR = {"base": (0.0, 1.0), "volume": (0.2, 0.2), "habit": (1.4, 0.5), "absence": (-0.8, 0.5)}
+_MAX_STEPS = 50
 
 
 def predict_returns(events: DataFrame, as_of: datetime | str) -> DataFrame:
     """The ``probability`` that a user of the week before ``as_of`` is active in the week after.
 
     A logistic regression learns, one week further back, how a week's activity foretold the next.
+    It starts from the belief that active users come back, which prevails if that week is thin.
     ``returned`` tells what really happened, as far as it is known, and never enters the model.
     """
     users = materialize(_weekly_activity(events, utc(as_of) - timedelta(weeks=2)))
-    examples = users.where(F.isnotnull(_EARLIER)).select(
-        *(column.alias(name) for name, column in _features(F.col(_EARLIER)).items()),
-        F.isnotnull(_RECENT).cast("double").alias("label"),
-    )
+    weights = _fit(users.where(F.isnotnull(_EARLIER)))
     return users.where(F.isnotnull(_RECENT)).select(
         "user_id",
         F.col(_RECENT)["events"].alias("recent_events"),
         F.isnotnull(_NEXT).alias("returned"),
-        _fitted_probability(examples, _features(F.col(_RECENT))).alias("probability"),
+        _probability(weights, F.col(_RECENT)).alias("probability"),
     )
 
 
@@ -61,21 +59,35 @@ def _weekly_activity(events: DataFrame, start: datetime) -> DataFrame:
 
 def _features(week: Column) -> dict[str, Column]:
     return {
+        "base": F.lit(1.0),
         "volume": F.log(week["events"]),
         "habit": F.log(week["active_days"]),
         "absence": week["idle_days"] / 7,
     }
 
 
-def _fitted_probability(examples: DataFrame, features: dict[str, Column]) -> Column:
-    """Fit on ``examples`` and give the model as an expression over ``features``."""
-    users, returned = examples.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if min(returned, users - returned) < _LEAST_USERS_PER_OUTCOME:
-        return F.lit((returned + 1) / (users + 2))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    regression = GeneralizedLinearRegression(family="binomial", tol=1e-3)
-    model = regression.setRegParam(_PENALTY / users).fit(vectors)
-    log_odds = F.lit(model.intercept)
-    for weight, feature in zip(model.coefficients, features.values()):
-        log_odds += float(weight) * feature
+def _probability(weights: np.ndarray, week: Column) -> Column:
+    features = _features(week)
+    log_odds = sum(float(weight) * features[name] for name, weight in zip(_PRIOR, weights))
     return 1 / (1 + F.exp(-log_odds))
+
+
+def _fit(examples: DataFrame) -> np.ndarray:
+    """The most probable weights, by damped Newton steps. A step is one aggregate over the users."""
+    believed, spreads = np.array(list(_PRIOR.values())).T
+    features = [_features(F.col(_EARLIER))[name] for name in _PRIOR]
+    expected, weights = F.col("expected"), believed.copy()
+    error, variance = F.isnotnull(_RECENT).cast("double") - expected, expected * (1 - expected)
+    sums = (
+        F.array(*(sum_or_zero(error * one) for one in features)),
+        F.array(*(sum_or_zero(variance * one * other) for one in features for other in features)),
+    )
+    for _ in range(_MAX_STEPS):
+        scored = examples.withColumn("expected", _probability(weights, F.col(_EARLIER)))
+        slope, curvature = map(np.array, scored.select(*sums).first())
+        curvature = curvature.reshape(len(weights), -1) + np.diag(spreads**-2)
+        step = np.linalg.solve(curvature, slope - (weights - believed) / spreads**2)
+        weights += step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-3:
+            return weights
+    raise RuntimeError(f"the return model was still changing after {_MAX_STEPS} steps")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +11,6 @@ from adstrata.functions.numbers import is_finite
 from adstrata.operators.rollup import distinct_users
 from adstrata.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 SEGMENTS = 4
 
 _SCORES = {"revenue_score": "total_revenue", "activity_score": "total_events"}
@@ -26,8 +23,8 @@ def segment_users(gold: DataFrame, tolerance: float = 0.02, max_steps: int = 200
 
     The search starts from the four quadrants of the scores, which MLlib's k-means can't be told
     to do. That makes it repeatable, and never worse than splitting users at the averages. It ends
-    when every centre is within ``tolerance`` of its members' mean. A step is one aggregate that
-    returns four rows.
+    when every centre is within ``tolerance`` of its members' mean, and fails if that takes more
+    than ``max_steps``. A step is one aggregate that returns four rows.
     """
     users = _standard_scores(gold)
     revenue, activity = map(F.col, _SCORES)
@@ -40,7 +37,7 @@ def segment_users(gold: DataFrame, tolerance: float = 0.02, max_steps: int = 200
             break
         centres = means
     else:
-        log.warning("the segments were still moving after %d steps", max_steps)
+        raise RuntimeError(f"the segments were still moving after {max_steps} steps")
     return users.select("*", _nearest(centres or [(0.0, 0.0)]).alias("nearest")).select(
         *users.columns, "nearest.segment", "nearest.centre_revenue", "nearest.centre_activity"
     )

@@ -21,7 +21,9 @@ _DAILY_HARMONICS = 4
 _FIRST_WEEKDAY = 3
 # An hour pulls on the fit with at most this many standard errors, so a surge isn't learned.
 _GREATEST_PULL = 3.0
-_MAX_STEPS = 100
+# The scatter is estimated anew in the first steps only, so that the fit has a fixed aim.
+_SCATTER_STEPS = 50
+_MAX_STEPS = 20_000
 
 
 def forecast_traffic(
@@ -71,18 +73,19 @@ def _extrapolate(history: np.ndarray, first_hour: int, horizon: int) -> np.ndarr
     terms, prior_spreads = _terms(np.arange(-len(history), horizon), first_hour)
     past, future = terms[: len(history)], terms[len(history) :]
     level, effects = np.log(history.mean()), np.zeros(terms.shape[1])
-    for _ in range(_MAX_STEPS):
+    for number in range(_MAX_STEPS):
         rate = np.exp(level + past @ effects)
         errors = (history - rate) / np.sqrt(rate)
-        # Events come in visits, so counts scatter more than independent arrivals would.
-        scatter = max(1.0, 1.4826 * np.median(np.abs(errors)))
+        if number < _SCATTER_STEPS:
+            # Events come in visits, so counts scatter more than independent arrivals would.
+            scatter = max(1.0, 1.4826 * np.median(np.abs(errors)))
         pull = np.clip(errors, -_GREATEST_PULL * scatter, _GREATEST_PULL * scatter) * np.sqrt(rate)
         penalty = np.diag((scatter / prior_spreads) ** 2)
         step = np.linalg.solve((past.T * rate) @ past + penalty, past.T @ pull - penalty @ effects)
         effects += np.clip(step, -1.0, 1.0)
-        if np.abs(step).max() < 1e-9:
-            break
-    return np.exp(level + future @ effects)
+        if np.abs(step).max() < 1e-7:
+            return np.exp(level + future @ effects)
+    raise RuntimeError(f"the traffic model was still changing after {_MAX_STEPS} steps")
 
 
 def _terms(offsets: np.ndarray, first_hour: int) -> tuple[np.ndarray, np.ndarray]:

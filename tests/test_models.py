@@ -75,8 +75,10 @@ def test_the_traffic_forecast_lists_empty_hours_too(spark):
     assert all(0 <= row.forecast_events < 5000 for row in hours)
 
 
-def test_return_probabilities_rank_well_and_are_calibrated(spark, larger_dir):
-    users = estimates.user_return_model(spark, larger_dir)
+@pytest.mark.parametrize("first_week", ["true", "user_id % 100 = 0", "false"])
+def test_return_probabilities_rank_well_and_are_calibrated(spark, larger_dir, first_week):
+    known = (F.col("event_time") >= instant("2026-03-09")) | F.expr(first_week)
+    users = predict_returns(tables.ad_events(spark, larger_dir).where(known), LAST_WEEK)
     events, returned, probability = columns(users, "recent_events", "returned", "probability")
     assert area_under_curve(probability, returned) >= area_under_curve(events, returned) - 0.01
     assert abs(probability.mean() - returned.mean()) <= 0.1
@@ -88,7 +90,8 @@ def test_returns_are_predicted_without_an_earlier_week(spark):
     times |= {3: ["2026-03-16"], None: ["2026-03-10"]}
     rows = [event(time, user) for user, own in times.items() for time in own]
     users = predict_returns(frame(spark, EVENTS, rows), LAST_WEEK)
-    assert_rows(users, [(1, 2, True, 0.5), (2, 1, False, 0.5)])
+    assert_rows(users.drop("probability"), [(1, 2, True), (2, 1, False)])
+    assert len({row.probability for row in users.collect() if 0 < row.probability < 1}) == 2
 
 
 def test_returns_are_predicted_when_all_users_look_alike(spark):
