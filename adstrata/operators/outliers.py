@@ -2,118 +2,60 @@
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.numbers import is_finite
 from adstrata.operators.joins import Lookup
 from adstrata.sources.scratch import materialize
 
+# A value stays if it exceeds the limit by less than this share of it, so that rounding doesn't
+# decide about one that lies exactly on the limit.
+EDGE_TOLERANCE = 1e-9
+
 _RESULT = ("user_id", "valued_events", "kept_events", "clipped_mean", "rounds")
 
 
-def clipped_means(
-    events: DataFrame,
-    deviations: float = 3.0,
-    max_passes: int = 10,
-    values_per_array: int = 100_000,
-) -> DataFrame:
+def clipped_means(events: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Each user's mean after repeatedly removing values over ``deviations`` from their mean.
 
     A user is done when a pass removes nothing, or after ``max_passes``; ``rounds`` counts the
-    passes that removed something.
-
-    Users with up to ``values_per_array`` values, nearly all, are gathered into one array each and
-    finished after a single shuffle. Larger users usually fit too once equal values are merged, as
-    prices repeat. The values of the rest stay spread out, and each pass aggregates them in place.
+    passes that removed something. Values stay spread over the tasks that read them, however many
+    a user has, and each pass sees only the users who aren't done.
     """
     if deviations < 1 or max_passes < 1:
         raise ValueError("clipping needs at least one deviation of room and one pass")
-    values = events.where(is_finite("value")).select("user_id", "value", F.lit(1).alias("count"))
-    large = _users_with_more_rows(values, values_per_array)
-    if not large.rows:
-        return _clip_in_arrays(values, deviations, max_passes)
-
-    of_large, of_small = large.split(values)
-    merged = materialize(of_large.groupBy("user_id", "value").count())
-    still_large = _users_with_more_rows(merged, values_per_array)
-    fitting = of_small.union(still_large.join(merged, "left_anti"))
-    results = _clip_in_arrays(fitting, deviations, max_passes)
-    if not still_large.rows:
-        return results
-    rest = materialize(still_large.join(values, "left_semi"))
-    return results.union(_clip_in_place(rest, deviations, max_passes))
-
-
-def _users_with_more_rows(rows: DataFrame, limit: int) -> Lookup:
-    sizes = rows.groupBy("user_id").agg(F.count("*").alias("rows"))
-    return Lookup(sizes.where(F.col("rows") > limit), ["user_id"])
-
-
-def _clip_in_arrays(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    """Clip a whole Arrow batch of users at once; a pass sees only those who still lose values."""
-
-    def clip(users: pa.RecordBatch) -> pa.RecordBatch:
-        value, count = (part.to_numpy() for part in users["all"].flatten().flatten())
-        owner = np.arange(len(users)).repeat(users["all"].value_lengths().to_numpy())
-
-        def per_user(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(owner, amounts, len(users))
+    values = events.where(is_finite("value")).select(
+        "user_id", "value", F.lit(None).cast("bigint").alias("valued_events")
+    )
+    finished = []
+    for rounds in range(max_passes + 1):
+        figures = materialize(_figures(values, deviations).withColumn("rounds", F.lit(rounds)))
+        has_outlier = (F.col("low") < F.col("high")) & (_is_far("low") | _is_far("high"))
+        goes_on = has_outlier & (F.col("rounds") < max_passes)
+        finished.append(figures.where(~goes_on).select(*_RESULT))
+        limits = figures.where(goes_on).select("user_id", "valued_events", "clipped_mean", "reach")
+        active = Lookup(limits, ["user_id"])
+        if not active.rows:
+            break
+        near = active.join(values.drop("valued_events")).where(~_is_far("value"))
+        values = materialize(near.select(*values.columns))
+    return reduce(DataFrame.union, finished)
 
-        valued = kept = per_user(count).astype(np.int64)
-        means, rounds = per_user(value * count) / kept, np.zeros(len(users), np.int32)
-        for _ in range(max_passes):
-            distance = np.abs(value - means[owner])
-            variance = per_user(distance**2 * count) / np.maximum(kept - 1, 1)
-            reach = deviations * np.sqrt(np.where(variance > 0, variance, np.inf))
-            far = distance > reach[owner]
-            lost = per_user(far * count).astype(np.int64)
-            kept, rounds = kept - lost, rounds + (lost > 0)
-            goes_on = ~far & (lost > 0)[owner]
-            value, count, owner = value[goes_on], count[goes_on], owner[goes_on]
-            means = np.where(lost > 0, per_user(value * count) / kept, means)
-        return pa.record_batch([users["user_id"], valued, kept, means, rounds], names=_RESULT)
 
-    user_type = values.schema["user_id"].dataType.simpleString()
-    types = (user_type, "bigint", "bigint", "double", "int")
-    schema = ", ".join(f"{name} {kind}" for name, kind in zip(_RESULT, types))
-    arrays = values.groupBy("user_id").agg(F.collect_list(F.struct("value", "count")).alias("all"))
-    return arrays.mapInArrow(lambda batches: map(clip, batches), schema)
+def _figures(values: DataFrame, deviations: float) -> DataFrame:
+    return values.groupBy("user_id").agg(
+        F.coalesce(F.max("valued_events"), F.count("*")).alias("valued_events"),
+        F.count("*").alias("kept_events"),
+        F.avg("value").alias("clipped_mean"),
+        (deviations * (1 + EDGE_TOLERANCE) * F.stddev_samp("value")).alias("reach"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
 
 
-def _clip_in_place(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    """What remains of a user's values is always a range, so a pass only narrows two bounds."""
-    users = values.groupBy("user_id").agg(F.count("*").alias("valued_events"))
-    ranges = users.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
-    finished = []
-    while (active := Lookup(ranges, ["user_id"])).rows:
-        rounds = len(finished)
-        figures = materialize(
-            active.join(values)
-            .where("value between low and high")
-            .groupBy("user_id", "valued_events")
-            .agg(
-                F.count("*").alias("kept_events"),
-                F.avg("value").alias("clipped_mean"),
-                F.lit(rounds).alias("rounds"),
-                (deviations * F.stddev_samp("value")).alias("reach"),
-                F.min("value").alias("low"),
-                F.max("value").alias("high"),
-            )
-        )
-        mean, reach, low, high = (figures[c] for c in ("clipped_mean", "reach", "low", "high"))
-        has_outlier = (low < high) & (reach > 0) & ((low < mean - reach) | (high > mean + reach))
-        goes_on = is_finite(reach) & has_outlier & F.lit(rounds < max_passes)
-        finished.append(figures.where(~goes_on).select(*_RESULT))
-        ranges = figures.where(goes_on).select(
-            "user_id",
-            "valued_events",
-            F.greatest(low, mean - reach).alias("low"),
-            F.least(high, mean + reach).alias("high"),
-        )
-    return reduce(DataFrame.union, finished)
+def _is_far(value: str) -> Column:
+    reach = F.col("reach")
+    return is_finite(reach) & (reach > 0) & (F.abs(F.col(value) - F.col("clipped_mean")) > reach)

@@ -96,7 +96,8 @@ _CLIPPING_PASSES = ", ".join(
                rounds + bool_or(far) OVER (PARTITION BY user_id)::INT AS rounds
         FROM (
             SELECT *, min(value) OVER own < max(value) OVER own
-                      AND abs(value - avg(value) OVER own) > 3 * stddev_samp(value) OVER own AS far
+                      AND abs(value - avg(value) OVER own)
+                          > 3.000000003 * stddev_samp(value) OVER own AS far
             FROM kept_{done} WINDOW own AS (PARTITION BY user_id))
         QUALIFY NOT far)"""
     for done in range(10)
