@@ -46,31 +46,38 @@ def declared_fields(payload: Column, user_type: str = "int") -> Column:
     return _parse(payload, f"user_id {user_type}", "value double", "timestamp string")
 
 
-def decoded_event(payload: Column) -> Column:
-    """The struct of ``user_id``, ``value`` and ``event_time`` in a payload.
+def unusual_fields(payload: Column) -> Column:
+    """The :func:`declared_fields` of a payload, or null exactly if it has the usual form.
 
     Decoding is most of the work of ingestion. Most messages have the usual form, and cutting their
     fields out gives the same event more cheaply than starting a JSON parser for each.
     """
-    is_usual = _matches(payload.cast("string"), _USUAL_PAYLOAD)
-    return F.when(is_usual, _cut_event(payload)).otherwise(parsed_event(payload))
+    text = payload.cast("string")
+    is_usual = text.endswith(_USUAL_ENDING) & _matches(text, _USUAL_PAYLOAD)
+    parsed = F.coalesce(declared_fields(payload), declared_fields(F.lit("{}")))
+    return F.when(is_usual, None).otherwise(parsed)
+
+
+def decoded_event(payload: Column, fields: Column) -> Column:
+    """The struct of ``user_id``, ``value`` and ``event_time`` in a payload.
+
+    ``fields`` is a column that holds its :func:`unusual_fields`, which are used several times.
+    """
+    return F.when(fields.isNull(), _cut_event(payload)).otherwise(parsed_event(payload, fields))
 
 
-def parsed_event(payload: Column) -> Column:
-    """The event in a payload of any form. Its time is ISO text or bare, whole epoch seconds."""
+def parsed_event(payload: Column, fields: Column) -> Column:
+    """The event in a payload's declared fields. Its time is ISO text or bare, whole seconds."""
     # As text, a bare integer looks like a quoted one, so a time of digits is read once more.
     seconds = _parse(payload, "timestamp bigint")["timestamp"]
     from_epoch = F.timestamp_micros(F.try_multiply(seconds, F.lit(MICROS)))
     # The parser reads on after any fault in a field. With no field to read, only syntax can fail.
     is_json = _parse(payload)["fault"].isNull()
 
-    def typed(fields: Column) -> Column:
-        text = fields["timestamp"]
-        time = F.when(_matches(text, r"-?\d+"), from_epoch).otherwise(parse_time_text(text))
-        event = _event(fields["user_id"], fields["value"], time)
-        return F.when(fields["fault"].isNull() | is_json, event)
-
-    return _computed_once(declared_fields(payload), typed)
+    text = fields["timestamp"]
+    time = F.coalesce(parse_time_text(text), F.when(_matches(text, r"-?\d+"), from_epoch))
+    event = _event(fields["user_id"], fields["value"], time)
+    return F.when(fields["fault"].isNull() | is_json, event)
 
 
 def _cut_event(payload: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions import payloads
@@ -25,7 +25,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Every message gives one row. A field that is missing or of the wrong type is null, and a
     payload that is no JSON object gives three nulls, so bad input never stops a job.
     """
-    return with_fields(messages, payloads.decoded_event(F.col("payload")))
+    payload = F.col("payload")
+    parsed = messages.withColumn("_parsed", payloads.unusual_fields(payload))
+    return with_fields(parsed, payloads.decoded_event(payload, F.col("_parsed"))).drop("_parsed")
+
+
+def decode_leniently(messages: DataFrame) -> DataFrame:
+    """Like :func:`decode_messages`, but with the repaired event where there is one."""
+    strict = F.struct(F.col("user_id").cast("bigint").alias("user_id"), "value", "event_time")
+    fields = F.when(_may_need_repair(), payloads.top_level_fields(F.col("payload")))
+    both = decode_messages(messages).select(
+        *messages.columns, strict.alias("_strict"), fields.alias("_fields")
+    )
+    repaired = F.when(F.isnotnull("_fields"), payloads.lenient_event(F.col("_fields")))
+    return with_fields(both, F.coalesce(repaired, "_strict")).drop("_strict", "_fields")
 
 
 def repair_messages(messages: DataFrame) -> DataFrame:
@@ -34,12 +47,7 @@ def repair_messages(messages: DataFrame) -> DataFrame:
     Lenient decoding also accepts quoted numbers, keys in another case, 64-bit users, fractional
     epochs and epoch milliseconds. It is slower, so it only sees messages that it could change.
     """
-    suspects = decode_messages(messages).where(
-        F.isnull("user_id")
-        | F.isnull("value")
-        | F.isnull("event_time")
-        | (F.unix_seconds("event_time") >= payloads.MILLISECONDS_FROM)
-    )
+    suspects = decode_messages(messages).where(_may_need_repair())
     parsed = with_fields(
         suspects.select(*messages.columns, F.struct(*EVENT_COLUMNS).alias("_strict")),
         F.struct(payloads.top_level_fields(F.col("payload")).alias("_fields")),
@@ -49,3 +57,12 @@ def repair_messages(messages: DataFrame) -> DataFrame:
         .where(~F.struct(*EVENT_COLUMNS).eqNullSafe(F.col("_strict")))
         .drop("_strict", "_fields")
     )
+
+
+def _may_need_repair() -> Column:
+    return (
+        F.isnull("user_id")
+        | F.isnull("value")
+        | F.isnull("event_time")
+        | (F.unix_seconds("event_time") >= payloads.MILLISECONDS_FROM)
+    )

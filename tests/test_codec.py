@@ -93,8 +93,10 @@ def test_cutting_fields_out_agrees_with_parsing_on_every_small_change(spark, usu
         for skip in (0, 1)
     ]
     text = F.col("payload")
-    differs = ~payloads.decoded_event(text).eqNullSafe(payloads.parsed_event(text))
-    assert numbered(spark, changed + ODD_PAYLOADS).where(differs).collect() == []
+    parsed = payloads.parsed_event(text, payloads.declared_fields(text))
+    fields = F.struct(*(parsed[name].alias(name) for name in EVENT_COLUMNS))
+    differs = ~F.struct(*EVENT_COLUMNS).eqNullSafe(fields)
+    assert decode_messages(numbered(spark, changed + ODD_PAYLOADS)).where(differs).collect() == []
 
 
 def test_encoding_spells_out_nulls_and_microseconds(spark):
