@@ -6,7 +6,6 @@ from argparse import ArgumentParser, Namespace
 from dataclasses import replace
 from datetime import date
 
-from adstrata import schemas
 from adstrata.cli.common import (
     Commands,
     add_paths,
@@ -26,6 +25,7 @@ from adstrata.jobs.report import build_report
 from adstrata.operators.sketches import active_users
 from adstrata.operators.windows import Windowing
 from adstrata.sources.layers import read_events
+from adstrata.sources.ledger import Ledger
 from adstrata.sources.parquet import stream_folder
 from adstrata.sources.topics import FolderTopic, KafkaTopic
 from adstrata.streaming.progress import follow
@@ -45,7 +45,8 @@ def add_commands(commands: Commands) -> None:
     options.add_argument("--table", required=True, help="created if missing")
 
     options = commands.add("publish", _publish)
-    add_paths(options, events="Parquet with user_id, value and event_time")
+    add_paths(options, events="Parquet with user_id, value and a time")
+    options.add_argument("--time-column", default="event_time", help="text or a timestamp")
     add_settings(options)
     options.add_argument("--checkpoint", metavar="PATH", help="stream the files as they arrive")
 
@@ -61,6 +62,10 @@ def add_commands(commands: Commands) -> None:
     options.add_argument("--first-day", type=date.fromisoformat, help="keep the days before it")
     add_result_options(options)
 
+    options = commands.add("totals", _totals)
+    add_paths(options, ledger="where the jobs record their batches")
+    add_result_options(options)
+
     options = commands.add("health", _health)
     add_settings(options)
     options.add_argument("--max-lag", type=duration, help="how far the watermark may be behind")
@@ -92,8 +97,7 @@ def _ingest(args: Namespace) -> None:
     source = KafkaTopic(brokers, args.source) if brokers else FolderTopic(args.source)
     windowing = Windowing(args.window, args.watermark)
     options = RunOptions(args.checkpoint, args.drain, args.interval, args.state_partitions)
-    start = args.start or source.default_start
-    follow(start_ingest(session(args), source, args.output, windowing, options, start=start))
+    follow(start_ingest(session(args), source, args.output, windowing, options, start=args.start))
 
 
 def _publish_gold(args: Namespace) -> None:
@@ -104,11 +108,13 @@ def _publish_gold(args: Namespace) -> None:
 def _publish(args: Namespace) -> None:
     """Send Parquet events to the topic, all at once or as their files arrive."""
     spark, topic = session(args), args.settings.source
+    events, time = read_events(spark, args.events), args.time_column
     if args.checkpoint:
         options = replace(args.settings.run_options, checkpoint=args.checkpoint)
-        follow(publish_stream(stream_folder(spark, args.events, schemas.EVENTS), topic, options))
+        arriving = stream_folder(spark, args.events, events.schema)
+        follow(publish_stream(arriving, topic, options, time=time))
     else:
-        publish_table(read_events(spark, args.events), topic)
+        publish_table(events, topic, time=time, ledger=args.settings.ledger(spark))
 
 
 def _report(args: Namespace) -> None:
@@ -127,6 +133,11 @@ def _active_users(args: Namespace) -> None:
     give_out(active_users(daily_summaries(spark, args.summaries).read()), args)
 
 
+def _totals(args: Namespace) -> None:
+    """Show each job's batches, rows and durations over its lifetime."""
+    give_out(Ledger(session(args), args.ledger).totals(), args)
+
+
 def _health(args: Namespace) -> int:
     """Check the topic, the tables and the stream's watermark; fail if any is unhealthy."""
     findings = check_health(session(args), args.settings, args.max_lag)

@@ -5,13 +5,22 @@ from __future__ import annotations
 from argparse import Namespace
 from datetime import date
 
-from adstrata.cli.common import Commands, add_paths, session
+from adstrata.cli.common import (
+    Commands,
+    add_paths,
+    add_result_options,
+    add_settings,
+    give_out,
+    session,
+)
 from adstrata.functions.times import utc
 from adstrata.jobs import maintenance
 from adstrata.jobs.gold import upsert_gold
+from adstrata.jobs.restatement import Restatement, restate
 from adstrata.jobs.retention import Retention
 from adstrata.jobs.upkeep import compact_new_files
 from adstrata.operators.windows import DEFAULT, Windowing
+from adstrata.sources import files
 from adstrata.sources.layers import read_events, read_gold, read_silver, silver_by_day
 from adstrata.sources.versions import Versions
 from adstrata.streaming.handover import retire_silver
@@ -43,6 +52,11 @@ def add_commands(commands: Commands) -> None:
     options.add_argument("--silver", metavar="PATH", help="a compacted silver to define it by")
     options.add_argument("--gold", metavar="PATH", help="replace this gold afterwards")
 
+    options = commands.add("restate", _restate)
+    add_settings(options)
+    add_paths(options, silver="for the restated windows", rejects="for the rejected messages")
+    add_result_options(options)
+
     options = commands.add("retire", _retire)
     add_paths(options, checkpoint="of the stopped job", final="a new folder for its open windows")
 
@@ -84,6 +98,15 @@ def _expire(args: Namespace) -> None:
         retention.refresh_gold(args.gold)
 
 
+def _restate(args: Namespace) -> None:
+    """Replace gold from the whole topic, with repairs and late events and without resends."""
+    spark, settings = session(args), args.settings
+    for streamed in settings.paths.all_silver:
+        files.require_apart(spark, streamed, args.silver)
+    folders = Restatement(args.rejects, args.silver, settings.paths.gold)
+    give_out(restate(settings.source.read(spark), folders, settings.windowing), args)
+
+
 def _retire(args: Namespace) -> None:
     """End a stopped streaming job for good and store its open windows."""
     retire_silver(session(args), args.checkpoint, args.final)

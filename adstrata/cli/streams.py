@@ -38,8 +38,8 @@ def add_commands(commands: Commands) -> None:
     add("archive", _archive)
     add_paths(add("validate", _validate), quarantine="where bad messages are set aside")
     add("refill", _refill).add_argument("--run-no", required=True, type=int, help="labels its rows")
-    add("gold", _gold).add_argument("--buckets", type=int, default=8, help="parts of the table")
-    add("live", _live).add_argument("--period", type=duration, default="1 hour", help="per folder")
+    add("gold", _gold)
+    add("live", _live)
     add("sliding", _sliding).add_argument("--slide", required=True, type=duration)
     add("sessions", _sessions).add_argument("--gap", type=duration, default="30 minutes")
     add("hourly-gold", _hourly_gold)
@@ -69,13 +69,13 @@ def _refill(args: Namespace) -> StreamingQuery:
 def _gold(args: Namespace) -> StreamingQuery:
     """Keep gold current from the new rows of silver alone."""
     rows = stream_committed_silver(session(args), args.settings.paths.silver)
-    return start_incremental_gold(rows, args.output, _options(args), args.buckets)
+    return start_incremental_gold(rows, args.output, _options(args))
 
 
 def _live(args: Namespace) -> StreamingQuery:
     """Keep a table of all windows current, without waiting for them to close."""
     windowing, options = args.settings.windowing, _options(args)
-    return silver.start_live_windows(_events(args), args.output, windowing, options, args.period)
+    return silver.start_live_windows(_events(args), args.output, windowing, options)
 
 
 def _sliding(args: Namespace) -> StreamingQuery:

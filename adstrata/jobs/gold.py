@@ -7,18 +7,16 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from adstrata.operators.rollup import merge_gold, roll_up
+from adstrata.functions.numbers import sum_or_zero
+from adstrata.operators.rollup import gold_figures, merge_gold, roll_up
 from adstrata.sources import files
 from adstrata.sources.catalog import CatalogTable, replace_external_table
-from adstrata.sources.layers import (
-    read_gold,
-    read_silver,
-    require_gold_or_nothing,
-    silver_by_day,
-    write_gold,
-)
+from adstrata.sources.layers import read_gold, read_silver, require_gold_or_nothing, silver_by_day
+from adstrata.sources.ledger import Ledger
+from adstrata.sources.replacing import replace_folder
 from adstrata.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -26,10 +24,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class GoldRun:
-    """What a run of a gold job wrote."""
+    """What a run of a gold job read and wrote."""
 
     path: str
     users: int
+    silver_rows: int
     seconds: float
 
 
@@ -38,6 +37,7 @@ def refresh_gold(
     silver_path: str | Sequence[str],
     gold_path: str,
     table: CatalogTable | None = None,
+    ledger: Ledger | None = None,
 ) -> GoldRun:
     """Roll all silver up to one row per user and replace the gold folder.
 
@@ -49,7 +49,8 @@ def refresh_gold(
         if silver_by_day(spark, folder).sealed():
             raise ValueError(f"rows of {folder} have expired, so gold needs their summary too")
     silver = read_silver(spark, *folders, columns=("user_id", "avg_value", "event_count"))
-    return replace_gold(roll_up(silver), gold_path, table)
+    gold = silver.groupBy("user_id").agg(*gold_figures(), F.count("*").alias("silver_rows"))
+    return replace_gold(gold, gold_path, table, ledger)
 
 
 def publish_gold(
@@ -59,27 +60,37 @@ def publish_gold(
     return refresh_gold(spark, silver_path, gold_path, CatalogTable(database, table))
 
 
-def replace_gold(gold: DataFrame, path: str, table: CatalogTable | None = None) -> GoldRun:
-    """Make ``gold`` the content of a folder, written through ``table`` if one is named."""
-    began = time.monotonic()
+def replace_gold(
+    gold: DataFrame, path: str, table: CatalogTable | None = None, ledger: Ledger | None = None
+) -> GoldRun:
+    """Make ``gold`` the content of a folder, and of ``table`` if one is named.
+
+    The old gold stays readable until the new one is whole. A column ``silver_rows`` isn't stored,
+    but summed in the same pass as the rows that the run read.
+    """
+    began, read = time.monotonic(), Observation()
     require_gold_or_nothing(gold.sparkSession, path)
+    silver_rows = F.col("silver_rows") if "silver_rows" in gold.columns else F.lit(0)
+    gold = gold.observe(read, sum_or_zero(silver_rows).alias("rows")).drop("silver_rows")
     if table:
         users = replace_external_table(gold, table.database, table.table, path)
     else:
-        users = write_gold(gold, path)
-    run = GoldRun(path, users, time.monotonic() - began)
+        users = replace_folder(gold, path)
+    run = GoldRun(path, users, read.get["rows"], time.monotonic() - began)
+    if ledger:
+        ledger.record_run("gold", run.silver_rows, run.users, run.seconds)
     log.info("wrote %d users to %s in %.2f s", run.users, run.path, run.seconds)
     return run
 
 
-def upsert_gold(silver: DataFrame, versions: Versions, initial: DataFrame) -> GoldRun:
-    """Merge the gold of ``silver`` into the current version of a table, as its next version.
+def upsert_gold(silver: DataFrame, versions: Versions, initial: DataFrame) -> str:
+    """Merge the gold of ``silver`` into the current version of a table; return the new folder.
 
     ``initial`` is the gold to merge into while there is no version yet. Users who are no longer
     in silver keep their figures. The earlier version stays current until the new one is whole.
     """
     current = versions.current()
     published = read_gold(silver.sparkSession, current) if current else initial
-    merged = merge_gold(published, roll_up(silver))
     with versions.adding() as folder:
-        return replace_gold(merged, folder)
+        merge_gold(published, roll_up(silver)).write.parquet(folder)
+    return folder

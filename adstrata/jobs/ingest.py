@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.operators.codec import decode_messages
 from adstrata.operators.message_checks import is_future_dated
 from adstrata.operators.windows import Windowing
 from adstrata.schemas import MESSAGE_COLUMNS, RAW_COLUMNS
-from adstrata.sources.topics import EARLIEST, Start, Topic
+from adstrata.sources.ledger import Ledger
+from adstrata.sources.topics import Start, Topic
 from adstrata.streaming import silver
 from adstrata.streaming.handover import events_between
 from adstrata.streaming.runner import RunOptions
+from adstrata.streaming.side_outputs import (
+    SideOutput,
+    computed_once,
+    start_silver_with_side_outputs,
+)
 
 
 def start_ingest(
@@ -24,18 +31,22 @@ def start_ingest(
     windowing: Windowing,
     options: RunOptions,
     *,
-    start: Start = EARLIEST,
+    start: Start | None = None,
     commit_log: bool | None = None,
     distinct: bool = False,
     quarantine_path: str | None = None,
     late_path: str | None = None,
+    ledger: Ledger | None = None,
     since: datetime | str | None = None,
     until: datetime | str | None = None,
 ) -> StreamingQuery:
     """Decode a topic's messages and append each user's closed windows to silver.
 
+    Each message is read and decoded once, however many outputs the job has.
+
     Args:
-        start: Where to begin when there is no checkpoint yet.
+        start: Where to begin when there is no checkpoint yet. By default, a job skips the
+            backlog of a broker and reads that of a folder.
         commit_log: Write one flat folder with Spark's commit log. Otherwise each batch gets a
             subfolder, which any Parquet reader can follow. Both store a window exactly once.
             The log is the default, but only a job without further outputs can have one.
@@ -44,23 +55,32 @@ def start_ingest(
             users share one watermark, so a single time far ahead, such as epoch milliseconds read
             as seconds, would close every window and make all later events late.
         late_path: Keep the events there that are dropped because their window had closed.
+        ledger: Record there the messages read and the rows written by every batch.
         since, until: Count only the events of this span, so that jobs can hand over to each other.
     """
-    if commit_log and (quarantine_path or late_path):
-        raise ValueError("a job that sets rows aside can't write a commit log")
-    events = decode_messages(source.read_stream(spark, start, options.checkpoint))
-    sides = []
-    if quarantine_path:
-        ahead = events.where(is_future_dated()).select(*MESSAGE_COLUMNS)
-        sides.append(silver.SideOutput(ahead, quarantine_path))
-        events = events.where(~is_future_dated())
-    events = events_between(events.drop(*RAW_COLUMNS), windowing, since, until)
-    if late_path:
-        sides.append(silver.late_events(events, late_path, windowing, options))
+    has_side_outputs = quarantine_path or late_path or ledger
+    if commit_log and has_side_outputs:
+        raise ValueError("a job that sets rows aside or keeps a ledger can't write a commit log")
+    messages = source.read_stream(spark, start or source.default_start, options.checkpoint)
+    decoded, output = decode_messages(messages), (silver_path, windowing, options)
+
+    def events_of(accepted: DataFrame) -> DataFrame:
+        return events_between(accepted.drop(*RAW_COLUMNS), windowing, since, until)
+
+    if not has_side_outputs:
+        write = silver.start_silver_by_batch if commit_log is False else silver.start_silver
+        return write(events_of(decoded), *output, distinct=distinct)
 
-    job = (events, silver_path, windowing, options)
-    if sides:
-        return silver.start_silver_with_side_outputs(*job, sides, distinct=distinct)
-    if commit_log is False:
-        return silver.start_silver_by_batch(*job, distinct=distinct)
-    return silver.start_silver(*job, distinct=distinct)
+    is_refused = is_future_dated() if quarantine_path else F.lit(False)
+    narrow = decoded.withColumns({name: F.when(is_refused, F.col(name)) for name in RAW_COLUMNS})
+    shared = computed_once(narrow, options)
+    refused = shared.where(is_refused).select(*MESSAGE_COLUMNS)
+    return start_silver_with_side_outputs(
+        events_of(shared.where(~is_refused)),
+        *output,
+        distinct=distinct,
+        aside=SideOutput(refused, quarantine_path) if quarantine_path else None,
+        late_path=late_path,
+        ledger=ledger,
+        source=shared,
+    )

@@ -42,6 +42,7 @@ def _start_streaming(spark: SparkSession, settings: Settings) -> StreamingQuery:
         distinct=settings.streaming.distinct,
         quarantine_path=settings.paths.quarantine,
         late_path=settings.paths.late,
+        ledger=settings.ledger(spark),
         since=settings.streaming.since,
         until=settings.streaming.until,
     )
@@ -54,11 +55,12 @@ def _run_batch(spark: SparkSession, settings: Settings) -> None:
         files.require_apart(spark, folder, paths.gold)
     if paths.compacted:
         _update_compacted(spark, settings)
+    outputs = (paths.gold, settings.catalog, settings.ledger(spark))
     if settings.retention:
         retention = _expire(spark, paths.compacted, settings.retention)
-        retention.refresh_gold(paths.gold, settings.catalog)
+        retention.refresh_gold(*outputs)
     else:
-        refresh_gold(spark, paths.compacted or paths.all_silver, paths.gold, settings.catalog)
+        refresh_gold(spark, paths.compacted or paths.all_silver, *outputs)
 
 
 def _update_compacted(spark: SparkSession, settings: Settings) -> None:

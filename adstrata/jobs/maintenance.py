@@ -20,10 +20,14 @@ from adstrata.operators.windows import DEFAULT, Windowing, window_metrics, with_
 from adstrata.schemas import SILVER_KEY
 from adstrata.sources import files
 from adstrata.sources.layers import (
+    CORRECTABLE_COLUMNS,
+    CORRECTABLE_SILVER,
     DAY_COLUMN,
-    SILVER_WITH_BACKFILLS,
+    FIRST_DAY,
+    LAST_DAY,
     as_daily_rows,
     silver_by_day,
+    streamed_figures,
 )
 from adstrata.sources.parquet import replace_partitions, write_counted
 from adstrata.sources.partitioned import in_partitions, partition_names
@@ -58,9 +62,9 @@ def compact_silver(spark: SparkSession, source_path: str, target_path: str) -> C
     be a new folder, since an older one may have corrections that the source lacks.
     """
     files.require_apart(spark, source_path, target_path)
-    source = spark.read.schema(SILVER_WITH_BACKFILLS).parquet(source_path)
+    source = spark.read.schema(CORRECTABLE_SILVER).parquet(source_path)
     target = silver_by_day(spark, target_path)
-    rows = source.select(*SILVER_KEY, "avg_value", "event_count", "backfills").distinct()
+    rows = source.select(*CORRECTABLE_COLUMNS).distinct()
     target.create(as_daily_rows(rows))
     report = Compaction(*_rows_and_files(source), *_rows_and_files(target.read()))
     log.info("compacted %s to %s: %s", source_path, target_path, report)
@@ -77,6 +81,8 @@ def rebuild_day(
     """Replace one UTC day of silver by the windows of that day's events, whenever they came."""
     if DAY % windowing.size_seconds or windowing.slide:
         raise ValueError(f"{windowing} has windows that reach across midnight")
+    if not FIRST_DAY < day < LAST_DAY:
+        raise ValueError(f"{day} has no folder of its own")
     silver = silver_by_day(events.sparkSession, silver_path)
     if day.isoformat() in silver.sealed():
         raise ValueError(f"rows of {day} have expired into a summary and can't be replaced")
@@ -98,7 +104,8 @@ def merge_backfill(
 ) -> Backfill:
     """Merge exported events (``user_id``, ``value`` and a ``time``) into silver exactly once.
 
-    A new window and its stored matches become one row, with the means weighted by their counts.
+    A new window and its stored matches become one row. The means are weighted by their numbers
+    of values if silver has them, which is exact, and otherwise by their numbers of events.
     Rows with an unreadable time go to ``rejects_path``.
 
     Every row written notes the export's id, by default a fingerprint of its content. A day is
@@ -126,7 +133,7 @@ def merge_events(
     An expired day's rows are already in a summary, so its new windows are stored beside them.
     """
     silver = silver_by_day(events.sparkSession, silver_path)
-    new = materialize(as_daily_rows(window_metrics(events, windowing)))
+    new = materialize(as_daily_rows(window_metrics(events, windowing, count_values=True)))
     days = partition_names(new, DAY_COLUMN)
     done = silver.read(days).where(F.isnotnull(backfill_action(export_id)))
     days -= partition_names(done, DAY_COLUMN)
@@ -149,13 +156,18 @@ def _merge_windows(stored: DataFrame, new: DataFrame, export_id: str) -> DataFra
     matched, untouched = Lookup(new.select(*SILVER_KEY), SILVER_KEY).split(stored)
     action = F.when(F.count("*") > 1, "updated").otherwise("inserted")
     note = _note(export_id, action)
+    values_are_counted = F.count("value_count") == F.count("*")
+    exact_mean = F.when(values_are_counted, weighted_mean("avg_value", "value_count"))
     merged = (
-        matched.unionByName(new, allowMissingColumns=True)
+        matched.withColumn("originals", streamed_figures())
+        .unionByName(new, allowMissingColumns=True)
         .groupBy(*SILVER_KEY, DAY_COLUMN)
         .agg(
-            weighted_mean("avg_value", "event_count").alias("avg_value"),
+            exact_mean.otherwise(weighted_mean("avg_value", "event_count")).alias("avg_value"),
             F.sum("event_count").alias("event_count"),
+            F.when(values_are_counted, F.sum("value_count")).alias("value_count"),
             F.array_union(F.flatten(F.collect_set("backfills")), F.array(note)).alias("backfills"),
+            F.flatten(F.collect_set("originals")).alias("originals"),
         )
     )
     return untouched.unionByName(merged)

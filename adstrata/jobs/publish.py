@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.operators.codec import encode_events
 from adstrata.sources.checkpoints import Checkpoint
+from adstrata.sources.ledger import Ledger
 from adstrata.sources.topics import FolderTopic, Topic
 from adstrata.streaming.progress import count_input
 from adstrata.streaming.runner import RunOptions, start_query
@@ -17,16 +19,26 @@ from adstrata.streaming.sinks import claim_folders
 log = logging.getLogger(__name__)
 
 
-def publish_table(events: DataFrame, topic: Topic) -> int:
-    """Send one message for every row of a table, and return their number."""
-    sent = topic.send(encode_events(events))
+def publish_table(
+    events: DataFrame, topic: Topic, *, time: str = "event_time", ledger: Ledger | None = None
+) -> int:
+    """Send one message for every row of a table, and return their number.
+
+    The column ``time`` holds timestamps or text.
+    """
+    began = monotonic()
+    sent = topic.send(encode_events(events, time))
     log.info("sent %d messages to %s", sent, topic)
+    if ledger:
+        ledger.record_run("publish", sent, sent, monotonic() - began)
     return sent
 
 
-def publish_stream(events: DataFrame, topic: Topic, options: RunOptions) -> StreamingQuery:
+def publish_stream(
+    events: DataFrame, topic: Topic, options: RunOptions, *, time: str = "event_time"
+) -> StreamingQuery:
     """Send one message for every row of a stream. Each batch reports them as ``input_rows``."""
     if isinstance(topic, FolderTopic):
         claim_folders(Checkpoint(events.sparkSession, options.checkpoint), topic.path)
-    writer = topic.stream_writer(count_input(encode_events(events)))
+    writer = topic.stream_writer(count_input(encode_events(events, time)))
     return start_query(events.sparkSession, writer, options)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,14 @@ from adstrata.schemas import GOLD_COLUMNS
 from adstrata.sources import catalog, files
 from adstrata.sources.catalog import CatalogTable
 from adstrata.sources.layers import DAY_COLUMN
+from adstrata.sources.ledger import Ledger
 from adstrata.sources.parquet import holds_output
-from adstrata.sources.partitioned import PartitionedTable, partition_names, seal_partitions
+from adstrata.sources.partitioned import (
+    PartitionedTable,
+    partition_names,
+    seal_partitions,
+    sealed_partitions,
+)
 from adstrata.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -39,7 +45,8 @@ class Retention:
     Beside the users' totals, the summary lists the files that they came from. So a row is counted
     once even if a run dies between writing the summary and dropping the rows, and a row that is
     added to an expired day later is not overlooked. Rewriting such a day would make its old rows
-    look new, so it is sealed: the other maintenance jobs only add files to it.
+    look new, so it is sealed: the other maintenance jobs only add files to it. Files that have
+    left storage are struck from the list.
     """
 
     spark: SparkSession
@@ -56,9 +63,7 @@ class Retention:
         summary = self._versions.current()
         if not summary or not holds_output(self.spark, stored.path):
             return
-        listing = self.spark.read.load(stored.path, "binaryFile").select(
-            F.col(DAY_COLUMN).cast("date"), F.col("_metadata.file_path").alias("source_file")
-        )
+        listing = self._files_on_storage()
         is_whole = F.coalesce(utc_date("summarized_before") > F.col(DAY_COLUMN), F.lit(False))
         days = (
             listing.join(self._sources(summary), "source_file", "left")
@@ -76,7 +81,7 @@ class Retention:
         days = partition_names(self._silver().where(is_expired), DAY_COLUMN)
         if not days:
             return
-        seal_partitions(self.spark, catalog.location(self.spark, self.silver_table), days)
+        seal_partitions(self.spark, self._folder, days)
         self._summarize(self._unsummarized().where(is_expired), cutoff)
 
         last_day = cutoff.date().isoformat()
@@ -100,11 +105,14 @@ class Retention:
             sum_or_zero("kept_rows").alias("kept_rows"),
         )
 
-    def refresh_gold(self, gold_path: str, table: CatalogTable | None = None) -> GoldRun:
+    def refresh_gold(
+        self, gold_path: str, table: CatalogTable | None = None, ledger: Ledger | None = None
+    ) -> GoldRun:
         """Replace the gold folder by :meth:`gold`, and publish it as ``table`` if one is named."""
-        for source in (catalog.location(self.spark, self.silver_table), self.summary_path):
+        for source in (self._folder, self.summary_path):
             files.require_apart(self.spark, source, gold_path)
-        return replace_gold(self.gold().select(*GOLD_COLUMNS), gold_path, table)
+        gold = self.gold().select(*GOLD_COLUMNS, F.col("kept_rows").alias("silver_rows"))
+        return replace_gold(gold, gold_path, table, ledger)
 
     def _summarize(self, expired: DataFrame, cutoff: datetime) -> None:
         users = _user_totals(expired)
@@ -114,7 +122,8 @@ class Retention:
         if summary := self._versions.current():
             users = users.unionByName(self._users(summary))
             users = users.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
-            sources = sources.unionByName(self._sources(summary))
+            listed = self._sources(summary).join(self._files_on_storage(), "source_file", "semi")
+            sources = sources.unionByName(listed)
         sources = sources.groupBy("source_file").agg(
             F.max("summarized_before").alias("summarized_before")
         )
@@ -123,13 +132,26 @@ class Retention:
             sources.write.parquet(files.child(folder, "sources"))
 
     def _unsummarized(self) -> DataFrame:
+        """The rows that the summary lacks. Days after the last sealed one aren't looked up."""
         rows = self._silver().select("*", F.col("_metadata.file_path").alias("file"))
         if not (summary := self._versions.current()):
             return rows
         is_summarized = (F.col("file") == F.col("source_file")) & (
             F.col("window.start") < F.col("summarized_before")
         )
-        return rows.join(self._sources(summary), is_summarized, "left_anti")
+        last_sealed = date.fromisoformat(max(sealed_partitions(self.spark, self._folder)))
+        is_sealed = F.col(DAY_COLUMN) <= last_sealed
+        stragglers = rows.where(is_sealed).join(self._sources(summary), is_summarized, "left_anti")
+        return rows.where(~is_sealed | F.isnull(DAY_COLUMN)).union(stragglers)
+
+    def _files_on_storage(self) -> DataFrame:
+        return self.spark.read.load(self._folder, "binaryFile").select(
+            F.col(DAY_COLUMN).cast("date"), F.col("_metadata.file_path").alias("source_file")
+        )
+
+    @property
+    def _folder(self) -> str:
+        return catalog.location(self.spark, self.silver_table)
 
     @property
     def _versions(self) -> Versions:

@@ -1,7 +1,7 @@
 """Keeping a compacted silver current while the streaming job goes on writing.
 
 Compacting all history again costs more with every day. These jobs read only what the stream has
-added since their last run, and rewrite only the days that it concerns. They note their progress
+added since their last run, and touch only the days that it concerns. They note their progress
 inside the compacted table, for each source folder apart, so several jobs can feed one table.
 """
 
@@ -9,17 +9,24 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import uuid
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata import schemas
 from adstrata.jobs.maintenance import merge_events
+from adstrata.operators.joins import join_on
 from adstrata.operators.windows import Windowing
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint
-from adstrata.sources.layers import DAY_COLUMN, as_daily_rows, silver_by_day, stream_silver
+from adstrata.sources.layers import (
+    DAY_COLUMN,
+    as_daily_rows,
+    silver_by_day,
+    stream_silver,
+    streamed_figures,
+)
 from adstrata.sources.parquet import holds_output
 from adstrata.sources.partitioned import in_partitions, partition_names
 from adstrata.streaming import sinks
@@ -33,11 +40,13 @@ _PROGRESS = "_progress"
 def compact_new_files(spark: SparkSession, source_path: str, target_path: str) -> None:
     """Fold the files that a silver folder has gained into a table by day.
 
-    Equal rows are kept once, within a run and across runs. So neither a batch that the stream
-    replayed nor a repeated or interrupted compaction adds a row twice.
+    New rows are compared with the stored ones of their own span of time, and appended unless they
+    are known, also as the original of a corrected row. So neither a batch that the stream replayed
+    nor a repeated or interrupted compaction adds a row twice. A day's files are merged once, when
+    the stream has moved on to a later day.
     """
     checkpoint = files.child(_progress_folder(spark, source_path, target_path), "files")
-    new_rows = stream_silver(spark, source_path)
+    new_rows = stream_silver(spark, source_path, f"{schemas.SILVER}, value_count bigint")
     query = sinks.for_each_batch(
         new_rows, lambda rows, _: _absorb(rows, target_path), RunOptions(checkpoint, drain=True)
     )
@@ -55,7 +64,7 @@ def compact_and_correct(
     if windowing.slide:
         raise ValueError("a late event may have missed only some of its sliding windows")
     # A new checkpoint counts its batches from 0 again, so the bookmark is tied to this one.
-    spark, name = job.spark, f"late-{job.pin('id', lambda: uuid.uuid4().hex)}"
+    spark, name = job.spark, f"late-{job.identity()}"
     bookmark = files.child(_progress_folder(spark, source_path, target_path), name)
     with job.unread_batches(bookmark) as batches:
         compact_new_files(spark, source_path, target_path)
@@ -67,14 +76,31 @@ def compact_and_correct(
 
 def _absorb(batch: DataFrame, target_path: str) -> None:
     silver, new = silver_by_day(batch.sparkSession, target_path), as_daily_rows(batch)
-    days = partition_names(new, DAY_COLUMN)
-    if expired := days & silver.sealed():
-        stragglers = new.where(in_partitions(DAY_COLUMN, expired)).distinct()
-        silver.insert_missing(stragglers, schemas.SILVER_COLUMNS)
-    rewritten = in_partitions(DAY_COLUMN, days - expired) | F.isnull(DAY_COLUMN)
-    together = silver.read().unionByName(new, allowMissingColumns=True)
-    silver.replace_partitions(together.where(rewritten).distinct())
+    days, earlier_days = partition_names(new, DAY_COLUMN), silver.partitions()
+    first, last = (F.timestamp_micros(F.lit(bound)) for bound in _time_span(new))
+    same_time = in_partitions(DAY_COLUMN, days) & F.col("window.start").between(first, last)
+    nearby = silver.read().where(same_time).union(silver.read().where(F.isnull(DAY_COLUMN)))
+    known = nearby.select(*schemas.SILVER_KEY, F.inline(streamed_figures()))
+    silver.append(join_on(new.distinct(), known.distinct(), schemas.SILVER_COLUMNS, "left_anti"))
     log.info("compacted new rows into %d days of %s", len(days), target_path)
+    if begun := [day for day in days if day <= datetime.now(UTC).date().isoformat()]:
+        _fold_closed_days(silver, max(begun), earlier_days)
+
+
+def _time_span(silver: DataFrame) -> Row:
+    start = F.unix_micros("window.start")
+    return silver.select(F.min(start), F.max(start)).first()
+
+
+def _fold_closed_days(silver: PartitionedTable, open_day: str, earlier_days: set[str]) -> None:
+    """Rewrite, once, each day before ``open_day`` that earlier runs have left in small files."""
+    notes = files.child(silver.path, _PROGRESS, "closed")
+    closed = {day for day in silver.partitions() if day < open_day}
+    closed.difference_update(files.list_names(silver.spark, notes))
+    if in_pieces := (closed & earlier_days) - silver.sealed():
+        silver.replace_partitions(silver.read(in_pieces))
+    for day in closed:
+        files.create_text(silver.spark, files.child(notes, day), "")
 
 
 def _progress_folder(spark: SparkSession, source_path: str, target_path: str) -> str:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.numbers import is_finite
-from adstrata.operators.joins import Lookup
 from adstrata.operators.ordering import top_per_group
 from adstrata.operators.rollup import distinct_users, gold_figures
 from adstrata.operators.windows import (
@@ -19,6 +18,7 @@ from adstrata.operators.windows import (
     window_metrics,
     with_watermark,
 )
+from adstrata.sources.scratch import materialize
 
 
 def identified(events: DataFrame) -> DataFrame:
@@ -90,19 +90,36 @@ def busiest_users(hours: DataFrame, count: int) -> DataFrame:
     return top_per_group(hours, "hour_start", [F.desc("event_count"), F.asc("user_id")], count)
 
 
-def usual_values(gold: DataFrame) -> Lookup:
-    """Each user's usual event value: their gold revenue, where it is finite and positive."""
+def usual_values(gold: DataFrame) -> DataFrame:
+    """Each user's usual event value: their gold revenue, where it is finite and positive.
+
+    The table is copied, and cached sorted and partitioned by user, so that joining batch after
+    batch to it neither shuffles nor sorts it again.
+    """
     usual = identified(distinct_users(gold)).select(
-        "user_id", F.col("total_revenue").alias("usual_value")
+        F.col("user_id").cast("bigint"), F.col("total_revenue").alias("usual_value")
     )
-    return Lookup(usual.where(is_finite("usual_value") & (F.col("usual_value") > 0)), ["user_id"])
+    copy = materialize(usual.where(is_finite("usual_value") & (F.col("usual_value") > 0)))
+    tasks = int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prepared = copy.repartition(tasks, "user_id").sortWithinPartitions("user_id").persist()
+    prepared.count()
+    return prepared
 
 
-def unusual_values(events: DataFrame, usual: Lookup, factor: float) -> DataFrame:
-    """The events of a table or batch worth more than ``factor`` times their user's usual value."""
+def unusual_values(events: DataFrame, usual: DataFrame, factor: float) -> DataFrame:
+    """The events of a table or batch worth more than ``factor`` times their user's usual value.
+
+    Only each task's highest value per user is looked up, and the events meet the few users that
+    this leaves by user and task. So a hot user's events never land in one task.
+    """
     candidates = identified(events).where(is_finite("value") & (F.col("value") > 0))
+    candidates = candidates.withColumn("_task", F.spark_partition_id())
+    is_unusual = F.col("value") > factor * F.col("usual_value")
+    peaks = candidates.groupBy("user_id", "_task").agg(F.max("value").alias("value"))
+    suspects = peaks.join(usual.hint("merge"), "user_id").where(is_unusual).drop("value")
     return (
-        usual.join(candidates)
-        .where(F.col("value") > factor * F.col("usual_value"))
+        candidates.join(suspects, ["user_id", "_task"])
+        .where(is_unusual)
         .withColumn("ratio", F.col("value") / F.col("usual_value"))
+        .drop("_task")
     )

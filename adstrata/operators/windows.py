@@ -79,9 +79,13 @@ def with_watermark(events: DataFrame, delay: str, time: str = "event_time") -> D
     return timed.withWatermark(time, delay) if timed.isStreaming else timed
 
 
-def silver_figures(value: str = "value") -> list[Column]:
-    """Aggregates: the mean of the non-null values and the count of all events."""
-    return [F.avg(value).alias("avg_value"), F.count("*").alias("event_count")]
+def silver_figures(value: str = "value", count_values: bool = False) -> list[Column]:
+    """Aggregates: the mean of the non-null values and the count of all events.
+
+    ``count_values`` adds the number of those values, with which means can be merged exactly.
+    """
+    figures = [F.avg(value).alias("avg_value"), F.count("*").alias("event_count")]
+    return [*figures, F.count(value).alias("value_count")] if count_values else figures
 
 
 def window_metrics(
@@ -91,6 +95,7 @@ def window_metrics(
     key: str = "user_id",
     value: str = "value",
     time: str = "event_time",
+    count_values: bool = False,
 ) -> DataFrame:
     """Silver rows (``window``, key, ``avg_value``, ``event_count``) of a table or a stream.
 
@@ -100,11 +105,13 @@ def window_metrics(
     return (
         with_watermark(events.select(key, value, time), windowing.delay, time)
         .groupBy(windowing.window(time), key)
-        .agg(*silver_figures(value))
+        .agg(*silver_figures(value, count_values))
     )
 
 
-def distinct_window_metrics(events: DataFrame, windowing: Windowing = DEFAULT) -> DataFrame:
+def distinct_window_metrics(
+    events: DataFrame, windowing: Windowing = DEFAULT, *, count_values: bool = False
+) -> DataFrame:
     """Silver rows in which events equal in user, value and time count once.
 
     A stream remembers an event for as long as its window is open, which is exactly as long as a
@@ -117,7 +124,7 @@ def distinct_window_metrics(events: DataFrame, windowing: Windowing = DEFAULT) -
         .groupBy(windowing.window(), "user_id", "value", F.unix_micros("event_time"))
         .count()
         .groupBy("window", "user_id")
-        .agg(*silver_figures())
+        .agg(*silver_figures(count_values=count_values))
     )
 
 

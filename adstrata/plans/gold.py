@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +17,24 @@ from adstrata.jobs.gold import publish_gold, refresh_gold, upsert_gold
 from adstrata.jobs.ingest import start_ingest
 from adstrata.jobs.publish import publish_table
 from adstrata.jobs.report import build_report
+from adstrata.jobs.restatement import Restatement, restate
 from adstrata.operators import report
 from adstrata.operators.rollup import roll_up
 from adstrata.operators.windows import PRODUCTION, window_metrics
 from adstrata.plans import tables
 from adstrata.settings import Paths, Settings, Streaming
 from adstrata.sources import catalog, files
-from adstrata.sources.layers import read_gold, read_silver
+from adstrata.sources.layers import read_gold
+from adstrata.sources.ledger import Ledger
 from adstrata.sources.parquet import write_folder
 from adstrata.sources.scratch import scratch_folder
 from adstrata.sources.topics import FolderTopic
+from adstrata.sources.upserts import UpsertTable
 from adstrata.sources.versions import Versions
 from adstrata.streaming.gold import start_incremental_gold
 from adstrata.streaming.replay import run_of_batch, split_at
-from adstrata.streaming.sinks import BATCH_COLUMN
+
+log = logging.getLogger(__name__)
 
 GOLD_TABLE = "metrics_gold"
 
@@ -46,7 +52,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There is one row per user, with the mean of their window means and the sum of their counts.
     """
-    silver, gold = tables.table_path(data_dir, "silver_history"), scratch_folder(spark)
+    silver, gold = tables.table_path(data_dir, "silver_history"), _gold_folder(spark)
     for _ in range(2):
         refresh_gold(spark, silver, gold)
     return read_gold(spark, gold)
@@ -57,7 +63,7 @@ def gold_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table is defined over the gold folder, so both give each user exactly once.
     """
-    silver, gold = tables.table_path(data_dir, "silver_history"), scratch_folder(spark)
+    silver, gold = tables.table_path(data_dir, "silver_history"), _gold_folder(spark)
     database = catalog.create_scratch_database(spark)
     for _ in range(2):
         publish_gold(spark, silver, gold, database, GOLD_TABLE)
@@ -104,9 +110,8 @@ def gold_incremental(
     for history in replay.deliveries("time_window.end", *stops):
         start_incremental_gold(tables.as_silver(history), gold, replay.options()).awaitTermination()
         run_ends.append(replay.checkpoint().last_committed_batch())
-    stored = spark.read.schema(f"{schemas.GOLD}, {BATCH_COLUMN} bigint").parquet(gold)
-    last_run = run_of_batch(BATCH_COLUMN, run_ends).alias("last_run")
-    return stored.select(*schemas.GOLD_COLUMNS, last_run)
+    last_run = run_of_batch(schemas.BATCH_COLUMN, run_ends).alias("last_run")
+    return UpsertTable.find(spark, gold).read().select(*schemas.GOLD_COLUMNS, last_run)
 
 
 def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,14 +131,8 @@ def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     The two jobs share nothing but the stored silver, so events in open windows aren't counted.
     """
     replay = tables.replay_topic(spark, data_dir)
-    sized = replay.options()
-    settings = Settings(
-        replay.topic(),
-        Paths(replay.path("silver"), replay.path("gold"), sized.checkpoint),
-        Streaming(
-            drain=True, state_partitions=sized.state_partitions, state_on_disk=sized.state_on_disk
-        ),
-    )
+    paths = Paths(replay.path("silver"), replay.path("gold"), replay.path("checkpoint"))
+    settings = Settings(replay.topic(), paths, Streaming(drain=True))
     for mode in main.MODES:
         main.run(spark, mode, settings)
     return read_gold(spark, settings.paths.gold).withColumn("user_id", F.col("user_id").cast("int"))
@@ -148,18 +147,52 @@ def events_to_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, silver = FolderTopic(replay.path("topic")), replay.path("silver")
     database = catalog.create_scratch_database(spark)
 
-    messages = publish_table(tables.events_to_encode(spark, data_dir), topic)
+    messages = publish_table(tables.ad_events(spark, data_dir), topic)
     start_ingest(spark, topic, silver, PRODUCTION, replay.options()).awaitTermination()
-    publish_gold(spark, silver, replay.path("gold"), database, GOLD_TABLE)
+    run = publish_gold(spark, silver, replay.path("gold"), database, GOLD_TABLE)
 
     totals = report.headline(read_gold(spark, table=catalog.table_name(database, GOLD_TABLE)))
     return totals.drop("has_data").select(
         F.lit(messages).cast("bigint").alias("messages"),
-        read_silver(spark, silver).select(F.count("*")).scalar().alias("silver_rows"),
+        F.lit(run.silver_rows).cast("bigint").alias("silver_rows"),
         "*",
     )
 
 
+def job_lifetime_totals(
+    spark: SparkSession, data_dir: str, stops: Sequence[str] = ("2026-03-09", "2026-03-16")
+) -> DataFrame:
+    """The rows that the publishing, streaming and gold jobs have read and written so far.
+
+    The events arrive in rounds, and each round restarts all three jobs. The totals after a round
+    come from the ledger alone; the numbers and durations of batches are logged.
+    """
+    replay = tables.replay_events(spark, data_dir)
+    topic, ledger = FolderTopic(replay.path("topic")), Ledger(spark, replay.path("ledger"))
+    silver, gold, options = replay.path("silver"), replay.path("gold"), replay.options()
+    rounds = []
+    for round_no, events in enumerate(split_at(replay.rows(), "received_at", *stops), start=1):
+        publish_table(events, topic, ledger=ledger)
+        start_ingest(spark, topic, silver, PRODUCTION, options, ledger=ledger).awaitTermination()
+        refresh_gold(spark, silver, gold, ledger=ledger)
+        rounds.append(ledger.totals().withColumn("round_no", F.lit(round_no)))
+    for job in rounds[-1].collect():
+        log.info("%s", job.asDict())
+    return reduce(DataFrame.union, rounds).select("round_no", "job", "rows_read", "rows_written")
+
+
+def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold restated from the whole topic, with each user's messages accounted for.
+
+    Every message is rejected, resent or an event. The job runs twice and leaves the same rows.
+    """
+    folder = scratch_folder(spark)
+    folders = Restatement(*(files.child(folder, name) for name in ("rejects", "silver", "gold")))
+    for _ in range(2):
+        account = restate(tables.topic_messages(spark, data_dir), folders)
+    return account
+
+
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the published gold, ranked by revenue, with the headline totals.
 
@@ -192,3 +225,8 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     These ten rows stand in for a ranking that is too long to chart.
     """
     return report.revenue_deciles(tables.gold_snapshot(spark, data_dir))
+
+
+def _gold_folder(spark: SparkSession) -> str:
+    """A path for gold, with room beside it for its history."""
+    return files.child(scratch_folder(spark), "gold")

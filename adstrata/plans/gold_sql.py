@@ -8,8 +8,10 @@ from adstrata.plans.common_sql import (
     TIMED_EVENTS,
     closed_windows,
     gold,
+    windowed,
     windows,
 )
+from adstrata.plans.messages_sql import LENIENTLY_DECODED
 from adstrata.plans.silver_sql import TYPED_EVENTS
 
 _ALL_REVENUE = "coalesce(sum(total_revenue) FILTER (NOT isnan(total_revenue)), 0) AS all_revenue"
@@ -66,6 +68,44 @@ SELECT (SELECT count(*) FROM ad_events) AS messages, (SELECT count(*) FROM silve
        count(*) AS users, {_ALL_REVENUE}, {_REVENUE_TEXT}, {_ALL_EVENTS}
 FROM ({gold("silver")})"""
 
+_IN_ROUNDS = """(
+    SELECT try_cast(user_id AS INTEGER) AS user_id, epoch_us(event_time) AS us,
+           1 + (received_at >= '2026-03-09')::INT + (received_at >= '2026-03-16')::INT AS arrived
+    FROM ad_events)"""
+
+TOTALS_BY_ROUND = f"""
+WITH events AS {_IN_ROUNDS},
+rounds AS (
+    SELECT round_no, count(arrived) AS messages, max(us) - 600000000 AS watermark
+    FROM (VALUES (1), (2), (3)) AS numbers(round_no) LEFT JOIN events ON arrived <= round_no
+    GROUP BY round_no),
+counted AS (
+    SELECT DISTINCT user_id, end_us
+    FROM {windowed("events", 300)} LEFT JOIN rounds ON round_no = arrived - 1
+    WHERE watermark IS NULL OR end_us > watermark),
+stored AS (
+    SELECT round_no, messages, count(end_us) AS silver_rows,
+           count(DISTINCT [user_id]) FILTER (end_us IS NOT NULL) AS users
+    FROM rounds LEFT JOIN counted ON end_us <= watermark GROUP BY ALL)
+SELECT round_no, 'publish' AS job, messages AS rows_read, messages AS rows_written FROM stored
+UNION ALL SELECT round_no, 'silver', messages, silver_rows FROM stored
+UNION ALL SELECT round_no, 'gold', (sum(silver_rows) OVER (ORDER BY round_no))::BIGINT,
+                 (sum(users) OVER (ORDER BY round_no))::BIGINT FROM stored"""
+
+RESTATED_GOLD = f"""
+WITH judged AS (
+    SELECT *, coalesce(user_id IS NOT NULL AND isfinite(value)
+                       AND us <= epoch_us(broker_time) + 600000000, false) AS accepted
+    FROM {LENIENTLY_DECODED}),
+events AS (SELECT DISTINCT user_id, value, us FROM judged WHERE accepted),
+restated AS ({gold(windows("events", 60))})
+SELECT judged.user_id, count(*) AS messages, count(*) FILTER (NOT accepted) AS rejected_messages,
+       count(*) FILTER (accepted) - coalesce(any_value(total_events), 0) AS resent_messages,
+       coalesce(any_value(total_events), 0) AS total_events,
+       any_value(total_revenue) AS total_revenue
+FROM judged LEFT JOIN restated ON judged.user_id IS NOT DISTINCT FROM restated.user_id
+GROUP BY judged.user_id"""
+
 RANKING_WITH_HEADLINE = f"""
 SELECT * EXCLUDE (all_events), {_REVENUE_TEXT}, all_events
 FROM (

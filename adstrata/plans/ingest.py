@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.jobs.ingest import start_ingest
+from adstrata.jobs.publish import publish_table
 from adstrata.operators.windows import DEFAULT, LOW_LATENCY, PRODUCTION, flatten_window
 from adstrata.plans import tables
 from adstrata.sources.layers import read_silver
-from adstrata.streaming.runner import catch_up
+from adstrata.sources.topics import FolderTopic
+from adstrata.streaming.silver import start_silver
 
 
 def silver_stream_local(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,23 +84,42 @@ def stream_future_guard(
     return flatten_window(_with_wire_user(read_silver(spark, silver)))
 
 
-def silver_stream_live(spark: SparkSession, data_dir: str, waves: int = 4) -> DataFrame:
+def silver_stream_live(spark: SparkSession, data_dir: str, waves: int = 12) -> DataFrame:
     """The default job running without end, while the topic's messages arrive in waves.
 
     One query stays up through all waves, so windows close as it goes and stragglers are dropped.
-    It is stopped from outside once the recording is used up.
+    Future-dated messages are quarantined, since one of them would make all later waves late. The
+    job is stopped from outside once the recording is used up.
     """
     replay = tables.replay_topic(spark, data_dir)
-    topic, silver = replay.topic(replay.inbox), replay.path("silver")
-    query = start_ingest(spark, topic, silver, DEFAULT, replay.options(drain=False))
-    try:
-        for _ in replay.deliveries("broker_time", *replay.even_stops("broker_time", waves)):
-            catch_up(query)
-    finally:
-        query.stop()
+    topic, options = replay.topic(replay.inbox), replay.options(drain=False)
+    silver, aside = replay.path("silver"), replay.path("quarantine")
+    query = start_ingest(spark, topic, silver, DEFAULT, options, quarantine_path=aside)
+    replay.play_live(query, "broker_time", waves)
     return _with_epoch_bounds(read_silver(spark, silver))
 
 
+def stream_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's own events, with their time as text in ``timestamp``, in silver by two routes.
+
+    On the ``direct`` route the rows themselves are streamed. On the ``published`` one they are
+    sent to a topic first, where a user beyond 32 bits becomes null.
+    """
+    replay = tables.replay_export(spark, data_dir)
+    topic, time = FolderTopic(replay.path("topic")), "timestamp"
+    direct, published = replay.path("direct"), replay.path("published")
+
+    arriving = replay.backlog().withColumnRenamed("time_text", time)
+    start_silver(arriving, direct, DEFAULT, replay.options("rows"), time=time).awaitTermination()
+    publish_table(replay.rows().withColumnRenamed("time_text", time), topic, time=time)
+    start_ingest(spark, topic, published, DEFAULT, replay.options("messages")).awaitTermination()
+
+    def route(name: str, silver: str) -> DataFrame:
+        return flatten_window(read_silver(spark, silver)).select(F.lit(name).alias("route"), "*")
+
+    return route("direct", direct).union(route("published", published))
+
+
 def _with_wire_user(silver: DataFrame) -> DataFrame:
     """Give ``user_id`` the 32 bits that it has on the wire, also when silver is empty."""
     return silver.withColumn("user_id", F.col("user_id").cast("int"))

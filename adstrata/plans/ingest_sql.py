@@ -1,6 +1,6 @@
 """The silver that the streaming job makes of the recorded topic, stated in DuckDB SQL."""
 
-from adstrata.plans.common_sql import DECODED, closed_windows, with_bounds
+from adstrata.plans.common_sql import DECODED, closed_windows, time_from_text, with_bounds
 
 _IN_EPOCH_SECONDS = """
 SELECT start_us // 1000000 AS window_start_s, end_us // 1000000 AS window_end_s,
@@ -27,3 +27,11 @@ _NOT_AHEAD = f"(SELECT * FROM {DECODED} WHERE us <= epoch_us(broker_time) + 6000
 GUARDED_SILVER = with_bounds(
     closed_windows(_NOT_AHEAD, 300, 600, first_run="broker_time < '2026-03-25 18:00:00Z'")
 )
+
+_EXPORTED = f"""(
+    SELECT user_id, value, epoch_us({time_from_text("time_text")}) AS us FROM backfill_events)"""
+_SENT = f"(SELECT try_cast(user_id AS INTEGER)::BIGINT AS user_id, value, us FROM {_EXPORTED})"
+
+SILVER_BY_ROUTE = f"""
+SELECT 'direct' AS route, * FROM ({with_bounds(closed_windows(_EXPORTED, 60, 60))})
+UNION ALL SELECT 'published', * FROM ({with_bounds(closed_windows(_SENT, 60, 60))})"""

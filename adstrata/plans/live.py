@@ -8,11 +8,12 @@ from adstrata import schemas
 from adstrata.operators.windows import DEFAULT, PRODUCTION, Windowing, flatten_window
 from adstrata.plans import tables
 from adstrata.plans.recovery import AFTER_THE_JAM
+from adstrata.schemas import BATCH_COLUMN
 from adstrata.sources.layers import read_silver
+from adstrata.sources.upserts import UpsertTable
 from adstrata.streaming import activity
 from adstrata.streaming.replay import run_of_batch
 from adstrata.streaming.silver import start_live_windows, start_silver
-from adstrata.streaming.sinks import BATCH_COLUMN
 
 
 def stream_dedup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +50,9 @@ def stream_window_upsert(
     replay = tables.replay_events(spark, data_dir)
     table, run_ends = replay.path("windows"), []
     for events in replay.deliveries("received_at", stop):
-        # A run is one batch over many days, so finer folders would spare no rewriting.
-        start_live_windows(events, table, PRODUCTION, replay.options(), "1 day").awaitTermination()
+        start_live_windows(events, table, PRODUCTION, replay.options()).awaitTermination()
         run_ends.append(replay.checkpoint().last_committed_batch())
-    stored = spark.read.schema(f"{schemas.SILVER}, {BATCH_COLUMN} bigint").parquet(table)
+    stored = UpsertTable.find(spark, table).read()
     last_run = run_of_batch(BATCH_COLUMN, run_ends).alias("last_run")
     return flatten_window(stored.select(*schemas.SILVER_COLUMNS, last_run))
 

@@ -42,7 +42,7 @@ SELECT f.key AS field,
        f.key IN ('user_id', 'value', 'timestamp') AS declared
 FROM {JSON_OBJECTS}, json_each(doc) AS f WHERE encode(doc) = payload GROUP BY ALL"""
 
-REPAIRED_EVENTS = rf"""
+_BOTH_READINGS = rf"""
 WITH strict AS {DECODED},
 fields AS (
     SELECT partition_id, msg_offset, lower(f.key) AS name,
@@ -66,7 +66,13 @@ lenient AS (
              ELSE try(round(t.text::DECIMAL(29, 12)
                  * if(t.text::DECIMAL(29, 12) >= 100000000000, 1000, 1000000))::BIGINT)
              END AS event_time_us
-    FROM picked)
+    FROM picked)"""
+
+LENIENTLY_DECODED = f"""({_BOTH_READINGS}
+    SELECT broker_time, user_id, value, event_time_us AS us
+    FROM topic_messages LEFT JOIN lenient USING (partition_id, msg_offset))"""
+
+REPAIRED_EVENTS = f"""{_BOTH_READINGS}
 SELECT lenient.* FROM lenient JOIN strict USING (partition_id, msg_offset)
 WHERE lenient.user_id IS DISTINCT FROM strict.user_id
    OR lenient.value IS DISTINCT FROM strict.value OR event_time_us IS DISTINCT FROM us"""

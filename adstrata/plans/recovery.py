@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +12,11 @@ from adstrata.operators.arrivals import reconcile
 from adstrata.operators.windows import DEFAULT, PRODUCTION, flatten_window
 from adstrata.plans import tables
 from adstrata.sources.layers import read_silver
+from adstrata.sources.ledger import Ledger
 from adstrata.streaming import handover
 from adstrata.streaming import silver as streams
-from adstrata.streaming.progress import recent_counts
-from adstrata.streaming.replay import Replay
+from adstrata.streaming.replay import Replay, run_of_batch
+from adstrata.streaming.side_outputs import start_silver_keeping_late, start_silver_with_ledger
 from adstrata.streaming.sinks import BatchReport
 
 # The end of a delivery jam in the recording, when many events are still on their way.
@@ -118,7 +117,8 @@ def silver_late_correction(
 ) -> DataFrame:
     """Streamed silver, compacted and then corrected by the events that came too late for it.
 
-    A late event's window is updated if it was stored, and inserted if not.
+    A late event's window is updated if it was stored, and inserted if not. Every closed window then
+    has the figures that a recomputation from all events gives.
     """
     replay = tables.replay_events(spark, data_dir)
     _run_keeping_late(replay, stop)
@@ -145,18 +145,22 @@ def stream_row_counts(spark: SparkSession, data_dir: str, stop: str = AFTER_THE_
     is many times the other.
     """
     replay = tables.replay_events(spark, data_dir)
-    options, log = replace(replay.options(), exact_counts=True), replay.path("batch-log")
-    for run_no, events in enumerate(replay.deliveries("received_at", stop), start=1):
-        query = streams.start_silver(events, replay.path("silver"), PRODUCTION, options)
+    silver, ledger, run_ends = replay.path("silver"), Ledger(spark, replay.path("ledger")), []
+    for events in replay.deliveries("received_at", stop):
+        query = start_silver_with_ledger(events, silver, ledger, PRODUCTION, replay.options())
         query.awaitTermination()
-        recent_counts(spark, query).withColumn("run_no", F.lit(run_no)).write.parquet(log, "append")
-    totals = (F.sum(name).alias(name) for name in ("input_rows", "output_rows", "output_events"))
-    return spark.read.parquet(log).groupBy("run_no").agg(*totals)
+        run_ends.append(replay.checkpoint().last_committed_batch())
+    runs = ledger.batches().groupBy(run_of_batch("batch_id", run_ends).alias("run_no"))
+    return runs.agg(
+        F.sum("rows_read").alias("input_rows"),
+        F.sum("rows_written").alias("output_rows"),
+        F.sum("events_written").alias("output_events"),
+    )
 
 
 def _run_keeping_late(replay: Replay, stop: str) -> DataFrame:
     silver, late = replay.path("silver"), replay.path("late")
     for events in replay.deliveries("received_at", stop):
-        query = streams.start_silver_keeping_late(events, silver, late, DEFAULT, replay.options())
+        query = start_silver_keeping_late(events, silver, late, DEFAULT, replay.options())
         query.awaitTermination()
     return replay.spark.read.schema(f"{schemas.EVENTS}, window {schemas.WINDOW}").parquet(late)

@@ -6,7 +6,6 @@ from adstrata.plans.common_sql import (
     closed_windows,
     gold,
     in_two_runs,
-    merged,
     watermark,
     windows,
     with_bounds,
@@ -49,11 +48,6 @@ SELECT batch.user_id, batch.total_events AS batch_events,
 FROM batch JOIN missing ON batch.user_id IS NOT DISTINCT FROM missing.user_id
 LEFT JOIN stream ON batch.user_id IS NOT DISTINCT FROM stream.user_id"""
 
-_STREAMED = with_bounds(closed_windows(TIMED_EVENTS, 60, 60, BEFORE_THE_STOP))
-_DROPPED = f"SELECT user_id, value, us FROM {_BOTH_RUNS} WHERE late"
-
-CORRECTED_SILVER = f"SELECT * EXCLUDE (action) FROM ({merged(f'({_STREAMED})', f'({_DROPPED})')})"
-
 OPEN_WINDOWS = with_bounds(
     f"(SELECT * FROM {windows(TIMED_EVENTS, 300)} WHERE end_us > {watermark(TIMED_EVENTS, 600)})"
 )

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adstrata.functions.times import utc_date
 from adstrata.jobs import maintenance
 from adstrata.jobs.retention import Retention
 from adstrata.jobs.upkeep import compact_new_files
@@ -83,7 +84,7 @@ def silver_incremental_compaction(
     data_dir: str,
     stops: Sequence[str] = ("2026-02-16 12:00", "2026-03-02 22:00"),
 ) -> DataFrame:
-    """Silver compacted while it grows, with each run rewriting only the days that gained rows.
+    """Silver compacted while it grows, with each run appending only the rows that are new.
 
     The job runs at every stop and at the end. Its table has the rows of one whole compaction.
     """
@@ -142,4 +143,5 @@ def _copy_by_day(spark: SparkSession, data_dir: str) -> PartitionedTable:
 
 def _with_day_first(silver: PartitionedTable) -> DataFrame:
     stored = flatten_window(silver.read())
-    return stored.select(DAY_COLUMN, "window_start", "window_end", *SILVER_COLUMNS[1:])
+    day = utc_date("window_start").alias(DAY_COLUMN)
+    return stored.select(day, "window_start", "window_end", *SILVER_COLUMNS[1:])

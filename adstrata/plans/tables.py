@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adstrata import schemas
 from adstrata.sources import files
-from adstrata.sources.parquet import spread, tasks_for_small_input
 from adstrata.streaming.replay import Replay
 
 # The recorded silver names its window column ``time_window``.
@@ -29,18 +28,6 @@ def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "topic_messages", schemas.MESSAGES)
 
 
-def events_to_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events, spread over the cores if they are too few to fill them."""
-    tasks = tasks_for_small_input(spark, table_path(data_dir, "ad_events"))
-    return spread(ad_events(spark, data_dir), tasks)
-
-
-def messages_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages, spread over the cores if they are too few to fill them."""
-    tasks = tasks_for_small_input(spark, table_path(data_dir, "topic_messages"))
-    return spread(topic_messages(spark, data_dir), tasks)
-
-
 def backfill_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported events that silver missed, with their time as text."""
     return _read(spark, data_dir, "backfill_events", schemas.EXPORTED_EVENTS)
@@ -69,6 +56,10 @@ def replay_topic(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(spark, table_path(data_dir, "topic_messages"), schemas.MESSAGES)
 
 
+def replay_export(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay(spark, table_path(data_dir, "backfill_events"), schemas.EXPORTED_EVENTS)
+
+
 def replay_silver(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(spark, table_path(data_dir, "silver_history"), _SILVER_HISTORY)
 

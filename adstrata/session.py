@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -28,11 +27,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def executor_memory(spark: SparkSession) -> int:
-    """The bytes of heap in a process that runs tasks. A size without a unit is in megabytes."""
-    in_one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
-    setting = "spark.driver.memory" if in_one_process else "spark.executor.memory"
-    amount, unit = re.match(r"\s*(\d+)([bkmgt]?)", spark.conf.get(setting, "1g").lower()).groups()
-    return int(amount) * 1024 ** "bkmgt".index(unit or "m")

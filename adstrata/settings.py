@@ -10,9 +10,12 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from adstrata.functions.times import duration_seconds, utc
 from adstrata.operators.windows import DEFAULT, Windowing
 from adstrata.sources.catalog import CatalogTable, table_name
+from adstrata.sources.ledger import Ledger
 from adstrata.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, Start, Topic
 from adstrata.streaming.runner import RunOptions
 
@@ -26,6 +29,7 @@ class Paths:
         late: Where it keeps the events that came too late for their window, if it is to.
         compacted: A table by day that the batch job brings up to date, late events included,
             and then reads instead of the stream's small files.
+        ledger: Where the jobs record every batch, if they are to.
         earlier_silver: The folders of retired streaming jobs, which gold still counts.
     """
 
@@ -35,6 +39,7 @@ class Paths:
     quarantine: str | None = None
     late: str | None = None
     compacted: str | None = None
+    ledger: str | None = None
     earlier_silver: Sequence[str] = ()
 
     def __post_init__(self) -> None:
@@ -107,8 +112,9 @@ class Settings:
     def __post_init__(self) -> None:
         if self.retention and not self.paths.compacted:
             raise ValueError("retention works on compacted silver: set paths.compacted")
-        if self.streaming.commit_log and (self.paths.quarantine or self.paths.late):
-            raise ValueError("streaming.commit_log rules out paths.quarantine and paths.late")
+        paths = self.paths
+        if self.streaming.commit_log and (paths.quarantine or paths.late or paths.ledger):
+            raise ValueError("streaming.commit_log rules out paths.quarantine, .late and .ledger")
 
     @property
     def windowing(self) -> Windowing:
@@ -119,6 +125,9 @@ class Settings:
         """Unless set, a new job skips the backlog of a broker and reads that of a folder."""
         return self.streaming.start or self.source.default_start
 
+    def ledger(self, spark: SparkSession) -> Ledger | None:
+        return Ledger(spark, self.paths.ledger) if self.paths.ledger else None
+
     @property
     def run_options(self) -> RunOptions:
         return RunOptions(

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.sources import files
-from adstrata.sources.parquet import write_counted
 from adstrata.sources.partitioned import PartitionedTable
+from adstrata.sources.replacing import replace_folder
 from adstrata.sources.scratch import materialize, scratch_folder
 
 
@@ -56,8 +56,8 @@ def create_scratch_database(spark: SparkSession) -> str:
 def replace_external_table(rows: DataFrame, database: str, table: str, path: str) -> int:
     """Make ``rows`` the content of an external Parquet table at ``path``; return their number.
 
-    The database and the table are created if missing. The rows are written once, through the
-    table, so that the name and the folder always give the same rows.
+    The database and the table are created if missing. The table is defined over the folder, so
+    both give the same rows, and keep the old ones if the write fails.
     """
     spark, name = rows.sparkSession, table_name(database, table)
     folder = files.qualified(spark, path)
@@ -67,7 +67,9 @@ def replace_external_table(rows: DataFrame, database: str, table: str, path: str
     else:
         files.make_folder(spark, folder)
         spark.catalog.createTable(name, folder, "parquet", rows.schema)
-    return write_counted(rows, lambda counted: counted.write.insertInto(name, overwrite=True))
+    written = replace_folder(rows, folder)
+    spark.catalog.refreshTable(name)
+    return written
 
 
 def register_partitioned(stored: PartitionedTable, table: str) -> None:

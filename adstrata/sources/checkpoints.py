@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -36,6 +37,10 @@ class Checkpoint:
             return None
         return json.loads(files.read_text(self.spark, note))
 
+    def identity(self) -> str:
+        """A name that tells this checkpoint from any other, since each counts batches from 0."""
+        return self.pin("id", lambda: uuid.uuid4().hex)
+
     def require(self, **settings: Any) -> None:
         """Note the settings that give the state its meaning; refuse other ones on a restart."""
         pinned = self.pin("settings", lambda: settings)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +65,25 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Give a new, unique path for the length of a block. Whatever is left there is removed."""
+    path = child(parent, f"draft-{uuid.uuid4().hex}")
+    system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another path on the same file system, which must be free."""
+    system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"could not rename {path} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -81,7 +102,7 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.tmp")
+    _, draft = _locate(spark, child(location.getParent().toString(), f".{uuid.uuid4().hex}.tmp"))
     stream = system.create(draft, False)
     try:
         stream.write(content)

@@ -3,30 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata import schemas
 from adstrata.functions.times import utc_date
 from adstrata.sources import files
-from adstrata.sources.parquet import (
-    COMMIT_LOG,
-    holds_output,
-    read_folder,
-    write_counted,
-    write_folder,
-)
+from adstrata.sources.parquet import COMMIT_LOG, holds_output, read_folder
 from adstrata.sources.partitioned import PartitionedTable
+from adstrata.sources.replacing import readable_folder
+from adstrata.sources.upserts import UpsertTable
 
 DAY_COLUMN = "window_date"
 
-# Silver by day also notes on each row which exports were merged into it, and to what effect.
-BACKFILLS_TYPE = "array<struct<export_id: string, action: string>>"
-SILVER_WITH_BACKFILLS = f"{schemas.SILVER}, backfills {BACKFILLS_TYPE}"
+# The folders of these two days also take all earlier and all later windows, so that senders with
+# broken clocks can't add folders without end.
+FIRST_DAY, LAST_DAY = date(1969, 12, 31), date(2100, 1, 1)
+
+# Silver by day has three more columns, for corrections. ``value_count`` is the number of values
+# behind the mean, if it is known. ``backfills`` says which exports were merged into the row, and to
+# what effect. ``originals`` has the figures that the stream had written for such a row.
+CORRECTABLE_SILVER = (
+    f"{schemas.SILVER}, value_count bigint, "
+    "backfills array<struct<export_id: string, action: string>>, "
+    "originals array<struct<avg_value: double, event_count: bigint>>"
+)
+CORRECTABLE_COLUMNS = (*schemas.SILVER_COLUMNS, "value_count", "backfills", "originals")
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -41,14 +48,14 @@ def read_silver(
     spark: SparkSession, *paths: str, columns: Sequence[str] = schemas.SILVER_COLUMNS
 ) -> DataFrame:
     """All rows of one or more silver folders, whichever job laid them out."""
-    folders = (read_folder(spark, path, schemas.SILVER) for path in paths)
+    folders = (_read_layer(spark, path, schemas.SILVER) for path in paths)
     return reduce(DataFrame.union, (rows.select(*columns) for rows in folders))
 
 
-def stream_silver(spark: SparkSession, path: str) -> DataFrame:
+def stream_silver(spark: SparkSession, path: str, schema: str = schemas.SILVER) -> DataFrame:
     """The rows of a silver folder as its files arrive, whichever job lays it out."""
     # Subfolders aren't read as columns, which would fail a stream that began before the first.
-    return spark.readStream.schema(schemas.SILVER).parquet(path, recursiveFileLookup=True)
+    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def stream_committed_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -64,22 +71,30 @@ def stream_committed_silver(spark: SparkSession, path: str) -> DataFrame:
 
 def silver_by_day(spark: SparkSession, path: str) -> PartitionedTable:
     """Silver in one folder per day, as compaction writes it and maintenance changes it."""
-    schema = f"{SILVER_WITH_BACKFILLS}, {DAY_COLUMN} date"
+    schema = f"{CORRECTABLE_SILVER}, {DAY_COLUMN} date"
     return PartitionedTable(spark, path, DAY_COLUMN, schema, sorted_by="window.start")
 
 
 def as_daily_rows(silver: DataFrame) -> DataFrame:
     """Silver rows as a table by day stores them: with their UTC day, and users of one width."""
-    return silver.withColumns(
-        {"user_id": F.col("user_id").cast("bigint"), DAY_COLUMN: utc_date("window.start")}
-    )
+    day = utc_date("window.start")
+    folder = F.when(day < FIRST_DAY, FIRST_DAY).when(day > LAST_DAY, LAST_DAY).otherwise(day)
+    return silver.withColumns({"user_id": F.col("user_id").cast("bigint"), DAY_COLUMN: folder})
+
+
+def streamed_figures() -> Column:
+    """The figures of the stream's rows that a row of silver by day stands for."""
+    own = F.array(F.struct("avg_value", "event_count"))
+    return F.when(F.isnull("backfills"), own).otherwise(F.col("originals"))
 
 
 def read_gold(spark: SparkSession, path: str | None = None, table: str | None = None) -> DataFrame:
     """Gold from a folder or from a catalog table."""
     if (path is None) == (table is None):
         raise ValueError("name either a gold path or a gold table")
-    gold = spark.table(table) if table else read_folder(spark, path, schemas.GOLD)
+    if table:
+        return spark.table(table).select(*schemas.GOLD_COLUMNS)
+    gold = _read_layer(spark, readable_folder(spark, path), schemas.GOLD)
     return gold.select(*schemas.GOLD_COLUMNS)
 
 
@@ -92,6 +107,6 @@ def require_gold_or_nothing(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} holds something other than gold and is not replaced") from error
 
 
-def write_gold(gold: DataFrame, path: str) -> int:
-    """Replace the gold folder and return the number of users in it."""
-    return write_counted(gold, lambda rows: write_folder(rows, path, "overwrite"))
+def _read_layer(spark: SparkSession, path: str, schema_if_empty: str) -> DataFrame:
+    upserted = UpsertTable.find(spark, path)
+    return upserted.read() if upserted else read_folder(spark, path, schema_if_empty)

@@ -46,22 +46,6 @@ def stream_folder(
     return reader.parquet(path)
 
 
-def tasks_for_small_input(spark: SparkSession, path: str) -> int | None:
-    """The tasks over which to spread an input that is a few splits of costly rows, else None.
-
-    Spark gives a task at least 4 MB of a file. A large input thus fills all cores by itself, and
-    a tiny one isn't worth a shuffle.
-    """
-    megabytes = files.size_in_bytes(spark, path) / (1 << 20)
-    cores = spark.sparkContext.defaultParallelism
-    return min(cores, round(4 * megabytes)) if 1 <= megabytes < 2 * cores else None
-
-
-def spread(rows: DataFrame, tasks: int | None) -> DataFrame:
-    """Deal the rows out evenly to ``tasks`` tasks, if that is given."""
-    return rows.repartition(tasks) if tasks else rows
-
-
 def holds_output(spark: SparkSession, path: str) -> bool:
     """Whether a folder has data files, or committed batches even if they were empty."""
     names = files.list_names(spark, path)
@@ -81,8 +65,9 @@ def write_folder(
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions that the rows fall in, and leave the others alone.
 
-    Spark stages the new files and swaps them in once every task has succeeded. A failed write
-    thus changes nothing, and the rows may come from the very partitions that they replace.
+    Spark stages the new files, so a failed task changes nothing and the rows may come from the
+    very partitions that they replace. Its commit then deletes each old partition and renames the
+    new one in. A crash between the two leaves that partition only in ``.spark-staging-*``.
     """
     write_folder(rows, path, "overwrite", column, partitionOverwriteMode="dynamic")
 

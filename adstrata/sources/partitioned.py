@@ -35,6 +35,10 @@ def seal_partitions(spark: SparkSession, path: str, names: Collection[str]) -> N
         files.create_text(spark, files.child(folder, name), "")
 
 
+def sealed_partitions(spark: SparkSession, path: str) -> set[str]:
+    return set(files.list_names(spark, files.child(path, _SEALED)))
+
+
 def clustered(rows: DataFrame, column: str) -> DataFrame:
     """Gather each partition's rows for writing; adaptive execution splits the large ones."""
     return rows.hint("rebalance", column)
@@ -58,9 +62,14 @@ class PartitionedTable:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows if partitions is None else rows.where(in_partitions(self.column, partitions))
 
+    def partitions(self) -> set[str]:
+        """The names of the stored partitions, from a listing of the folder."""
+        prefix, names = f"{self.column}=", files.list_names(self.spark, self.path)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
     def sealed(self) -> set[str]:
         """The partitions that must not be replaced; see :func:`seal_partitions`."""
-        return set(files.list_names(self.spark, files.child(self.path, _SEALED)))
+        return sealed_partitions(self.spark, self.path)
 
     def create(self, rows: DataFrame) -> None:
         """Write ``rows`` as a new table. A folder that already holds data is refused."""
@@ -87,15 +96,6 @@ class PartitionedTable:
         else:
             self.replace_partitions(rows)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows that have the keys of ``rows``, and add the rest.
-
-        The keys must be unique and determine a non-null partition. ``rows`` is read several times.
-        """
-        if touched := partition_names(rows, self.column):
-            unchanged = join_on(self.read(touched), rows.select(*keys), keys, "left_anti")
-            self.replace_partitions(unchanged.unionByName(rows))
-
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys aren't stored yet. No stored file is touched."""
         if touched := partition_names(rows, self.column):

@@ -18,7 +18,7 @@ from adstrata import schemas
 from adstrata.functions.times import instant, utc
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint
-from adstrata.sources.parquet import COMMIT_LOG, spread, stream_folder, write_counted, write_folder
+from adstrata.sources.parquet import COMMIT_LOG, stream_folder, write_counted, write_folder
 
 KAFKA_FORMAT = "kafka"
 
@@ -93,19 +93,16 @@ class FolderTopic:
 
     Attributes:
         files_per_batch: The most files that a stream reads in one batch.
-        tasks: Spread what is read over this many tasks. It costs a shuffle, which pays when the
-            files are too few to keep the cores busy with decoding.
     """
 
     default_start: ClassVar[Start] = EARLIEST
 
     path: str
     files_per_batch: int | None = None
-    tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages in the folder."""
-        return spread(self._stored(spark), self.tasks)
+        return spark.read.schema(schemas.MESSAGES).parquet(self.path)
 
     def read_stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         """The messages from ``start`` on.
@@ -115,7 +112,7 @@ class FolderTopic:
         """
         position = Checkpoint(spark, checkpoint).pin("start", lambda: self._position(spark, start))
         messages = stream_folder(spark, self.path, schemas.MESSAGES, self.files_per_batch)
-        return spread(messages.where(_is_from(position)) if position else messages, self.tasks)
+        return messages.where(_is_from(position)) if position else messages
 
     def send(self, messages: DataFrame) -> int:
         """Append a table of messages and return their number."""
@@ -128,13 +125,10 @@ class FolderTopic:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return _with_broker_time(messages).writeStream.format("parquet").option("path", self.path)
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.MESSAGES).parquet(self.path)
-
     def _position(self, spark: SparkSession, start: Start) -> dict | None:
         if start == EARLIEST:
             return None
-        messages = self._stored(spark).where(F.isnotnull("partition_id"))
+        messages = self.read(spark).where(F.isnotnull("partition_id"))
         if start == LATEST:
             moment, first_offset = datetime.now(UTC), F.max("msg_offset") + 1
         else:

@@ -86,9 +86,12 @@ def _append_by_batch(
 ) -> StreamingQuery:
     """Append each batch after a last step that Spark allows on tables only."""
     sinks.claim_folders(_checkpoint(stream, options), path)
-    return sinks.for_each_batch(
-        stream, lambda rows, batch_id: sinks.write_batch(finish(rows), path, batch_id), options
-    )
+
+    @sinks.reusing_batch
+    def write(rows: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(finish(rows), path, batch_id)
+
+    return sinks.for_each_batch(stream, write, options)
 
 
 def _checkpoint(stream: DataFrame, options: RunOptions) -> Checkpoint:

@@ -3,38 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.operators.rollup import roll_up
-from adstrata.sources import files
-from adstrata.sources.checkpoints import Checkpoint
-from adstrata.sources.partitioned import PartitionedTable
 from adstrata.streaming import sinks
 from adstrata.streaming.runner import RunOptions
 
-BUCKET_COLUMN = "user_bucket"
-
 
 def start_incremental_gold(
-    silver: DataFrame, gold_path: str, options: RunOptions, buckets: int = 8
+    silver: DataFrame, gold_path: str, options: RunOptions
 ) -> StreamingQuery:
-    """Upsert the users whom new silver rows concern; ``batch_id`` is the last batch that did.
+    """Upsert the users whom new silver rows concern, and write no others. See ``read_gold``.
 
     The running totals are stream state, so a batch writes whole figures and can safely be run
-    again. Gold is split into ``buckets`` by user, and those without a change aren't rewritten.
+    again.
 
     Stream ``silver`` from a folder with a commit log. Without one, a batch that its writer repeats
     comes under new file names and would be taken for new rows.
     """
-    Checkpoint(silver.sparkSession, options.checkpoint).require(gold_buckets=buckets)
-    files.make_folder(silver.sparkSession, gold_path)
-    bucket = F.pmod(F.xxhash64(F.col("user_id").cast("bigint")), F.lit(buckets))
-
-    @sinks.reusing_batch
-    def upsert(users: DataFrame, batch_id: int) -> None:
-        rows = sinks.with_batch_id(users, batch_id).withColumn(BUCKET_COLUMN, bucket)
-        gold = PartitionedTable(rows.sparkSession, gold_path, BUCKET_COLUMN, rows.schema)
-        gold.upsert(rows, ["user_id"])
-
-    return sinks.for_each_batch(roll_up(silver), upsert, options, "update")
+    return sinks.upsert_into(roll_up(silver), gold_path, ["user_id"], options)

@@ -54,8 +54,10 @@ def open_windows(checkpoint: Checkpoint) -> DataFrame:
     if settings["distinct"]:
         events = checkpoint.state(operator=1).select("key.*")
         return events.groupBy(*schemas.SILVER_KEY).agg(*silver_figures())
-    sums = F.col("value").cast("struct<total: double, valued: bigint, events: bigint>")
-    return checkpoint.state(operator=0).select(
+    state = checkpoint.state(operator=0)
+    parts = ["total double", "valued bigint", "events bigint", "value_count bigint"]
+    sums = F.col("value").cast(f"struct<{', '.join(parts[: len(state.schema['value'].dataType)])}>")
+    return state.select(
         "key.*",
         F.try_divide(sums["total"], sums["valued"]).alias("avg_value"),
         sums["events"].alias("event_count"),

@@ -1,13 +1,12 @@
-"""Row counts of a running job, observed as its batches go by."""
+"""Row counts for the log of a running job. For exact and lasting ones, give it a ledger."""
 
 from __future__ import annotations
 
 import logging
 import time
-from dataclasses import asdict, dataclass, fields
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -37,15 +36,6 @@ def count_input(events: DataFrame) -> DataFrame:
     return events.observe(_INPUT, F.count("*").alias("input_rows"))
 
 
-def count_input_beside(output: DataFrame, events: DataFrame) -> DataFrame:
-    """Count a stream's events exactly, in the last stage, where each task counts only once.
-
-    The events are read a second time for this, as a branch that adds no row to ``output``.
-    """
-    nothing = count_input(events.select()).where(F.lit(False))
-    return output.unionByName(nothing, allowMissingColumns=True)
-
-
 def count_output(silver: DataFrame) -> DataFrame:
     """Count a stream's silver rows and the events in them."""
     return silver.observe(
@@ -60,13 +50,6 @@ def batch_counts(progress: StreamingQueryProgress) -> BatchCounts:
     return BatchCounts(progress.batchId, progress.batchDuration, **counts)
 
 
-def recent_counts(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """A row for each batch of a short run. Spark keeps the last hundred; see :func:`follow`."""
-    columns = pa.schema({field.name: pa.int64() for field in fields(BatchCounts)})
-    batches = [asdict(batch_counts(progress)) for progress in query.recentProgress]
-    return spark.createDataFrame(pa.Table.from_pylist(batches, columns))
-
-
 def follow(query: StreamingQuery, log_every_seconds: float = 5.0) -> None:
     """Log the counts of every batch until the query ends. An interruption stops the query."""
     last_logged, active = -1, True

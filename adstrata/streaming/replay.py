@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.functions.times import instant
-from adstrata.session import executor_memory
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint
-from adstrata.sources.parquet import stream_folder, tasks_for_small_input, write_folder
+from adstrata.sources.parquet import stream_folder, write_folder
 from adstrata.sources.scratch import scratch_folder
 from adstrata.sources.topics import EARLIEST, FolderTopic
-from adstrata.streaming.runner import RunOptions
-
-# A backlog is one batch, so all its windows are in the state at once. These sizes, in bytes of
-# the recorded Parquet, decide how that state is held.
-_BYTES_PER_STATE_PARTITION = 64 << 20
-_LEAST_BYTES_PER_CORE = 1 << 20
-_ALWAYS_FITS_IN_MEMORY = 8 << 20
-# State on the heap is twice as fast as on disk, but takes some forty times the recorded bytes.
-# A backlog is kept there if that comes to no more than a tenth of one executor's heap.
-_HEAP_PER_RECORDED_BYTE = 400
+from adstrata.streaming.runner import RunOptions, catch_up
 
 
 def split_at(rows: DataFrame, time: str, *stops: datetime | str) -> Iterator[DataFrame]:
@@ -49,7 +39,6 @@ class Replay:
         self.recording = recording
         self.schema = schema
         self._folder = scratch_folder(spark)
-        self._bytes = files.size_in_bytes(spark, recording)
         self.inbox = self.path("inbox")
         files.make_folder(spark, self.inbox)
 
@@ -57,23 +46,12 @@ class Replay:
         return files.child(self._folder, name)
 
     def options(self, checkpoint: str = "checkpoint", drain: bool = True) -> RunOptions:
-        """Options for a job on this recording, with its state sized to match."""
-        cores = self.spark.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(self._bytes / _LEAST_BYTES_PER_CORE))
-        wanted = max(1, busy_cores, math.ceil(self._bytes / _BYTES_PER_STATE_PARTITION))
-        allowed = max(4 * cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        room = max(_ALWAYS_FITS_IN_MEMORY, executor_memory(self.spark) / _HEAP_PER_RECORDED_BYTE)
-        return RunOptions(
-            self.path(checkpoint),
-            drain=drain,
-            state_partitions=min(wanted, allowed),
-            state_on_disk=self._bytes > room,
-        )
+        """Options for a job on this recording. Its state is held as a deployment's is."""
+        return RunOptions(self.path(checkpoint), drain=drain)
 
     def topic(self, path: str | None = None) -> FolderTopic:
         """The recorded messages as a topic; or those in ``path``, such as the ``inbox``."""
-        tasks = tasks_for_small_input(self.spark, self.recording)
-        return FolderTopic(path or self.recording, tasks=tasks)
+        return FolderTopic(path or self.recording)
 
     def messages(self, path: str | None = None) -> DataFrame:
         """The stream of :meth:`topic`, from its beginning."""
@@ -102,8 +80,26 @@ class Replay:
     def deliveries(self, time: str, *stops: datetime | str) -> Iterator[DataFrame]:
         """Deliver the recording to ``inbox`` up to each stop in turn, and finally to its end.
 
-        After every delivery, this yields the stream of the inbox.
+        After every delivery, this yields the stream of the inbox. The recording is read only once.
         """
-        for part in split_at(self.rows(), time, *stops):
-            write_folder(part, self.inbox, "append")
+        parts = scratch_folder(self.spark)
+        due = (F.when(F.col(time) < instant(stop), number) for number, stop in enumerate(stops))
+        numbered = self.rows().withColumn("part", F.coalesce(*due, F.lit(len(stops))))
+        write_folder(numbered, parts, "append", "part")
+        for number in range(len(stops) + 1):
+            part = files.child(parts, f"part={number}")
+            names = files.list_names(self.spark, part)
+            for name in names:
+                delivered = files.child(self.inbox, f"{number}-{name}")
+                files.rename(self.spark, files.child(part, name), delivered)
+            if not names:
+                write_folder(self.rows().limit(0), self.inbox, "append")
             yield stream_folder(self.spark, self.inbox, self.schema)
+
+    def play_live(self, query: StreamingQuery, time: str, waves: int) -> None:
+        """Deliver the recording in even waves to a running query, and stop that afterwards."""
+        try:
+            for _ in self.deliveries(time, *self.even_stops(time, waves)):
+                catch_up(query)
+        finally:
+            query.stop()

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adstrata.session import session_settings
-from adstrata.sources import files
 from adstrata.sources.parquet import TIMES_AS_MICROS
 
 _STREAMING = "spark.sql.streaming"
@@ -27,8 +26,10 @@ _STATE_ON_DISK = {
     # Counting the state's rows takes a lookup for every write, a third of a large batch's time.
     f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# A mounted file system renames atomically anyway, and the default manager forks for each rename.
-_MOUNTED_CHECKPOINT = {
+
+# A session setting for checkpoints on a mounted file system. That renames atomically by itself,
+# while Spark's default manager starts a process for every rename there.
+MOUNTED_CHECKPOINTS = {
     f"{_STREAMING}.checkpointFileManagerClass": (
         f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -48,8 +49,6 @@ class RunOptions:
         state_partitions: Tasks that share the state. It is fixed by the first start, so size it
             for the peak. None takes ``spark.sql.shuffle.partitions``.
         state_on_disk: Keep the state in RocksDB, where it may outgrow the executors' memory.
-        exact_counts: Keep the reported input count exact when executors are lost, at the cost of
-            reading the source twice. What is written is exact either way.
     """
 
     checkpoint: str
@@ -57,7 +56,6 @@ class RunOptions:
     interval: str | None = None
     state_partitions: int | None = None
     state_on_disk: bool = True
-    exact_counts: bool = False
 
 
 def start_query(
@@ -75,8 +73,6 @@ def start_query(
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     if options.state_on_disk:
         settings |= _STATE_ON_DISK
-    if files.qualified(spark, options.checkpoint).startswith("file:"):
-        settings |= _MOUNTED_CHECKPOINT
     with _starting, session_settings(spark, settings):
         return writer.start()
 

@@ -6,44 +6,22 @@ once the watermark reaches its end, and events that come for it afterwards are d
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata import schemas
-from adstrata.functions.times import duration_seconds, period_number
-from adstrata.operators.windows import (
-    Windowing,
-    distinct_window_metrics,
-    timed_events,
-    window_metrics,
-)
+from adstrata.operators.windows import Windowing, distinct_window_metrics, window_metrics
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint, CheckpointMismatch
 from adstrata.sources.layers import DAY_COLUMN, as_daily_rows
 from adstrata.sources.partitioned import PartitionedTable
 from adstrata.streaming import sinks
-from adstrata.streaming.progress import count_input, count_input_beside, count_output
+from adstrata.streaming.progress import count_input, count_output
 from adstrata.streaming.runner import RunOptions
 
-PERIOD_COLUMN = "period_start_s"
-
-
-@dataclass(frozen=True)
-class SideOutput:
-    """Rows of a silver job's source that it stores in a folder of their own.
-
-    Attributes:
-        keep: Given a row as a struct and the id of its batch, the condition for storing it.
-    """
-
-    rows: DataFrame
-    path: str
-    keep: Callable[[Column, int], Column] | None = None
-
 
 def start_silver(
     events: DataFrame,
@@ -52,15 +30,16 @@ def start_silver(
     options: RunOptions,
     *,
     distinct: bool = False,
+    time: str = "event_time",
     by_day: bool = False,
 ) -> StreamingQuery:
     """Append closed windows to a folder exactly once; readers see committed batches only.
 
-    With ``distinct``, an event that is sent again counts once. With ``by_day``, each day gets a
-    subfolder, so that readers of a few days can skip the rest.
+    The column ``time`` holds timestamps or text. With ``distinct``, an event that is sent again
+    counts once. With ``by_day``, each day gets a subfolder, so that readers can skip other days.
     """
-    _checkpoint_for(events, windowing, options, distinct)
-    windows = _windows(events, windowing, options, distinct)
+    checked_checkpoint(events, windowing, options, distinct)
+    windows = silver_rows(events, windowing, distinct=distinct, time=time)
     if by_day:
         return sinks.append_to_folder(as_daily_rows(windows), silver_path, options, DAY_COLUMN)
     return sinks.append_to_folder(windows, silver_path, options)
@@ -73,83 +52,22 @@ def start_silver_by_batch(
     options: RunOptions,
     *,
     distinct: bool = False,
+    time: str = "event_time",
     on_batch: Callable[[sinks.BatchReport], None] | None = None,
 ) -> StreamingQuery:
     """Append each batch of closed windows as a subfolder, for readers without Spark's commit log.
 
     ``on_batch`` hears of each batch after it is stored and before it is recorded as done.
     """
-    sinks.claim_folders(_checkpoint_for(events, windowing, options, distinct), silver_path)
+    sinks.claim_folders(checked_checkpoint(events, windowing, options, distinct), silver_path)
 
     def write(windows: DataFrame, batch_id: int) -> None:
         report = sinks.write_batch(windows, silver_path, batch_id)
         if on_batch:
             on_batch(report)
 
-    return sinks.for_each_batch(_windows(events, windowing, options, distinct), write, options)
-
-
-def start_silver_with_side_outputs(
-    events: DataFrame,
-    silver_path: str,
-    windowing: Windowing,
-    options: RunOptions,
-    sides: Sequence[SideOutput],
-    *,
-    distinct: bool = False,
-) -> StreamingQuery:
-    """Write silver by batch, and other rows of the same source to folders on the side.
-
-    A query has one sink, so the side rows travel beside the windows, without a shuffle, until the
-    batch is written. All outputs thus share their batches and their checkpoint. Each side output
-    costs one more read of the source.
-    """
-    checkpoint = _checkpoint_for(events, windowing, options, distinct)
-    sinks.claim_folders(checkpoint, silver_path, *(side.path for side in sides))
-    packed = {f"side_{number}": side for number, side in enumerate(sides)}
-    together = _windows(events, windowing, options, distinct)
-    for name, side in packed.items():
-        rows = side.rows.select(F.struct("*").alias(name))
-        together = together.unionByName(rows, allowMissingColumns=True)
-
-    @sinks.reusing_batch
-    def split(rows: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(rows.where(F.isnotnull("window")).drop(*packed), silver_path, batch_id)
-        for name, side in packed.items():
-            own_rows = rows.where(F.isnotnull(name)).select(f"{name}.*")
-            sinks.write_batch(own_rows, side.path, batch_id)
-
-    def write(rows: DataFrame, batch_id: int) -> None:
-        for name, side in packed.items():
-            if side.keep:
-                rows = rows.where(F.isnull(name) | side.keep(F.col(name), batch_id))
-        split(rows, batch_id)
-
-    return sinks.for_each_batch(together, write, options)
-
-
-def late_events(
-    events: DataFrame, late_path: str, windowing: Windowing, options: RunOptions
-) -> SideOutput:
-    """The side output of every event that the job drops, with the ``window`` that it missed.
-
-    A batch drops events by the watermark of the batch before it. The late ones are picked by that
-    very watermark, so they and silver agree however the input is cut into batches.
-    """
-    checkpoint = Checkpoint(events.sparkSession, options.checkpoint)
-
-    def is_late(event: Column, batch_id: int) -> Column:
-        return event["window"]["end"] <= checkpoint.watermark(batch_id - 1)
-
-    return SideOutput(timed_events(events).select("*", windowing.window()), late_path, is_late)
-
-
-def start_silver_keeping_late(
-    events: DataFrame, silver_path: str, late_path: str, windowing: Windowing, options: RunOptions
-) -> StreamingQuery:
-    """Write silver, and to ``late_path`` the events that came too late for it."""
-    late = late_events(events, late_path, windowing, options)
-    return start_silver_with_side_outputs(events, silver_path, windowing, options, [late])
+    windows = silver_rows(events, windowing, distinct=distinct, time=time)
+    return sinks.for_each_batch(windows, write, options)
 
 
 def start_silver_filling_in(
@@ -160,8 +78,8 @@ def start_silver_filling_in(
     The table, not the checkpoint, decides what is new. After losing a checkpoint, the source can
     thus be read again from its start, and no stored window is changed or repeated.
     """
-    _checkpoint_for(events, windowing, options)
-    closed = _windows(events, windowing, options)
+    checked_checkpoint(events, windowing, options)
+    closed = silver_rows(events, windowing)
     windows = as_daily_rows(closed.withColumn("run_no", F.lit(run_no)))
     files.make_folder(events.sparkSession, silver_path)
 
@@ -174,49 +92,38 @@ def start_silver_filling_in(
 
 
 def start_live_windows(
-    events: DataFrame,
-    table_path: str,
-    windowing: Windowing,
-    options: RunOptions,
-    period: str = "1 hour",
+    events: DataFrame, table_path: str, windowing: Windowing, options: RunOptions
 ) -> StreamingQuery:
     """Keep a table of all windows current, open ones included, by upserting those that change.
 
-    A batch brings each changed window's whole figures, not an increment, so running it again
-    changes nothing. ``batch_id`` is the last batch that added an event to the row. The table has
-    a folder for each ``period`` of event time, and a batch rewrites only those that it changes.
+    A batch writes only the windows to which it added an event, each with its whole figures, so
+    running it again changes nothing. ``read_silver`` gives the latest row of each.
     """
-    seconds = duration_seconds(period)
-    _checkpoint_for(events, windowing, options, period_seconds=seconds)
-    files.make_folder(events.sparkSession, table_path)
-    period_start = period_number("window.start", seconds) * seconds
-
-    @sinks.reusing_batch
-    def upsert(windows: DataFrame, batch_id: int) -> None:
-        rows = sinks.with_batch_id(windows, batch_id).withColumn(PERIOD_COLUMN, period_start)
-        table = PartitionedTable(rows.sparkSession, table_path, PERIOD_COLUMN, rows.schema)
-        table.upsert(rows, schemas.SILVER_KEY)
+    checked_checkpoint(events, windowing, options)
+    windows = silver_rows(events, windowing)
+    return sinks.upsert_into(windows, table_path, schemas.SILVER_KEY, options)
 
-    return sinks.for_each_batch(_windows(events, windowing, options), upsert, options, "update")
 
-
-def _windows(
-    events: DataFrame, windowing: Windowing, options: RunOptions, distinct: bool = False
+def silver_rows(
+    events: DataFrame,
+    windowing: Windowing,
+    *,
+    distinct: bool = False,
+    time: str = "event_time",
+    count_values: bool = False,
 ) -> DataFrame:
     """The stream of silver rows, reporting its counts."""
     aggregate = distinct_window_metrics if distinct else window_metrics
-    events = events.select(*schemas.EVENT_COLUMNS)
-    if options.exact_counts:
-        return count_input_beside(count_output(aggregate(events, windowing)), events)
-    return count_output(aggregate(count_input(events), windowing))
+    events = count_input(events.select("user_id", "value", F.col(time).alias("event_time")))
+    return count_output(aggregate(events, windowing, count_values=count_values))
 
 
-def _checkpoint_for(
+def checked_checkpoint(
     events: DataFrame,
     windowing: Windowing,
     options: RunOptions,
     distinct: bool = False,
-    **layout: int,
+    **state_layout: bool,
 ) -> Checkpoint:
     """The job's checkpoint, checked. Spark itself would go on with windows of another size."""
     checkpoint = Checkpoint(events.sparkSession, options.checkpoint)
@@ -226,6 +133,6 @@ def _checkpoint_for(
         window_seconds=windowing.size_seconds,
         slide_seconds=windowing.slide_seconds,
         distinct=distinct,
-        **layout,
+        **state_layout,
     )
     return checkpoint

@@ -4,23 +4,23 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adstrata.schemas import BATCH_COLUMN
 from adstrata.session import session_settings
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint, CheckpointMismatch
 from adstrata.sources.parquet import holds_output, replace_partitions, write_counted
+from adstrata.sources.upserts import UpsertTable
 from adstrata.streaming.runner import RunOptions, start_query
 
 log = logging.getLogger(__name__)
 
-BATCH_COLUMN = "batch_id"
-
 BatchAction = Callable[[DataFrame, int], object]
 
 
@@ -59,6 +59,24 @@ def for_each_batch(
     return start_query(rows.sparkSession, writer, options)
 
 
+def upsert_into(
+    rows: DataFrame, path: str, keys: Sequence[str], options: RunOptions, fold_every: int = 24
+) -> StreamingQuery:
+    """Keep an ``UpsertTable`` current with the rows of an aggregate that each batch changes.
+
+    After every ``fold_every`` batches, the table gets the chance to fold its changes.
+    """
+    table = UpsertTable.create(path, rows, keys)
+    claim_folders(Checkpoint(rows.sparkSession, options.checkpoint), table.changes_path)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed, batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            table.fold()
+
+    return for_each_batch(rows, upsert, options, "update")
+
+
 def reusing_batch(action: BatchAction) -> BatchAction:
     """Let an action read its batch several times without computing it again."""
 
@@ -72,10 +90,6 @@ def reusing_batch(action: BatchAction) -> BatchAction:
     return run
 
 
-def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-
-
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> BatchReport:
     """Store rows as the subfolder of their batch.
 
@@ -83,7 +97,7 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> BatchReport:
     """
     began = time.monotonic()
     written = write_counted(
-        with_batch_id(rows, batch_id),
+        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")),
         lambda batch: replace_partitions(batch, path, BATCH_COLUMN),
     )
     report = BatchReport(batch_id, path, written, time.monotonic() - began)

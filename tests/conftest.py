@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from adstrata.streaming.runner import MOUNTED_CHECKPOINTS
 from tests import awkward
 from tests.building import Feed
 
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=MOUNTED_CHECKPOINTS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -31,16 +33,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def recording(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def recorded_dir():
     """The smallest recording."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return recording("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
     """A recording with enough users to judge estimates and models by."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return recording("sf0.01")
 
 
 @pytest.fixture(scope="session")

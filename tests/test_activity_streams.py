@@ -1,8 +1,13 @@
 """State that has to last from one run to the next: visits, bursts, hours and running gold."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from adstrata import schemas
+from adstrata.operators.activity import unusual_values, usual_values
+from adstrata.session import session_settings
 from adstrata.sources.checkpoints import CheckpointMismatch
 from adstrata.sources.layers import read_gold
 from adstrata.streaming import activity
@@ -81,23 +86,43 @@ def test_value_alerts_are_not_repeated_by_a_replay(spark, feed):
     assert_rows(alerts, [(1, 50.0, None, at("10:00"), 2.0, 25.0)])
 
 
-def test_incremental_gold_touches_only_changed_buckets_and_survives_a_replay(spark, feed):
-    def run(**more):
+def test_alert_batches_leave_no_checkpoints_and_never_shuffle_gold(spark, feed, capsys):
+    gold = spark.range(20_000).selectExpr("id user_id", "2D total_revenue", "1L total_events")
+    usual, folder = usual_values(gold), Path(spark.sparkContext.getCheckpointDir().split(":")[-1])
+    for user in range(10):
+        feed.add(event("10:00", user, 50.0), event("10:00", user, 5.0))
+    before = set(folder.glob("rdd-*"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job = (feed.stream(files_per_batch=1), feed.path("out"), feed.options())
+        activity.start_value_alerts(*job, gold).awaitTermination()
+        unusual_values(spark.read.parquet(feed.inbox), usual, 10).explain()
+    assert spark.read.parquet(feed.path("out")).count() == 10
+    assert len(set(folder.glob("rdd-*")) - before) == 1, "only the copy of gold at the start"
+    above_gold = capsys.readouterr().out.split("InMemoryTableScan")[0].split("FileScan")[-1]
+    assert "Exchange" not in above_gold
+
+
+def test_incremental_gold_writes_only_changed_users_and_survives_a_replay(spark, feed):
+    def run():
         silver = feed.stream(schemas.SILVER)
-        query = start_incremental_gold(silver, feed.path("gold"), feed.options(), **more)
+        query = start_incremental_gold(silver, feed.path("gold"), feed.options())
         query.awaitTermination()
         return sum(progress.numInputRows for progress in query.recentProgress)
 
-    feed.add(*((window("10:00"), user, 10.0, 2) for user in (None, *range(20))), schema=SILVER)
+    users, changed = [None, *range(1999)], [None, *range(19)]
+    feed.add(*((window("10:00"), user, 10.0, 2) for user in users), schema=SILVER)
     run()
     files_before = data_files(feed.path("gold"))
-    feed.add((window("10:01"), None, 30.0, 5), schema=SILVER)
-    assert run() == 1
+    feed.add(*((window("10:01"), user, 30.0, 5) for user in changed), schema=SILVER)
+    assert run() == 20
     feed.forget_last_commit()
-    assert run() == 1
-
-    others = [(user, 10.0, 2) for user in range(20)]
-    assert_rows(read_gold(spark, feed.path("gold")), [(None, 20.0, 7), *others])
-    assert len(files_before.items() - data_files(feed.path("gold")).items()) == 1
+    assert run() == 20
+
+    expected = [(user, 20.0, 7) if user in changed else (user, 10.0, 2) for user in users]
+    assert_rows(read_gold(spark, feed.path("gold")), expected)
+    files_after = data_files(feed.path("gold"))
+    assert files_before.items() < files_after.items()
+    added = (Path(feed.path("gold"), name) for name in files_after.keys() - files_before.keys())
+    assert sum(pq.read_metadata(file).num_rows for file in added) == 20
     with pytest.raises(CheckpointMismatch):
-        run(buckets=3)
+        start_incremental_gold(feed.stream(schemas.SILVER), feed.path("gold"), feed.options("new"))

@@ -59,6 +59,7 @@ def topic(spark, tmp_path, monkeypatch):
             return self.records(datasource.DataSourceReader, "subscribe")
 
         def streamReader(self, schema):
+            Path(tmp_path, "start").write_text(self.options["startingOffsets"])
             return self.records(datasource.DataSourceStreamReader, "subscribe")
 
         def writer(self, schema, overwrite):
@@ -93,6 +94,7 @@ def test_published_events_come_back_as_silver(spark, feed, topic):
     finally:
         query.stop()
     assert_rows(read_silver(spark, feed.path("silver")), [(window("10:00"), 1, 15.0, 2)])
+    assert (feed.folder / "start").read_text() == "latest"
 
 
 def test_kafka_options():

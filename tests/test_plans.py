@@ -37,12 +37,13 @@ PLANS = [
     (ingest.silver_stream_restart, ingest_sql.RESTARTED_SILVER),
     (ingest.stream_start_at_latest, ingest_sql.SILVER_WITHOUT_BACKLOG),
     (ingest.stream_future_guard, ingest_sql.GUARDED_SILVER),
+    (ingest.stream_named_columns, ingest_sql.SILVER_BY_ROUTE),
     (recovery.stream_replayed_batch, recovery_sql.UNDISTURBED_SILVER),
     (recovery.stream_lost_checkpoint, recovery_sql.REFILLED_SILVER),
     (recovery.silver_window_change, recovery_sql.SILVER_ACROSS_CUTOVER),
     (recovery.stream_late_rows, recovery_sql.LATE_EVENTS),
     (recovery.stream_batch_reconcile, recovery_sql.RECONCILIATION),
-    (recovery.silver_late_correction, recovery_sql.CORRECTED_SILVER),
+    (recovery.silver_late_correction, recovery_sql.UNDISTURBED_SILVER),
     (recovery.stream_open_windows, recovery_sql.OPEN_WINDOWS),
     (recovery.stream_row_counts, recovery_sql.ROW_COUNTS_BY_RUN),
     (live.stream_dedup_windows, live_sql.DISTINCT_SILVER),
@@ -71,6 +72,8 @@ PLANS = [
     (gold.gold_upsert, gold_sql.MERGED_GOLD),
     (gold.topic_to_gold, gold_sql.GOLD_OF_TOPIC),
     (gold.events_to_headline, gold_sql.HEADLINE_OF_EVENTS),
+    (gold.job_lifetime_totals, gold_sql.TOTALS_BY_ROUND),
+    (gold.gold_restatement, gold_sql.RESTATED_GOLD),
     (gold.dashboard_report, gold_sql.RANKING_WITH_HEADLINE),
     (gold.report_headline, gold_sql.HEADLINE),
     (gold.revenue_series, gold_sql.REVENUE_SERIES),

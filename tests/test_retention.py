@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from adstrata.jobs.retention import Retention
 from adstrata.schemas import SILVER_COLUMNS
+from adstrata.session import session_settings
 from adstrata.sources import catalog
 from adstrata.sources.layers import DAY_COLUMN, as_daily_rows
 from tests.building import NAN, SILVER, data_files, frame, window
@@ -74,3 +77,23 @@ def test_a_row_added_to_an_expired_day_still_counts(spark, retention):
     assert_rows(retention.gold().where("user_id = 3"), [(3, 6.0, 1, 0, 1)])
     retention.expire("2026-01-02")
     assert_rows(retention.gold().where("user_id = 3"), [(3, 6.0, 1, 1, 0)])
+
+
+def test_only_sealed_days_are_joined_to_the_list_of_files(spark, retention):
+    retention.expire("2026-01-02")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, plain | {"spark.sql.maxMetadataStringLength": "999"}):
+        plan = retention.gold()._jdf.queryExecution().executedPlan().toString()
+    unjoined, joined = plan.split("LeftAnti")
+    assert "> 2026-01-01" in unjoined and "> 2026-01-01" not in joined
+    assert "<= 2026-01-01" in joined
+
+
+def test_files_that_have_left_storage_leave_the_list(spark, retention):
+    retention.expire("2026-01-02")
+    folder = catalog.location(spark, retention.silver_table).removeprefix("file:")
+    assert not Path(folder, "window_date=2026-01-01").exists()
+    retention.expire("2026-01-03")
+    [listed] = spark.read.parquet(f"{retention.summary_path}/version-2/sources").collect()
+    assert "2026-01-02" in listed.source_file
+    assert_rows(totals(retention), GOLD)

@@ -2,7 +2,6 @@ from unittest.mock import Mock
 
 import pytest
 
-from adstrata.session import executor_memory
 from adstrata.sources import files
 from adstrata.sources.scratch import materialize, scratch_folder, shared_folder
 
@@ -43,13 +42,3 @@ def test_a_note_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.create_text(spark, note, "spät")
     assert files.read_text(spark, note) == "früh"
-
-
-@pytest.mark.parametrize(
-    ("master", "size", "expected"),
-    [("local[8]", "2g", 8 << 30), ("yarn", "2GB", 2 << 30), ("yarn", "1536", 1536 << 20)],
-)
-def test_tasks_have_the_memory_of_the_process_that_runs_them(master, size, expected):
-    session = Mock(conf={"spark.driver.memory": "8g", "spark.executor.memory": size})
-    session.sparkContext.master = master
-    assert executor_memory(session) == expected

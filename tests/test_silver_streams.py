@@ -8,12 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from adstrata.operators.windows import DEFAULT, PRODUCTION, Windowing
+from adstrata.session import session_settings
 from adstrata.sources.checkpoints import Checkpoint, CheckpointMismatch
 from adstrata.sources.layers import read_silver
+from adstrata.sources.ledger import Ledger
 from adstrata.streaming import handover
 from adstrata.streaming import silver as streams
-from adstrata.streaming.progress import recent_counts
-from adstrata.streaming.runner import catch_up
+from adstrata.streaming.progress import batch_counts
+from adstrata.streaming.runner import MOUNTED_CHECKPOINTS, catch_up
+from adstrata.streaming.side_outputs import start_silver_keeping_late, start_silver_with_ledger
 from tests.building import at, data_files, event, window
 from tests.comparing import assert_rows
 
@@ -51,6 +54,15 @@ def test_restarts_keep_the_watermark_and_the_open_windows(feed, start, on_disk):
         assert_rows(stored(feed), silver)
 
 
+def test_a_job_resumes_under_the_checkpoint_manager_of_a_cluster(spark, feed):
+    [(setting, mounted)] = MOUNTED_CHECKPOINTS.items()
+    with session_settings(spark, {setting: mounted.replace("FileSystem", "FileContext")}):
+        for events in TIMELINE[:2]:
+            feed.add(*events)
+            drain(feed, options=feed.options(state_on_disk=True))
+    assert_rows(stored(feed), [FIRST])
+
+
 def test_an_endless_query_closes_windows_as_it_goes(feed):
     options = feed.options(drain=False, interval="100 milliseconds")
     query = streams.start_silver(feed.stream(), feed.path("silver"), DEFAULT, options)
@@ -68,11 +80,26 @@ def test_an_event_behind_the_watermark_counts_while_its_window_is_open(feed):
     feed.add(event("10:02:30", 1))
     drain(feed)
     feed.add(event("10:01:10", 2, 5.0), event("10:00:59", 2), event(None, 2), event("10:04", 3))
-    counts = recent_counts(feed.spark, drain(feed)).drop("milliseconds")
+    batches = map(batch_counts, drain(feed).recentProgress)
+    counts = [(b.batch_id, b.input_rows, b.output_rows, b.output_events) for b in batches]
     assert_rows(stored(feed), [(window("10:01"), 2, 5.0, 1), (window("10:02"), 1, 1.0, 1)])
     assert_rows(counts, [(2, 4, 0, 0), (3, 0, 2, 2)])
 
 
+def test_the_ledger_outlasts_the_progress_buffer_and_counts_a_replayed_batch_once(spark, feed):
+    ledger = Ledger(spark, feed.path("ledger"))
+    for events in TIMELINE:
+        feed.add(*events, event(None))
+    with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        for _ in range(2):
+            job = (feed.stream(files_per_batch=1), feed.path("silver"), ledger, DEFAULT)
+            start_silver_with_ledger(*job, feed.options()).awaitTermination()
+            feed.forget_last_commit()
+    [totals] = ledger.totals().collect()
+    assert totals[:4] == ("silver", 6, 12, stored(feed).count())
+    assert 0 < totals.seconds_p50 <= totals.seconds_max < totals.seconds
+
+
 def test_silver_can_be_written_by_day(feed):
     feed.add(*TIMELINE[0], *TIMELINE[1])
     drain(feed, by_day=True)
@@ -131,7 +158,7 @@ def test_every_event_is_stored_late_or_open_however_it_is_batched(spark, feed, f
         seconds = [60 * minute - chance.randrange(600) for _ in range(20)]
         feed.add(*(event(at("10:00") + timedelta(seconds=s), next(users)) for s in seconds))
     events, options = feed.stream(files_per_batch=files_per_batch), feed.options()
-    streams.start_silver_keeping_late(
+    start_silver_keeping_late(
         events, feed.path("silver"), feed.path("late"), DEFAULT, options
     ).awaitTermination()
 
@@ -161,11 +188,10 @@ def test_filling_in_adds_old_windows_but_changes_no_stored_one(feed):
     assert files_before.items() < data_files(feed.path("silver")).items()
 
 
-def test_the_live_table_rewrites_only_changed_hours_and_survives_a_replay(feed):
+def test_the_live_table_rewrites_nothing_and_survives_a_replay(feed):
     feed.add(event("2025-12-31 10:00", 1, 5.0), event("10:00:40", None, 10.0))
     drain(feed, streams.start_live_windows)
-    old_hour = feed.path(f"silver/period_start_s={at('2025-12-31 10:00').timestamp():.0f}")
-    old_files = data_files(old_hour)
+    old_files = data_files(feed.path("silver"))
     feed.add(event("10:00:10", None, 20.0))
     drain(feed, streams.start_live_windows)
     feed.forget_last_commit()
@@ -173,7 +199,7 @@ def test_the_live_table_rewrites_only_changed_hours_and_survives_a_replay(feed):
     assert_rows(
         stored(feed), [(window("2025-12-31 10:00"), 1, 5.0, 1), (window("10:00"), None, 15.0, 2)]
     )
-    assert old_files and data_files(old_hour) == old_files
+    assert old_files and old_files.items() < data_files(feed.path("silver")).items()
 
 
 def test_retiring_writes_the_open_windows_once_and_ends_the_job(spark, feed):

@@ -1,6 +1,8 @@
 """Folder topics and the jobs that read them."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from adstrata import schemas
 from adstrata.jobs.ingest import start_ingest
@@ -8,12 +10,14 @@ from adstrata.jobs.maintenance import compact_silver
 from adstrata.jobs.publish import publish_stream, publish_table
 from adstrata.operators.codec import decode_messages
 from adstrata.operators.windows import DEFAULT
-from adstrata.plans import ingest
+from adstrata.plans import ingest, tables
 from adstrata.sources.layers import read_silver
+from adstrata.sources.ledger import Ledger
 from adstrata.sources.topics import EARLIEST, LATEST, FolderTopic
+from adstrata.streaming.handover import open_windows
 from adstrata.streaming.messages import start_archive, start_validation
 from adstrata.streaming.progress import batch_counts
-from adstrata.streaming.silver import start_silver_filling_in
+from adstrata.streaming.silver import start_silver, start_silver_filling_in
 from tests.building import EVENTS, MESSAGES, at, event, frame, message, payload, window
 from tests.comparing import assert_rows
 
@@ -107,11 +111,49 @@ def test_the_live_job_drops_a_straggler_that_a_backlog_would_count(spark, tmp_pa
     rows = [message(payload(sent), n, came) for n, (sent, came) in enumerate(sent_and_arrived)]
     frame(spark, MESSAGES, rows).write.parquet(str(tmp_path / "topic_messages.parquet"))
 
-    def counts(plan):
-        return [row.event_count for row in sorted(plan(spark, str(tmp_path)).collect())]
+    def counts(plan, **more):
+        return [row.event_count for row in sorted(plan(spark, str(tmp_path), **more).collect())]
 
     assert counts(ingest.silver_stream_local) == [2, 2]
-    assert counts(ingest.silver_stream_live) == [1, 2]
+    assert counts(ingest.silver_stream_live, waves=4) == [1, 2]
+
+
+def test_over_many_waves_each_message_is_read_once_and_accounted_for(spark, recorded_dir):
+    replay = tables.replay_topic(spark, recorded_dir)
+    silver, late, aside, records = map(replay.path, ("silver", "late", "quarantine", "ledger"))
+    job = (spark, replay.topic(replay.inbox), silver, DEFAULT, replay.options(drain=False))
+    query = start_ingest(*job, quarantine_path=aside, late_path=late, ledger=Ledger(spark, records))
+    replay.play_live(query, "broker_time", waves=12)
+
+    def events_in(windows):
+        return windows.select(F.sum("event_count")).first()[0]
+
+    messages = replay.rows().count()
+    stored, *others = (
+        events_in(read_silver(spark, silver)),
+        events_in(open_windows(replay.checkpoint())),
+        spark.read.parquet(late).count(),
+        spark.read.parquet(aside).count(),
+        decode_messages(replay.rows()).where("event_time is null").count(),
+    )
+    assert stored + sum(others) == messages and all(others) and stored > 0.9 * messages
+    assert sum(progress.numInputRows for progress in query.recentProgress) == messages
+    assert Ledger(spark, records).totals().first().rows_read == messages
+
+
+@pytest.mark.parametrize("kind", [pa.string(), pa.timestamp("us", "UTC")])
+def test_a_time_column_of_another_name_reaches_silver_directly_and_by_topic(spark, feed, kind):
+    times = ["2026-01-01T10:00:00", "2026-01-01T10:00:30", "2026-01-01T10:05:00"]
+    rows = zip([1, 1, 2], [10.0, 20.0, 1.0], times if kind == pa.string() else map(at, times))
+    columns = pa.schema({"user_id": pa.int64(), "value": pa.float64(), "timestamp": kind})
+    feed.add(*rows, schema=columns)
+    events, topic = feed.stream(spark.read.parquet(feed.inbox).schema), FolderTopic(feed.path("t"))
+    direct, published = feed.path("direct"), feed.path("published")
+
+    start_silver(events, direct, DEFAULT, feed.options("a"), time="timestamp").awaitTermination()
+    publish_stream(events, topic, feed.options("b"), time="timestamp").awaitTermination()
+    start_ingest(spark, topic, published, DEFAULT, feed.options("c")).awaitTermination()
+    assert_rows(read_silver(spark, direct, published), [(window("10:00"), 1, 15.0, 2)] * 2)
 
 
 def test_a_dump_with_a_folder_per_partition_keeps_its_partitions(spark, feed):
