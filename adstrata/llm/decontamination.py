@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.llm.batches import chunk_bounds, lists, ranges, text_or_empty
+from adstrata.llm.batches import chunk_bounds, lists, text_or_empty
 from adstrata.llm.frames import laid_end_to_end, stored, unused_name, with_fields
 from adstrata.llm.spans import replace_spans
 from adstrata.llm.words import NON_ALPHANUMERIC, Words

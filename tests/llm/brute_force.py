@@ -89,7 +89,8 @@ def url_verdicts(pages):
             for domain, prefix, verdict in rules
             if (host == domain or host.endswith("." + domain)) and path.startswith(prefix)
         ]
-        yield page_id, host, path, *max(fits, key=lambda f: len(f[0]), default=(None, "allow")), None
+        rule, verdict = max(fits, key=lambda fit: len(fit[0]), default=(None, "allow"))
+        yield page_id, host, path, rule, verdict, None
 
 
 def benchmark_overlap(docs, items, size=10):
@@ -195,4 +196,5 @@ def unigram_scores(docs):
     total = counts.total()
     for doc_id, own in tokens.items():
         score = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
-        yield doc_id, held_out[doc_id], len(own), sum(token in counts for token in own), total, score
+        known = sum(token in counts for token in own)
+        yield doc_id, held_out[doc_id], len(own), known, total, score

@@ -1,5 +1,7 @@
 """The pipeline, with each stage checked against brute force on its own input."""
 
+import numpy as np
+
 import corpus_pipeline
 from adstrata.llm import tables
 from adstrata.llm.frames import stored
@@ -31,8 +33,11 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, recorded_dir):
     )
 
 
-def test_the_whole_run_on_odd_rows(spark, odd_corpus):
-    packed = {piece.doc_id for piece in corpus_pipeline.run(spark, odd_corpus.folder).collect()}
-    texts = [text for doc_id, text in odd_corpus.rows() if doc_id in packed]
-    assert len(texts) == len(set(texts)) == 8
-    assert all(len(text.split()) >= 20 for text in texts)
+def test_the_script_turns_odd_rows_into_whole_sequences(spark, odd_corpus, tmp_path):
+    corpus_pipeline.main([odd_corpus.folder, f"{tmp_path}/sequences"])
+    *whole, last = sequences = sorted(spark.read.parquet(f"{tmp_path}/sequences").collect())
+    assert {(row.n_tokens, len(row.ids)) for row in whole} == {(2048, 4 * 2048)}
+    ids = np.frombuffer(b"".join(row.ids for row in sequences), "<u4")
+    assert ids[2048 * len(whole) + last.n_tokens - 1] == 1
+    # Ten texts are junk, two are near duplicates and one has a benchmark passage.
+    assert (ids == 1).sum() == len(odd_corpus.rows()) - 10 - 2 - 1
