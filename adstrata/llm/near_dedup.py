@@ -3,9 +3,10 @@
 1. Every text is sketched. Documents with equal shingle sets are merged into one representative.
 2. Representatives that share a band with another are candidates. They are sorted so that those of
    one bucket lie together, and cut into blocks of bounded size.
-3. Each block is linked within itself and, through a small overlap, to its neighbour. That settles
-   a group of close copies of any size at linear cost.
-4. Where a bucket still holds several components, just the blocks concerned meet in further tasks.
+3. Each block is linked within itself, and to the first members of some of its buckets. That
+   settles a group of close copies of any size at linear cost.
+4. The blocks are cut anew by component, which gathers the stragglers. Where a bucket still holds
+   several components, just the blocks concerned meet in further tasks.
 
 Pairs of documents exist only inside a task, which returns at most one link per document.
 """
@@ -60,11 +61,18 @@ def near_duplicate_groups(
         .drop("fingerprint")
     )
 
-    candidates = _candidates(texts, distinct_sets, similarity, block_shingles)
-    unlinked = candidates.withColumn("component", F.col("doc_id"))
-    nearby = connected_components(_links(_own_tiles(unlinked), similarity))
-    labelled = _with_component(candidates, nearby, "component")
-    further = _links(_open_tiles(labelled).join(labelled, "doc_id"), similarity)
+    candidates = _in_blocks(_candidates(distinct_sets, similarity), block_shingles)
+    wanted = possibly_among(texts, candidates, "doc_id")
+    own_texts = stored(wanted.join(candidates.hint("shuffle_hash"), "doc_id", "semi").distinct())
+
+    def links(tiles: DataFrame, placed: DataFrame) -> DataFrame:
+        routes = tiles.join(placed.select("doc_id", "block", "component"), "doc_id")
+        return _links(own_texts.join(routes.hint("shuffle_hash"), "doc_id"), similarity)
+
+    nearby = connected_components(links(_own_tiles(candidates), candidates))
+    earlier = candidates.drop("component").withColumnRenamed("block", "first_block")
+    regrouped = _in_blocks(_with_component(earlier, nearby, "component"), block_shingles)
+    further = links(_open_tiles(regrouped), regrouped)
     components = connected_components(nearby.unionByName(further).unionByName(copies))
 
     groups = _with_component(sketches.select("doc_id", "n_shingles"), components, "component_id")
@@ -91,12 +99,10 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _candidates(
-    texts: DataFrame, distinct_sets: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """The documents that share a bucket, with their ``text``, those ``buckets`` and a ``block``.
+def _candidates(distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that share a bucket, with those ``buckets``, each in a component of its own.
 
-    ``overlaps`` marks the first sixteenth of each block, and at least its first document.
+    ``anchor`` is the smallest id in any of these buckets, and ``nominee`` is that in a random one.
     """
     width = similarity.band_hashes
     buckets = [
@@ -107,72 +113,75 @@ def _candidates(
     members = distinct_sets.select("doc_id", "n_shingles", bucket)
     shared = stored(
         members.groupBy("bucket")
-        .agg(F.min("doc_id").alias("anchor"), F.count("*").alias("members"))
+        .agg(F.min("doc_id").alias("smallest"), F.count("*").alias("members"))
         .where("members > 1")
         .drop("members")
     )
-    sized = (
-        possibly_among(members, shared, "bucket")
-        .join(shared, "bucket")
+    return (
+        members.join(shared, "bucket")
         .groupBy("doc_id")
         .agg(
-            F.min("anchor").alias("anchor"),
+            F.col("doc_id").alias("component"),
+            F.max("n_shingles").alias("n_shingles"),
             F.collect_set("bucket").alias("buckets"),
-            (F.max("n_shingles") + block_shingles // 1000).alias("size"),
+            F.min("smallest").alias("anchor"),
+            F.min_by("smallest", F.xxhash64("doc_id", "bucket")).alias("nominee"),
         )
-        .withColumn("size", F.least("size", F.lit(block_shingles)))
     )
-    placed = laid_end_to_end(sized, "size", "anchor", "doc_id")
-    end = F.col("start") + F.col("size") - 1
-    in_blocks = placed.select(
-        "doc_id",
-        "buckets",
-        F.floor(end / block_shingles).alias("block"),
-        (end % block_shingles < F.greatest("size", F.lit(block_shingles // 16))).alias("overlaps"),
-    )
-    wanted = possibly_among(texts, placed, "doc_id")
-    return stored(wanted.join(in_blocks.hint("shuffle_hash"), "doc_id").distinct())
+
+
+def _in_blocks(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """Add ``block``, so that a family lies together, and within it each component."""
+    size = F.least(F.col("n_shingles") + block_shingles // 1000, F.lit(block_shingles))
+    order = ("anchor", "component", "doc_id")
+    placed = laid_end_to_end(candidates.withColumn("size", size), "size", *order)
+    block = F.floor(F.col("start") / block_shingles)
+    return placed.withColumn("block", block).drop("start", "size")
 
 
 def _own_tiles(candidates: DataFrame) -> DataFrame:
-    """Send each candidate to its own block's tile, and those that overlap to the one before."""
+    """One tile for each block, with the ids of its documents and of their nominees."""
+    doc_id = F.explode(F.array("doc_id", "nominee")).alias("doc_id")
     block = F.col("block")
-    tiles = F.when(F.col("overlaps"), F.array(block, block - 1)).otherwise(F.array(block))
-    return candidates.withColumn("low", F.explode(tiles)).withColumn("high", F.col("low"))
+    return candidates.select(block.alias("low"), block.alias("high"), doc_id).distinct()
 
 
-def _open_tiles(labelled: DataFrame) -> DataFrame:
+def _open_tiles(regrouped: DataFrame) -> DataFrame:
     """The pairs of blocks, ``low`` and ``high``, that may hide a link, with the ids concerned.
 
     A cell is what one block has of one bucket. Cells that lie wholly in the bucket's prevailing
-    component need not meet each other; every other cell meets all cells of its bucket.
+    component need not meet each other; every other cell meets all cells of its bucket. A bucket
+    that lay within one block the first time is done.
     """
     only = F.when(F.min("component") == F.max("component"), F.min("component"))
+    spread = [F.min("first").alias("first"), F.max("last").alias("last")]
+    first_block = F.col("first_block")
     cells = stored(
-        labelled.select("doc_id", "block", "component", F.explode("buckets").alias("bucket"))
+        regrouped.withColumns({"first": first_block, "last": first_block})
+        .withColumn("bucket", F.explode("buckets"))
         .groupBy("bucket", "block")
-        .agg(F.collect_set("doc_id").alias("ids"), only.alias("only"))
+        .agg(F.collect_set("doc_id").alias("ids"), only.alias("only"), *spread)
     )
-    prevailing = stored(
+    divided = stored(
         cells.groupBy("bucket", "only")
-        .agg(F.count("*").alias("cells"), F.count("only").alias("pure"))
+        .agg(F.count("*").alias("cells"), F.count("only").alias("pure"), *spread)
         .groupBy("bucket")
         .agg(
             F.max_by("only", F.struct("pure", "only")).alias("prevailing"),
-            (F.sum("cells") > F.greatest(F.max("pure"), F.lit(1))).alias("divided"),
+            ((F.sum("cells") > F.max("pure")) & (F.min("first") < F.max("last"))).alias("open"),
         )
-        .where("divided")
+        .where("open")
     )
     settled = F.coalesce(F.col("only") == F.col("prevailing"), F.lit(False))
     marked = stored(
-        cells.join(prevailing, "bucket").select("bucket", "block", "ids", settled.alias("settled"))
+        cells.join(divided, "bucket").select("bucket", "block", "ids", settled.alias("settled"))
     )
     this, other = marked.where("not settled").alias("this"), marked.alias("other")
     blocks = F.col("this.block"), F.col("other.block")
     ids = F.array_distinct(F.flatten(F.collect_list(F.concat("this.ids", "other.ids"))))
     return (
         this.join(other, "bucket")
-        .where("other.settled or this.block < other.block")
+        .where("other.settled or this.block <= other.block")
         .groupBy(F.least(*blocks).alias("low"), F.greatest(*blocks).alias("high"))
         .agg(F.explode(ids).alias("doc_id"))
     )

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from adstrata.llm import near_dedup
 from adstrata.llm.components import connected_components, local_components
 from adstrata.llm.minhash import ShingleSets, Similarity, bayesian_survivors, share_a_band
 from adstrata.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -72,6 +73,22 @@ def test_loose_families_over_many_blocks_lose_no_link(spark):
     assert_rows(groups, brute_force.near_duplicates(list(enumerate(texts))))
 
 
+def test_a_large_group_with_a_few_strays_is_linked_at_linear_cost(spark, monkeypatch):
+    original, routed, links = text(1, 200), [], near_dedup._links
+    texts = [edited(original, 1 if seed % 60 else 6, seed) for seed in range(600)]
+
+    def counting(rows, similarity):
+        routed.append(rows.count())
+        return links(rows, similarity)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(85), 4000)
+    assert_rows(groups, brute_force.near_duplicates(list(enumerate(texts))))
+    # Each document brings one nominee. The strays then lie in at most two blocks, which meet all
+    # thirty; every pair of blocks meeting would move each text thirty times.
+    assert routed[0] <= 2 * len(texts) and routed[1] <= 2 * 2 * len(texts)
+
+
 def test_dropping_keeps_one_id_of_each_group_with_all_its_columns(spark):
     original = text(1, 100)
     kept = [(1, original), (1, original), (None, original), (4, None), (5, None), (6, "a B")]
