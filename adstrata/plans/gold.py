@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,15 +169,15 @@ def job_lifetime_totals(
     replay = tables.replay_events(spark, data_dir)
     topic, ledger = FolderTopic(replay.path("topic")), Ledger(spark, replay.path("ledger"))
     silver, gold, options = replay.path("silver"), replay.path("gold"), replay.options()
-    rounds = []
+    totals = replay.path("totals")
     for round_no, events in enumerate(split_at(replay.rows(), "received_at", *stops), start=1):
         publish_table(events, topic, ledger=ledger)
         start_ingest(spark, topic, silver, PRODUCTION, options, ledger=ledger).awaitTermination()
         refresh_gold(spark, silver, gold, ledger=ledger)
-        rounds.append(ledger.totals().withColumn("round_no", F.lit(round_no)))
-    for job in rounds[-1].collect():
+        ledger.totals().withColumn("round_no", F.lit(round_no)).write.parquet(totals, "append")
+    for job in ledger.totals().collect():
         log.info("%s", job.asDict())
-    return reduce(DataFrame.union, rounds).select("round_no", "job", "rows_read", "rows_written")
+    return spark.read.parquet(totals).select("round_no", "job", "rows_read", "rows_written")
 
 
 def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
