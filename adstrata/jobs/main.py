@@ -51,7 +51,8 @@ def _start_streaming(spark: SparkSession, settings: Settings) -> StreamingQuery:
 def _run_batch(spark: SparkSession, settings: Settings) -> None:
     """Replace gold, after whatever upkeep of silver the settings ask for."""
     paths = settings.paths
-    for folder in filter(None, (paths.checkpoint, paths.quarantine, paths.late, *paths.all_silver)):
+    others = (paths.checkpoint, paths.quarantine, paths.late, paths.ledger, *paths.all_silver)
+    for folder in filter(None, others):
         files.require_apart(spark, folder, paths.gold)
     if paths.compacted:
         _update_compacted(spark, settings)

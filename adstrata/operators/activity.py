@@ -107,10 +107,11 @@ def usual_values(gold: DataFrame) -> DataFrame:
 
 
 def unusual_values(events: DataFrame, usual: DataFrame, factor: float) -> DataFrame:
-    """The events of a table or batch worth more than ``factor`` times their user's usual value.
+    """The events worth more than ``factor`` times their user's usual value.
 
     Only each task's highest value per user is looked up, and the events meet the few users that
-    this leaves by user and task. So a hot user's events never land in one task.
+    this leaves by user and task. So a hot user's events never land in one task. ``events`` is read
+    twice and must come in the same tasks both times, as a stored table or a cached batch does.
     """
     candidates = identified(events).where(is_finite("value") & (F.col("value") > 0))
     candidates = candidates.withColumn("_task", F.spark_partition_id())

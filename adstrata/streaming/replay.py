@@ -46,8 +46,14 @@ class Replay:
         return files.child(self._folder, name)
 
     def options(self, checkpoint: str = "checkpoint", drain: bool = True) -> RunOptions:
-        """Options for a job on this recording. Its state is held as a deployment's is."""
-        return RunOptions(self.path(checkpoint), drain=drain)
+        """Options for a job on this recording. They don't depend on its size.
+
+        The state is held as a deployment's is, but in no more partitions than there are cores,
+        since a replay needs no room to grow.
+        """
+        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(configured, self.spark.sparkContext.defaultParallelism)
+        return RunOptions(self.path(checkpoint), drain=drain, state_partitions=partitions)
 
     def topic(self, path: str | None = None) -> FolderTopic:
         """The recorded messages as a topic; or those in ``path``, such as the ``inbox``."""

@@ -11,6 +11,7 @@ from adstrata.jobs.publish import publish_stream, publish_table
 from adstrata.operators.codec import decode_messages
 from adstrata.operators.windows import DEFAULT
 from adstrata.plans import ingest, tables
+from adstrata.sources.checkpoints import Checkpoint
 from adstrata.sources.layers import read_silver
 from adstrata.sources.ledger import Ledger
 from adstrata.sources.topics import EARLIEST, LATEST, FolderTopic
@@ -118,10 +119,10 @@ def test_the_live_job_drops_a_straggler_that_a_backlog_would_count(spark, tmp_pa
     assert counts(ingest.silver_stream_live, waves=4) == [1, 2]
 
 
-def test_over_many_waves_each_message_is_read_once_and_accounted_for(spark, recorded_dir):
+def test_over_many_waves_each_message_is_read_once_and_accounted_for(spark, feed, recorded_dir):
     replay = tables.replay_topic(spark, recorded_dir)
     silver, late, aside, records = map(replay.path, ("silver", "late", "quarantine", "ledger"))
-    job = (spark, replay.topic(replay.inbox), silver, DEFAULT, replay.options(drain=False))
+    job = (spark, replay.topic(replay.inbox), silver, DEFAULT, feed.options(drain=False))
     query = start_ingest(*job, quarantine_path=aside, late_path=late, ledger=Ledger(spark, records))
     replay.play_live(query, "broker_time", waves=12)
 
@@ -131,7 +132,7 @@ def test_over_many_waves_each_message_is_read_once_and_accounted_for(spark, reco
     messages = replay.rows().count()
     stored, *others = (
         events_in(read_silver(spark, silver)),
-        events_in(open_windows(replay.checkpoint())),
+        events_in(open_windows(Checkpoint(spark, feed.path("checkpoint")))),
         spark.read.parquet(late).count(),
         spark.read.parquet(aside).count(),
         decode_messages(replay.rows()).where("event_time is null").count(),
