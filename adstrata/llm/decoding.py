@@ -22,7 +22,7 @@ URL_ESCAPE = r"%[0-9A-Fa-f]{2}"
 UNICODE_ESCAPE = (
     r"\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|\\[\\/\x22\x27]"
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|apos|colon|equals|quot);"
-    "|[！-～­​-‍⁠﻿]"
+    "|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]"
 )
 # Either alphabet, on one line or wrapped at the usual 64 to 76 characters.
 BASE64_RUN = r"(?:[A-Za-z0-9+/]{64,76}\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"

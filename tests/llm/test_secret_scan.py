@@ -54,12 +54,12 @@ def test_a_span_covers_only_the_characters_that_spell_the_secret(spark):
     padded = f"{text(1, 20)} {ACCESS_KEY} {text(2, 20)}".replace("é", "e").encode()
     texts = [
         "a%20b%20" + quote(SECRET) + "%20c",
-        "see pass​word&#61;ｈunter22 here",
+        "see pass\u200bword&#61;\uff48unter22 here",
         "https://example.com/p/" + base64.urlsafe_b64encode(padded).decode().rstrip("="),
         base64.encodebytes(padded).decode(),
     ]
     cut = [each[start:end] for each, [(_, start, end, _)] in zip(texts, found(spark, texts))]
-    assert cut[:2] == [quote(SECRET), "pass​word&#61;ｈunter22"]
+    assert cut[:2] == [quote(SECRET), "pass\u200bword&#61;\uff48unter22"]
     for spelled in cut[2:]:
         assert ACCESS_KEY.encode() in base64.b64decode(spelled) and len(spelled) <= 33
 
