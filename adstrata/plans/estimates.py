@@ -97,5 +97,6 @@ def abnormal_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's score for invalid traffic, with the traits behind it.
 
     Robots inflate gold. They stand out by a pace, regularity or values unlike those of most users.
+    Events without a user belong to nobody, so the null user gets no row.
     """
     return score_users(tables.ad_events(spark, data_dir))
