@@ -26,4 +26,4 @@ def replace_spans(text: Column, spans: Column, mark: str) -> Column:
     def replaced(texts: pa.Array, marked: pa.Array) -> pa.Array:
         return pa.array(map(replace, texts.to_pylist(), marked.to_pylist()), pa.string())
 
-    return replaced(text, spans)
+    return replaced(F.make_valid_utf8(text), spans)

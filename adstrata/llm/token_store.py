@@ -23,8 +23,9 @@ class Layout:
     """How the files are encoded and divided.
 
     ``dictionary`` suits ids of natural text; ``delta`` suits ids that run in order. All other
-    columns are delta-encoded. Readers skip row groups by their statistics and pages by the page
-    index, so ``page_rows`` and ``page_bytes`` bound what a look-up has to decode.
+    columns are delta-encoded, and so is a row group whose first page a dictionary doesn't shrink.
+    Readers skip row groups by their statistics and pages by the page index, so ``page_rows`` and
+    ``page_bytes`` bound what a look-up has to decode.
     """
 
     encoding: str = "dictionary"

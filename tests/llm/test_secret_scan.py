@@ -99,6 +99,11 @@ def test_redacting_leaves_nothing_to_find(spark):
     assert_rows(redacted, [(0, "a [SECRET] b [SECRET] c"), (1, None), (2, "clean")])
 
 
+def test_bytes_that_are_not_utf8_count_as_one_character_each(spark):
+    docs = spark.sql(f"SELECT 1 AS doc_id, concat(string(x'FF'), ' {SECRET}') AS text")
+    assert_rows(redact_secrets(scan_secrets(docs)), [(1, "\N{REPLACEMENT CHARACTER} [SECRET]")])
+
+
 def test_every_row_and_column_passes_through(spark):
     docs = unruly(spark, SECRET)
     scanned = scan_secrets(docs)

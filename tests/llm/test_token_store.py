@@ -10,7 +10,8 @@ from tests.llm import brute_force
 from tests.llm.building import documents, finely_divided, text, unruly
 
 NAME = "byte_bpe_50k.json"
-TEXTS = [text(seed, 1 + seed % 90) for seed in range(400)]
+# Words repeat even in the shortest texts, or Parquet would rightly give up the dictionary.
+TEXTS = [f"{text(seed, 1 + seed % 30)}. " * 3 for seed in range(400)]
 
 
 @pytest.fixture(scope="module")
