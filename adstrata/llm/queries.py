@@ -7,6 +7,7 @@ implementations can be compared. Every query takes a session and a folder of tab
 from __future__ import annotations
 
 import zlib
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -107,14 +108,16 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = DocumentEncoder(spark, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     path = files.child(scratch_folder(spark), "tokens")
     write_tokens(tables.documents(spark, data_dir), encoder, path)
+    return read_tokens(spark, path).mapInArrow(
+        partial(map, _with_checksums), "doc_id long, start long, n_tokens long, ids_crc32 long"
+    )
 
-    @F.arrow_udf("long")
-    def checksum(ids: pa.Array) -> pa.Array:
-        values = ids.flatten().to_numpy().astype("<u4")
-        bounds = pairwise(offsets_of(ids.value_lengths().to_numpy()))
-        return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
 
-    return read_tokens(spark, path).withColumn("ids_crc32", checksum("ids")).drop("ids")
+def _with_checksums(rows: pa.RecordBatch) -> pa.RecordBatch:
+    ids = rows["ids"].flatten().to_numpy().astype("<i4", copy=False)
+    bounds = pairwise(offsets_of(rows["ids"].value_lengths().to_numpy()))
+    checksums = pa.array([zlib.crc32(ids[start:end]) for start, end in bounds], pa.int64())
+    return rows.drop_columns("ids").append_column("ids_crc32", checksums)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

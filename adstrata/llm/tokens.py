@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -14,14 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from adstrata.llm.batches import binaries, flat_bytes, lists, offsets_of
+from adstrata.llm.batches import binaries, flat_bytes, offsets_of
 from adstrata.llm.words import hash_spans
 
+# Values end to end, and the offsets at which their runs start.
+Runs = tuple[np.ndarray, np.ndarray]
+
 # Larger chunks hold more repeats of each word, all of which share one look-up.
 ENCODING_CHUNK_BYTES = 2 << 20
 
-_CACHED_PIECES = 2_000_000
-_CACHED_BYTES = 96 << 20
+_CACHED_BYTES = 64 << 20
 _CACHE_SLOTS = 1 << 23
 _PIECES_PER_CALL = 1024
 
@@ -83,7 +85,7 @@ class DocumentEncoder:
         self._definition = spark.sparkContext.broadcast(definition)
         self._end_id = end_id
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Runs:
         """The ids of all texts end to end, and the offset at which each text's ids start."""
         ids, offsets = _piece_encoder(self._definition.value).encode(texts)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
@@ -108,7 +110,7 @@ class PieceEncoder:
         self.cuts_words = only_special and _splits_into_words(self._normalizers, self._splitters)
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Runs:
         """The ids of all texts end to end, and the offset at which each text's ids start."""
         data, text_offsets = flat_bytes(texts)
         is_cut = _cuts(data) if self.cuts_words else np.zeros(len(data) + 1, bool)
@@ -117,37 +119,36 @@ class PieceEncoder:
         cuts = np.flatnonzero(is_cut)
         pieces = binaries(data, cuts).dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        held = self._pieces.nbytes + self._ids.nbytes
-        if len(self._pieces) > _CACHED_PIECES or held > _CACHED_BYTES:
+        if self._pieces.nbytes + self._ids.nbytes > _CACHED_BYTES:
             self._forget()
         data, offsets = flat_bytes(pieces)
         slots = hash_spans(data, offsets[:-1], np.diff(offsets)) % _CACHE_SLOTS
         entries = self._entries[slots]
-        new = pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False)
-        new = np.flatnonzero(new)
+        new = np.flatnonzero(pc.not_equal(self._pieces.binaries().take(entries), pieces))
         plain = pc.match_substring_regex(pieces.take(new).view(pa.string()), _PLAIN_WORD)
         plain = plain.to_numpy(zero_copy_only=False) & self.cuts_words
-        words, others = new[plain], new[~plain]
-        if len(new := np.concatenate([words, others])):
-            encoded = [
-                *_in_calls(self._encode_words, pieces.take(words)),
-                *_in_calls(self._encode_any, pieces.take(others)),
-            ]
-            entries[new] = len(self._pieces) + np.arange(len(new))
-            self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
-            self._ids = pa.concat_arrays([self._ids, *encoded])
-            self._entries[slots[new]] = entries[new]
-        return self._ids.take(entries)
-
-    def _encode_any(self, pieces: list[str]) -> pa.Array:
+        for encode, some in [(self._encode_words, new[plain]), (self._encode_any, new[~plain])]:
+            entries[some] = self._pieces.count + np.arange(len(some))
+            self._learn(pieces.take(some), encode)
+        self._entries[slots[new]] = entries[new]
+        return self._ids.lists().take(entries)
+
+    def _learn(self, pieces: pa.Array, encode: Callable[[list[str]], Runs]) -> None:
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces.slice(first, _PIECES_PER_CALL)
+            self._ids.extend(*encode(np.asarray(some.view(pa.string())).tolist()))
+            self._pieces.extend(*flat_bytes(some))
+
+    def _encode_any(self, pieces: list[str]) -> Runs:
         tokens = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(pieces))
-        return lists(np.array(tokens.ids, np.int32), offsets_of(counts))
+        return np.array(tokens.ids, np.int32), offsets_of(counts)
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
+    def _encode_words(self, words: list[str]) -> Runs:
         """Hand plain words straight to the tokenizer's model, which takes a quarter of the time."""
         joined = "|".join(words)
         if {"type": "Lowercase"} in self._normalizers:
@@ -157,15 +158,48 @@ class PieceEncoder:
         spelled = joined.encode().decode("latin-1").translate(_BYTE_LETTERS).split("|")
         tokens = list(map(self._tokenizer.model.tokenize, spelled))
         ids = np.array([token.id for of_word in tokens for token in of_word], np.int32)
-        return lists(ids, offsets_of(np.array([len(of_word) for of_word in tokens])))
+        return ids, offsets_of(np.array([len(of_word) for of_word in tokens]))
 
     def _forget(self) -> None:
         """Keep only the empty piece, to which all slots then point."""
-        self._pieces = pa.array([b""], pa.binary())
-        self._ids = pa.array([[]], pa.list_(pa.int32()))
+        self._pieces, self._ids = _RunStore(np.uint8), _RunStore(np.int32)
         self._entries = np.zeros(_CACHE_SLOTS, np.int32)
 
 
+class _RunStore:
+    """Runs of values, the first of them empty, that grow in place and that Arrow can view."""
+
+    def __init__(self, value_type: type):
+        self._values, self._offsets, self.count = np.empty(0, value_type), np.zeros(2, np.int32), 1
+
+    @property
+    def nbytes(self) -> int:
+        return int(self._offsets[self.count]) * self._values.itemsize + 4 * self.count
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        used = self._offsets[self.count]
+        self._values = _appended(self._values, used, values)
+        self._offsets = _appended(self._offsets, self.count, used + offsets)
+        self.count += len(offsets) - 1
+
+    def binaries(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._values)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers)
+
+    def lists(self) -> pa.Array:
+        return pa.ListArray.from_arrays(self._offsets[: self.count + 1], self._values)
+
+
+def _appended(buffer: np.ndarray, used: int, values: np.ndarray) -> np.ndarray:
+    """The buffer with ``values`` after its first ``used``, or a copy twice as long if need be."""
+    end = used + len(values)
+    if end > len(buffer):
+        kept, buffer = buffer[:used], np.empty(2 * end, buffer.dtype)
+        buffer[:used] = kept
+    buffer[used:end] = values
+    return buffer
+
+
 @lru_cache(maxsize=1)
 def _piece_encoder(definition: str) -> PieceEncoder:
     """One encoder per worker process, so that its cache serves task after task."""
@@ -191,12 +225,6 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def _in_calls(encode: Callable[[list[str]], pa.Array], pieces: pa.Array) -> Iterator[pa.Array]:
-    strings = pieces.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-    for first in range(0, len(strings), _PIECES_PER_CALL):
-        yield encode(strings[first : first + _PIECES_PER_CALL])
-
-
 def _steps(stage: dict | None, members: str) -> list[dict]:
     """The steps of a stage of a tokenizer, without settings that only affect offsets."""
     steps = stage.get(members, [stage]) if stage else []

@@ -15,7 +15,7 @@ from tests.llm.building import ODD_TEXTS, text
 
 both_tokenizers = pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 
-TRICKY = [*"ab Zé×÷ßÿ.,'s\n\n\t \r1!)\"|İЖΣ中😀\v\x1c\x85  　́", "'re", "  "]
+TRICKY = [*"ab Zé×÷ßÿ.,'s\n\n\t \r1!)\"|İЖΣ中😀\v\x1c\x85  \u3000\u0301", "'re", "  "]
 
 
 def definition(name):
@@ -40,7 +40,7 @@ def test_cutting_into_pieces_changes_no_id(name):
 @both_tokenizers
 def test_a_crowded_or_full_cache_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_SLOTS", 16)
-    monkeypatch.setattr(tokens, "_CACHED_PIECES", 100)
+    monkeypatch.setattr(tokens, "_CACHED_BYTES", 3000)
     encoder = tokens.PieceEncoder(definition(name))
     for seed in (1, 2, 1, 3, 2):
         assert encoded(encoder, [text(seed), ""]) == [brute_force.token_ids(name, text(seed)), []]
