@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.llm.batches import chunks, row_binaries, text_or_empty
@@ -30,6 +30,7 @@ from adstrata.llm.minhash import ShingleSets, Similarity, bayesian_survivors, sh
 # the number of documents.
 BLOCK_SHINGLES = 600_000
 
+_COPY_SALTS = 256
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, signature binary"
 
 
@@ -54,12 +55,7 @@ def near_duplicate_groups(
         .groupBy("fingerprint", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    copies = (
-        sketches.where(linkable)
-        .select("fingerprint", F.col("doc_id").alias("node"))
-        .join(distinct_sets.select("fingerprint", F.col("doc_id").alias("parent")), "fingerprint")
-        .drop("fingerprint")
-    )
+    copies = _copies(sketches.where(linkable), distinct_sets)
 
     candidates = _in_blocks(_candidates(distinct_sets, similarity), block_shingles)
     wanted = possibly_among(texts, candidates, "doc_id")
@@ -99,6 +95,20 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
+def _copies(sketches: DataFrame, distinct_sets: DataFrame) -> DataFrame:
+    """Links that lead from each document to the representative of its set.
+
+    They go by way of the smallest id in a salted part of the group, so that a set with very many
+    copies is never gathered in one task.
+    """
+    part = Window.partitionBy("fingerprint", F.pmod(F.xxhash64("doc_id"), _COPY_SALTS))
+    within_parts = sketches.select(
+        "fingerprint", F.col("doc_id").alias("node"), F.min("doc_id").over(part).alias("parent")
+    )
+    leaders = within_parts.where("node = parent").join(distinct_sets, "fingerprint")
+    return within_parts.drop("fingerprint").union(leaders.select("node", "doc_id"))
+
+
 def _candidates(distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that share a bucket, with those ``buckets``, each in a component of its own.
 
