@@ -10,15 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "ad_events",
-    "topic_messages",
-    "backfill_events",
-    "silver_history",
-    "gold_snapshot",
-    "events",
-)
-
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
@@ -26,10 +17,9 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         parts = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(parts)).create_view(name)
+        connection.read_parquet(str(parts)).create_view(path.stem)
     return connection
 
 
