@@ -24,8 +24,10 @@ from adstrata.llm.words import NON_ALPHANUMERIC, Words
 # The templates' positions are broadcast. This is several times all widely used license texts.
 MAX_TEMPLATE_WORDS = 5_000_000
 
-_DOCUMENT = ("doc_id", "version", "n_words")
-_HASHED = "doc_id long, version long, n_words long, words array<string>, grams array<array<int>>"
+_DOCUMENT = ("route", "row", "doc_id", "n_words")
+_HASHED = (
+    "route long, row long, doc_id long, n_words long, words array<string>, grams array<array<int>>"
+)
 _MATCH = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 
 
@@ -41,11 +43,11 @@ def scan_licenses(
     except for phrases.
 
     A vote carries the few words around it, from which its span is verified against the template.
-    So the texts are read once and only votes are shuffled.
+    So the texts are read once and only votes are shuffled. Equal rows stay spread over as many
+    tasks as read them.
 
-    A null or empty text has no words and no matches. Rows with the same id and text are one
-    document, and null is an id like any other. Other columns are ignored, and no documents give no
-    rows.
+    A null or empty text has no words and no matches. Every row is scanned alone, also one that
+    repeats another or has no id. Other columns are ignored, and no documents give no rows.
     """
     spark = docs.sparkSession
     known = Words(pa.array([each.text for each in templates], pa.string()), NON_ALPHANUMERIC)
@@ -54,15 +56,17 @@ def scan_licenses(
     sizes = np.minimum(known.counts, gram)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    hashed = texts.withColumn("version", F.xxhash64("text")).mapInArrow(
+    # Unlike a row's number, its route is the same if a repeated task reads in another order.
+    route = F.xxhash64(F.spark_partition_id(), "doc_id", "text")
+    hashed = texts.withColumns({"route": route, "row": F.monotonically_increasing_id()}).mapInArrow(
         partial(_hash_grams, np.unique(sizes).tolist()), _HASHED
     )
     votes = _votes(hashed, _positions(spark, templates, known, sizes, slack), gram + slack)
-    bands = _merge_diagonals(votes.repartition(*_DOCUMENT))
-    spans = bands.withColumn("span", _verified_span(spark, templates, known))
+    bands = _merge_diagonals(votes.repartition("route"))
+    spans = bands.withColumn("span", _verified_span(spark, templates, known)).repartition("route")
     match = F.struct("span.start", "span.end", "template", "label", "span.score")
     matches = F.sort_array(F.collect_set(F.when(F.col("span").isNotNull(), match)))
-    return spans.groupBy(*_DOCUMENT).agg(matches.alias("matches")).drop("version")
+    return spans.groupBy(*_DOCUMENT).agg(matches.alias("matches")).drop("route", "row")
 
 
 def _gram_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,8 +83,9 @@ def _hash_grams(sizes: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator
         by_text = by_size.take(np.arange(len(by_size)).reshape(-1, rows).T.ravel())
         yield pa.record_batch(
             {
+                "route": chunk["route"],
+                "row": chunk["row"],
                 "doc_id": chunk["doc_id"],
-                "version": chunk["version"],
                 "n_words": words.counts,
                 "words": words.as_lists(),
                 "grams": lists(by_text, np.arange(rows + 1) * len(sizes)),

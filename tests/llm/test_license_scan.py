@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -61,15 +63,23 @@ def test_a_chance_collision_of_hashes_is_verified_away(spark):
     assert matches(spark, [one, other], [Template("own", one, 1.0)]) == [[(0, 1, 0, 1.0)], []]
 
 
-def test_repeated_rows_are_one_document(spark):
+def test_every_row_gets_its_own_result(spark):
     scanned = scan_licenses(unruly(spark, "All rights reserved."))
     assert_rows(
         scanned.select("doc_id", "n_words", "matches.label"),
-        [(1, 3, ["reserved"]), (None, 3, ["reserved"]), (2, 0, [])],
+        [(1, 3, ["reserved"]), (1, 3, ["reserved"]), (None, 3, ["reserved"]), (2, 0, [])],
     )
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
+def test_many_equal_rows_are_all_scanned_and_never_routed_by_number(spark):
+    copies = spark.range(0, 300, 1, 6).selectExpr("7 as doc_id", "'CC BY' as text")
+    scanned = scan_licenses(copies).select("doc_id", "matches.label")
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\((.*?)#\d+L, \d+\)", plan) == ["route", "route"]
+    assert_rows(scanned, [(7, ["cc-by"])] * 300)
+
+
 def test_a_template_needs_words(spark):
     with pytest.raises(ValueError, match="must have words"):
         scan_licenses(documents(spark, []), [Template("own", "?!")])
