@@ -1,9 +1,9 @@
-"""Every query against a brute-force version, on a recorded corpus and on odd rows."""
+"""Every query against brute force and any SQL that it has, on a recording and on odd rows."""
 
 from collections import defaultdict
 
-from adstrata.llm import queries
-from tests.comparing import assert_rows
+from adstrata.llm import queries, queries_sql
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm import brute_force
 
 
@@ -57,12 +57,14 @@ def test_benchmark_overlap(spark, corpus):
         "contaminated boolean",
     )
     assert_rows(result, brute_force.benchmark_overlap(corpus.rows(), corpus.rows("benchmark")))
+    assert_matches_sql(result, queries_sql.BENCHMARK_OVERLAP, corpus.folder)
 
 
 def test_deduplicated_lines(spark, corpus):
     result = queries.deduplicated_lines(spark, corpus.folder)
     assert_columns(result, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
     assert_rows(result, brute_force.deduplicated_lines(corpus.rows()))
+    assert_matches_sql(result, queries_sql.DEDUPLICATED_LINES, corpus.folder)
 
 
 def test_stored_tokens(spark, corpus):
@@ -82,12 +84,14 @@ def test_quality_verdicts(spark, corpus):
     assert_rows([row[:-1] for row in rows], brute_force.quality_measures(corpus.rows()))
     verdicts = {(row.base_failed, row.kept) for row in rows}
     assert verdicts == {(True, False), (False, False), (False, True)}
+    assert_matches_sql(result, queries_sql.QUALITY_VERDICTS, corpus.folder)
 
 
 def test_near_duplicates(spark, corpus):
     result = queries.near_duplicates(spark, corpus.folder)
     assert_columns(result, "doc_id long, n_shingles long, component_id long, kept boolean")
     assert_rows(result, brute_force.near_duplicates(corpus.rows()))
+    assert_matches_sql(result, queries_sql.NEAR_DUPLICATE_GROUPS, corpus.folder)
 
 
 def test_license_findings(spark, corpus):
