@@ -31,6 +31,10 @@ Start = str | datetime
 # Starting offsets are kept in the checkpoint, one for each partition of the topic.
 MAX_PARTITIONS = 200_000
 
+# A row group is the least that a task can read, and decoding costs far more than reading. Small
+# groups let many tasks share what one sender wrote. Payloads rarely repeat, so no dictionary pays.
+_MESSAGE_FILES = {"parquet.block.size": 2 << 20, "parquet.enable.dictionary#payload": False}
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -119,11 +123,13 @@ class FolderTopic:
         if files.exists(messages.sparkSession, files.child(self.path, COMMIT_LOG)):
             raise ValueError(f"a stream writes {self.path}, so readers would miss other files")
         return write_counted(
-            _with_broker_time(messages), lambda rows: write_folder(rows, self.path, "append")
+            _with_broker_time(messages),
+            lambda rows: write_folder(rows, self.path, "append", **_MESSAGE_FILES),
         )
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return _with_broker_time(messages).writeStream.format("parquet").option("path", self.path)
+        writer = _with_broker_time(messages).writeStream.format("parquet")
+        return writer.options(path=self.path, **_MESSAGE_FILES)
 
     def _position(self, spark: SparkSession, start: Start) -> dict | None:
         if start == EARLIEST:
