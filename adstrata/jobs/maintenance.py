@@ -89,7 +89,7 @@ def rebuild_day(
     midnight, time = utc(day), F.col("event_time")
     on_day = (time >= instant(midnight)) & (time < instant(midnight + timedelta(days=1)))
     windows = window_metrics(with_event_time(events).where(on_day), windowing)
-    silver.replace_partition(day.isoformat(), materialize(as_daily_rows(windows)))
+    silver.replace_partitions(as_daily_rows(windows), also=[day.isoformat()])
     log.info("rebuilt %s of %s", day, silver_path)
 
 

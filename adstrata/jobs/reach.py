@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adstrata.functions.times import instant
 from adstrata.operators.sketches import daily_user_sketches
 from adstrata.operators.windows import with_event_time
-from adstrata.sources import files
 from adstrata.sources.partitioned import PartitionedTable
 
 _SUMMARIES = "events bigint, sketch binary, event_date date"
@@ -29,5 +28,4 @@ def summarize_days(events: DataFrame, path: str, first_day: date | None = None)
     events = with_event_time(events)
     if first_day:
         events = events.where(F.col("event_time") >= instant(first_day))
-    files.make_folder(events.sparkSession, path)
     daily_summaries(events.sparkSession, path).replace_partitions(daily_user_sketches(events))

@@ -28,7 +28,7 @@ from adstrata.sources.layers import (
     streamed_figures,
 )
 from adstrata.sources.parquet import holds_output
-from adstrata.sources.partitioned import in_partitions, partition_names
+from adstrata.sources.partitioned import PartitionedTable, in_partitions, partition_names
 from adstrata.streaming import sinks
 from adstrata.streaming.runner import RunOptions
 

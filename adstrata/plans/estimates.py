@@ -14,6 +14,7 @@ from adstrata.models.value import forecast_values
 from adstrata.operators import sketches
 from adstrata.operators.rollup import gold_figures
 from adstrata.plans import tables
+from adstrata.sources import files
 from adstrata.sources.layers import read_silver
 from adstrata.sources.parquet import write_folder
 from adstrata.sources.scratch import scratch_folder
@@ -27,7 +28,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Distinct counts can't be added up over days, but sketches can, without reading the events again.
     """
-    folder = scratch_folder(spark)
+    folder = files.child(scratch_folder(spark), "summaries")
     summarize_days(tables.ad_events(spark, data_dir), folder)
     return sketches.active_users(daily_summaries(spark, folder).read())
 

@@ -136,7 +136,7 @@ def silver_retention(spark: SparkSession, data_dir: str, cutoff: str = "2026-02-
 
 
 def _copy_by_day(spark: SparkSession, data_dir: str) -> PartitionedTable:
-    silver = silver_by_day(spark, scratch_folder(spark))
+    silver = silver_by_day(spark, files.child(scratch_folder(spark), "silver"))
     silver.create(as_daily_rows(tables.silver_history(spark, data_dir)))
     return silver
 

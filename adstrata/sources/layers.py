@@ -16,7 +16,7 @@ from adstrata.functions.times import utc_date
 from adstrata.sources import files
 from adstrata.sources.parquet import COMMIT_LOG, holds_output, read_folder
 from adstrata.sources.partitioned import PartitionedTable
-from adstrata.sources.replacing import readable_folder
+from adstrata.sources.replacing import read_whole, readable_folder
 from adstrata.sources.upserts import UpsertTable
 
 DAY_COLUMN = "window_date"
@@ -109,4 +109,4 @@ def require_gold_or_nothing(spark: SparkSession, path: str) -> None:
 
 def _read_layer(spark: SparkSession, path: str, schema_if_empty: str) -> DataFrame:
     upserted = UpsertTable.find(spark, path)
-    return upserted.read() if upserted else read_folder(spark, path, schema_if_empty)
+    return upserted.read() if upserted else read_whole(spark, path, schema_if_empty)

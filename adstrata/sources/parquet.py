@@ -19,14 +19,16 @@ COMMIT_LOG = "_spark_metadata"
 TIMES_AS_MICROS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
-def read_folder(spark: SparkSession, path: str, schema_if_empty: StructType | str) -> DataFrame:
+def read_folder(
+    spark: SparkSession, path: str, schema_if_empty: StructType | str, **options: str
+) -> DataFrame:
     """Read a folder with the types that it was written with.
 
     A folder without data has no rows. A missing one is an error, so that a mistyped path is never
     taken for an empty table.
     """
     try:
-        return spark.read.parquet(path)
+        return spark.read.options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -65,9 +67,8 @@ def write_folder(
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions that the rows fall in, and leave the others alone.
 
-    Spark stages the new files, so a failed task changes nothing and the rows may come from the
-    very partitions that they replace. Its commit then deletes each old partition and renames the
-    new one in. A crash between the two leaves that partition only in ``.spark-staging-*``.
+    Spark's commit deletes each old partition before it renames the new one in. So this is for rows
+    that a second attempt writes again in full; ``replacing.swap_partitions`` is for all others.
     """
     write_folder(rows, path, "overwrite", column, partitionOverwriteMode="dynamic")
 

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from adstrata.operators.joins import join_on
 from adstrata.sources import files
-from adstrata.sources.parquet import COMMIT_LOG, holds_output, replace_partitions, write_folder
+from adstrata.sources.parquet import COMMIT_LOG, holds_output, write_folder
+from adstrata.sources.replacing import finish_swap, swap_partitions
 
 # A table notes its sealed partitions in this subfolder, which Parquet readers ignore.
 _SEALED = "_sealed"
@@ -48,6 +49,7 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
 class PartitionedTable:
     """A Parquet folder with a subfolder for every value of ``column``, and one writer at a time.
 
+    This is the writer's view: every use first completes a replacement that an earlier run died in.
     Files whose rows are ``sorted_by`` a column are smaller, and let readers skip by that column.
     """
 
@@ -59,11 +61,13 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the named partitions alone."""
+        finish_swap(self.spark, self.path)
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows if partitions is None else rows.where(in_partitions(self.column, partitions))
 
     def partitions(self) -> set[str]:
         """The names of the stored partitions, from a listing of the folder."""
+        finish_swap(self.spark, self.path)
         prefix, names = f"{self.column}=", files.list_names(self.spark, self.path)
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
@@ -73,28 +77,20 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write ``rows`` as a new table. A folder that already holds data is refused."""
+        finish_swap(self.spark, self.path)
         if holds_output(self.spark, self.path):
             raise ValueError(f"{self.path} already holds data")
         self.append(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
-        self._require_layout()
+        self._prepare_change()
         write_folder(self._arranged(rows), self.path, "append", self.column)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions that they fall in."""
-        self._require_layout()
-        replace_partitions(self._arranged(rows), self.path, self.column)
-
-    def replace_partition(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the content of one partition, also if there are none."""
-        if rows.isEmpty():
-            self._require_layout()
-            folder = files.child(self.path, f"{self.column}={name}")
-            write_folder(rows.drop(self.column), folder, "overwrite")
-        else:
-            self.replace_partitions(rows)
+    def replace_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> None:
+        """Make ``rows`` the content of the partitions that they fall in or that ``also`` names."""
+        self._prepare_change()
+        swap_partitions(self._arranged(rows), self.path, self.column, also)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys aren't stored yet. No stored file is touched."""
@@ -105,6 +101,11 @@ class PartitionedTable:
         rows = clustered(rows, self.column)
         return rows.sortWithinPartitions(self.column, self.sorted_by) if self.sorted_by else rows
 
+    def _prepare_change(self) -> None:
+        self._require_layout()
+        files.make_folder(self.spark, self.path)
+        finish_swap(self.spark, self.path)
+
     def _require_layout(self) -> None:
         """Refuse a folder laid out otherwise, whose readers would miss the change or fail."""
         for name in files.list_names(self.spark, self.path):

@@ -1,11 +1,13 @@
-"""Replacing a plain Parquet folder so that no failure costs its old content."""
+"""Replacing a plain Parquet folder, or partitions of it, so that no failure costs any rows."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.sources import files
-from adstrata.sources.parquet import write_counted, write_folder
+from adstrata.sources.parquet import read_folder, write_counted, write_folder
 
 # The earlier contents of a folder lie beside it, numbered, under its name with this ending.
 HISTORY_SUFFIX = ".history"
@@ -17,11 +19,11 @@ def replace_folder(rows: DataFrame, path: str) -> int:
     They are written in full beside it. Only then does the old folder move into its history and
     the new one take its name. Nothing is deleted, so the history also allows going back.
     """
-    spark, history = rows.sparkSession, _history(path)
-    with files.draft_folder(spark, history) as draft:
+    spark = rows.sparkSession
+    with files.draft_folder(spark, _history(path)) as draft:
         written = write_counted(rows, lambda counted: write_folder(counted, draft, "append"))
         if files.exists(spark, path):
-            files.rename(spark, path, files.child(history, str(_last_version(spark, path) + 1)))
+            files.rename(spark, path, _next_version(spark, path))
         try:
             files.rename(spark, draft, path)
         finally:
@@ -37,6 +39,54 @@ def readable_folder(spark: SparkSession, path: str) -> str:
     return files.child(_history(path), str(version))
 
 
+def swap_partitions(rows: DataFrame, path: str, column: str, also: Collection[str] = ()) -> None:
+    """Replace the partitions that the rows fall in, and those named in ``also`` even by nothing.
+
+    The rows are written in full beside the folder, so they may come from the very partitions that
+    they replace. One rename then commits the change. If the job dies before it, nothing has
+    changed; if it dies afterwards, :func:`finish_swap` does the rest.
+    """
+    spark = rows.sparkSession
+    with files.draft_folder(spark, _history(path)) as draft:
+        write_folder(rows, files.child(draft, "new"), "append", column)
+        for name in also:
+            files.make_folder(spark, files.child(draft, "new", f"{column}={name}"))
+        files.make_folder(spark, files.child(draft, "old"))
+        files.rename(spark, draft, _pending(path))
+    finish_swap(spark, path)
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Move in any committed partitions that still wait. Those they replace go to the history."""
+    if not files.exists(spark, _pending(path)):
+        return
+    for name in files.list_names(spark, _pending(path, "new")):
+        if "=" in name:
+            if files.exists(spark, place := files.child(path, name)):
+                files.rename(spark, place, _pending(path, "old", name))
+            files.rename(spark, _pending(path, "new", name), place)
+    files.rename(spark, _pending(path), _next_version(spark, path))
+    spark.catalog.refreshByPath(path)
+
+
+def read_whole(spark: SparkSession, path: str, schema_if_empty: str) -> DataFrame:
+    """Read a folder, with the old rows of a partition that an unfinished swap has moved out."""
+    rows, old = read_folder(spark, path, schema_if_empty), _pending(path, "old")
+    for name in files.list_names(spark, old):
+        if not files.exists(spark, files.child(path, name)):
+            moved = read_folder(spark, files.child(old, name), schema_if_empty, basePath=old)
+            rows = rows.unionByName(moved, allowMissingColumns=True)
+    return rows
+
+
+def _pending(path: str, *names: str) -> str:
+    return files.child(_history(path), "pending", *names)
+
+
+def _next_version(spark: SparkSession, path: str) -> str:
+    return files.child(_history(path), str(_last_version(spark, path) + 1))
+
+
 def _history(path: str) -> str:
     return path.rstrip("/") + HISTORY_SUFFIX
 

@@ -1,10 +1,12 @@
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from adstrata.jobs.maintenance import Compaction, compact_silver, merge_backfill, rebuild_day
 from adstrata.operators.windows import Windowing
+from adstrata.sources import files
 from adstrata.sources.layers import read_silver
 from tests.building import EVENTS, EXPORT, NAN, SILVER, data_files, event, frame, window
 from tests.comparing import assert_rows
@@ -98,6 +100,25 @@ def test_an_interrupted_merge_goes_on_with_the_remaining_days(spark, silver, tmp
     )
 
 
+@pytest.mark.parametrize("renames_done", range(4))
+def test_a_crash_at_any_rename_loses_no_row(spark, silver, tmp_path, monkeypatch, renames_done):
+    export, rejects = frame(spark, EXPORT, [(5, 1.0, "2026-01-01 11:00:00")]), f"{tmp_path}/rejects"
+    before, after = FIRST_DAY + OTHERS, [*FIRST_DAY, *OTHERS, (window("11:00"), 5, 1.0, 1)]
+    rename, calls = files.rename, count()
+
+    def crashing_once(*arguments):
+        if next(calls) == renames_done:
+            raise OSError("the job died")
+        rename(*arguments)
+
+    monkeypatch.setattr(files, "rename", crashing_once)
+    with pytest.raises(OSError, match="died"):
+        merge_backfill(export, silver, rejects, export_id="outage")
+    assert_rows(read_silver(spark, silver), after if renames_done == 3 else before)
+    merge_backfill(export, silver, rejects, export_id="outage")
+    assert_rows(spark.read.parquet(silver).select(*SILVER.names), after)
+
+
 def test_a_compacted_day_is_stored_in_order_of_time(spark, tmp_path):
     rows = [(window(f"{hour * 7 % 24:02}:00"), hour, 1.0, 1) for hour in range(24)]
     frame(spark, SILVER, rows).write.parquet(f"{tmp_path}/appended")
