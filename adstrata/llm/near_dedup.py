@@ -76,10 +76,21 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that ``near_duplicate_groups`` keeps, unchanged."""
-    dropped = near_duplicate_groups(docs, similarity).where("not kept").select("doc_id")
+    """The documents that ``near_duplicate_groups`` keeps, unchanged.
+
+    Of rows that are equal in id and text, any one stays. Rows without an id all stay.
+    """
+    affected = stored(
+        near_duplicate_groups(docs, similarity)
+        .groupBy(F.col("doc_id").cast(docs.schema["doc_id"].dataType), "kept")
+        .count()
+        .where("doc_id is not null and (not kept or count > 1)")
+    )
+    repeated = affected.where("kept")
+    once = possibly_among(docs, repeated, "doc_id").dropDuplicates(["doc_id", "text"])
     # Hashing the ids spares the join a sort of the texts.
-    return docs.join(dropped.hint("shuffle_hash"), docs["doc_id"] == dropped["doc_id"], "left_anti")
+    others = docs.join(affected.hint("shuffle_hash"), docs["doc_id"] == affected["doc_id"], "anti")
+    return others.unionByName(once.join(repeated, "doc_id", "semi"))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

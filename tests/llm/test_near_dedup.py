@@ -91,8 +91,9 @@ def test_a_large_group_with_a_few_strays_is_linked_at_linear_cost(spark, monkeyp
 
 def test_dropping_keeps_one_id_of_each_group_with_all_its_columns(spark):
     original = text(1, 100)
-    kept = [(1, original), (1, original), (None, original), (4, None), (5, None), (6, "a B")]
+    kept = [(1, original), *[(None, original)] * 2, (4, None), (5, None), (6, "a B"), (6, "own")]
     rows = [*kept, (2, edited(original, 1, 0)), (3, original), (7, "A  b")]
+    rows += [(1, original), (1, original), (3, original), (4, None)]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     assert_rows(drop_near_duplicates(docs), with_clashing_columns(frame(spark, DOCUMENTS, kept)))
 
