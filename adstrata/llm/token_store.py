@@ -65,8 +65,9 @@ def write_tokens(
     Spark commits the files, so a retried task leaves no second copy.
 
     A null or empty text is just the end id. Rows without a ``doc_id`` come first, and rows that
-    share one are all written, ordered by text. Other columns are ignored. No documents give a
-    readable table without rows.
+    share one are all written, ordered by a hash of their text. Such a group may span shards, so
+    no id overloads a task. Other columns are ignored. No documents give a readable table without
+    rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,10 +76,14 @@ def write_tokens(
             columns = [chunk["doc_id"], np.diff(offsets), lists(ids, offsets)]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
 
+    # Equal rows can stand in any order, so the task that read them breaks the last tie.
+    ties = {"text_hash": F.xxhash64("text"), "reader": F.spark_partition_id()}
     shards = (
         docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .withColumns(ties)
+        .repartitionByRange("doc_id", *ties)
+        .sortWithinPartitions("doc_id", *ties)
+        .drop(*ties)
         .mapInArrow(lambda batches: with_offsets(encode(batches), "n_tokens"), _ENCODED)
         .withColumn("shard", F.spark_partition_id())
     )

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from adstrata.llm.token_store import Layout, read_token_range, read_tokens, write_tokens
 from adstrata.llm.tokens import DocumentEncoder, tokenizer_file
@@ -69,6 +70,20 @@ def test_every_row_is_written_whatever_its_id(spark, encoder, tmp_path):
     assert_rows(rows, [(None, 0, 3), (1, 3, 3), (1, 6, 3), (2, 9, 1)])
 
 
+@pytest.mark.parametrize("wording", ["'one two'", "concat('number ', id)"])
+def test_rows_that_share_an_id_are_spread_over_shards(spark, encoder, tmp_path, wording):
+    doc_id = F.when(F.col("id") % 100 == 0, F.col("id")).alias("doc_id")
+    docs = spark.range(400, numPartitions=8).select(doc_id, F.expr(wording).alias("text"))
+    with finely_divided(spark):
+        write_tokens(docs, encoder, f"{tmp_path}/hot")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("hot/*.parquet")]
+    assert sum(sizes) == 400 and max(sizes) < 200
+
+    rows = read_tokens(spark, f"{tmp_path}/hot").orderBy("start").collect()
+    assert [row.doc_id for row in rows] == [*[None] * 396, 0, 100, 200, 300]
+    assert [row.start for row in rows] == [0, *(row.start + row.n_tokens for row in rows[:-1])]
+
+
 def test_no_documents_give_an_empty_table(spark, encoder, tmp_path):
     write_tokens(documents(spark, []), encoder, f"{tmp_path}/none")
     assert read_tokens(spark, f"{tmp_path}/none").collect() == []
