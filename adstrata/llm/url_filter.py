@@ -9,15 +9,18 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adstrata.llm.fp_growth import grow_rules
 from adstrata.llm.frames import stored
 
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+_RULE = pa.schema(
+    {"tokens": pa.list_(pa.string()), "support": pa.int64(), "confidence": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -51,15 +54,12 @@ class Mining:
     """What it takes to become a rule.
 
     A combination must be in the share ``min_support`` of unwanted URLs, and in ``min_count`` of
-    them, and the share ``min_confidence`` of all URLs with it must be unwanted. Combinations are
-    sought among the ``tokens_per_url`` most telling tokens of each URL, so there can be no more
-    than ``2 ** tokens_per_url / min_support`` of them, however many or long the URLs are.
+    them, and the share ``min_confidence`` of all URLs with it must be unwanted.
     """
 
     min_support: float = 0.002
     min_count: int = 20
     min_confidence: float = 0.8
-    tokens_per_url: int = 8
 
 
 def url_host(url: Column) -> Column:
@@ -85,9 +85,10 @@ def url_tokens(url: Column) -> Column:
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule]:
     """Mine blocking rules, the surest first, from all rows of ``url`` and boolean ``unwanted``.
 
-    FP-growth finds the token combinations that are frequent among unwanted URLs. Each is then
-    counted over all labelled URLs, and kept if it is confident enough and no part of it is. Rows
-    without a label are ignored, repeated ones count, and no rows give no rules.
+    A rule is a combination of tokens that is frequent and confident, while no part of it is, and
+    all of them are found. Tokens that are confident alone are rules, and FP-growth combines all
+    other frequent ones. Rows without a label are ignored, repeated ones count, and no rows give
+    no rules.
     """
     baskets = stored(
         labelled.where(F.col("unwanted").isNotNull()).select(
@@ -98,15 +99,14 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule
     )
     unwanted = baskets.where("unwanted").count()
     least = max(mining.min_count, math.ceil(mining.min_support * unwanted))
-    combinations = _frequent_combinations(baskets, least, mining.tokens_per_url)
-    fitting = _fitting(labelled.sparkSession, combinations, F.col("tokens"))
-    counted = _tally(baskets.select(F.explode(fitting).alias("rule"), "unwanted"), "rule", least)
-    confident = [
-        MinedRule(combinations[row.rule], row.support, row.confidence)
-        for row in counted.where(F.col("confidence") >= mining.min_confidence).collect()
-    ]
-    index = RuleIndex([rule.tokens for rule in confident])
-    minimal = [rule for rule in confident if len(index.fitting(rule.tokens)) == 1]
+    tokens = baskets.select("row", F.explode("tokens").alias("token"), "unwanted")
+    frequent = stored(_tally(tokens, "token", least))
+    confident = F.col("confidence") >= mining.min_confidence
+    minimal = _rules(frequent.where(confident).withColumn("tokens", F.array("token")))
+    grown = stored(_grown(tokens, frequent.where(~confident), least, mining.min_confidence))
+    for [size] in sorted(grown.select(F.size("tokens")).distinct().collect()):
+        parts = _fitting(labelled.sparkSession, [rule.tokens for rule in minimal], F.col("tokens"))
+        minimal += _rules(grown.where(F.size("tokens") == size).where(F.size(parts) == 0))
     return sorted(minimal, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
@@ -179,21 +179,42 @@ def _tally(rows: DataFrame, key: str, least: int) -> DataFrame:
     )
 
 
-def _frequent_combinations(baskets: DataFrame, least: int, per_url: int) -> list[tuple[str, ...]]:
-    tokens = baskets.select("row", F.explode("tokens").alias("token"), "unwanted")
-    frequent = stored(_tally(tokens, "token", least))
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    telling = stored(
-        tokens.where("unwanted")
-        .join(frequent, "token")
-        .groupBy("row")
-        .agg(F.slice(ranked["token"], 1, per_url).alias("items"))
+def _rules(rows: DataFrame) -> list[MinedRule]:
+    return [MinedRule(tuple(row.tokens), row.support, row.confidence) for row in rows.collect()]
+
+
+def _grown(tokens: DataFrame, weak: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """Confident combinations of ``weak`` tokens, among them all minimal ones.
+
+    A URL is a path of its tokens, the most frequent first. Equal paths are counted together, and
+    each combination is grown from the paths that lead to its last token.
+    """
+    by_support = sorted(weak.select("support", "token").collect(), reverse=True)
+    order = [row.token for row in by_support]
+
+    def grow(base: pa.Table) -> pa.Table:
+        last = base["token"][0].as_py()
+        prefixes, *counts = (base[name].to_pylist() for name in ("prefix", "bad", "good"))
+        found = grow_rules(list(zip(map(tuple, prefixes), *counts)), order, least, min_confidence)
+        rules = [
+            {"tokens": sorted((*added, last)), "support": bad, "confidence": bad / (bad + good)}
+            for added, bad, good in found
+        ]
+        return pa.Table.from_pylist(rules, _RULE)
+
+    ranked = F.sort_array(F.collect_list(F.struct("support", "token")), asc=False)
+    return (
+        tokens.join(weak, "token")
+        .groupBy("row", "unwanted")
+        .agg(ranked["token"].alias("path"))
+        .groupBy("path")
+        .agg(F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good"))
+        .select("*", F.posexplode("path").alias("depth", "token"))
+        .groupBy("token", F.slice("path", 1, F.col("depth")).alias("prefix"))
+        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        .groupBy("token")
+        .applyInArrow(grow, "tokens array<string>, support long, confidence double")
     )
-    urls = telling.count()
-    if urls < least:
-        return []
-    model = FPGrowth(minSupport=(least - 0.5) / urls).fit(telling)
-    return sorted(tuple(sorted(row["items"])) for row in model.freqItemsets.collect())
 
 
 def _fitting(spark: SparkSession, combinations: Sequence[Sequence[str]], tokens: Column) -> Column:
