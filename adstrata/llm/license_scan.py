@@ -3,12 +3,15 @@
 Every run of a few words in a document is hashed and joined to the positions at which templates
 have that hash. A hit votes for its diagonal: its position in the document less that in the
 template. A copied notice puts all votes on one diagonal, and an inserted or dropped word moves the
-later ones to a neighbouring diagonal.
+later ones to a neighbouring diagonal. A longer edit leaves several bands of diagonals, whose words
+are chained where they follow each other in both the text and the template.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import partial
 
@@ -30,6 +33,9 @@ _HASHED = (
 )
 _MATCH = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 
+# Where a word stands in the text, and where in the template.
+_Pair = tuple[int, int]
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram: int = 3, slack: int = 4
@@ -40,7 +46,7 @@ def scan_licenses(
     ``template``, its ``label``, and its ``score``: the share of the template's words that it has.
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. Hashes cover
     ``gram`` words, or a whole template that is shorter. Diagonals up to ``slack`` apart are merged,
-    except for phrases.
+    and the parts of a notice are chained however far apart they stand. Neither holds for phrases.
 
     A vote carries the few words around it, from which its span is verified against the template.
     So the texts are read once and only votes are shuffled. Equal rows stay spread over as many
@@ -63,7 +69,8 @@ def scan_licenses(
     )
     votes = _votes(hashed, _positions(spark, templates, known, sizes, slack), gram + slack)
     bands = _merge_diagonals(votes.repartition("route"))
-    spans = bands.withColumn("span", _verified_span(spark, templates, known)).repartition("route")
+    verified = F.explode_outer(_verified_spans(spark, templates, known))
+    spans = bands.withColumn("span", verified).repartition("route")
     match = F.struct("span.start", "span.end", "template", "label", "span.score")
     matches = F.sort_array(F.collect_set(F.when(F.col("span").isNotNull(), match)))
     return spans.groupBy(*_DOCUMENT).agg(matches.alias("matches")).drop("route", "row")
@@ -132,7 +139,7 @@ def _votes(hashed: DataFrame, positions: DataFrame, reach: int) -> DataFrame:
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """One row for each band of neighbouring diagonals, with all its ``votes``."""
+    """Per document and template, the ``bands`` of neighbouring diagonals with all their votes."""
     same_template = (*_DOCUMENT, "template", "label")
     diagonals = votes.groupBy(*same_template, "slack", "diagonal").agg(
         F.collect_set("vote").alias("votes")
@@ -148,29 +155,90 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
             F.max("diagonal").alias("high"),
             F.flatten(F.collect_list("votes")).alias("votes"),
         )
+        .groupBy(*same_template)
+        .agg(F.collect_list(F.struct("low", "high", "votes")).alias("bands"))
     )
 
 
-def _verified_span(spark: SparkSession, templates: Sequence[Template], known: Words) -> Column:
-    """The ``start``, ``end`` and ``score`` of a band that holds its template; else null."""
+def _verified_spans(spark: SparkSession, templates: Sequence[Template], known: Words) -> Column:
+    """The ``start``, ``end`` and ``score`` of each place where the bands hold their template."""
     wanted = spark.sparkContext.broadcast(
         [(words, each.min_score) for words, each in zip(known.as_lists().to_pylist(), templates)]
     )
 
-    @F.arrow_udf("struct<start: long, end: long, score: double>")
+    @F.arrow_udf("array<struct<start: long, end: long, score: double>>")
     def verify_bands(numbers: pa.Array, bands: pa.Array) -> pa.Array:
         spans = [
-            None if number is None else _align(*wanted.value[number], **band)
-            for number, band in zip(numbers.to_pylist(), bands.to_pylist())
+            None if number is None else _spans(*wanted.value[number], own)
+            for number, own in zip(numbers.to_pylist(), bands.to_pylist())
         ]
-        return pa.array(spans, _MATCH)
-
-    return verify_bands("template", F.struct("low", "high", "votes"))
-
-
-def _align(
-    template: list[str], min_score: float, low: int, high: int, votes: list[dict]
-) -> tuple[int, int, float] | None:
+        return pa.array(spans, pa.list_(_MATCH))
+
+    return verify_bands("template", "bands")
+
+
+def _spans(
+    template: list[str], min_score: float, bands: list[dict]
+) -> list[tuple[int, int, float]]:
+    """The matches of one template: bands with enough of its words, and chains of the others."""
+    size = len(template)
+    needed = max(1, bisect_left(range(size + 1), min_score, key=lambda words: words / size))
+    aligned = [_align(template, **band) for band in bands]
+    found = sorted(pairs for pairs in aligned if len(pairs) >= needed)
+    if min_score < 1:
+        loose = _in_text_order(pair for pairs in aligned if len(pairs) < needed for pair in pairs)
+        found = _chained(found, loose, needed)
+    return [(pairs[0][0], pairs[-1][0] + 1, len(pairs) / size) for pairs in found]
+
+
+def _chained(found: list[list[_Pair]], loose: list[_Pair], needed: int) -> list[list[_Pair]]:
+    """Add the matches that ``loose`` words form between those ``found``, and complete them all."""
+
+    def between(after: float, before: float) -> list[_Pair]:
+        return loose[bisect_left(loose, (after + 1,)) : bisect_left(loose, (before,))]
+
+    def starts(matches: list[list[_Pair]]) -> list[float]:
+        return [*(pairs[0][0] for pairs in matches), math.inf]
+
+    matches = list(found)
+    for after, before in zip([-1, *(pairs[-1][0] for pairs in found)], starts(found)):
+        unread = iter(between(after, before))
+        while len(chain := _longest_chain(unread, needed)) == needed:
+            matches.append(chain)
+    matches.sort()
+
+    completed, after = [], -1
+    for pairs, before in zip(matches, starts(matches)[1:]):
+        chain = _longest_chain(_in_text_order(pairs + between(after, before)))
+        completed.append(max(pairs, chain, key=len))
+        after = completed[-1][-1][0]
+    return completed
+
+
+def _in_text_order(pairs: Iterable[_Pair]) -> list[_Pair]:
+    """The distinct pairs. Those of one word fall in the template, so no chain takes two of them."""
+    return sorted(set(pairs), key=lambda pair: (pair[0], -pair[1]))
+
+
+def _longest_chain(pairs: Iterable[_Pair], enough: float = math.inf) -> list[_Pair]:
+    """The most pairs that rise in both text and template, read only until ``enough`` do."""
+    # For each length, the chain that ends earliest in the template: its last pair and the rest.
+    tails, longest = [], None
+    for pair in pairs:
+        at = bisect_left(tails, pair[1], key=lambda tail: tail[0][1])
+        tail = pair, tails[at - 1] if at else None
+        longest = tail if at == len(tails) else longest
+        tails[at : at + 1] = [tail]
+        if len(tails) >= enough:
+            break
+    chain = []
+    while longest:
+        pair, longest = longest
+        chain.append(pair)
+    return chain[::-1]
+
+
+def _align(template: list[str], low: int, high: int, votes: list[dict]) -> list[_Pair]:
     """Align the document's words along the diagonals ``low`` to ``high`` with the template."""
     seen = {
         position: word
@@ -178,8 +246,5 @@ def _align(
         for position, word in enumerate(vote["words"].split(" "), vote["first"])
     }
     span = [seen.get(position) for position in range(low, high + len(template))]
-    blocks = SequenceMatcher(None, span, template, autojunk=False).get_matching_blocks()[:-1]
-    score = sum(block.size for block in blocks) / len(template)
-    if not blocks or score < min_score:
-        return None
-    return low + blocks[0].a, low + blocks[-1].a + blocks[-1].size, score
+    blocks = SequenceMatcher(None, span, template, autojunk=False).get_matching_blocks()
+    return [(low + a + step, b + step) for a, b, size in blocks for step in range(size)]

@@ -48,6 +48,37 @@ def test_edits_shift_the_diagonal_but_leave_one_match(spark):
     ]
 
 
+def test_a_notice_is_found_whatever_the_length_of_an_insertion(spark):
+    split = NOTICE[:20] + ["more"] * 5 + NOTICE[20:]
+    variants = [
+        split,
+        NOTICE[:20] + ["more"] * 200 + NOTICE[20:],
+        NOTICE[:33] + ["more"] * 9 + NOTICE[33:],
+        NOTICE[:12] + ["more"] * 9 + NOTICE[12:26] + ["more"] * 9 + NOTICE[26:],
+        NOTICE[:20] + NOTICE[14:],
+        NOTICE[:17] + NOTICE[23:],
+        split + split + NOTICE,
+        NOTICE[:12] + ["more"] * 30 + NOTICE[28:],
+    ]
+    assert matches(spark, map(" ".join, variants), [Template("own", " ".join(NOTICE))]) == [
+        [(0, 45, 0, 1.0)],
+        [(0, 240, 0, 1.0)],
+        [(0, 49, 0, 1.0)],
+        [(0, 58, 0, 1.0)],
+        [(0, 46, 0, 1.0)],
+        [(0, 34, 0, 34 / 40)],
+        [(0, 45, 0, 1.0), (45, 90, 0, 1.0), (90, 130, 0, 1.0)],
+        [],
+    ]
+
+
+def test_an_added_clause_hides_no_header_but_breaks_a_phrase(spark):
+    [bsd] = [each for each in TEMPLATES if each.label == "bsd"]
+    clause = "permitted (subject to the limitations in the disclaimer below)"
+    templates = [bsd, Template("phrase", bsd.text, 1.0)]
+    assert matches(spark, [bsd.text.replace("permitted", clause)], templates) == [[(0, 29, 0, 1.0)]]
+
+
 def test_overlapping_places_of_a_phrase_all_count(spark):
     found = matches(spark, ["no no no no"], [Template("own", "no no", 1.0)])
     assert found == [[(0, 2, 0, 1.0), (1, 3, 0, 1.0), (2, 4, 0, 1.0)]]
