@@ -24,11 +24,20 @@ UNICODE_ESCAPE = (
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|apos|colon|equals|quot);"
     "|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]"
 )
-# Either alphabet, on one line or wrapped at the usual 64 to 76 characters.
-BASE64_RUN = r"(?:[A-Za-z0-9+/]{64,76}\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"
+_DIGIT, _LINE_BREAK = r"[A-Za-z0-9+/_-]", r"[ \t]*(?:\r\n?|\n)[ \t]*"
+# Sixteen digits of either alphabet, on however many lines.
+BASE64_START = f"(?:{_DIGIT}(?:{_LINE_BREAK})?){{16}}"
 
 _URL_ESCAPE, _UNICODE_ESCAPE = re.compile(URL_ESCAPE), re.compile(UNICODE_ESCAPE)
-_BASE64_RUN = re.compile(f"(?<![A-Za-z0-9+/_-])(?:{BASE64_RUN})")
+# Either alphabet on one line, or the standard one wrapped at the usual 64 to 76 characters.
+_BASE64_RUN = re.compile(
+    f"(?<!{_DIGIT})"
+    r"(?:(?:[A-Za-z0-9+/]{64,76}\r?\n)+[A-Za-z0-9+/]*|[A-Za-z0-9+/_-]{16,})={0,2}"
+)
+# Either alphabet on consecutive lines of any width and indentation.
+_BASE64_LINES = re.compile(
+    f"(?<!{_DIGIT})(?={BASE64_START}){_DIGIT}++(?:{_LINE_BREAK}{_DIGIT}++)++={{0,2}}"
+)
 _READABLE = re.compile(r"[\t\n\r -~]{12}")
 
 # The first bytes of each compressed format, and how to start reading it.
@@ -131,9 +140,15 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
     """Each base64 run that holds readable or compressed data.
 
     Other characters of the alphabet may be glued to its front, as in a URL's path, so it is tried
-    at all four alignments.
+    at all four alignments. Runs on consecutive lines may be one wrapped value or several values,
+    so they are read both joined and apart.
     """
-    for match in _BASE64_RUN.finditer(layer.text):
+    readings = {
+        (match.start(), len(match[0].rstrip())): match
+        for pattern in (_BASE64_RUN, _BASE64_LINES)
+        for match in pattern.finditer(layer.text)
+    }
+    for match in readings.values():
         digits = "".join(match[0].split()).rstrip("=")
         for skipped in range(4):
             usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]

@@ -80,7 +80,7 @@ def redact_secrets(scanned: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
 def _scan(detectors: Sequence[Detector], budget: int, texts: pa.Array) -> pa.Array:
     signs = [detector.pattern for detector in detectors]
-    signs += [decoding.URL_ESCAPE, decoding.UNICODE_ESCAPE, decoding.BASE64_RUN]
+    signs += [decoding.URL_ESCAPE, decoding.UNICODE_ESCAPE, decoding.BASE64_START]
     suspects = pc.match_substring_regex(texts, "|".join(f"(?:{sign})" for sign in signs))
     found = [[]] * len(texts)
     for row in np.flatnonzero(suspects.to_numpy(zero_copy_only=False)):
@@ -99,4 +99,18 @@ def _secrets_of(text: str, detectors: Sequence[Detector], budget: int) -> list[t
             for span in of_kind:
                 start, end = layer.origin(*span)
                 found.setdefault((start, rank, end), ">".join(layer.path))
-    return [(kinds[rank], start, end, path) for (start, rank, end), path in sorted(found.items())]
+    return _without_parts(
+        [(kinds[rank], start, end, path) for (start, rank, end), path in sorted(found.items())]
+    )
+
+
+def _without_parts(secrets: list[tuple]) -> list[tuple]:
+    """Drop spans inside one of the same kind and encoding, such as a wrapped key's first line."""
+    reach, parts = {}, set()
+    for secret in sorted(secrets, key=lambda secret: (secret[1], -secret[2])):
+        kind, _, end, path = secret
+        if end <= reach.get((kind, path), -1):
+            parts.add(secret)
+        else:
+            reach[kind, path] = end
+    return [secret for secret in secrets if secret not in parts]

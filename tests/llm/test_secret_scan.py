@@ -64,6 +64,27 @@ def test_a_span_covers_only_the_characters_that_spell_the_secret(spark):
         assert ACCESS_KEY.encode() in base64.b64decode(spelled) and len(spelled) <= 33
 
 
+@pytest.mark.parametrize("encode", [base64.b64encode, base64.urlsafe_b64encode])
+@pytest.mark.parametrize("kind, key", [("access", ACCESS_KEY), ("hex", "ab12" * 16)])
+def test_a_key_is_found_whole_wherever_base64_is_wrapped(spark, encode, kind, key):
+    texts, expected = [], []
+    for width, line_break, at in product((3, 15, 30, 60, 76), ("\n", " \r\n\t", "\n  "), range(60)):
+        digits = encode(f"{'?' * at}{key}{'?' * 70}".encode()).decode()
+        lines = [digits[start : start + width] for start in range(0, len(digits), width)]
+        texts.append(line_break.join(["data: |", *lines, "next: value"]))
+        expected.append([(kind, digits[at // 3 * 4 : (at + len(key) + 2) // 3 * 4], "base64")])
+    assert expected == [
+        [(kind, "".join(each[start:end].split()), path) for kind, start, end, path in secrets]
+        for each, secrets in zip(texts, found(spark, texts))
+    ]
+
+
+def test_values_on_consecutive_lines_do_not_hide_each_other(spark):
+    lines = "\n".join([in_base64(b"password: hunter22")] * 2)
+    [row] = redact_secrets(scan_secrets(documents(spark, [lines]))).collect()
+    assert set(row.text.split()) == {"[SECRET]"}
+
+
 def test_a_secret_is_reported_once_per_place(spark):
     hidden = in_base64(lzma.compress(f"{SECRET} ".encode() * 3))
     [secrets] = found(spark, [f"100%25 {SECRET} {hidden} {hidden}"])
