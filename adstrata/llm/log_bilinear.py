@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_CONTEXTS_PER_PRODUCT = 256
+# So many scores stay in a core's cache while they are normalised.
+_SCORES_PER_PRODUCT = 1 << 17
 _LEAST_PER_MINIBATCH = 128
 
 
@@ -21,7 +22,7 @@ class ModelShape:
     The next unit is predicted from the ``context`` before it, through vectors of ``dimensions``.
     """
 
-    words: int = 384
+    words: int = 896
     endings: int = 127
     context: int = 2
     dimensions: int = 16
@@ -89,10 +90,13 @@ class LogBilinear:
         contexts, context = np.unique(grams // self.shape.units, return_inverse=True)
         predicted = self._embedded(self.shape.split(contexts, self.shape.context)) @ self.mixing
         log_totals = np.empty(len(contexts), np.float32)
-        for at in range(0, len(contexts), _CONTEXTS_PER_PRODUCT):
-            block = slice(at, at + _CONTEXTS_PER_PRODUCT)
-            scores = predicted[block] @ self.outputs.T
-            scores += self.bias
+        # A column of ones lets the product add the bias.
+        padded = np.column_stack([predicted, np.ones(len(contexts), predicted.dtype)])
+        outputs = np.ascontiguousarray(np.vstack([self.outputs.T, self.bias]))
+        per_product = max(1, _SCORES_PER_PRODUCT // self.shape.units)
+        for at in range(0, len(contexts), per_product):
+            block = slice(at, at + per_product)
+            scores = padded[block] @ outputs
             top = scores.max(axis=1)
             scores -= top[:, None]
             log_totals[block] = top + np.log(np.exp(scores, out=scores).sum(axis=1))

@@ -44,6 +44,14 @@ def test_the_model_beats_word_counts_on_new_text_and_dislikes_it_reversed(spark,
         assert reversed_text.score < natural.score - 0.4 * natural.n_tokens
 
 
+def test_the_default_model_tells_apart_eight_hundred_words_of_one_ending(spark):
+    pairs = [f"first{number}ed second{number}ed" for number in range(400)]
+    model = train_language_model(documents(spark, pairs * 5))
+    exchanged = [" ".join(reversed(pair.split())) for pair in pairs]
+    rows = sorted(score_documents(documents(spark, pairs + exchanged), model).collect())
+    assert all(seen.score > other.score + 0.1 for seen, other in zip(rows[:400], rows[400:]))
+
+
 def test_the_probabilities_of_all_next_tokens_sum_to_one(model):
     lexicon = model.vocabulary.lexicon.value
     tokens = lexicon.tokens(pa.array([" ".join(WORDS)]))
