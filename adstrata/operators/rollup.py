@@ -16,6 +16,7 @@ from adstrata import schemas
 from adstrata.functions.numbers import is_finite
 from adstrata.functions.times import period_number
 from adstrata.operators.joins import join_on
+from adstrata.operators.sizing import ROWS_PER_TASK, tasks_for
 from adstrata.operators.windows import DEFAULT, Windowing, timed_events
 
 
@@ -83,12 +84,18 @@ def compare_revenue_definitions(events: DataFrame, windowing: Windowing = DEFAUL
     )
 
 
-def compare_window_sizes(events: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def compare_window_sizes(
+    events: DataFrame, sizes: Sequence[int], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Each user's gold figures and number of silver rows at every window size, in seconds.
 
-    The events are read once and reduced to panes that divide every size. The panes are placed by
+    The events are reduced in one pass to panes that divide every size. The panes are placed by
     user and by a span that every size divides, so all sizes of window form in the same shuffle.
+    The events are counted first to size that shuffle. Spark would size it by its compressed bytes,
+    which say little about the windows that a task then holds; only few events are left to it.
     """
+    count = events.count()
+    tasks = [tasks_for(events.sparkSession, count, rows_per_task)] if count > rows_per_task else []
     pane = math.gcd(*sizes)
     second = period_number("event_time", pane) * pane
     panes = (
@@ -100,7 +107,7 @@ def compare_window_sizes(events: DataFrame, sizes: Sequence[int]) -> DataFrame:
     )
     silver = (
         panes.withColumn("span", F.col("second") - F.pmod("second", F.lit(math.lcm(*sizes))))
-        .repartition("user_id", "span")
+        .repartition(*tasks, "user_id", "span")
         .withColumn("window_seconds", F.explode(F.lit(list(sizes))))
         .withColumn("start", F.col("second") - F.pmod("second", "window_seconds"))
         .groupBy("user_id", "span", "window_seconds", "start")
