@@ -36,7 +36,7 @@ def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = tables.replay_events(spark, data_dir)
     silver, sliding = replay.path("silver"), Windowing("5 minutes", "10 minutes", slide="1 minute")
-    start_silver(replay.backlog(), silver, sliding, replay.options()).awaitTermination()
+    replay.play_backlog(start_silver, silver, sliding)
     return flatten_window(read_silver(spark, silver))
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.functions.times import instant
+from adstrata.operators.sizing import ROWS_PER_TASK, tasks_for
+from adstrata.session import session_settings
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint
 from adstrata.sources.parquet import stream_folder, write_folder
@@ -34,10 +37,13 @@ def run_of_batch(batch_id: str, last_batches: Sequence[int]) -> Column:
 class Replay:
     """A recorded table, and a scratch folder for the jobs that it is played to."""
 
-    def __init__(self, spark: SparkSession, recording: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, recording: str, schema: str, rows_per_task: int = ROWS_PER_TASK
+    ):
         self.spark = spark
         self.recording = recording
         self.schema = schema
+        self._rows_per_task = rows_per_task
         self._folder = scratch_folder(spark)
         self.inbox = self.path("inbox")
         files.make_folder(spark, self.inbox)
@@ -45,15 +51,20 @@ class Replay:
     def path(self, name: str) -> str:
         return files.child(self._folder, name)
 
+    @cached_property
+    def tasks(self) -> int:
+        """The tasks that share a batch and its state. One batch may hold the whole recording."""
+        return tasks_for(self.spark, self.rows().count(), self._rows_per_task)
+
     def options(self, checkpoint: str = "checkpoint", drain: bool = True) -> RunOptions:
-        """Options for a job on this recording. They don't depend on its size.
+        """Options for a job on this recording, whose state partitions grow in number, not in size.
 
-        The state is held as a deployment's is, but in no more partitions than there are cores,
-        since a replay needs no room to grow.
+        No more of them stay open than there are cores.
         """
-        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(configured, self.spark.sparkContext.defaultParallelism)
-        return RunOptions(self.path(checkpoint), drain=drain, state_partitions=partitions)
+        take_turns = self.tasks > self.spark.sparkContext.defaultParallelism
+        return RunOptions(
+            self.path(checkpoint), drain=drain, state_partitions=self.tasks, unload_state=take_turns
+        )
 
     def topic(self, path: str | None = None) -> FolderTopic:
         """The recorded messages as a topic; or those in ``path``, such as the ``inbox``."""
@@ -74,6 +85,16 @@ class Replay:
         """The recording as a stream on which everything has already arrived. Nothing is copied."""
         return stream_folder(self.spark, self.recording, self.schema)
 
+    def play_backlog(self, start: Callable[..., StreamingQuery], *args, **more) -> None:
+        """Run ``start(backlog, *args, options=options, **more)`` to its end.
+
+        A task aggregates all that it reads before the shuffle, so reading is shared among as many
+        tasks as the state is. Spark takes that setting from the caller's session, batch by batch.
+        """
+        readers = max(self.tasks, self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {"spark.sql.files.minPartitionNum": str(readers)}):
+            start(self.backlog(), *args, options=self.options(), **more).awaitTermination()
+
     def even_stops(self, time: str, parts: int) -> list[datetime]:
         """The stops that cut the recording into ``parts`` equal stretches of time."""
         second = F.unix_seconds(time)

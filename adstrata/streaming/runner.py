@@ -26,6 +26,11 @@ _STATE_ON_DISK = {
     # Counting the state's rows takes a lookup for every write, a third of a large batch's time.
     f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STATE_UNLOADED = {
+    f"{_STREAMING}.stateStore.unloadOnCommit": "true",
+    # Opening a store from its files is much faster than applying its changes again.
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
 
 # A session setting for checkpoints on a mounted file system. That renames atomically by itself,
 # while Spark's default manager starts a process for every rename there.
@@ -49,6 +54,8 @@ class RunOptions:
         state_partitions: Tasks that share the state. It is fixed by the first start, so size it
             for the peak. None takes ``spark.sql.shuffle.partitions``.
         state_on_disk: Keep the state in RocksDB, where it may outgrow the executors' memory.
+        unload_state: Close each partition's state when its task ends. An open one holds memory
+            outside the heap, so this suits large batches in many more partitions than cores.
     """
 
     checkpoint: str
@@ -56,6 +63,7 @@ class RunOptions:
     interval: str | None = None
     state_partitions: int | None = None
     state_on_disk: bool = True
+    unload_state: bool = False
 
 
 def start_query(
@@ -73,6 +81,8 @@ def start_query(
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     if options.state_on_disk:
         settings |= _STATE_ON_DISK
+    if options.unload_state:
+        settings |= _STATE_UNLOADED
     with _starting, session_settings(spark, settings):
         return writer.start()
 
