@@ -24,8 +24,7 @@ def stream_dedup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = tables.replay_events(spark, data_dir)
     silver = replay.path("silver")
-    query = start_silver(replay.backlog(), silver, DEFAULT, replay.options(), distinct=True)
-    query.awaitTermination()
+    replay.play_backlog(start_silver, silver, DEFAULT, distinct=True)
     return flatten_window(read_silver(spark, silver))
 
 

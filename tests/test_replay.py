@@ -13,7 +13,7 @@ from adstrata.sources.layers import read_silver
 from adstrata.streaming import sinks
 from adstrata.streaming.replay import Replay
 from adstrata.streaming.silver import start_silver
-from tests.building import EVENTS, arrow_table, at, event, window
+from tests.building import EVENTS, NAN, arrow_table, at, event, window
 from tests.comparing import assert_rows
 
 USERS = range(50)
@@ -84,3 +84,11 @@ def test_sliding_windows_get_state_partitions_by_their_events(spark, record, sta
     expected = [(*window(start, 300), user, 2.0, 2) for start in starts for user in USERS]
     assert_rows(windows, expected)
     assert state_partitions(*started) == [11]
+
+
+def test_copies_from_many_tasks_meet_in_state_partitions_sized_by_events(spark, record, started):
+    values = {user: 2.0 for user in USERS} | {None: None, -1: NAN}
+    events = [event("10:00", user, value) for user, value in values.items()]
+    windows = live.stream_dedup_windows(spark, record([*events, event("11:00"), *events]))
+    assert_rows(windows, [(*window("10:00"), user, value, 1) for user, value in values.items()])
+    assert state_partitions(*started) == [11, 11]
