@@ -90,17 +90,18 @@ def busiest_users(hours: DataFrame, count: int) -> DataFrame:
     return top_per_group(hours, "hour_start", [F.desc("event_count"), F.asc("user_id")], count)
 
 
-def usual_values(gold: DataFrame) -> DataFrame:
+def usual_values(gold: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each user's usual event value: their gold revenue, where it is finite and positive.
 
     The table is copied, and cached sorted and partitioned by user, so that joining batch after
-    batch to it neither shuffles nor sorts it again.
+    batch to it neither shuffles nor sorts it again. That join runs in ``tasks`` tasks, by default
+    the session's shuffle partitions, so choose them for the largest batch.
     """
     usual = identified(distinct_users(gold)).select(
         F.col("user_id").cast("bigint"), F.col("total_revenue").alias("usual_value")
     )
     copy = materialize(usual.where(is_finite("usual_value") & (F.col("usual_value") > 0)))
-    tasks = int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prepared = copy.repartition(tasks, "user_id").sortWithinPartitions("user_id").persist()
     prepared.count()
     return prepared

@@ -118,6 +118,6 @@ def stream_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = tables.replay_events(spark, data_dir)
     alerts, gold = replay.path("alerts"), tables.gold_snapshot(spark, data_dir)
-    activity.start_value_alerts(replay.backlog(), alerts, replay.options(), gold).awaitTermination()
+    replay.play_backlog(activity.start_value_alerts, alerts, gold=gold)
     stored = spark.read.schema(activity.VALUE_ALERTS).parquet(alerts)
     return stored.drop(BATCH_COLUMN)

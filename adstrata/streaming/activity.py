@@ -75,7 +75,7 @@ def start_value_alerts(
 
     Gold is copied at the start, so refreshing it can't break the stream; restart to pick it up.
     """
-    usual = activity.usual_values(gold)
+    usual = activity.usual_values(gold, options.state_partitions)
     return _append_by_batch(
         events, lambda rows: activity.unusual_values(rows, usual, factor), path, options
     )

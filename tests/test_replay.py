@@ -7,13 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from adstrata.operators import activity
 from adstrata.operators.windows import DEFAULT, flatten_window
 from adstrata.plans import live, tables
+from adstrata.session import session_settings
 from adstrata.sources.layers import read_silver
 from adstrata.streaming import sinks
 from adstrata.streaming.replay import Replay
 from adstrata.streaming.silver import start_silver
-from tests.building import EVENTS, NAN, arrow_table, at, event, window
+from tests.building import EVENTS, GOLD, NAN, arrow_table, at, event, window
 from tests.comparing import assert_rows
 
 USERS = range(50)
@@ -92,3 +94,25 @@ def test_copies_from_many_tasks_meet_in_state_partitions_sized_by_events(spark,
     windows = live.stream_dedup_windows(spark, record([*events, event("11:00"), *events]))
     assert_rows(windows, [(*window("10:00"), user, value, 1) for user, value in values.items()])
     assert state_partitions(*started) == [11, 11]
+
+
+def test_alerts_join_a_long_backlog_to_gold_in_many_tasks(spark, record, monkeypatch):
+    tasks, unusual_values = [], activity.unusual_values
+
+    def watched(events, usual, factor):
+        alerts = unusual_values(events, usual, factor)
+        tasks.extend(rows.rdd.getNumPartitions() for rows in (events, usual, alerts))
+        return alerts
+
+    monkeypatch.setattr(activity, "unusual_values", watched)
+    count = 3 * spark.sparkContext.defaultParallelism
+    folder = record([event("10:00", 1, 50.0), *[event("10:00", 1, 20.0)] * 9] * count)
+    pq.write_table(arrow_table(GOLD, [(1, 2.0, 5)]), tables.table_path(folder, "gold_snapshot"))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, as_if_large):
+        alerts = live.stream_value_alerts(spark, folder)
+    assert_rows(alerts, [(*event("10:00", 1, 50.0), 2.0, 25.0)] * count)
+    assert tasks == [count] * 3
