@@ -63,7 +63,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = tables.replay_events(spark, data_dir)
     visits = replay.path("sessions")
-    activity.start_sessions(replay.backlog(), visits, replay.options()).awaitTermination()
+    replay.play_backlog(activity.start_sessions, visits)
     return spark.read.parquet(visits)
 
 
@@ -74,7 +74,7 @@ def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = tables.replay_events(spark, data_dir)
     hours = replay.path("hours")
-    activity.start_hourly_gold(replay.backlog(), hours, replay.options()).awaitTermination()
+    replay.play_backlog(activity.start_hourly_gold, hours)
     return spark.read.parquet(hours)
 
 
@@ -85,7 +85,7 @@ def stream_approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = tables.replay_events(spark, data_dir)
     hours = replay.path("hours")
-    activity.start_hourly_reach(replay.backlog(), hours, replay.options()).awaitTermination()
+    replay.play_backlog(activity.start_hourly_reach, hours)
     return spark.read.parquet(hours)
 
 
@@ -96,7 +96,7 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = tables.replay_events(spark, data_dir)
     alerts = replay.path("alerts")
-    activity.start_burst_alerts(replay.backlog(), alerts, replay.options()).awaitTermination()
+    replay.play_backlog(activity.start_burst_alerts, alerts)
     return spark.read.parquet(alerts)
 
 
@@ -107,7 +107,7 @@ def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = tables.replay_events(spark, data_dir)
     board = replay.path("leaderboard")
-    activity.start_leaderboard(replay.backlog(), board, replay.options()).awaitTermination()
+    replay.play_backlog(activity.start_leaderboard, board)
     return spark.read.schema(activity.LEADERBOARD).parquet(board).drop(BATCH_COLUMN)
 
 

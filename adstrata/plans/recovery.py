@@ -134,7 +134,7 @@ def stream_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = tables.replay_events(spark, data_dir)
     silver = replay.path("silver")
-    streams.start_silver(replay.backlog(), silver, PRODUCTION, replay.options()).awaitTermination()
+    replay.play_backlog(streams.start_silver, silver, PRODUCTION)
     return flatten_window(handover.open_windows(replay.checkpoint()))
 
 

@@ -54,6 +54,12 @@ def state_partitions(query):
     return [state.numShufflePartitions for state in query.lastProgress.stateOperators]
 
 
+def reading_tasks(spark, query):
+    status = spark.sparkContext.statusTracker()
+    first_job = status.getJobInfo(min(status.getJobIdsForGroup(str(query.runId))))
+    return status.getStageInfo(min(first_job.stageIds)).numTasks
+
+
 @pytest.mark.parametrize("tasks_per_core", [1, 3])
 def test_state_is_unloaded_once_its_partitions_outnumber_the_cores(spark, record, tasks_per_core):
     tasks = tasks_per_core * spark.sparkContext.defaultParallelism
@@ -116,3 +122,12 @@ def test_alerts_join_a_long_backlog_to_gold_in_many_tasks(spark, record, monkeyp
         alerts = live.stream_value_alerts(spark, folder)
     assert_rows(alerts, [(*event("10:00", 1, 50.0), 2.0, 25.0)] * count)
     assert tasks == [count] * 3
+
+
+def test_visits_are_merged_from_many_reading_tasks(spark, record, started):
+    count = 3 * spark.sparkContext.defaultParallelism
+    events = [event(at("10:00") + timedelta(seconds=second)) for second in range(10 * count - 1)]
+    visits = live.stream_sessions(spark, record([*events, event("23:00", 2)]))
+    end = at("10:30") + timedelta(seconds=len(events) - 1)
+    assert_rows(visits, [(1, at("10:00"), end, 1.0, len(events))])
+    assert (reading_tasks(spark, *started), state_partitions(*started)) == (count, [count])
