@@ -110,7 +110,11 @@ def window_metrics(
 
 
 def distinct_window_metrics(
-    events: DataFrame, windowing: Windowing = DEFAULT, *, count_values: bool = False
+    events: DataFrame,
+    windowing: Windowing = DEFAULT,
+    *,
+    count_values: bool = False,
+    by_window_time: bool = False,
 ) -> DataFrame:
     """Silver rows in which events equal in user, value and time count once.
 
@@ -118,13 +122,37 @@ def distinct_window_metrics(
     copy could still be counted. Events are thus late under the same rule as in plain silver.
     Copies are merged by an aggregate, which unlike ``dropDuplicates`` on a stream starts before
     the shuffle, so a storm of retries doesn't land in one task.
+
+    A second shuffle gathers each window's events. They leave a stream's state out of time order,
+    so their windows' bounds hardly compress; ``by_window_time`` sends one time in place of the
+    two. That gives the same rows, but other keys in the state.
     """
-    return (
+    distinct = (
         with_watermark(events, windowing.delay)
         .groupBy(windowing.window(), "user_id", "value", F.unix_micros("event_time"))
         .count()
-        .groupBy("window", "user_id")
-        .agg(*silver_figures(count_values=count_values))
+    )
+    figures = silver_figures(count_values=count_values)
+    if by_window_time:
+        return _aggregate_by_window_time(distinct, windowing, figures)
+    return distinct.groupBy("window", "user_id").agg(*figures)
+
+
+def _aggregate_by_window_time(
+    windowed: DataFrame, windowing: Windowing, figures: list[Column]
+) -> DataFrame:
+    """Aggregate by ``window`` and user, with each window's last microsecond standing in for it."""
+    end = F.timestamp_micros(F.unix_micros("window_time") + 1)
+    start = F.timestamp_micros(F.unix_micros(end) - windowing.size_seconds * MICROS)
+    bounds = F.struct(start.alias("start"), end.alias("end"))
+    # Spark knows a window by its metadata, which a further aggregate on the stream would need.
+    window = bounds.alias("window", metadata=windowed.schema["window"].metadata)
+    return (
+        windowed.withColumn("window_time", F.window_time("window"))
+        .groupBy("user_id", "window_time")
+        .agg(*figures)
+        .select(window, "*")
+        .drop("window_time")
     )
 
 

@@ -87,7 +87,7 @@ def start_silver_with_side_outputs(
         sides["late"] = SideOutput(timed_events(events).select("*", windowing.window()), late_path)
     sinks.claim_folders(checkpoint, silver_path, *(side.path for side in sides.values()))
 
-    windows = together = silver_rows(events, windowing, distinct=distinct, **layout)
+    windows = together = silver_rows(events, windowing, checkpoint, distinct=distinct, **layout)
     branches = [side.rows.select(F.struct("*").alias(name)) for name, side in sides.items()]
     if ledger:
         branches.append((source or events).select(F.lit(True).alias("read")))

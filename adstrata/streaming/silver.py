@@ -38,8 +38,8 @@ def start_silver(
     The column ``time`` holds timestamps or text. With ``distinct``, an event that is sent again
     counts once. With ``by_day``, each day gets a subfolder, so that readers can skip other days.
     """
-    checked_checkpoint(events, windowing, options, distinct)
-    windows = silver_rows(events, windowing, distinct=distinct, time=time)
+    checkpoint = checked_checkpoint(events, windowing, options, distinct)
+    windows = silver_rows(events, windowing, checkpoint, distinct=distinct, time=time)
     if by_day:
         return sinks.append_to_folder(as_daily_rows(windows), silver_path, options, DAY_COLUMN)
     return sinks.append_to_folder(windows, silver_path, options)
@@ -59,14 +59,15 @@ def start_silver_by_batch(
 
     ``on_batch`` hears of each batch after it is stored and before it is recorded as done.
     """
-    sinks.claim_folders(checked_checkpoint(events, windowing, options, distinct), silver_path)
+    checkpoint = checked_checkpoint(events, windowing, options, distinct)
+    sinks.claim_folders(checkpoint, silver_path)
 
     def write(windows: DataFrame, batch_id: int) -> None:
         report = sinks.write_batch(windows, silver_path, batch_id)
         if on_batch:
             on_batch(report)
 
-    windows = silver_rows(events, windowing, distinct=distinct, time=time)
+    windows = silver_rows(events, windowing, checkpoint, distinct=distinct, time=time)
     return sinks.for_each_batch(windows, write, options)
 
 
@@ -107,15 +108,24 @@ def start_live_windows(
 def silver_rows(
     events: DataFrame,
     windowing: Windowing,
+    checkpoint: Checkpoint | None = None,
     *,
     distinct: bool = False,
     time: str = "event_time",
     count_values: bool = False,
 ) -> DataFrame:
-    """The stream of silver rows, reporting its counts."""
+    """The stream of silver rows, reporting its counts.
+
+    ``distinct`` events are gathered by a narrower key if the job's ``checkpoint`` began with it.
+    Spark can't change the keys of a state, so any other checkpoint goes on with its own.
+    """
     aggregate = distinct_window_metrics if distinct else window_metrics
+    layout = {"count_values": count_values}
+    if distinct and checkpoint:
+        is_new = checkpoint.last_planned_batch() is None
+        layout["by_window_time"] = checkpoint.pin("by_window_time", lambda: is_new)
     events = count_input(events.select("user_id", "value", F.col(time).alias("event_time")))
-    return count_output(aggregate(events, windowing, count_values=count_values))
+    return count_output(aggregate(events, windowing, **layout))
 
 
 def checked_checkpoint(

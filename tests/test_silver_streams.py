@@ -12,7 +12,7 @@ from adstrata.session import session_settings
 from adstrata.sources.checkpoints import Checkpoint, CheckpointMismatch
 from adstrata.sources.layers import read_silver
 from adstrata.sources.ledger import Ledger
-from adstrata.streaming import handover
+from adstrata.streaming import handover, sinks
 from adstrata.streaming import silver as streams
 from adstrata.streaming.progress import batch_counts
 from adstrata.streaming.runner import MOUNTED_CHECKPOINTS, catch_up
@@ -178,6 +178,31 @@ def test_copies_are_recognised_across_batches_and_forgotten_with_their_window(fe
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
 
 
+def test_a_window_of_distinct_events_closes_when_the_watermark_reaches_its_end(feed):
+    timeline = [
+        ([event("10:00:59.999999", 1, 2.0), event("10:01:59.999", 2)], []),
+        ([event("10:00", 1, 4.0), event("10:02", 2)], [(window("10:00"), 1, 3.0, 2)]),
+        ([event("10:00:59.999999", 1, 2.0), event("10:00", 3)], [(window("10:00"), 1, 3.0, 2)]),
+    ]
+    for events, silver in timeline:
+        feed.add(*events)
+        drain(feed, distinct=True)
+        assert_rows(stored(feed), silver)
+    withheld = handover.open_windows(Checkpoint(feed.spark, feed.path("checkpoint")))
+    assert_rows(withheld, [(window("10:01"), 2, 1.0, 1), (window("10:02"), 2, 1.0, 1)])
+
+
+def test_a_checkpoint_that_gathers_distinct_events_by_window_bounds_is_resumed(feed):
+    feed.add(*TIMELINE[0])
+    by_bounds = streams.silver_rows(feed.stream(), DEFAULT, distinct=True)
+    sinks.append_to_folder(by_bounds, feed.path("silver"), feed.options()).awaitTermination()
+    state = Checkpoint(feed.spark, feed.path("checkpoint")).state(operator=0)
+    assert state.select("key.*").columns == ["window", "user_id"]
+    feed.add(*TIMELINE[0], *TIMELINE[1])
+    drain(feed, distinct=True)
+    assert_rows(stored(feed), [FIRST])
+
+
 def test_filling_in_adds_old_windows_but_changes_no_stored_one(feed):
     feed.add(event("10:00:10", None, 10.0), event("10:05", 1))
     drain(feed, streams.start_silver_filling_in, run_no=1)

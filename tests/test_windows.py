@@ -3,7 +3,14 @@ from datetime import datetime
 import pytest
 
 from adstrata.operators.rollup import compare_window_sizes, roll_up
-from adstrata.operators.windows import LOW_LATENCY, Windowing, window_metrics, with_event_time
+from adstrata.operators.windows import (
+    DEFAULT,
+    LOW_LATENCY,
+    Windowing,
+    distinct_window_metrics,
+    window_metrics,
+    with_event_time,
+)
 from tests.building import EVENTS, EXPORT, INF, NAN, at, event, frame, window
 from tests.comparing import assert_rows
 
@@ -50,6 +57,22 @@ def test_windows_are_half_open_and_count_null_values(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "windowing", [DEFAULT, Windowing("1 day"), Windowing("5 minutes", slide="2 minutes")]
+)
+@pytest.mark.parametrize("narrow", [False, True])
+def test_distinct_windows_are_the_plain_windows_of_each_event_once(spark, windowing, narrow):
+    odd = [event("10:00", user, value) for user in (3, None) for value in (None, NAN, INF, 0.0)]
+    once = [*EDGES, *odd, event("1969-12-31 23:59:59.5"), event("2026-03-08 05:30")]
+    resent = frame(spark, EVENTS, [*once, event("10:00", 3, -0.0, "10:07"), *once])
+    windows = distinct_window_metrics(resent, windowing, count_values=True, by_window_time=narrow)
+    expected = window_metrics(frame(spark, EVENTS, once), windowing, count_values=True)
+    assert windows.dtypes == expected.dtypes
+    assert windows.schema["window"].metadata == expected.schema["window"].metadata
+    assert_rows(windows, expected)
+    assert distinct_window_metrics(resent.limit(0), windowing, by_window_time=narrow).isEmpty()
+
+
 def test_gold_revenue_is_the_unweighted_mean_of_window_means(spark):
     gold = roll_up(window_metrics(frame(spark, EVENTS, EDGES)))
     assert_rows(gold, [(1, 37.5, 3), (2, None, 1), (None, 2.0, 1)])
