@@ -84,10 +84,20 @@ def start_silver_filling_in(
     windows = as_daily_rows(closed.withColumn("run_no", F.lit(run_no)))
     files.make_folder(events.sparkSession, silver_path)
 
+    def table_for(rows: DataFrame) -> PartitionedTable:
+        return PartitionedTable(rows.sparkSession, silver_path, DAY_COLUMN, rows.schema)
+
     @sinks.reusing_batch
-    def insert(rows: DataFrame, _: int) -> None:
-        silver = PartitionedTable(rows.sparkSession, silver_path, DAY_COLUMN, rows.schema)
-        silver.insert_missing(rows, schemas.SILVER_KEY)
+    def insert_missing(rows: DataFrame, _: int) -> None:
+        table_for(rows).insert_missing(rows, schemas.SILVER_KEY)
+
+    def insert(rows: DataFrame, batch_id: int) -> None:
+        silver = table_for(rows)
+        if silver.partitions():
+            insert_missing(rows, batch_id)
+        else:
+            # An empty table lacks every window, so one pass over the batch is enough.
+            silver.append(rows)
 
     return sinks.for_each_batch(windows, insert, options)
 

@@ -17,7 +17,7 @@ from adstrata.streaming import silver as streams
 from adstrata.streaming.progress import batch_counts
 from adstrata.streaming.runner import MOUNTED_CHECKPOINTS, catch_up
 from adstrata.streaming.side_outputs import start_silver_keeping_late, start_silver_with_ledger
-from tests.building import at, data_files, event, window
+from tests.building import NAN, at, data_files, event, window
 from tests.comparing import assert_rows
 
 TIMELINE = [
@@ -43,6 +43,22 @@ def stored(feed):
     return read_silver(feed.spark, feed.path("silver"))
 
 
+@pytest.fixture
+def cached_batches(monkeypatch):
+    """The ids of the batches that a sink keeps in order to read them again."""
+    batch_ids, reusing_batch = [], sinks.reusing_batch
+
+    def watched(action):
+        def run(batch, batch_id):
+            batch_ids.append(batch_id)
+            action(batch, batch_id)
+
+        return reusing_batch(run)
+
+    monkeypatch.setattr(sinks, "reusing_batch", watched)
+    return batch_ids
+
+
 @pytest.mark.parametrize(
     ("start", "on_disk"), [(streams.start_silver, True), (streams.start_silver_by_batch, False)]
 )
@@ -213,6 +229,25 @@ def test_filling_in_adds_old_windows_but_changes_no_stored_one(feed):
     assert files_before.items() < data_files(feed.path("silver")).items()
 
 
+def test_an_empty_table_is_filled_in_one_pass_and_still_takes_each_window_once(
+    feed, cached_batches
+):
+    odd = [event("10:00", None, 2.0), event("10:00", 1, None), event("10:00", 2, NAN), event(None)]
+    expected = [(window("10:00"), user, value, 2) for user, value, *_ in odd[:3]]
+    feed.add()
+    drain(feed, streams.start_silver_filling_in, run_no=1)
+    assert not data_files(feed.path("silver"))
+
+    feed.add(*odd, *odd, event("10:05"))
+    drain(feed, streams.start_silver_filling_in, run_no=1)
+    assert_rows(stored(feed), expected)
+    assert cached_batches == []
+
+    feed.add(*odd, event("2025-12-31 10:00", None, 4.0))
+    drain(feed, streams.start_silver_filling_in, options=feed.options("another"), run_no=2)
+    assert_rows(stored(feed), [*expected, (window("2025-12-31 10:00"), None, 4.0, 1)])
+
+
 def test_the_live_table_rewrites_nothing_and_survives_a_replay(feed):
     feed.add(event("2025-12-31 10:00", 1, 5.0), event("10:00:40", None, 10.0))
     drain(feed, streams.start_live_windows)
