stream_batch_reconcile: reread a batch only for rows that it sets aside

Symptom: The silver job cached every batch and scanned it again for late events, whether it had any or not.
Evidence: On 5.1 million events, three of the four passes for late events wrote nothing. The two batches that only close windows cached all 1.9 million silver rows for such a pass.
Fix: Writing the windows also counts each side output's rows, and an output without rows gets no pass. A batch without new input is not cached. Jobs with a quarantine or a ledger share this code.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 843 -> 947 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.14 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 10456 -> 9759 s, shuffle 24.33 -> 20.90 GB, spill 0.00 -> 0.00 GB, read 22.25 -> 15.29 GB, longest task 218 -> 88 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1010 -> 960 s, shuffle 2.30 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.11 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -76,18 +76,30 @@ class Checkpoint:
         """The watermark with which a batch ran, in epoch milliseconds; 0 before any batch."""
         if batch_id is None or batch_id < 0:
             return 0
-        entry = files.read_text(self.spark, files.child(self.path, "offsets", str(batch_id)))
-        _version, metadata, *_offsets = entry.splitlines()
-        return json.loads(metadata)["batchWatermarkMs"]
+        metadata, _offsets = self._planned(batch_id)
+        return metadata["batchWatermarkMs"]
 
     def watermark(self, batch_id: int | None) -> Column:
         """The watermark with which a batch ran, as a literal."""
         return F.timestamp_millis(F.lit(self.watermark_millis(batch_id)))
 
+    def reads_input(self, batch_id: int) -> bool:
+        """Whether a batch moves on in any source. Otherwise it runs only to close windows."""
+        if batch_id == 0:
+            return True
+        (_, start), (_, end) = self._planned(batch_id - 1), self._planned(batch_id)
+        return start != end
+
     def state(self, operator: int) -> DataFrame:
         """The ``key`` and ``value`` rows that a stateful step holds; the last step is number 0."""
         return self.spark.read.format("statestore").option("operatorId", operator).load(self.path)
 
+    def _planned(self, batch_id: int) -> tuple[dict[str, Any], list[str]]:
+        """What Spark notes before it runs a batch: its metadata, and its end in each source."""
+        entry = files.read_text(self.spark, files.child(self.path, "offsets", str(batch_id)))
+        _version, metadata, *offsets = entry.splitlines()
+        return json.loads(metadata), offsets
+
     def _note(self, name: str) -> str:
         return files.child(self.path, "job", f"{name}.json")
 

@@ -94,13 +94,16 @@ def start_silver_with_side_outputs(
     for branch in branches:
         together = together.unionByName(branch, allowMissingColumns=True)
 
-    @sinks.reusing_batch
     def store(rows: DataFrame, batch_id: int) -> None:
-        closed = rows.where(F.isnotnull("window")).select(*windows.columns)
+        # The pass that writes the windows also tells which side outputs need a pass of their own.
+        found = Observation()
+        counted = rows.observe(found, *(F.count(name).alias(name) for name in ("window", *sides)))
+        closed = counted.where(F.isnotnull("window")).select(*windows.columns)
         sinks.write_batch(closed, silver_path, batch_id)
         for name, side in sides.items():
-            own_rows = rows.where(F.isnotnull(name)).select(f"{name}.*")
-            sinks.write_batch(own_rows, side.path, batch_id)
+            if found.get[name]:
+                own_rows = rows.where(F.isnotnull(name)).select(f"{name}.*")
+                sinks.write_batch(own_rows, side.path, batch_id)
 
     def is_stored(batch_id: int) -> Column:
         stored = F.isnull("read") if ledger else F.lit(True)
@@ -118,7 +121,10 @@ def start_silver_with_side_outputs(
                 F.count("window").alias("rows_written"),
                 sum_or_zero("event_count").alias("events_written"),
             )
-        store(rows.where(is_stored(batch_id)), batch_id)
+        # A batch that only closes windows sets nothing aside, so a cache of it would go unused.
+        may_set_aside = sides and checkpoint.reads_input(batch_id)
+        action = sinks.reusing_batch(store) if may_set_aside else store
+        action(rows.where(is_stored(batch_id)), batch_id)
         if ledger:
             figures = counts.get | {"seconds": time.monotonic() - began}
             ledger.record(BatchRecord("silver", checkpoint.identity(), batch_id, **figures))

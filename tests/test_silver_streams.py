@@ -1,5 +1,6 @@
 """Scripted timelines for the silver streams. Windows and the watermark delay last one minute."""
 
+import logging
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -185,6 +186,35 @@ def test_every_event_is_stored_late_or_open_however_it_is_batched(spark, feed, f
     assert sorted(user for place in found for user in place) == list(range(240))
 
 
+def test_a_batch_is_read_again_only_for_late_events_that_it_has(feed, cached_batches, caplog):
+    caplog.set_level(logging.INFO, sinks.log.name)
+    silver, late = feed.path("silver"), feed.path("late")
+    stragglers = [event("10:00", None, None), event("10:00", 1, NAN)] * 2
+    deliveries = [[*TIMELINE[0], *TIMELINE[1]], [*stragglers, event(None), *TIMELINE[4]], []]
+    for events in deliveries:
+        feed.add(*events)
+        job = (feed.stream(), silver, late, DEFAULT, feed.options())
+        start_silver_keeping_late(*job).awaitTermination()
+    assert_rows(stored(feed), [FIRST, (window("10:02"), 2, 1.0, 1)])
+    assert_rows(feed.spark.read.parquet(late).drop("window", "batch_id"), stragglers)
+
+    writes = [record.args for record in caplog.records if record.name == sinks.log.name]
+    assert [batch_id for batch_id, _, path, _ in writes if path == silver] == [0, 1, 2, 3, 4]
+    assert [batch_id for batch_id, _, path, _ in writes if path == late] == [2]
+    assert cached_batches == [0, 2, 4]
+
+
+def test_late_events_of_a_batch_that_is_run_again_are_stored_once(spark, feed):
+    job = (feed.path("silver"), feed.path("late"), DEFAULT, feed.options())
+    for events in ([*TIMELINE[0], *TIMELINE[1]], TIMELINE[2]):
+        feed.add(*events)
+        start_silver_keeping_late(feed.stream(), *job).awaitTermination()
+        feed.forget_last_commit()
+        start_silver_keeping_late(feed.stream(), *job).awaitTermination()
+    assert_rows(stored(feed), [FIRST])
+    assert_rows(spark.read.parquet(feed.path("late")).drop("window", "batch_id"), TIMELINE[2])
+
+
 def test_copies_are_recognised_across_batches_and_forgotten_with_their_window(feed):
     feed.add(event("10:00:10", 1, 0.0), event("10:00:20", 1, 6.0), event("10:01:30", 2))
     drain(feed, distinct=True)
