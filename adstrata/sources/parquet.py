@@ -18,6 +18,13 @@ COMMIT_LOG = "_spark_metadata"
 # Unlike Spark's default, this type of timestamp has statistics by which readers skip data.
 TIMES_AS_MICROS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# A table that is opened and counted under these settings gives each file's number of rows from its
+# footer. Only version 2 of Spark's Parquet source can do that.
+COUNT_FROM_FOOTERS = {
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.sources.useV1SourceList": "",
+}
+
 
 def read_folder(
     spark: SparkSession, path: str, schema_if_empty: StructType | str, **options: str

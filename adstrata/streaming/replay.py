@@ -15,7 +15,7 @@ from adstrata.operators.sizing import ROWS_PER_TASK, tasks_for
 from adstrata.session import session_settings
 from adstrata.sources import files
 from adstrata.sources.checkpoints import Checkpoint
-from adstrata.sources.parquet import stream_folder, write_folder
+from adstrata.sources.parquet import COUNT_FROM_FOOTERS, stream_folder, write_folder
 from adstrata.sources.scratch import scratch_folder
 from adstrata.sources.topics import EARLIEST, FolderTopic
 from adstrata.streaming.runner import RunOptions, catch_up
@@ -54,7 +54,8 @@ class Replay:
     @cached_property
     def tasks(self) -> int:
         """The tasks that share a batch and its state. One batch may hold the whole recording."""
-        return tasks_for(self.spark, self.rows().count(), self._rows_per_task)
+        with session_settings(self.spark, COUNT_FROM_FOOTERS):
+            return tasks_for(self.spark, self.rows().count(), self._rows_per_task)
 
     def options(self, checkpoint: str = "checkpoint", drain: bool = True) -> RunOptions:
         """Options for a job on this recording, whose state partitions grow in number, not in size.

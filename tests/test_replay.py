@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from adstrata.operators import activity
+from adstrata.operators.sizing import tasks_for
 from adstrata.operators.windows import DEFAULT, flatten_window
 from adstrata.plans import live, tables
 from adstrata.session import session_settings
@@ -67,6 +68,39 @@ def test_state_is_unloaded_once_its_partitions_outnumber_the_cores(spark, record
     assert (options.state_partitions, options.unload_state) == (tasks, tasks_per_core > 1)
 
 
+def test_a_recording_is_counted_from_its_footers(spark, record, monkeypatch, capsys):
+    replay = tables.replay_events(spark, record([event("10:00")] * 200))
+    frame = type(replay.rows())
+    count, settings = frame.count, spark.conf.getAll
+
+    def explained(rows):
+        rows.groupBy().count().explain("formatted")
+        return count(rows)
+
+    monkeypatch.setattr(frame, "count", explained)
+    assert replay.tasks == 20
+    assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out
+    assert spark.conf.getAll == settings
+
+
+def test_null_and_repeated_rows_of_every_row_group_count_once_towards_the_tasks(spark, record):
+    folder = record([event("10:00", None, NAN)] * 100)
+    recording = Path(folder, "ad_events.parquet")
+    nulls = arrow_table(EVENTS, [(None, None, None, None)] * 101)
+    pq.write_table(nulls, recording / "nulls.parquet", row_group_size=7, write_statistics=False)
+    pq.write_table(arrow_table(EVENTS, []), recording / "empty.parquet")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+        assert tables.replay_events(spark, folder).tasks == 21
+
+
+@pytest.mark.parametrize("has_file", [False, True])
+def test_an_empty_recording_gets_the_fewest_tasks(spark, record, has_file):
+    replay = tables.replay_events(spark, record([]))
+    if has_file:
+        spark.createDataFrame([], replay.schema).write.parquet(replay.recording, "append")
+    assert replay.tasks == tasks_for(spark, 0)
+
+
 def test_unloaded_state_lasts_from_run_to_run(spark, feed):
     runs = {"10:00": False, "10:00:10": True, "10:00:20": True, "11:00": False}
     for time, unload in runs.items():
