@@ -90,6 +90,10 @@ class Checkpoint:
         (_, start), (_, end) = self._planned(batch_id - 1), self._planned(batch_id)
         return start != end
 
+    def moves_watermark(self, batch_id: int) -> bool:
+        """Whether a batch has a later watermark than the one before. Otherwise no window closes."""
+        return self.watermark_millis(batch_id) > self.watermark_millis(batch_id - 1)
+
     def state(self, operator: int) -> DataFrame:
         """The ``key`` and ``value`` rows that a stateful step holds; the last step is number 0."""
         return self.spark.read.format("statestore").option("operatorId", operator).load(self.path)

@@ -79,7 +79,7 @@ def start_silver_filling_in(
     The table, not the checkpoint, decides what is new. After losing a checkpoint, the source can
     thus be read again from its start, and no stored window is changed or repeated.
     """
-    checked_checkpoint(events, windowing, options)
+    checkpoint = checked_checkpoint(events, windowing, options)
     closed = silver_rows(events, windowing)
     windows = as_daily_rows(closed.withColumn("run_no", F.lit(run_no)))
     files.make_folder(events.sparkSession, silver_path)
@@ -93,11 +93,14 @@ def start_silver_filling_in(
 
     def insert(rows: DataFrame, batch_id: int) -> None:
         silver = table_for(rows)
-        if silver.partitions():
-            insert_missing(rows, batch_id)
-        else:
+        if not silver.partitions():
             # An empty table lacks every window, so one pass over the batch is enough.
             silver.append(rows)
+        elif checkpoint.moves_watermark(batch_id):
+            insert_missing(rows, batch_id)
+        else:
+            # There is no window to look up, but the batch must run to add its events to the state.
+            rows.write.format("noop").mode("append").save()
 
     return sinks.for_each_batch(windows, insert, options)
 

@@ -278,6 +278,23 @@ def test_an_empty_table_is_filled_in_one_pass_and_still_takes_each_window_once(
     assert_rows(stored(feed), [*expected, (window("2025-12-31 10:00"), None, 4.0, 1)])
 
 
+def test_filling_in_looks_up_only_the_batches_that_can_close_a_window(feed, cached_batches):
+    odd = [event("10:01", None, 2.0), event("10:01", 1, None), event("10:01", 2, NAN), event(None)]
+    feed.add(*TIMELINE[0], *TIMELINE[1], event("1969-12-31 23:59:30"))
+    drain(feed, streams.start_silver_filling_in, run_no=1)
+    for events in (odd, odd, [], [event("10:03")]):
+        feed.add(*events)
+
+    job = (feed.stream(files_per_batch=1), feed.path("silver"), DEFAULT, feed.options("another"))
+    query = streams.start_silver_filling_in(*job, run_no=2)
+    query.awaitTermination()
+    added = [(window("10:01"), user, value, 2) for user, value, *_ in odd[:3]]
+    assert_rows(stored(feed), [FIRST, *added])
+    closed = [progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress]
+    assert closed == [0, 1, 0, 0, 0, 3]
+    assert cached_batches == [1, 5]
+
+
 def test_the_live_table_rewrites_nothing_and_survives_a_replay(feed):
     feed.add(event("2025-12-31 10:00", 1, 5.0), event("10:00:40", None, 10.0))
     drain(feed, streams.start_live_windows)
